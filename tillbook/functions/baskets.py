@@ -1,51 +1,78 @@
 """The rules for an order and its items, applied to the basket while it is still nested.
 
-Totalling a basket inside its row means that orders are shuffled, not their lines.
+Totalling a basket inside its row means that orders are shuffled, not their lines. The totals name
+only `items.qty` and `items.unit_price`, so a Parquet scan can leave the skus unread.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tillbook.functions import ColumnOrName
 from tillbook.functions.money import or_zero
 from tillbook.schemas import COUNT, MONEY
 
+PriceRule = Callable[[Column], Column]
+
 
 def is_paid() -> Column:
     """The status is exactly `paid`; other letter case and stray blanks do not count."""
     return F.col("payment_status") == "paid"
 
 
-def accepted_items(items: ColumnOrName = "items") -> Column:
-    """The items that count as revenue: those priced 0 or more."""
-    return F.filter(items, lambda item: item["unit_price"] >= 0)
+def is_accepted(price: Column) -> Column:
+    """An item counts as revenue if it is priced 0 or more."""
+    return price >= 0
+
+
+def is_rejected(price: Column) -> Column:
+    """A negative price is quarantined. An item without a price is neither this nor accepted."""
+    return price < 0
 
 
 def has_accepted_item() -> Column:
-    """Whether any of the `items` is priced 0 or more."""
-    return F.array_max("items.unit_price") >= 0
+    """Whether the basket has anything to bill."""
+    return is_accepted(F.array_max("items.unit_price"))
+
+
+def has_rejected_item() -> Column:
+    """Whether the basket has anything to quarantine."""
+    return is_rejected(F.array_min("items.unit_price"))
+
+
+def accepted_skus() -> Column:
+    """The articles of the accepted items, sorted and each once."""
+    skus = F.zip_with(
+        "items.sku", "items.unit_price", lambda sku, price: F.when(is_accepted(price), sku)
+    )
+    return F.sort_array(F.array_distinct(F.array_compact(skus)))
 
 
-def rejected_items(items: ColumnOrName = "items") -> Column:
-    """The negatively priced items. One without a price is neither accepted nor rejected."""
-    return F.filter(items, lambda item: item["unit_price"] < 0)
+def item_count(rule: PriceRule | None = None) -> Column:
+    """The number of items, or of those whose price passes `rule`; 0 for a null basket."""
+    prices = F.filter("items.unit_price", rule) if rule else "items.unit_price"
+    return or_zero(F.array_size(prices)).cast(COUNT)
 
 
-def item_count(items: ColumnOrName) -> Column:
-    """The number of items, 0 for a null basket."""
-    return or_zero(F.array_size(items)).cast(COUNT)
+def basket_units(rule: PriceRule | None = None) -> Column:
+    """The summed quantities of all items, or of those whose price passes `rule`."""
+    return _basket_total(lambda qty, price: qty, rule, COUNT)
 
 
-def basket_units(items: ColumnOrName) -> Column:
-    """The sum of the quantities, skipping nulls."""
-    zero = F.lit(0).cast(COUNT)
-    return or_zero(F.aggregate(items, zero, lambda units, item: units + or_zero(item["qty"])))
+def basket_value(rule: PriceRule | None = None) -> Column:
+    """Quantity times price, summed exactly over all items or those whose price passes `rule`."""
+    return _basket_total(lambda qty, price: qty * price, rule, MONEY)
 
 
-def basket_value(items: ColumnOrName) -> Column:
-    """The sum of quantity times price, skipping nulls, exact to the cent."""
+def _basket_total(
+    term: Callable[[Column, Column], Column], rule: PriceRule | None, data_type: DataType
+) -> Column:
+    """A sum that skips nulls and starts at 0."""
 
-    def add(value: Column, item: Column) -> Column:
-        return value + or_zero(item["qty"] * item["unit_price"])
+    def counted(qty: Column, price: Column) -> Column:
+        return F.when(rule(price), term(qty, price)) if rule else term(qty, price)
 
-    return or_zero(F.aggregate(items, F.lit(0).cast(MONEY), add))
+    terms = F.zip_with("items.qty", "items.unit_price", counted)
+    zero = F.lit(0).cast(data_type)
+    return or_zero(F.aggregate(terms, zero, lambda so_far, value: so_far + or_zero(value)))

@@ -83,5 +83,5 @@ def report_quality(
     """Log a model's held-out figures, and add them to the JSON files in `quality/<model>`."""
     logger.info("%s on held-out days: %s", model, figures)
     folder = f"{output_folder(spark, output_dir)}/quality/{model}"
-    number = len(files.list_names(spark, folder)) + 1
+    number = len(list(files.names_in(spark, folder))) + 1
     files.create_text(spark, f"{folder}/{number}.json", json.dumps(figures))

@@ -73,7 +73,7 @@ def _account_records(net_sales: DataFrame) -> DataFrame:
     """Per account, its totals and the observed and the expected count of each signal."""
     paid_back, gross = -F.col("refunds_amount"), F.greatest("gross", F.lit(0))
     signals = zip(SIGNALS, (paid_back > 0, paid_back * 2 > gross, paid_back > gross))
-    peers = F.struct("channel", F.floor(F.log2(F.array_size("lines"))).alias("basket_size"))
+    peers = F.struct("channel", F.floor(F.log2("line_count")).alias("basket_size"))
     cells = materialize(
         net_sales.groupBy("customer_id", peers.alias("peers")).agg(
             F.count("*").alias("orders"),

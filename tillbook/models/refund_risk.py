@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.baskets import accepted_skus
 from tillbook.functions.money import or_zero, total
 from tillbook.models.holdout import classifier_quality, predict_probability, report_quality, up_to
 from tillbook.operators.joins import lookup
@@ -28,15 +29,15 @@ def refund_risk(net_sales: DataFrame, cutoff: Column) -> DataFrame:
             "channel",
             "city",
             F.floor(F.hour("created_at") / 3).cast(TEXT).alias("time_of_day"),
-            F.log(F.array_size("lines")).alias("log_lines"),
+            F.log("line_count").alias("log_lines"),
             F.log1p(F.greatest("gross", F.lit(0))).alias("log_gross"),
-            F.array_distinct("lines.sku").alias("skus"),
+            accepted_skus().alias("skus"),
             up_to(cutoff).alias("known"),
             (F.col("refund_rows") > 0).alias("refunded"),
         )
     )
     base_rate = sales.where("known").agg(or_zero(F.avg(F.col("refunded").cast("int")))).first()[0]
-    articles = sales.select("order_id", "known", "refunded", F.explode("skus").alias("sku"))
+    articles = sales.select("order_id", "known", "refunded", F.explode_outer("skus").alias("sku"))
     baskets = (
         _with_excess_rate(articles, "sku", base_rate, _ARTICLE_PRIOR_ORDERS)
         .groupBy("order_id")
@@ -72,9 +73,10 @@ def _with_excess_rate(rows: DataFrame, key: str, base_rate: float, prior_orders:
     surprise = F.when(F.col("known"), F.col("refunded").cast("int") - base_rate)
     records = rows.where("known").groupBy(key)
     records = records.agg(F.count("*").alias("orders"), total(surprise).alias("surprise"))
-    others = or_zero("orders") - F.col("known").cast("int")
+    others = F.col("orders") - F.col("known").cast("int")
+    excess = (F.col("surprise") - or_zero(surprise)) / (others + prior_orders)
     return (
         lookup(rows, materialize(records), [key], spread_by=["order_id"], how="left")
-        .withColumn("excess", (or_zero("surprise") - or_zero(surprise)) / (others + prior_orders))
+        .withColumn("excess", or_zero(excess))
         .drop("orders", "surprise")
     )

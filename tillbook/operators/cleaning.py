@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import ColumnOrName
-from tillbook.functions.baskets import accepted_items, has_accepted_item, is_paid, rejected_items
+from tillbook.functions.baskets import (
+    has_accepted_item,
+    has_rejected_item,
+    is_accepted,
+    is_paid,
+    is_rejected,
+)
 from tillbook.functions.times import iso_time
 from tillbook.schemas import COUNT, REJECTED_ITEMS
 
@@ -69,23 +75,22 @@ def first_paid_copies(orders: DataFrame) -> DataFrame:
     return first_rows(paid_orders(orders), [*ORDER_KEY, own_group], ["order_pos"])
 
 
-def order_lines(orders: DataFrame, items: ColumnOrName = "items") -> DataFrame:
+def order_lines(orders: DataFrame) -> DataFrame:
     """One row per element of `items`, with its order's columns and its `item_pos` from 0."""
     header = [name for name in orders.columns if name != "items"]
-    return orders.select(*header, F.posexplode(items).alias("item_pos", "item")).select(
+    return orders.select(*header, F.posexplode("items").alias("item_pos", "item")).select(
         *header, F.col("item_pos").cast(COUNT), "item.*"
     )
 
 
 def accepted_lines(orders: DataFrame) -> DataFrame:
     """The lines of paid orders that are priced 0 or more, numbered within their whole basket."""
-    return order_lines(paid_orders(orders)).where(F.col("unit_price") >= 0)
+    return order_lines(paid_orders(orders)).where(is_accepted(F.col("unit_price")))
 
 
 def billable_orders(orders: DataFrame) -> DataFrame:
-    """Paid rows with an id and something to bill, with only the accepted `items` left."""
-    billable = identified(paid_orders(orders)).where(has_accepted_item())
-    return billable.withColumn("items", accepted_items())
+    """The paid rows that have an id and something to bill."""
+    return identified(paid_orders(orders)).where(has_accepted_item())
 
 
 def rejected_lines(orders: DataFrame, keep_first: bool = False) -> DataFrame:
@@ -93,8 +98,13 @@ def rejected_lines(orders: DataFrame, keep_first: bool = False) -> DataFrame:
 
     With `keep_first`, later copies of an order in the same file give none.
     """
-    rejects = paid_orders(orders).withColumn("items", rejected_items())
     if keep_first:
-        rejects = first_paid_copies(rejects)
-    lines = order_lines(rejects).withColumn("created_at", iso_time("created_at"))
-    return lines.select(REJECTED_ITEMS.names)
+        # Any copy can be the first, but only the few baskets with a reject need to be shuffled.
+        items = F.when(has_rejected_item(), F.col("items"))
+        orders = first_paid_copies(orders.withColumn("items", items))
+    return (
+        order_lines(paid_orders(orders).where(has_rejected_item()))
+        .where(is_rejected(F.col("unit_price")))
+        .withColumn("created_at", iso_time("created_at"))
+        .select(REJECTED_ITEMS.names)
+    )

@@ -1,9 +1,11 @@
 """Graph algorithms as loops of joins. Each pass is stored, so a lost executor costs one pass."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, total
+from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
 from tillbook.storage.workspace import materialize
 
@@ -44,35 +46,50 @@ def page_rank(
     `edges` holds `source`, `target` and `weight`, each pair once. The scores add up to 1, and each
     is within `tolerance` of its limit, relatively.
 
-    They are proportional to the solution of `rank = 1 + damping * incoming rank`. If one pass
-    changes no rank by more than e, every rank is within a factor 1 ± e of that solution, and
+    They are proportional to the solution of `rank = 1 + damping * incoming rank`. If no node's
+    equation is off by more than e, every rank is within a factor 1 ± e of that solution, and
     scaling them to a sum of 1 at most doubles the error.
     """
-    links = both_ways(materialize(edges))
-    ranks = materialize(
-        links.groupBy("source").agg(
+    ranks = _solve_ranks(both_ways(materialize(edges)), damping, tolerance / (2 + tolerance))
+    ranked = nodes.join(ranks, "node", "left").fillna({"neighbours": 0, "rank": 1.0})
+    score = F.try_divide("rank", F.lit(ranked.agg(total("rank")).first()[0]))
+    return ranked.select("node", "neighbours", score.alias("score"))
+
+
+def _solve_ranks(links: DataFrame, damping: float, largest_residual: float) -> DataFrame:
+    """Solve the rank equations by conjugate gradients (Chronopoulos and Gear, 1989).
+
+    In terms of rank per unit of link weight the equations are symmetric. That lets this method
+    finish in a few passes, where repeating the walk takes dozens on chains and stars.
+    """
+    rank, residual, strength = F.col("rank"), F.col("residual"), F.col("strength")
+    state = materialize(
+        links.groupBy(F.col("source").alias("node")).agg(
             F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
         )
-    )
-    # A walk without jumps visits nodes in proportion to their strength, which is a close start.
-    mean_strength = ranks.agg(F.avg("strength")).first()[0]
-    ranks = ranks.withColumn("rank", 1 + damping / (1 - damping) * F.col("strength") / mean_strength)
-    change = tolerance
-    while change > tolerance / (2 + tolerance):
-        offers = ranks.select("source", (F.col("rank") / F.col("strength")).alias("offer"))
+    ).withColumns({"residual": F.lit(1.0), **dict.fromkeys(["rank", "move", "effect"], F.lit(0.0))})
+    last_norm, step, worst = math.inf, 1.0, 1.0
+    while worst > largest_residual:
+        offers = state.select(F.col("node").alias("source"), (residual / strength).alias("offer"))
         incoming = (
             lookup(links, offers, ["source"], spread_by=["target"])
-            .groupBy(F.col("target").alias("source"))
-            .agg((1 + damping * F.sum(F.col("offer") * F.col("weight"))).alias("rank"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("offer") * F.col("weight")).alias("incoming"))
         )
-        before = ranks.select("source", "neighbours", "strength", F.col("rank").alias("before"))
-        ranks = materialize(before.join(incoming, "source"))
-        change = ranks.agg(or_zero(F.max(F.abs(F.col("rank") - F.col("before"))))).first()[0]
-    ranked = nodes.join(ranks.withColumnRenamed("source", "node"), "node", "left").fillna(
-        {"neighbours": 0, "rank": 1.0}
-    )
-    score = F.try_divide("rank", F.lit(ranked.agg(total("rank")).first()[0]))
-    return ranked.select("node", "neighbours", score.alias("score"))
+        state = materialize(state.join(incoming, "node"))
+        response = residual - damping * F.col("incoming")
+        norm, curvature = state.agg(
+            total(residual * residual / strength), total(response * residual / strength)
+        ).first()
+        if not norm:
+            break
+        momentum = norm / last_norm
+        last_norm, step = norm, norm / (curvature - momentum * norm / step)
+        move, effect = residual + momentum * F.col("move"), response + momentum * F.col("effect")
+        moved = {"rank": rank + step * move, "residual": residual - step * effect}
+        state = state.withColumns({"move": move, "effect": effect, **moved}).drop("incoming")
+        worst = state.agg(F.max(F.abs(residual))).first()[0]
+    return state.select("node", "neighbours", "rank")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.baskets import accepted_skus
 from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
 from tillbook.storage.sizes import shuffle_partitions
@@ -17,9 +18,8 @@ TILE_SIDE = 64
 
 def baskets_of(sales: DataFrame, keep: Sequence[str] = ("order_id",)) -> DataFrame:
     """`skus` and the `keep` columns of the sales that name an article, stored for rereading."""
-    skus = F.sort_array(F.array_distinct(F.array_compact("lines.sku")))
-    baskets = sales.select(*keep, skus.alias("skus"))
-    return materialize(baskets.where(F.array_size("skus") > 0))
+    baskets = materialize(sales.select(*keep, accepted_skus().alias("skus")))
+    return baskets.where(F.array_size("skus") > 0)
 
 
 def article_counts(baskets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.baskets import basket_units, basket_value
+from tillbook.functions.baskets import basket_units, basket_value, is_accepted
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import (
@@ -19,6 +19,7 @@ from tillbook.operators.cleaning import (
 )
 from tillbook.operators.joins import lookup
 from tillbook.schemas import MONEY, ORDERS_CLEAN
+from tillbook.storage.sizes import on_all_cores
 
 ORDER_ATTRIBUTES = ("customer_id", "channel", "city", "created_at")
 SUMMARY_GROUP = ("date", "city", "channel")
@@ -49,11 +50,11 @@ def order_totals(
     rows gives the same figures as joining to each of them, without the extra rows.
     """
     copies = lookup(
-        billable_orders(orders).withColumns(
+        billable_orders(on_all_cores(orders, FEED_POSITION)).withColumns(
             {
                 "created_at": iso_time("created_at"),
-                "value": basket_value("items"),
-                "units": basket_units("items"),
+                "value": basket_value(is_accepted),
+                "units": basket_units(is_accepted),
             }
         ),
         active_accounts(customers, customer_key),
@@ -92,7 +93,8 @@ def with_refund_totals(orders: DataFrame, refunds: DataFrame) -> DataFrame:
 def refunds_of(refunds: DataFrame, orders: DataFrame) -> DataFrame:
     """The refunds that belong to one of `orders`."""
     order_ids = orders.select("order_id").distinct()
-    return lookup(refunds, order_ids, ["order_id"], spread_by=refunds.columns, how="left_semi")
+    matched = lookup(refunds, order_ids, ["order_id"], spread_by=refunds.columns, how="left_semi")
+    return matched.select(refunds.columns)
 
 
 def with_net_revenue(orders: DataFrame, refunds_amount: Column) -> DataFrame:

@@ -8,7 +8,7 @@ customer is active and that it has an item priced 0 or more.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.baskets import accepted_items, basket_value, has_accepted_item
+from tillbook.functions.baskets import basket_value, has_accepted_item, is_accepted, item_count
 from tillbook.functions.money import or_zero
 from tillbook.functions.times import iso_time
 from tillbook.operators.cleaning import (
@@ -20,20 +20,21 @@ from tillbook.operators.cleaning import (
 )
 from tillbook.operators.joins import lookup
 from tillbook.operators.revenue import with_refund_totals
+from tillbook.storage.sizes import on_all_cores
 
 
 def first_paid_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each order id's first paid row, if it has anything to bill, left-joined to `accounts`.
 
-    Adds `lines` (the accepted items) and their `gross`, and parses `created_at`. All of that
+    Adds the `line_count` and `gross` of its accepted items, and parses `created_at`. All of that
     happens before the shuffle, so baskets only travel if the caller selects them.
     """
-    rows = identified(paid_orders(feed)).withColumns(
+    rows = identified(paid_orders(on_all_cores(feed, FEED_POSITION))).withColumns(
         {
             "created_at": iso_time("created_at"),
             "billable": has_accepted_item(),
-            "lines": accepted_items(),
-            "gross": basket_value(accepted_items()),
+            "line_count": item_count(is_accepted),
+            "gross": basket_value(is_accepted),
         }
     )
     rows = lookup(rows, accounts, ["customer_id"], spread_by=FEED_POSITION, how="left")
@@ -67,5 +68,9 @@ def located(sales: DataFrame) -> DataFrame:
 
 def sale_lines(sales: DataFrame) -> DataFrame:
     """One row per accepted line, with `sku`, `qty`, `unit_price` and their `value`."""
-    lines = sales.select("*", F.inline("lines")).drop("lines", "items")
-    return lines.withColumn("value", or_zero(F.col("qty") * F.col("unit_price")))
+    return (
+        sales.select("*", F.inline("items"))
+        .where(is_accepted(F.col("unit_price")))
+        .withColumn("value", or_zero(F.col("qty") * F.col("unit_price")))
+        .drop("items")
+    )

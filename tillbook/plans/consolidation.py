@@ -3,6 +3,7 @@
 Any number of days runs as one Spark plan, and gives what running each day alone would.
 """
 
+import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from enum import StrEnum
@@ -19,7 +20,9 @@ from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import Inputs, read_inputs
 from tillbook.sources.tables import Tables
 from tillbook.storage.tables import DatedTable
-from tillbook.storage.workspace import cached, run_together
+from tillbook.storage.workspace import materialize, run_together
+
+logger = logging.getLogger(__name__)
 
 SHOP_TIME_ZONE = "Europe/Paris"
 
@@ -119,24 +122,26 @@ def publish(
             table.append(rows)
 
     def write_summaries(orders: DataFrame) -> None:
-        with cached(daily_summary(orders)) as summary:
-            run_together(
-                outputs.spark,
-                lambda: outputs.daily_summary.replace(summary, days),
-                lambda: write_history(outputs.daily_city_sales, summary),
-            )
+        summary = materialize(daily_summary(orders))
+        run_together(
+            outputs.spark,
+            lambda: outputs.daily_summary.replace(summary, days),
+            lambda: write_history(outputs.daily_city_sales, summary),
+        )
 
     def write_revenue() -> None:
-        with cached(clean_orders(inputs, duplicates)) as orders:
-            run_together(
-                outputs.spark,
-                lambda: write_history(outputs.orders_clean, orders),
-                lambda: write_summaries(orders),
-            )
-
+        orders = materialize(clean_orders(inputs, duplicates))
+        run_together(
+            outputs.spark,
+            lambda: write_history(outputs.orders_clean, orders),
+            lambda: write_summaries(orders),
+        )
+
+    outputs.order_updates.recover()
     run = outputs.runs.begin(days)
     run_together(outputs.spark, write_rejects, write_revenue)
     outputs.runs.finish(run)
+    logger.info("Published %d day(s), %s to %s, in %s", len(days), days[0], days[-1], outputs.folder)
 
 
 def daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

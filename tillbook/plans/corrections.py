@@ -4,6 +4,7 @@ Both merges compare what is stored with what should be, and rewrite only the day
 running one again changes nothing, and running it after a stop completes it.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +21,14 @@ from tillbook.operators.revenue import (
     refund_totals,
     with_net_revenue,
 )
-from tillbook.plans.consolidation import clean_orders
+from tillbook.plans.consolidation import Duplicates, clean_orders
 from tillbook.plans.outputs import Outputs
 from tillbook.schemas import ORDERS_CLEAN
 from tillbook.sources.inputs import Inputs, read_inputs
-from tillbook.storage.updates import TableUpdates
 from tillbook.storage.workspace import cached, materialize, run_together
 
+logger = logging.getLogger(__name__)
+
 # The morning run of a daily file starts at this time on the following day.
 RUN_TIME = timedelta(hours=6)
 
@@ -61,8 +63,7 @@ def restate_refunds(outputs: Outputs, refunds: DataFrame) -> list[date]:
     The summary of a changed day is recomputed from its stored orders. It is written first, so
     that after a stop the orders still show which days are due.
     """
-    updates = TableUpdates(outputs.orders_clean)
-    updates.recover()
+    outputs.order_updates.recover()
     current = refund_totals(refunds).select("order_id", F.col("refunds_amount").alias("current"))
     compared = outputs.orders_clean.read().join(current, "order_id", "left")
     days = distinct_days(compared.where(F.col("refunds_amount") != or_zero("current")))
@@ -70,7 +71,8 @@ def restate_refunds(outputs: Outputs, refunds: DataFrame) -> list[date]:
         stale = outputs.orders_clean.read(days).join(current, "order_id", "left")
         with cached(with_net_revenue(stale, F.col("current"))) as restated:
             outputs.daily_city_sales.replace(daily_summary(restated), days)
-            updates.rewrite(restated, days)
+            outputs.order_updates.rewrite(restated, days)
+        logger.info("Restated the refunds of %d day(s) in %s", len(days), outputs.folder)
     return days
 
 
@@ -93,15 +95,16 @@ def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.withColumn("action", action).where(F.col("action").isNotNull())
 
 
-def merge_resent_orders(outputs: Outputs, resent: Inputs) -> DataFrame:
+def merge_resent_orders(
+    outputs: Outputs, resent: Inputs, duplicates: Duplicates = Duplicates.ACCUMULATE
+) -> DataFrame:
     """Merge corrected daily files into `orders_clean`, and return the changes.
 
     They are also kept in `order_changes`, in a folder named for the number of the update.
     """
-    updates = TableUpdates(outputs.orders_clean)
-    number = updates.recover().number + 1
+    number = outputs.order_updates.recover().number + 1
     stored = outputs.orders_clean.read(resent.days)
-    changes = materialize(order_changes(stored, clean_orders(resent)))
+    changes = materialize(order_changes(stored, clean_orders(resent, duplicates)))
     log = changes.select(
         *ORDER_KEY,
         "action",
@@ -116,7 +119,7 @@ def merge_resent_orders(outputs: Outputs, resent: Inputs) -> DataFrame:
     kept = outputs.orders_clean.read(days).join(changes, list(ORDER_KEY), "left_anti")
     # A day that was appended twice holds an order twice, and both rows give way to the new one.
     added = changes.where(F.col("new").isNotNull()).select("new.*").distinct()
-    updates.rewrite(kept.unionByName(added), days)
+    outputs.order_updates.rewrite(kept.unionByName(added), days)
     return outputs.spark.read.schema(log.schema).parquet(log_folder)
 
 

@@ -9,7 +9,6 @@ from tillbook.plans.consolidation import clean_orders
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import read_inputs
 from tillbook.sources.tables import Tables
-from tillbook.storage.workspace import cached
 
 
 def rejected_items_export(
@@ -27,6 +26,5 @@ def summary_csv_export(
     """Deliver each day's summary as one sorted file, and return the files' text line by line."""
     inputs = read_inputs(spark, data_dir)
     report = Outputs(spark, output_dir).daily_summary
-    with cached(daily_summary(clean_orders(inputs))) as summary:
-        report.replace(summary, inputs.days)
+    report.replace(daily_summary(clean_orders(inputs)), inputs.days)
     return report.lines()

@@ -30,9 +30,9 @@ def order_history_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append every order's gross, refunded and net revenue to the history, and return it."""
-    history = Outputs(spark, output_dir).orders_clean
-    _append(history, _orders(Tables(spark, data_dir), "order_feed"))
-    return money_as_double(history.read())
+    outputs = Outputs(spark, output_dir)
+    _append_orders(outputs, _orders(Tables(spark, data_dir), "order_feed"))
+    return money_as_double(outputs.orders_clean.read())
 
 
 def summary_history_load(
@@ -50,7 +50,7 @@ def history_order_count(
     """Append the feed and then the resent days, and count how much of the history is repeated."""
     outputs, tables = Outputs(spark, output_dir), Tables(spark, data_dir)
     for orders in [_orders(tables, "order_feed"), _orders(tables, "order_resends")]:
-        _append(outputs.orders_clean, orders)
+        _append_orders(outputs, orders)
     return query_history(outputs, _COUNT_ORDER_HISTORY)
 
 
@@ -67,6 +67,11 @@ def _orders(tables: Tables, orders_table: str) -> DataFrame:
     return order_revenue(tables[orders_table], tables["customers"], tables["refunds"])
 
 
+def _append_orders(outputs: Outputs, orders: DataFrame) -> None:
+    outputs.order_updates.recover()
+    _append(outputs.orders_clean, orders)
+
+
 def _append(table: DatedTable, rows: DataFrame) -> None:
     with cached(rows) as sized:
         table.append(sized)

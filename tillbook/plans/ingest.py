@@ -58,10 +58,10 @@ def scan_orders_json(
         "order_pos",
         "batch_date",
         *ORDER_HEADER.names,
-        item_count("items").alias("item_count"),
+        item_count().alias("item_count"),
         F.concat_ws("|", "items.sku").alias("skus"),
-        basket_units("items").alias("units"),
-        basket_value("items").alias("basket_value"),
+        basket_units().alias("units"),
+        basket_value().alias("basket_value"),
     )
     return money_as_double(digests)
 

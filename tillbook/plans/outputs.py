@@ -8,6 +8,7 @@ from tillbook import schemas
 from tillbook.operators.revenue import SUMMARY_GROUP
 from tillbook.storage.run_log import RunLog
 from tillbook.storage.tables import CsvExport, CsvReport, DatedTable
+from tillbook.storage.updates import TableUpdates
 from tillbook.storage.workspace import output_folder
 
 
@@ -25,6 +26,7 @@ class Outputs:
         self.daily_city_sales = DatedTable(
             spark, f"{folder}/daily_city_sales", schemas.DAILY_CITY_SALES
         )
+        self.order_updates = TableUpdates(self.orders_clean)
         self.runs = RunLog(spark, f"{folder}/runs")
 
     def complete_days(self) -> set[date]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.baskets import accepted_items, basket_value, is_paid
+from tillbook.functions.baskets import basket_value, is_accepted, is_paid
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import seconds_between
 from tillbook.operators.cleaning import (
@@ -26,7 +26,7 @@ COMPARED_FIELDS = ("customer_id", "channel", "created_at", "payment_status", "it
 def revenue_from_repeats(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Split each file's published gross into first copies, repeats, and repeated customer rows."""
     rows = lookup(
-        identified(paid_orders(feed)).withColumn("value", basket_value(accepted_items())),
+        identified(paid_orders(feed)).withColumn("value", basket_value(is_accepted)),
         active_accounts(customers),
         on=["customer_id"],
         spread_by=FEED_POSITION,

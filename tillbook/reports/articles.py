@@ -33,10 +33,10 @@ def weekly_bestsellers(sales: DataFrame, places: int = 5) -> DataFrame:
 
 def article_net_revenue(net_sales: DataFrame) -> DataFrame:
     """Share each sale's refunds among its lines by value, or equally if it has no positive gross."""
-    lines = sale_lines(net_sales.withColumn("line_count", F.array_size("lines")))
     share = F.when(F.col("gross") > 0, ratio("value", "gross")).otherwise(1 / F.col("line_count"))
     return (
-        lines.withColumn("refund_share", F.col("refunds_amount") * share)
+        sale_lines(net_sales)
+        .withColumn("refund_share", F.col("refunds_amount") * share)
         .groupBy("sku")
         .agg(
             total("qty").alias("units"),

@@ -4,12 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These only save time. No result depends on a session setting.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the default of 100, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("tillbook").config(
-        map={"spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -95,7 +95,7 @@ def _export_path(spark: SparkSession, input_dir: str, name: str) -> str:
 def _read_order_files(
     spark: SparkSession, input_dir: str, days: Collection[date] | None
 ) -> tuple[list[date], DataFrame]:
-    names = [n for n in files.list_names(spark, input_dir) if re.fullmatch(ORDER_FILE_NAME, n)]
+    names = [n for n in files.names_in(spark, input_dir) if re.fullmatch(ORDER_FILE_NAME, n)]
     if not names:
         raise MissingInputError(f"There is neither an order table nor an order file in {input_dir}")
     if days is not None:

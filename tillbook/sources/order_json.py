@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from tillbook.functions.paths import order_file_date
-from tillbook.schemas import COUNT, ORDER_HEADER, PARSED_PRICE, TEXT, columns, extended
+from tillbook.schemas import COUNT, FLAG, ORDER_HEADER, PARSED_PRICE, TEXT, columns, extended
 
 # The price is read as a variant, which keeps its digits and still tells a number from a text.
 _ITEM = columns(sku=TEXT, qty=COUNT, unit_price=VariantType())
@@ -22,22 +22,22 @@ _STRICT_JSON = {
 
 
 def parse_document(content: Column, data_type: DataType) -> Column:
-    """Parse strict JSON into a struct of `value`, `end` and `unparsed`.
+    """Parse strict JSON into `value`; `unparsed` is null if all of it had the declared type.
 
-    `from_json` alone ignores text after the first value and takes a lone object for an array. So
-    the content is parsed as a member of an outer object, followed by its own checksum: `end`
-    holds that checksum only if the content was exactly one value. `unparsed` is null only if
-    everything also had the declared type.
+    `from_json` alone takes a lone object for an array and ignores text after the first value. So
+    the content is parsed as a member of an outer object, followed by the member `end`.
     """
-    framed = F.concat(
-        F.lit('{"value":'), content, F.lit(',"end":'), F.xxhash64(content).cast(TEXT), F.lit("}")
-    )
-    return F.from_json(framed, columns(value=data_type, end=COUNT, unparsed=TEXT), _STRICT_JSON)
+    framed = F.concat(F.lit('{"value":'), content, F.lit(',"end":true}'))
+    return F.from_json(framed, columns(value=data_type, end=FLAG, unparsed=TEXT), _STRICT_JSON)
 
 
 def is_complete(document: Column, content: Column) -> Column:
-    """Whether the `content` given to `parse_document` was one JSON value and nothing else."""
-    return document["end"].eqNullSafe(F.xxhash64(content))
+    """Whether the `content` of a parsed `document` is one JSON value and nothing else.
+
+    Only such a text is valid both as a member of an object and as the one element of an array.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), content, F.lit("]")))
+    return document["end"].isNotNull() & elements.eqNullSafe(1)
 
 
 def parse_order_files(order_files: DataFrame) -> DataFrame:

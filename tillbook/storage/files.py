@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that paths mean the same as in `spark.read`."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without the hidden ones that Spark's readers skip too."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, without the hidden ones that Spark's readers skip."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

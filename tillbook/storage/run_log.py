@@ -29,17 +29,17 @@ class RunLog:
 
     def runs(self) -> list[Run]:
         """All runs, oldest first."""
-        names = set(files.list_names(self.spark, self.folder))
+        names = set(files.names_in(self.spark, self.folder))
         return [self._read(number, names) for number in range(1, _last_number(names) + 1)]
 
     def last(self) -> Run:
         """The latest run, finished or not. An empty log ends with a finished run number 0."""
-        names = set(files.list_names(self.spark, self.folder))
+        names = set(files.names_in(self.spark, self.folder))
         return self._read(_last_number(names), names) if names else Run(0, [], {}, finished=True)
 
     def begin(self, days: Iterable[date] = (), **notes: str) -> Run:
         """Record that a run is about to write `days`."""
-        number = _last_number(files.list_names(self.spark, self.folder)) + 1
+        number = _last_number(files.names_in(self.spark, self.folder)) + 1
         run = Run(number, sorted(days), notes)
         entry = {"days": [day.isoformat() for day in run.days], "notes": notes}
         files.create_text(self.spark, f"{self.folder}/{number}.begun", json.dumps(entry))

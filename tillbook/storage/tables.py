@@ -1,8 +1,9 @@
 """Parquet tables and CSV exports with one folder per date, which any Spark job can read."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillbook.storage import files
 from tillbook.storage.sizes import estimated_bytes
 
 # A write below this size cannot overload a task, even if all of it falls on one date.
-_SMALL_WRITE_BYTES = 64 * 1024 * 1024
+_SMALL_WRITE_BYTES = 32 * 1024 * 1024
 
 # The dialect of the exports: semicolons, UTF-8, doubled quotes and untrimmed text.
 CSV_DIALECT = {
@@ -28,6 +29,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_CSV_WITH_HEADER = {**CSV_DIALECT, "header": "true", "multiLine": "true"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -36,131 +38,132 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).where(F.lit(False))
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, in its order and with its types, whether nullable or not."""
+    return rows.select([F.col(field.name).cast(field.dataType.simpleString()) for field in schema])
+
+
 @dataclass(frozen=True)
-class DatedTable:
-    """A Parquet table partitioned by a date column, created by its first write."""
+class DatedFolders:
+    """Rows stored under `path`, in one folder per value of the date column `partition`."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str = "batch_date"
 
+    file_format: ClassVar[str] = "parquet"
+    file_options: ClassVar[Mapping[str, str]] = {}
+
     def days(self) -> list[date]:
         """The dates that have a folder."""
         prefix = f"{self.partition}="
-        names = files.list_names(self.spark, self.path)
+        names = sorted(files.names_in(self.spark, self.path))
         return [date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows. Given `days`, the folders of other dates are not even listed."""
-        return self._load(self._reader(), self.schema, days)
+        reader = self.spark.read.format(self.file_format).options(**self.file_options)
+        return self._load(reader, self.schema, days)
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.partition}={day.isoformat()}"
+
+    def _load(
+        self, reader: DataFrameReader, schema: StructType, days: Collection[date] | None
+    ) -> DataFrame:
+        folders = [self._folder(day) for day in self.days() if days is None or day in days]
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = reader.schema(schema).option("basePath", self.path)
+        return reader.load(self.path if days is None else folders).select(schema.names)
+
+    def _save(self, writer: DataFrameWriter, mode: str) -> None:
+        writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition).save(self.path)
+
+
+class DatedTable(DatedFolders):
+    """A Parquet table partitioned by date, created by its first write."""
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to whatever is stored."""
-        self._save(rows, "append")
+        self._save(self._writer(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Overwrite the dates that occur in `rows`, and leave all others as they are."""
-        self._save(rows, "overwrite")
+        self._save(self._writer(rows), "overwrite")
 
     def replace(self, rows: DataFrame, days: Collection[date]) -> None:
         """Like `overwrite`, but also empty those of `days` for which there is no row."""
-        old_files = {
-            day: files.list_names(self.spark, self._folder(day))
-            for day in set(days) & set(self.days())
-        }
+        stored = [self._folder(day) for day in self.days() if day in days]
+        old_file = {folder: next(files.names_in(self.spark, folder), None) for folder in stored}
         self.overwrite(rows)
-        for day, names in old_files.items():
-            if names and files.exists(self.spark, f"{self._folder(day)}/{names[0]}"):
-                self._write_nothing(day)
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.partition}={day.isoformat()}"
-
-    def _load(
-        self, reader: DataFrameReader, schema: StructType, days: Collection[date] | None
-    ) -> DataFrame:
-        if days is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            paths = [self._folder(day) for day in sorted(set(days) & set(self.days()))]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return reader.schema(schema).option("basePath", self.path).load(paths).select(schema.names)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
+        for folder, name in old_file.items():
+            if name and files.exists(self.spark, f"{folder}/{name}"):
+                self._write_nothing(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._grouped_by_date(rows).write.format("parquet")
-
-    def _grouped_by_date(self, rows: DataFrame) -> DataFrame:
         """Few files per date, yet a large date is split over as many tasks as it needs."""
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = conformed(rows, self.schema)
         if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
-        return rows.hint("rebalance", self.partition)
-
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = self._writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).save(self.path)
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
+        else:
+            rows = rows.hint("rebalance", self.partition)
+        return rows.write.format(self.file_format).options(**self.file_options)
 
-    def _write_nothing(self, day: date) -> None:
+    def _write_nothing(self, folder: str) -> None:
         """A partitioned write of no rows leaves a folder without any data file."""
         writer = no_rows(self.spark, self.schema).write.partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(day), "overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
 
 class CsvExport(DatedTable):
     """CSV files with a header, as many per date as its size calls for."""
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("csv").options(**CSV_DIALECT, header=True, multiLine=True)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._grouped_by_date(rows).write.format("csv").options(**CSV_DIALECT, header=True)
+    file_format = "csv"
+    file_options = _CSV_WITH_HEADER
 
 
 @dataclass(frozen=True)
-class CsvReport(CsvExport):
+class CsvReport(DatedFolders):
     """Exactly one sorted CSV file per date. One task writes a date, so use it for aggregates."""
 
     sort_by: tuple[str, ...] = ()
 
-    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Write a file for each of `days`; one without rows gets just the header."""
-        days = day_rows(self.spark, days, self.partition)
-        self.overwrite(rows.unionByName(days, allowMissingColumns=True))
+    file_format = "csv"
+    file_options = _CSV_WITH_HEADER
 
-    def lines(self, days: Collection[date] | None = None) -> DataFrame:
-        """The records of each file as written, numbered from 1."""
-        schema = columns(value=TEXT, **{self.partition: DATE})
-        texts = self._load(self.spark.read.format("text").option("wholetext", True), schema, days)
-        records = delimited.records(F.col("value"), CSV_DIALECT["sep"])
-        return texts.select(self.partition, F.posexplode(records)).select(
-            self.partition,
-            (F.col("pos") + 1).cast(COUNT).alias("line_no"),
-            F.col("col").alias("line_text"),
-        )
+    def replace(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Write the files of `days`, which must include all dates in `rows`.
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Spark opens no file for a date without rows, so the header travels as a row."""
+        Spark opens no file for a date without rows, so the header travels as a row of its own.
+        """
         names = [name for name in self.schema.names if name != self.partition]
-        headers = (
-            rows.select(self.partition)
-            .distinct()
-            .withColumns({"_place": F.lit(None), **{name: F.lit(name) for name in names}})
+        headers = day_rows(self.spark, days, self.partition).withColumns(
+            {"_place": F.lit(None), **{name: F.lit(name) for name in names}}
         )
-        records = rows.dropna("all", subset=names).select(
+        records = rows.select(
             self.partition,
             F.struct(*self.sort_by).alias("_place"),
             *[F.col(name).cast(TEXT) for name in names],
         )
-        return (
+        in_order = (
             headers.unionByName(records)
             .repartition(self.spark.sparkContext.defaultParallelism, self.partition)
             .sortWithinPartitions(self.partition, "_place")
             .drop("_place")
-            .write.format("csv")
-            .options(**CSV_DIALECT, maxRecordsPerFile=0)
+        )
+        writer = in_order.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=0)
+        self._save(writer, "overwrite")
+
+    def lines(self, days: Collection[date] | None = None) -> DataFrame:
+        """The records of each file as written, numbered from 1."""
+        schema = columns(value=TEXT, **{self.partition: DATE})
+        texts = self._load(self.spark.read.format("text").option("wholetext", True), schema, days)
+        records = delimited.records(F.col("value"), CSV_DIALECT["sep"])
+        return texts.select(self.partition, F.posexplode(records)).select(
+            self.partition,
+            (F.col("pos") + 1).cast(COUNT).alias("line_no"),
+            F.col("col").alias("line_text"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.storage import files
 from tillbook.storage.run_log import Run, RunLog
-from tillbook.storage.tables import DatedTable
+from tillbook.storage.tables import DatedTable, conformed
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class TableUpdates:
 
     Plain Parquet cannot swap several folders at once. So the new content of the affected dates
     is staged beside the table and logged before it is copied in, and an update that was logged
-    can always be completed from its stage. Call `recover` before reading the table.
+    can always be completed from its stage. Call `recover` before any other use of the table.
     """
 
     table: DatedTable
@@ -43,7 +43,7 @@ class TableUpdates:
     def rewrite(self, rows: DataFrame, days: Collection[date], **notes: str) -> None:
         """Replace `days` by `rows`, which may be derived from what they replace."""
         stage = f"{self.table.path}.updates/stage-{uuid.uuid4().hex}"
-        rows.to(self.table.schema).write.parquet(stage)
+        conformed(rows, self.table.schema).write.parquet(stage)
         self._complete(self.log.begin(days, stage=stage, **notes))
         file_system, location = files.locate(self.table.spark, stage)
         file_system.deleteOnExit(location)

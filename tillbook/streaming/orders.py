@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.baskets import basket_units, basket_value, item_count, rejected_items
+from tillbook.functions.baskets import (
+    basket_units,
+    basket_value,
+    is_accepted,
+    is_rejected,
+    item_count,
+)
 from tillbook.functions.money import money_as_double, ratio, total
 from tillbook.functions.times import hour_of, iso_time
 from tillbook.operators.cleaning import (
@@ -40,7 +46,7 @@ def keep_first_paid_copies(orders: DataFrame, folder: str) -> DataFrame:
         "customer_id",
         "channel",
         iso_time("created_at").alias("created_at"),
-        item_count("items").alias("item_count"),
+        item_count().alias("item_count"),
         F.lit(1).cast(COUNT).alias("paid_copies"),
     )
     table = RunningTable(f"{folder}/first_paid_orders", ["order_id"], combine, F.col("batch_date"))
@@ -67,8 +73,8 @@ def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> D
         hour_of(iso_time("created_at")).alias("hour_start"),
         "channel",
         F.lit(1).cast(COUNT).alias("order_rows"),
-        basket_units("items").alias("items_sold"),
-        basket_value("items").alias("gross"),
+        basket_units(is_accepted).alias("items_sold"),
+        basket_value(is_accepted).alias("gross"),
     )
     table = RunningTable(f"{folder}/hourly_city_sales", key, combine, F.col("hour_start"))
     return table.absorb(rows.dropna(), with_city)
@@ -89,8 +95,8 @@ def keep_reject_alerts(
 
     rows = paid_orders(orders).select(
         iso_time("created_at").alias("created_at"),
-        item_count("items").alias("line_count"),
-        item_count(rejected_items()).alias("rejected_lines"),
+        item_count().alias("line_count"),
+        item_count(is_rejected).alias("rejected_lines"),
     )
     table = RunningTable(f"{folder}/reject_windows", key, combine, F.col("window_start"))
     alerts = (

@@ -111,4 +111,4 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _headers(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("item_count", item_count("items")).drop("items")
+    return orders.withColumn("item_count", item_count()).drop("items")
