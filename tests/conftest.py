@@ -5,9 +5,12 @@ import os
 import pytest
 
 from tests.dirty_data import dirty_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 from tillbook.session import build_session
 
+# Many short queries run faster without the optimising compiler.
+_SHORT_QUERY_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,8 +22,8 @@ def spark():
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Many short queries run faster without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _SHORT_QUERY_JVM,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,14 +32,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: salted joins and sequences cut into chunks."""
-    with session_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

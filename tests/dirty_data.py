@@ -70,7 +70,9 @@ def _basket(draw):
         price = draw.choice([1.5] * 6 + [0.5, 0.49, 4.5, 4.51, 2.35, 9.99, 0, -1.5, None])
         return item(draw.choice([1, 1, 1, 2, 3, 7, 0, -2, None]), price, sku)
 
-    return None if draw.random() < 0.02 else [line() for _ in range(draw.choice([0, 1, 1, 2, 3, 6]))]
+    if draw.random() < 0.02:
+        return None
+    return [line() for _ in range(draw.choice([0, 1, 1, 2, 3, 6]))]
 
 
 def _orders(draw, days, per_day):
@@ -80,8 +82,12 @@ def _orders(draw, days, per_day):
             time = _time(draw, day)
             written = [str(time)] * 10 + [time.isoformat(), str(time.date()), draw.choice(NOT_ISO)]
             row = {
-                "order_id": draw.choice([f"o{draw.randrange(3000)}"] * 20 + ["hot"] * 7 + ["", None]),
-                "customer_id": draw.choice([f"c{draw.randrange(45)}"] * 15 + ["guest"] * 9 + [None]),
+                "order_id": draw.choice(
+                    [f"o{draw.randrange(3000)}"] * 20 + ["hot"] * 7 + ["", None]
+                ),
+                "customer_id": draw.choice(
+                    [f"c{draw.randrange(45)}"] * 15 + ["guest"] * 9 + [None]
+                ),
                 "channel": draw.choice(CHANNELS),
                 "created_at": draw.choice(written),
                 "payment_status": draw.choice(STATUSES),
@@ -100,7 +106,9 @@ def _customer(draw, customer_id):
         "customer_id": customer_id,
         "first_name": draw.choice(["Ana", "ANA ", "Bé", "Be", "NULL", "", None]),
         "last_name": draw.choice(["Roux", "Vey", "O'Neil"]),
-        "email": draw.choice([f"m{draw.randrange(150)}@shop.example"] * 5 + [" M1@shop.example", None]),
+        "email": draw.choice(
+            [f"m{draw.randrange(150)}@shop.example"] * 5 + [" M1@shop.example", None]
+        ),
         "city": draw.choice(CITIES),
         "is_active": draw.choice([True] * 7 + [False, None]),
     }

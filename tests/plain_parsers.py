@@ -116,7 +116,8 @@ def field_counts(files):
 def csv_rows(files, names, **converters):
     csv.field_size_limit(2**31 - 1)
     for file in files:
-        header, *records = [r for r in csv.reader(io.StringIO(file["content"], newline="")) if r] or [[]]
+        reader = csv.reader(io.StringIO(file["content"], newline=""))
+        header, *records = [record for record in reader if record] or [[]]
         for number, record in enumerate(records, 1):
             if len(record) <= len(header):
                 fields = dict(zip(header, record))

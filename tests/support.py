@@ -15,6 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillbook.sources.tables import SCHEMAS
 
 DAY = date(2030, 1, 2)
+# Makes small data take the paths of large data: salted joins, and sequences cut into chunks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def item(qty, price, sku="s1"):
@@ -87,7 +92,9 @@ def assert_rows(actual, expected):
     expected = _sorted(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = [pytest.approx(v, rel=1e-9, abs=1e-9) if type(v) is float else v for v in wanted]
+            assert list(got) == [
+                pytest.approx(v, rel=1e-9, abs=1e-9) if type(v) is float else v for v in wanted
+            ]
             assert list(got) == close
     assert len(actual) == len(expected)
 

@@ -11,8 +11,8 @@ from tillbook.plans.outputs import Outputs
 
 
 def order_file(day, price=10):
-    items = [{"sku": "s1", "qty": 2, "unit_price": price}, {"sku": "s2", "qty": 1, "unit_price": -1}]
-    header = {"order_id": f"o{day}", "customer_id": "c1", "channel": "web", "payment_status": "paid"}
+    items = [{"sku": "s1", "qty": 2, "unit_price": price}, {"qty": 1, "unit_price": -1}]
+    header = dict(order_id=f"o{day}", customer_id="c1", channel="web", payment_status="paid")
     return json.dumps([{**header, "created_at": f"{day} 09:00:00", "items": items}], indent=2)
 
 
@@ -20,7 +20,8 @@ def order_file(day, price=10):
 def exports(tmp_path):
     folder = tmp_path / "raw exports"
     folder.mkdir()
-    (folder / "customers.csv").write_text('is_active,city,customer_id,note\n1,"Pau; Sud",c1,"a\nb"\n')
+    customers = 'is_active,city,customer_id,note\n1,"Pau; Sud",c1,"a\nb"\n'
+    (folder / "customers.csv").write_text(customers)
     (folder / "refunds.csv").write_bytes(b"order_id,amount\r\no2030-01-02,-1.5\r\n")
     (folder / "orders_2030-01-02.json").write_text(order_file("2030-01-02"))
     (folder / "orders_2030-01-03.json").write_text("[]")
@@ -105,5 +106,6 @@ def test_wrong_usage_is_refused(run, words):
 def test_jobs_are_listed_and_run_by_name(spark, small_dir, output_dir, capsys):
     assert main(["list"]) == 0
     assert "audit_source_constraints: Count breaches" in capsys.readouterr().out
-    assert main(["run", "audit_source_constraints", "--input", small_dir, "--save", output_dir]) == 0
+    folders = ["--input", small_dir, "--save", output_dir]
+    assert main(["run", "audit_source_constraints", *folders]) == 0
     assert spark.read.parquet(output_dir).count() == 8

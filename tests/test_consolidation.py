@@ -1,6 +1,6 @@
 """The business rules, the four outputs, and what reruns and stops do to them."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -74,7 +74,8 @@ def shop(folder, *orders):
 
 
 def csv_texts(output_dir, export, day=DAY):
-    return [path.read_text() for path in Path(output_dir, export, f"batch_date={day}").glob("*.csv")]
+    folder = Path(output_dir, export, f"batch_date={day}")
+    return [path.read_text() for path in folder.glob("*.csv")]
 
 
 @pytest.fixture

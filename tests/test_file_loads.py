@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests import plain_parsers as plain
-from tests.support import assert_matches_sql, assert_rows, table_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, feed, table_rows, write_tables
 from tillbook.plans import ingest
 from tillbook.plans.duckdb_sql import DAILY_SALES
 from tillbook.quality.files import order_file_delivery_check, order_file_schema_drift
@@ -21,7 +21,8 @@ GOOD_JSON = [
     '[{"order_id":"A","channel":null,%s,"items":[{"qty":2,"unit_price":1.005}]}]' % PAID,
     '[{},{"order_id":"A","channel":"app",%s,"items":[{"qty":1,"unit_price":1e2}]}]' % PAID,
     '[{"order_id":"A","channel":"web",%s,"items":[{"qty":1,"unit_price":-0.004}]}]' % PAID,
-    '[{"items":[{"unit_price":2.6749999999999998,"qty":-3,"sku":7},{"sku":null,"unit_price":null}]}]',
+    '[{"items":[{"unit_price":2.6749999999999998,"qty":-3,"sku":7},'
+    '{"sku":null,"unit_price":null}]}]',
     '[{"items":[{"unit_price":123456789012,"qty":1,"sku":"a|b"},{"unit_price":-0.005,"qty":1}]}]',
     r'[{"order_id":123456789012345678901234567890,"channel":" \u00e9\"\\\n\ud83d\ude00","":1.0}]',
     r'[{"Order_ID":"x","ord\u0065r_id":1.5,"ITEMS":3,"note":{"items":[{"qty":"deep"}]},"on":true}]',
@@ -64,9 +65,11 @@ MISNAMED = ["x/orders_2030-02-30.json", "x/orders_2030-01-02.json.tmp", "x/Order
 CUSTOMER_CSV = [
     "",
     "customer_id,city\n",
-    "customer_id,city,is_active\nc1,Paris,TRUE\n\n\nc2\n \nc3,a,1,extra\nc4,NA,0,\n,,\nc5,NULL, true",
+    "customer_id,city,is_active\nc1,Paris,TRUE\n\n\nc2\n \n"
+    "c3,a,1,extra\nc4,NA,0,\n,,\nc5,NULL, true",
     '\r\n"is_active",note,"city",customer_id\r\n"False",x,"a, ""b""\r\n\r\nc", c6 \r\n""\r\n',
-    'Customer_ID,city ,email\nc7,x,5" nail\nc8,x,"a"b"c"\nc9,x,back\\slash\\\nc10,x,"never closed\n,,',
+    'Customer_ID,city ,email\nc7,x,5" nail\nc8,x,"a"b"c"\n'
+    'c9,x,back\\slash\\\nc10,x,"never closed\n,,',
     'customer_id,last_name\nc11,"%s"\n' % ('a"",\n' * 50_000),
 ]
 REFUND_CSV = [
@@ -83,12 +86,13 @@ def named(name, contents):
 
 @pytest.fixture(scope="module")
 def odd_files_dir(tmp_path_factory):
-    order_files = named("orders_2030-01-02.json", GOOD_JSON) + named("orders_2029-12-30.json", BAD_JSON)
-    order_files += [{"path": path, "content": "[{}]"} for path in [*MISNAMED, "orders_2030-01-01.json"]]
+    order_files = named("orders_2030-01-02.json", GOOD_JSON)
+    order_files += named("orders_2029-12-30.json", BAD_JSON)
+    order_files += [{"path": p, "content": "[{}]"} for p in [*MISNAMED, "orders_2030-01-01.json"]]
     return write_tables(
         tmp_path_factory.mktemp("odd_files"),
         order_files=order_files,
-        customer_files=named("customers.csv", CUSTOMER_CSV) + [{"path": "y/old.csv", "content": ""}],
+        customer_files=[*named("customers.csv", CUSTOMER_CSV), {"path": "y/c.csv", "content": ""}],
         refund_files=named("refunds.csv", REFUND_CSV),
     )
 
@@ -105,7 +109,8 @@ def plain_customers(data_dir):
 
 def plain_refunds(data_dir):
     files = table_rows(data_dir, "refund_files")
-    return list(plain.csv_rows(files, REFUNDS.names, amount=plain.amount, created_at=plain.iso_time))
+    converters = {"amount": plain.amount, "created_at": plain.iso_time}
+    return list(plain.csv_rows(files, REFUNDS.names, **converters))
 
 
 def test_orders_equal_those_of_a_plain_json_parser(spark, data_dir):
@@ -136,9 +141,10 @@ def test_customers_and_refunds_equal_those_of_a_plain_csv_parser(spark, data_dir
 
 def test_consolidating_files_equals_consolidating_their_rows(spark, data_dir, tmp_path):
     orders = plain.order_rows(table_rows(data_dir, "order_files"))
+    # The rows left out here bring no revenue, and have amounts too large for the typed tables.
     parsed_dir = write_tables(
         tmp_path,
-        order_feed=[{**row, "order_pos": n} for n, row in enumerate(orders) if row["payment_status"]],
+        order_feed=feed(*[row for row in orders if row["payment_status"]]),
         customers=plain_customers(data_dir),
         refunds=[row for row in plain_refunds(data_dir) if row["order_id"] != "B"],
     )
@@ -203,11 +209,13 @@ def test_dumped_rows_come_back_exactly(spark, tmp_path):
             return "'" + str(value).replace("'", "''") + "'"
         return "NULL" if value is None else str(value).lower()
 
-    customers = [(*[text() for _ in range(5)], draw.choice([True, False, None])) for _ in range(150)]
+    flags = [True, False, None]
+    customers = [(*[text() for _ in range(5)], draw.choice(flags)) for _ in range(150)]
     customers.append(("it's " * 50_000, "", "", "", "", True))
     time = datetime(2024, 3, 31, 2, 30)
     refunds = [
-        (text(), text(), draw.choice([n / -4, None]), text(), time + timedelta(n)) for n in range(150)
+        (text(), text(), draw.choice([n / -4, None]), text(), time + timedelta(n))
+        for n in range(150)
     ]
     lines = [
         f"({draw.choice([',', ' , ']).join(map(literal, row))}){draw.choice([',', ';', ', '])}"

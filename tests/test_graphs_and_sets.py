@@ -103,7 +103,7 @@ def test_pairs_of_baskets_larger_than_a_tile_are_each_counted_once(spark):
     draw, articles = random.Random(1), [f"s{n}" for n in range(4 * TILE_SIDE)]
     baskets = [sorted(draw.sample(articles, size)) for size in sizes]
     expected = Counter(pair for skus in baskets for pair in combinations(skus, 2))
-    counted = pair_counts(spark.createDataFrame([(skus,) for skus in baskets], "skus array<string>"))
+    counted = pair_counts(spark.createDataFrame(zip(baskets), "skus array<string>"))
     assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
@@ -149,9 +149,12 @@ def test_identity_clusters(spark, request, folder):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_identity_clusters_follow_a_long_chain_and_a_common_email(spark, tmp_path):
-    chain = [customer(f"a{n:03}", email=f"{n + end}@shop.example") for n in range(400) for end in (0, 1)]
+    chain = [
+        customer(f"a{n:03}", email=f"{n + end}@shop.example") for n in range(400) for end in (0, 1)
+    ]
     crowd = [customer(f"b{n:03}", email="none@shop.example") for n in range(800)]
     clusters = customer_identity_clusters(spark, write_tables(tmp_path, customers=chain + crowd))
     assert_rows(
-        clusters.groupBy("cluster_id", "cluster_size").count(), [("a000", 400, 400), ("b000", 800, 800)]
+        clusters.groupBy("cluster_id", "cluster_size").count(),
+        [("a000", 400, 400), ("b000", 800, 800)],
     )

@@ -1,10 +1,14 @@
-"""Every job that SQL can state returns what its DuckDB statement does."""
+"""Every job that SQL can state returns what its DuckDB statement does.
+
+On tables this small a job mostly waits for planning, so the jobs of a test run side by side.
+"""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, run_sql
+from tests.support import AS_IF_LARGE, assert_rows, run_sql, session_settings
 from tillbook.catalog import jobs
 
 JOBS = jobs()
@@ -19,22 +23,56 @@ WITH_SQL = [name for name in JOBS if statement_of(name)]
 MAIN_JOBS = [name for name, job in JOBS.items() if ".trace." not in job.__module__]
 
 
-@pytest.mark.usefixtures("as_if_large")
+def run_selected(request, spark, data_dir):
+    """Run the jobs of all selected tests that use the requesting fixture."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def dirty_runs(request, spark, dirty_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, dirty_dir)
+
+
+@pytest.fixture(scope="module")
+def ordinary_runs(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+def assert_run_matches_sql(runs, data_dir, name):
+    columns, rows = runs[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, statement_of(name))
+    assert columns == expected_columns
+    assert_rows(rows, expected_rows)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_dirty_and_skewed_tables(spark, dirty_dir, name):
-    assert run_sql(dirty_dir, statement_of(name))[1], "the tables should give the job work"
-    assert_matches_sql(JOBS[name](spark, dirty_dir), dirty_dir, statement_of(name))
+def test_dirty_and_skewed_tables(dirty_runs, dirty_dir, name):
+    assert_run_matches_sql(dirty_runs, dirty_dir, name)
+    assert dirty_runs[name].result()[1], "the tables should give the job something to report"
 
 
 @pytest.mark.parametrize("name", [name for name in MAIN_JOBS if name in WITH_SQL])
-def test_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, statement_of(name))
+def test_ordinary_tables(ordinary_runs, small_dir, name):
+    assert_run_matches_sql(ordinary_runs, small_dir, name)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_empty_tables(empty_runs, empty_dir, name):
     if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, statement_of(name))
+        assert_run_matches_sql(empty_runs, empty_dir, name)
     else:
-        assert result.collect() == []
+        assert empty_runs[name].result()[1] == []

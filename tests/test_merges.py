@@ -34,7 +34,8 @@ NEXT_DAY, THIRD_DAY = DAY + timedelta(days=1), DAY + timedelta(days=2)
 @pytest.fixture
 def data_dir(tmp_path):
     kept, changed, dropped = (order(name, item(1, 10)) for name in ("kept", "changed", "dropped"))
-    alone, other = order("alone", item(1, 3), day=NEXT_DAY), order("other", item(1, 1), day=THIRD_DAY)
+    alone = order("alone", item(1, 3), day=NEXT_DAY)
+    other = order("other", item(1, 1), day=THIRD_DAY)
     resent = [kept, {**changed, "channel": None}, order("added", item(1, 2))]
     return write_tables(
         tmp_path / "in",

@@ -58,7 +58,8 @@ def test_refund_risk(spark, data_dir, output_dir):
     _, refunded, risks = zip(*rows)
     assert all(0 <= risk <= 1 for risk in risks)
     area = area_under_roc(refunded, risks)
-    assert quality_report(output_dir, "refund_risk")["area_under_roc"] == pytest.approx(area, abs=0.002)
+    report = quality_report(output_dir, "refund_risk")
+    assert report["area_under_roc"] == pytest.approx(area, abs=0.002)
     if len(rows) >= 1000:
         assert area >= 0.6
         assert np.mean(risks) == pytest.approx(np.mean(refunded), abs=0.05)
@@ -128,7 +129,8 @@ def test_recommendations(spark, data_dir, output_dir):
         assert place == len(lists[account])
     assert all(len(lists[account]) == len(bestsellers[account]) for account in bought)
     hits, to_beat = (sum(len(later[c] & set(of[c])) for c in bought) for of in (lists, bestsellers))
-    assert quality_report(output_dir, "recommendations") == {"hits": hits, "bestseller_hits": to_beat}
+    report = quality_report(output_dir, "recommendations")
+    assert report == {"hits": hits, "bestseller_hits": to_beat}
     if len(bought) >= 1000:
         assert hits >= 0.8 * to_beat
         assert sum(set(lists[c]) != bestsellers[c] for c in bought) >= len(bought) / 4

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -74,12 +75,13 @@ def test_in_sequence_equals_a_window(spark, partition_by):
         F.last("rare", ignorenulls=True).over(before),
     )
     running = {"place": F.lit(1), "balance": "value"}
-    assert_rows(in_sequence(rows, partition_by, order_by, running, ["id", "rare"]), expected.collect())
+    sequenced = in_sequence(rows, partition_by, order_by, running, previous=["id", "rare"])
+    assert_rows(sequenced, expected.collect())
 
 
 def test_order_statistics_are_exact(spark):
     draw = random.Random(5)
-    groups = {size: [draw.randint(-40, 400) for _ in range(size)] for size in (1, 2, 3, 4, 101, 2_000)}
+    groups = {n: [draw.randint(-40, 400) for _ in range(n)] for n in (1, 2, 3, 4, 101, 2_000)}
     groups[None] = [5, 5, 5, 9]
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     places = value_places(spark.createDataFrame(rows, "group int, value int"), ["group"], "value")
@@ -87,7 +89,7 @@ def test_order_statistics_are_exact(spark):
     assert_rows(
         places.groupBy("group").agg(lower_median(), *map(percentile, percents)),
         [
-            (group, sorted(values)[(len(values) - 1) // 2], *np.percentile(values, percents).tolist())
+            (group, median_low(values), *np.percentile(values, percents).tolist())
             for group, values in groups.items()
         ],
     )
@@ -97,7 +99,7 @@ def test_fill_calendar_adds_exactly_the_missing_days_of_the_span(spark):
     def day(number):
         return date(2030, 1, 10) + timedelta(days=number)
 
-    present = {"within": [1, 3], "ends": [0, 4], "before": [-9, -5], "after": [7, 9], "around": [-2, 6]}
+    present = dict(within=[1, 3], ends=[0, 4], before=[-9, -5], after=[7, 9], around=[-2, 6])
     rows = [(key, day(number), 1) for key, numbers in present.items() for number in numbers]
     daily = spark.createDataFrame(rows, "key string, date date, value int")
     assert_rows(

@@ -68,7 +68,8 @@ def test_shuffled_arrivals_and_crashes_lose_and_double_nothing(spark, tmp_path,
 
 def test_an_earlier_copy_moves_its_order_and_leaves_other_weeks_alone(spark, tmp_path, output_dir):
     march, june = DAY.replace(month=3), DAY.replace(month=6, day=3)
-    data_dir = write_tables(tmp_path / "in", order_feed=feed(order("A", day=march), order("B", day=june)))
+    orders = feed(order("A", day=march), order("B", day=june))
+    data_dir = write_tables(tmp_path / "in", order_feed=orders)
     stream_order_dedup(spark, data_dir, output_dir)
     other_week = file_states(f"{output_dir}/first_paid_orders/week={june}")
     add_file(data_dir, "order_feed", feed(order("A", channel=None)))
@@ -131,7 +132,10 @@ def test_each_arrival_sees_the_current_customers_and_refunds(spark, tmp_path, ou
     data_dir = write_tables(tmp_path / "in", order_feed=[first_part])
     consolidate_arrivals(spark, data_dir, output_dir)
     write_tables(
-        data_dir, order_feed=[second_part], customers=[customer("c1")], refunds=[refund("r", "B", -1)]
+        data_dir,
+        order_feed=[second_part],
+        customers=[customer("c1")],
+        refunds=[refund("r", "B", -1)],
     )
     consolidate_arrivals(spark, data_dir, output_dir)
     history = Outputs(spark, output_dir).orders_clean.read()

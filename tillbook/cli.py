@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -49,7 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    reads, stores, duplicates, mode, shows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    reads, stores, duplicates, mode, shows = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     reads.add_argument("--input", required=True, help="folder with the input tables or exports")
     stores.add_argument("--output", required=True, help="folder with the published outputs")
     duplicates.add_argument(
@@ -118,7 +119,8 @@ def _morning(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every delivered day that is missing or half written."""
-    _note_if_idle(resume(read_inputs(spark, args.input), Outputs(spark, args.output), args.duplicates))
+    inputs, outputs = read_inputs(spark, args.input), Outputs(spark, args.output)
+    _note_if_idle(resume(inputs, outputs, args.duplicates))
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,8 +1,9 @@
 """How the quantity per order line responds to an article's price."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import ratio, total
 from tillbook.operators.joins import lookup
 from tillbook.operators.prices import usual_prices
 from tillbook.operators.sales import sale_lines
@@ -10,26 +11,36 @@ from tillbook.sources.sales import read_sales
 from tillbook.storage.workspace import materialize
 
 
-def price_elasticities(sales: DataFrame, least_lines: int = 30, outlier_factor: int = 3) -> DataFrame:
+def price_elasticities(
+    sales: DataFrame, least_lines: int = 30, outlier_factor: int = 3
+) -> DataFrame:
     """Per article, the least-squares line of log quantity on log price.
 
     Lines priced over `outlier_factor` times the article's median are taken for typing errors.
-    All articles are fitted at once by Spark's regression aggregates.
+    Equal lines are counted first, so the median and the fit both work on a small table.
     """
-    lines = materialize(
+    points = materialize(
         sale_lines(sales)
         .where(F.col("sku").isNotNull() & (F.col("qty") > 0) & (F.col("unit_price") > 0))
-        .select("sku", "qty", "unit_price", "order_pos")
+        .groupBy("sku", "unit_price", "qty")
+        .count()
     )
-    log_qty, log_price = F.log("qty"), F.log("unit_price")
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(value * F.col("count")), F.sum("count"))
+
+    # Measured from the median, prices that barely vary lose no digits in the sums of squares.
+    x, y = F.log(ratio("unit_price", "usual_price")), F.log("qty")
+    slope = ratio(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
+    slope = F.when(F.min("qty") < F.max("qty"), slope).otherwise(0.0)
     return (
-        lookup(lines, usual_prices(lines), ["sku"], spread_by=["order_pos"])
+        lookup(points, usual_prices(points, "count"), ["sku"], spread_by=["unit_price", "qty"])
         .where(F.col("unit_price") <= F.col("usual_price") * outlier_factor)
         .groupBy("sku")
         .agg(
-            F.count("*").alias("line_count"),
-            F.regr_slope(log_qty, log_price).alias("elasticity"),
-            F.regr_intercept(log_qty, log_price).alias("intercept"),
+            total("count").alias("line_count"),
+            slope.alias("elasticity"),
+            (mean(y) - slope * mean(F.log("unit_price"))).alias("intercept"),
             (F.min("unit_price") < F.max("unit_price")).alias("price_varies"),
         )
         .where((F.col("line_count") >= least_lines) & F.col("price_varies"))

@@ -68,10 +68,10 @@ def classifier_quality(rows: DataFrame, label: str, probability: str) -> dict[st
         positives += step_positives
         negatives += step_negatives
         expected += step_expected
-    count = positives + negatives
+    count, pairs = positives + negatives, positives * negatives
     return {
         "rows": count,
-        "area_under_roc": ordered_pairs / (positives * negatives) if positives * negatives else None,
+        "area_under_roc": ordered_pairs / pairs if pairs else None,
         "predicted_share": expected / count if count else None,
         "actual_share": positives / count if count else None,
     }

@@ -1,8 +1,8 @@
 """Articles that a customer has not bought yet and is likely to.
 
 An article's score is the share of all customers who bought it, plus a bonus for each of the
-customer's own articles of which it is a close companion in baskets. The bestsellers are always
-among the candidates, so every customer gets a full list without being paired with every article.
+customer's own articles of which it is a close companion in baskets. Each list is the exact top of
+all articles by that score, but only the companions and enough bestsellers need to be looked at.
 """
 
 from dataclasses import dataclass
@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio, total
+from tillbook.functions.money import or_zero, ratio, total
 from tillbook.models.holdout import report_quality, up_to
 from tillbook.operators.graphs import both_ways
 from tillbook.operators.itemsets import article_counts, baskets_of, pair_counts
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.sources.sales import read_sales, read_span
+from tillbook.storage.sizes import shuffle_partitions
 from tillbook.storage.workspace import materialize, run_together
 
 # The size of the model: how many companions it keeps for each article.
@@ -28,47 +29,72 @@ _BONUS_WEIGHT = 0.5
 
 @dataclass(frozen=True)
 class Recommender:
-    """What was learned: who `bought` what, the ranked `bestsellers`, and the `companions`."""
+    """What was learned: who `bought` which sku, and the `articles`.
+
+    An article has its `popularity`, its bestseller `rank` from 1, and its `companions` as a list
+    of their ranks and bonuses.
+    """
 
     bought: DataFrame
-    bestsellers: DataFrame
-    companions: DataFrame
+    articles: DataFrame
 
     @classmethod
     def fit(cls, baskets: DataFrame) -> "Recommender":
         """Learn from baskets that have a `customer_id`."""
-        (bought, bestsellers), companions = run_together(
-            baskets.sparkSession, lambda: _popularity(baskets), lambda: _companions(baskets)
+        bought = materialize(_purchases(baskets))
+        bestsellers, companions = run_together(
+            baskets.sparkSession, lambda: _bestsellers(bought), lambda: _companions(baskets)
+        )
+        ranks = bestsellers.select(F.col("sku").alias("companion"), "rank")
+        lists = (
+            lookup(companions, ranks, ["companion"], spread_by=["sku"])
+            .groupBy("sku")
+            .agg(F.collect_list(_offer(F.col("rank"), F.col("bonus"))).alias("companions"))
         )
-        return cls(bought, bestsellers, companions)
+        return cls(bought, materialize(bestsellers.join(lists, "sku", "left")))
 
     def recommend(self, places: int, personal: bool = True) -> DataFrame:
         """Each customer's best unbought articles; without `personal`, by popularity alone."""
-        # Among its number of articles plus `places` bestsellers, a customer lacks enough.
-        ranks = (
-            self.bought.groupBy("customer_id")
-            .count()
-            .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
-            .toDF("customer_id", "rank")
-        )
-        popular = lookup(ranks, self.bestsellers, ["rank"], spread_by=["customer_id"])
-        offers = _offers(popular, "sku", F.lit(0.0)).union(_offers(self.bought, "sku", F.lit(None)))
-        if personal:
-            linked = lookup(self.bought, self.companions, ["sku"], spread_by=["customer_id"])
-            offers = offers.union(_offers(linked, "companion", F.col("bonus")))
         unbought = (
-            offers.groupBy("customer_id", "sku")
+            self._offers(places, personal)
+            .groupBy("customer_id", "floor", "rank")
             .agg(total("bonus").alias("bonus"), F.bool_or(F.col("bonus").isNull()).alias("bought"))
             .where(~F.col("bought"))
         )
-        score = F.col("popularity") + F.round("bonus", 9)
-        best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "rank")
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
         return (
-            lookup(unbought, self.bestsellers, ["sku"], spread_by=["customer_id"])
+            lookup(unbought, self.articles.drop("companions"), ["rank"], spread_by=["customer_id"])
+            .withColumn("score", F.col("popularity") + F.col("bonus"))
+            .where(F.col("score") >= or_zero("floor"))
             .select("customer_id", F.row_number().over(best_first).alias("place"), "sku")
             .where(F.col("place") <= places)
         )
 
+    def _offers(self, places: int, personal: bool) -> DataFrame:
+        """A customer's candidates by `rank`, once per `bonus`. A null bonus marks a purchase.
+
+        With n purchases, the first n + `places` bestsellers hold enough unbought articles. So no
+        list needs a score below the popularity of the last of them, which is the `floor`.
+        """
+        customer = Window.partitionBy("customer_id")
+        purchases = (
+            self.bought.repartition(shuffle_partitions(self.bought.sparkSession), "customer_id")
+            .withColumn("opens", F.col("sku") == F.min("sku").over(customer))
+            .withColumn("depth", F.count("*").over(customer) + places)
+        )
+        floors = self.articles.select("rank", "popularity").toDF("depth", "floor")
+        purchases = lookup(purchases, floors, ["depth"], spread_by=["customer_id"], how="left")
+        ranks = F.sequence(F.lit(1), "depth")
+        bestsellers = F.transform(ranks, lambda rank: _offer(rank, F.lit(0)))
+        offers = [F.array(_offer(F.col("rank"), F.lit(None))), F.when(F.col("opens"), bestsellers)]
+        if personal:
+            offers.append(F.col("companions"))
+        return (
+            lookup(purchases, self.articles, ["sku"], spread_by=["customer_id"])
+            .select("customer_id", "floor", F.explode(F.array(*offers)).alias("offers"))
+            .select("customer_id", "floor", F.inline("offers"))
+        )
+
 
 def sku_recommendations(
     spark: SparkSession,
@@ -95,21 +121,24 @@ def sku_recommendations(
     return lists
 
 
-def _offers(rows: DataFrame, article: str, bonus: Column) -> DataFrame:
-    """A null bonus marks an article that the customer has bought."""
-    return rows.select("customer_id", F.col(article).alias("sku"), bonus.alias("bonus"))
+def _points(share: Column) -> Column:
+    """Scores are whole numbers, so that their sums and ties do not depend on the order of rows."""
+    return F.floor(share * 1e12)
+
+
+def _offer(rank: Column, bonus: Column) -> Column:
+    return F.struct(rank.alias("rank"), bonus.cast("long").alias("bonus"))
 
 
 def _purchases(baskets: DataFrame) -> DataFrame:
     return baskets.select("customer_id", F.explode("skus").alias("sku")).distinct()
 
 
-def _popularity(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    bought = materialize(_purchases(baskets))
+def _bestsellers(bought: DataFrame) -> DataFrame:
     customers = F.lit(bought.select("customer_id").distinct().count())
-    buyers = bought.groupBy("sku").agg(ratio(F.count("*"), customers).alias("popularity"))
-    ranked = in_sequence(buyers, [], [F.desc("popularity"), "sku"], running={"rank": F.lit(1)})
-    return bought, materialize(ranked)
+    shares = bought.groupBy("sku").agg(_points(ratio(F.count("*"), customers)).alias("popularity"))
+    ranked = in_sequence(shares, [], [F.desc("popularity"), "sku"], running={"rank": F.lit(1)})
+    return materialize(ranked)
 
 
 def _companions(baskets: DataFrame) -> DataFrame:
@@ -120,10 +149,10 @@ def _companions(baskets: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         links = lookup(links, singles.toDF(end, f"{end}_baskets"), [end], ["source", "target"])
     by_chance = ratio("source_baskets", F.lit(baskets.count())) * F.col("target_baskets")
-    bonus = _BONUS_WEIGHT * (F.col("both") - by_chance) / (F.col("source_baskets") + _PRIOR_BASKETS)
+    excess = (F.col("both") - by_chance) / (F.col("source_baskets") + _PRIOR_BASKETS)
     closest_first = Window.partitionBy("sku").orderBy(F.desc("bonus"), "companion")
     return materialize(
-        links.select("source", "target", bonus)
+        links.select("source", "target", _points(_BONUS_WEIGHT * excess))
         .toDF("sku", "companion", "bonus")
         .where(F.col("bonus") > 0)
         .withColumn("place", F.row_number().over(closest_first))

@@ -9,6 +9,8 @@ from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
 from tillbook.storage.workspace import materialize
 
+_UNHASHED_PASSES = 3
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge from `source` to `target`, and back."""
@@ -21,15 +23,16 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge to another, its `component` (the least node in it) and `size`.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves into whichever of
-    itself and its neighbours has the lowest hash. That removes a constant share of the nodes in
-    each pass, so even one long chain needs only a logarithmic number of passes.
+    In each pass every node moves into the lowest of itself and its neighbours. The first passes
+    compare the nodes themselves, which collapses a star around its least node at once. Later ones
+    compare fresh hashes, which removes a constant share of the nodes of any graph (Bögeholz,
+    Brand and Todor, 2020), so even one long chain needs only a logarithmic number of passes.
     """
     moves = []
     while not (edges := materialize(_simplified(edges))).isEmpty():
-        moves.append(_lowest_neighbours(edges, seed=len(moves)))
+        moves.append(_lowest_neighbours(edges, pass_no=len(moves)))
         edges = _moved(_moved(edges, "source", moves[-1]), "target", moves[-1])
-    labels = edges.toDF("node", "label")
+    labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
         labels = materialize(_moved(move, "label", labels))
     components = labels.groupBy("label").agg(
@@ -98,9 +101,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
+        lot = F.xxhash64(F.lit(pass_no), node) if pass_no >= _UNHASHED_PASSES else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
     lowest = F.min(F.least(drawn("source"), drawn("target")))["node"]
     nodes = both_ways(edges).groupBy(F.col("source").alias("node"))
@@ -109,5 +113,6 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace each node in `column` by its label in `moves`, if it has one."""
-    joined = lookup(rows, moves.toDF(column, "_moved"), [column], spread_by=rows.columns, how="left")
+    labels = moves.toDF(column, "_moved")
+    joined = lookup(rows, labels, [column], spread_by=rows.columns, how="left")
     return joined.withColumn(column, F.coalesce("_moved", column)).select(rows.columns)

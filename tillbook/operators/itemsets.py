@@ -42,7 +42,7 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
         baskets.where(~is_small)
         .select("skus", F.explode(F.sequence(F.lit(1), last, F.lit(TILE_SIDE))).alias("i"))
         .select("skus", "i", F.explode(F.sequence("i", last, F.lit(TILE_SIDE))).alias("j"))
-        .select(F.slice("skus", "i", TILE_SIDE).alias("a"), F.slice("skus", "j", TILE_SIDE).alias("b"))
+        .select(F.slice("skus", "i", TILE_SIDE), F.slice("skus", "j", TILE_SIDE))
         .repartition(shuffle_partitions(baskets.sparkSession))
     )
     return (

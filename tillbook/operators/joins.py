@@ -50,6 +50,8 @@ def join_many_to_many(
     spread_right_by: Sequence[str],
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(on))
     left_pieces, right_pieces = _pieces_per_key(left, on), _pieces_per_key(right, on)
     left = left.withColumn("_left", _one_piece(left_pieces, spread_left_by))
     right = right.withColumn("_right", _one_piece(right_pieces, spread_right_by))

@@ -34,10 +34,9 @@ PUBLISHED_NAMES = {
 
 def enriched_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each accepted line once per active row of its customer, with `city` and `line_total`."""
-    lines = accepted_lines(orders.withColumn("created_at", iso_time("created_at")))
-    cities = customer_cities(customers)
-    joined = lookup(lines, cities, ["customer_id"], spread_by=FEED_POSITION)
-    return joined.withColumn("line_total", F.col("qty") * F.col("unit_price"))
+    orders = on_all_cores(orders, FEED_POSITION).withColumn("created_at", iso_time("created_at"))
+    located = lookup(orders, customer_cities(customers), ["customer_id"], spread_by=FEED_POSITION)
+    return accepted_lines(located).withColumn("line_total", F.col("qty") * F.col("unit_price"))
 
 
 def order_totals(
@@ -73,7 +72,7 @@ def order_totals(
 
 
 def _first_in_file(name: str) -> Column:
-    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("order_pos"))).alias(name)
+    return F.min(F.when(F.col(name).isNotNull(), F.struct("order_pos", name)))[name].alias(name)
 
 
 def refund_totals(refunds: DataFrame) -> DataFrame:

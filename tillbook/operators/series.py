@@ -14,9 +14,11 @@ def fill_calendar(daily: DataFrame, key: str, span: Span) -> DataFrame:
     """
     by_day = Window.partitionBy(key).orderBy("date")
     day = F.col("date")
-    start = F.when(F.lag(day).over(by_day).isNull(), span.first).otherwise(F.greatest(day, span.first))
+    is_first = F.lag(day).over(by_day).isNull()
+    start = F.when(is_first, span.first).otherwise(F.greatest(day, span.first))
     end = F.least(F.date_sub(F.lead(day).over(by_day), 1), span.last)
-    covered = F.when(F.col("start") <= F.col("end"), F.sequence("start", "end")).otherwise(F.array())
+    in_span = F.col("start") <= F.col("end")
+    covered = F.when(in_span, F.sequence("start", "end")).otherwise(F.array())
     measures = [name for name in daily.columns if name not in (key, "date")]
     return (
         daily.withColumns({"start": start, "end": end})

@@ -141,7 +141,7 @@ def publish(
     run = outputs.runs.begin(days)
     run_together(outputs.spark, write_rejects, write_revenue)
     outputs.runs.finish(run)
-    logger.info("Published %d day(s), %s to %s, in %s", len(days), days[0], days[-1], outputs.folder)
+    logger.info("Published %s through %s in %s", days[0], days[-1], outputs.folder)
 
 
 def daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from tillbook.plans.consolidation import Duplicates, clean_orders
 from tillbook.plans.outputs import Outputs
 from tillbook.schemas import ORDERS_CLEAN
 from tillbook.sources.inputs import Inputs, read_inputs
-from tillbook.storage.workspace import cached, materialize, run_together
+from tillbook.storage.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -67,11 +67,14 @@ def restate_refunds(outputs: Outputs, refunds: DataFrame) -> list[date]:
     current = refund_totals(refunds).select("order_id", F.col("refunds_amount").alias("current"))
     compared = outputs.orders_clean.read().join(current, "order_id", "left")
     days = distinct_days(compared.where(F.col("refunds_amount") != or_zero("current")))
+
+    def restate_summary(orders: DataFrame) -> None:
+        outputs.daily_city_sales.replace(materialize(daily_summary(orders)), days)
+
     if days:
         stale = outputs.orders_clean.read(days).join(current, "order_id", "left")
-        with cached(with_net_revenue(stale, F.col("current"))) as restated:
-            outputs.daily_city_sales.replace(daily_summary(restated), days)
-            outputs.order_updates.rewrite(restated, days)
+        restated = with_net_revenue(stale, F.col("current"))
+        outputs.order_updates.rewrite(restated, days, once_staged=restate_summary)
         logger.info("Restated the refunds of %d day(s) in %s", len(days), outputs.folder)
     return days
 
@@ -130,11 +133,12 @@ def late_refund_restatement(
     inputs, outputs = read_inputs(spark, data_dir), Outputs(spark, output_dir)
     totals = order_totals(inputs.orders, inputs.customers)
     orders = materialize(with_late_refunds(totals, inputs.refunds))
-    as_first_run = with_net_revenue(orders, F.col("known_amount"))
+    as_first_run, days = with_net_revenue(orders, F.col("known_amount")), inputs.days
+    outputs.order_updates.recover()
     run_together(
         spark,
-        lambda: outputs.orders_clean.replace(as_first_run, inputs.days),
-        lambda: outputs.daily_city_sales.replace(daily_summary(as_first_run), inputs.days),
+        lambda: outputs.orders_clean.replace(as_first_run, days),
+        lambda: outputs.daily_city_sales.replace(materialize(daily_summary(as_first_run)), days),
     )
     restate_refunds(outputs, inputs.refunds)
 
@@ -156,6 +160,6 @@ def resent_order_merge(
     feed = read_inputs(spark, data_dir)
     resent = read_inputs(spark, data_dir, orders_table="order_resends")
     outputs = Outputs(spark, output_dir)
-    with cached(clean_orders(feed)) as orders:
-        outputs.orders_clean.replace(orders, feed.days)
+    outputs.order_updates.recover()
+    outputs.orders_clean.replace(clean_orders(feed), feed.days)
     return money_as_double(merge_resent_orders(outputs, resent))

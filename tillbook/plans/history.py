@@ -1,13 +1,18 @@
 """Load the two history tables and check them with SQL."""
 
+import threading
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import money_as_double
 from tillbook.operators.revenue import daily_summary, order_revenue
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.tables import Tables
-from tillbook.storage.tables import DatedTable
-from tillbook.storage.workspace import cached
+from tillbook.storage.workspace import materialize
+
+# View names belong to the whole session, so threads with different outputs must take turns.
+_VIEW_NAMES = threading.Lock()
 
 _COUNT_ORDER_HISTORY = """
     SELECT coalesce(sum(copies), 0) AS history_rows,
@@ -20,10 +25,24 @@ _NEWEST_SUMMARY_ROWS = """
 """
 
 
+def append_orders(tables: Tables, outputs: Outputs, feeds: Sequence[str] = ("order_feed",)) -> None:
+    """Add one run per daily file of each of the `feeds` to `orders_clean` alone."""
+    runs = [_orders(tables, feed) for feed in feeds]
+    outputs.order_updates.recover()
+    for orders in runs:
+        outputs.orders_clean.append(orders)
+
+
+def append_summaries(tables: Tables, outputs: Outputs) -> None:
+    """Add one run per daily file to `daily_city_sales` alone."""
+    outputs.daily_city_sales.append(materialize(daily_summary(_orders(tables, "order_feed"))))
+
+
 def query_history(outputs: Outputs, statement: str, **parameters: object) -> DataFrame:
     """Run SQL that names the stored tables `orders_clean` and `daily_city_sales`."""
-    outputs.register_views()
-    return outputs.spark.sql(statement, args=parameters)
+    with _VIEW_NAMES:
+        outputs.register_views()
+        return outputs.spark.sql(statement, args=parameters)
 
 
 def order_history_load(
@@ -31,26 +50,16 @@ def order_history_load(
 ) -> DataFrame:
     """Append every order's gross, refunded and net revenue to the history, and return it."""
     outputs = Outputs(spark, output_dir)
-    _append_orders(outputs, _orders(Tables(spark, data_dir), "order_feed"))
+    append_orders(Tables(spark, data_dir), outputs)
     return money_as_double(outputs.orders_clean.read())
 
 
-def summary_history_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Append every daily file's summary to the history, and return it."""
-    history = Outputs(spark, output_dir).daily_city_sales
-    _append(history, daily_summary(_orders(Tables(spark, data_dir), "order_feed")))
-    return money_as_double(history.read())
-
-
 def history_order_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the feed and then the resent days, and count how much of the history is repeated."""
-    outputs, tables = Outputs(spark, output_dir), Tables(spark, data_dir)
-    for orders in [_orders(tables, "order_feed"), _orders(tables, "order_resends")]:
-        _append_orders(outputs, orders)
+    outputs = Outputs(spark, output_dir)
+    append_orders(Tables(spark, data_dir), outputs, ["order_feed", "order_resends"])
     return query_history(outputs, _COUNT_ORDER_HISTORY)
 
 
@@ -58,20 +67,10 @@ def history_latest_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = 5
 ) -> DataFrame:
     """Append the feed's summary to the history, and look up the rows with the newest dates."""
-    outputs, tables = Outputs(spark, output_dir), Tables(spark, data_dir)
-    _append(outputs.daily_city_sales, daily_summary(_orders(tables, "order_feed")))
+    outputs = Outputs(spark, output_dir)
+    append_summaries(Tables(spark, data_dir), outputs)
     return money_as_double(query_history(outputs, _NEWEST_SUMMARY_ROWS, rows=rows))
 
 
-def _orders(tables: Tables, orders_table: str) -> DataFrame:
-    return order_revenue(tables[orders_table], tables["customers"], tables["refunds"])
-
-
-def _append_orders(outputs: Outputs, orders: DataFrame) -> None:
-    outputs.order_updates.recover()
-    _append(outputs.orders_clean, orders)
-
-
-def _append(table: DatedTable, rows: DataFrame) -> None:
-    with cached(rows) as sized:
-        table.append(sized)
+def _orders(tables: Tables, feed: str) -> DataFrame:
+    return order_revenue(tables[feed], tables["customers"], tables["refunds"])

@@ -1,5 +1,7 @@
 """Running days again: after corrected files were delivered, or after a run stopped halfway."""
 
+import logging
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -11,9 +13,11 @@ from tillbook.functions.money import money_as_double, total
 from tillbook.plans.consolidation import Duplicates, Mode, clean_orders, publish
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import Inputs, read_inputs
-from tillbook.storage.tables import DatedTable
+from tillbook.storage.tables import DatedFolders
 from tillbook.storage.workspace import run_together
 
+logger = logging.getLogger(__name__)
+
 
 def resume(
     inputs: Inputs, outputs: Outputs, duplicates: Duplicates = Duplicates.ACCUMULATE
@@ -37,7 +41,7 @@ def stored_totals(outputs: Outputs) -> DataFrame:
         (outputs.rejected_items, {"csv_rejected_rows": one}),
     ]
 
-    def reader(table: DatedTable, values: dict[str, Column]):
+    def reader(table: DatedFolders, values: dict[str, Column]) -> Callable[[], DataFrame]:
         return lambda: table.read().withColumns(values).select("batch_date", *values)
 
     stored = run_together(outputs.spark, *[reader(table, values) for table, values in measures])
@@ -75,7 +79,8 @@ def daily_sales_resume(
     outputs.runs.begin(interrupted.days)
     outputs.orders_clean.append(clean_orders(interrupted))
 
-    resume(inputs, outputs)
+    while resume(inputs, outputs):
+        logger.info("Restarting once more, to confirm that nothing is left to write")
     return money_as_double(stored_totals(outputs)).select(
         "batch_date",
         F.col("history_orders").alias("order_rows"),

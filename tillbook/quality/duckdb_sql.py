@@ -13,7 +13,7 @@ _RULES = [
     ("refunds", "refund_id", "unique"),
 ]
 _VIOLATIONS = {"not_null": "count(*) - count({0})", "unique": "count({0}) - count(DISTINCT {0})"}
-_ACTIVE_ROWS = "(SELECT count(*) FROM customers c WHERE c.customer_id = f.customer_id AND is_active)"
+_ACTIVE_ROWS = "(SELECT count(*) FROM customers WHERE customer_id = f.customer_id AND is_active)"
 _IS_LISTED = "EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = f.customer_id)"
 
 AUDIT_SOURCE_CONSTRAINTS = " UNION ALL ".join(

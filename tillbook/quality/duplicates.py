@@ -90,7 +90,9 @@ def twin_sales(sales: DataFrame, within_seconds: int = 600) -> DataFrame:
         in_sequence(baskets, ["customer_id", "basket"], in_time, previous=in_time)
         .withColumn("gap_seconds", gap)
         .where(F.col("gap_seconds") <= within_seconds)
-        .select("order_id", "previous_order_id", "customer_id", "created_at", "gap_seconds", "gross")
+        .select(
+            "order_id", "previous_order_id", "customer_id", "created_at", "gap_seconds", "gross"
+        )
     )
 
 

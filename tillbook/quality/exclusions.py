@@ -60,7 +60,8 @@ def price_outliers(feed: DataFrame, factor: int = 3, least_lines: int = 5) -> Da
     lines = priced_lines(feed)
     usual = usual_prices(lines).where(F.col("priced_lines") >= least_lines)
     price, usual_price = F.col("unit_price"), F.col("usual_price")
-    direction = F.when(price > usual_price * factor, "high").when(price * factor < usual_price, "low")
+    too_high, too_low = price > usual_price * factor, price * factor < usual_price
+    direction = F.when(too_high, "high").when(too_low, "low")
     place = [*FEED_POSITION, "item_pos"]
     return (
         lookup(lines, usual, ["sku"], spread_by=place)
@@ -77,7 +78,7 @@ def line_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the paid revenue that is dropped because its customer is missing, unknown or inactive."""
+    """List the paid revenue dropped because its customer is missing, unknown or inactive."""
     tables = Tables(spark, data_dir)
     return money_as_double(excluded_customers(tables["order_feed"], tables["customers"]))
 

@@ -9,6 +9,7 @@ from tillbook.functions.paths import file_name, folder_name, order_file_date
 from tillbook.schemas import COUNT, ITEM, ORDER_HEADER, TEXT
 from tillbook.sources.order_json import is_complete, parse_document, parse_order_files
 from tillbook.sources.tables import Tables
+from tillbook.storage.sizes import on_all_cores
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -61,7 +62,8 @@ def field_types(order_files: DataFrame) -> DataFrame:
     marked = F.regexp_replace("content", _JSON_STRING, f'"{_STRING_MARK}$1"')
     elements = F.when(is_complete(F.col("document"), F.col("content")), F.col("document.value"))
     orders = (
-        order_files.withColumns({"batch_date": order_file_date("path"), "content": marked})
+        on_all_cores(order_files, ["path"])
+        .withColumns({"batch_date": order_file_date("path"), "content": marked})
         .where(F.col("batch_date").isNotNull())
         .withColumn("document", parse_document(F.col("content"), ArrayType(TEXT)))
         .select("path", "batch_date", F.explode(F.transform(elements, _members)).alias("order"))

@@ -32,7 +32,7 @@ def weekly_bestsellers(sales: DataFrame, places: int = 5) -> DataFrame:
 
 
 def article_net_revenue(net_sales: DataFrame) -> DataFrame:
-    """Share each sale's refunds among its lines by value, or equally if it has no positive gross."""
+    """Share a sale's refunds among its lines by value, or equally if it has no positive gross."""
     share = F.when(F.col("gross") > 0, ratio("value", "gross")).otherwise(1 / F.col("line_count"))
     return (
         sale_lines(net_sales)

@@ -82,7 +82,8 @@ REFUND_REASON_DELAYS = f"""
     WITH placed AS (
         SELECT order_id, min({iso_time("created_at")}) AS ordered_at FROM order_feed GROUP BY ALL),
     delays AS (
-        SELECT order_id, amount, coalesce(nullif(lower(trim(reason, ' ')), ''), 'unknown') AS reason,
+        SELECT order_id, amount,
+               coalesce(nullif(lower(trim(reason, ' ')), ''), 'unknown') AS reason,
                date_diff('microsecond', ordered_at, created_at) / 3600e6 AS hours
         FROM refunds LEFT JOIN placed USING (order_id))
     SELECT reason, count(*) AS refund_rows, count(DISTINCT order_id) AS orders,

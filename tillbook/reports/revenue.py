@@ -69,7 +69,8 @@ def revenue_anomalies(
         fill_calendar(daily, "city", span)
         .withColumns({f"earlier_{name}": F.sum(name).over(earlier) for name in ("gross", "sales")})
         .where(F.col("date").between(F.date_add(span.first, 7 * weeks), span.last))
-        .where((earlier_gross > 0) & (F.col("earlier_sales") >= least_sales) & direction.isNotNull())
+        .where((earlier_gross > 0) & (F.col("earlier_sales") >= least_sales))
+        .where(direction.isNotNull())
         .withColumns({"baseline": ratio(earlier_gross, F.lit(weeks)), "direction": direction})
         .select("city", "date", "gross", "baseline", "direction")
     )

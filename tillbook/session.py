@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # These only save time. No result depends on a session setting.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # With the web page off, nothing reads the history of queries that is kept for it.
+    "spark.sql.ui.retainedExecutions": "20",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates more classes than the default of 100, and would compile them repeatedly.

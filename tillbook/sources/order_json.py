@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from tillbook.functions.paths import order_file_date
 from tillbook.schemas import COUNT, FLAG, ORDER_HEADER, PARSED_PRICE, TEXT, columns, extended
+from tillbook.storage.sizes import on_all_cores
 
 # The price is read as a variant, which keeps its digits and still tells a number from a text.
 _ITEM = columns(sku=TEXT, qty=COUNT, unit_price=VariantType())
@@ -51,7 +52,8 @@ def parse_order_files(order_files: DataFrame) -> DataFrame:
         .when(document["unparsed"].isNotNull() | F.exists(orders, _has_odd_item), "wrong_item_type")
     )
     return (
-        order_files.withColumns(
+        on_all_cores(order_files, ["path"])
+        .withColumns(
             {
                 "batch_date": order_file_date("path"),
                 "document": parse_document(F.col("content"), ArrayType(_ORDER)),

@@ -19,6 +19,12 @@ SCHEMAS = {
     "refund_files": schemas.TEXT_FILES,
     "dump_lines": schemas.DUMP_LINES,
 }
+STREAM_OPTIONS = {
+    # A backlog is taken in steps, so that a stop loses only the step in progress.
+    "maxBytesPerTrigger": str(256 * 1024**3),
+    # By default a file is silently skipped if it was written a week before the newest one.
+    "maxFileAge": "3650d",
+}
 
 
 @dataclass(frozen=True)
@@ -38,9 +44,11 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream: its present files, then any that are added to it."""
         self._require(name)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        path = f"{self.folder}/{name}.parquet"
+        if not files.is_folder(self.spark, path):
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(path)
 
     def _require(self, name: str) -> None:
         if name not in self:

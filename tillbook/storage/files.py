@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing `path` is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, if it exists, without the hidden ones that Spark's readers skip."""
     file_system, location = locate(spark, folder)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 # A Parquet file in this range of sizes is worth several tasks, but has too few row groups for them.
-_UNDER_SPLIT_BYTES = range(1024 * 1024, 16 * 1024 * 1024)
+_UNDER_SPLIT_BYTES = range(768 * 1024, 16 * 1024 * 1024)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -16,7 +16,7 @@ from tillbook.storage import files
 from tillbook.storage.sizes import estimated_bytes
 
 # A write below this size cannot overload a task, even if all of it falls on one date.
-_SMALL_WRITE_BYTES = 32 * 1024 * 1024
+_SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 # The dialect of the exports: semicolons, UTF-8, doubled quotes and untrimmed text.
 CSV_DIALECT = {

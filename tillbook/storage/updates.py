@@ -1,7 +1,7 @@
 """Update a Parquet table from its own rows, in a way that survives a stop at any point."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -40,16 +40,29 @@ class TableUpdates:
         self.table.replace(rows, self.table.days())
         self._complete(self.log.begin(self.table.days(), **notes))
 
-    def rewrite(self, rows: DataFrame, days: Collection[date], **notes: str) -> None:
-        """Replace `days` by `rows`, which may be derived from what they replace."""
+    def rewrite(
+        self,
+        rows: DataFrame,
+        days: Collection[date],
+        once_staged: Callable[[DataFrame], None] | None = None,
+        **notes: str,
+    ) -> None:
+        """Replace `days` by `rows`, which may be derived from what they replace.
+
+        `once_staged` gets the staged rows while the table is still unchanged.
+        """
         stage = f"{self.table.path}.updates/stage-{uuid.uuid4().hex}"
         conformed(rows, self.table.schema).write.parquet(stage)
+        if once_staged:
+            once_staged(self._staged_rows(stage))
         self._complete(self.log.begin(days, stage=stage, **notes))
         file_system, location = files.locate(self.table.spark, stage)
         file_system.deleteOnExit(location)
 
+    def _staged_rows(self, stage: str) -> DataFrame:
+        return self.table.spark.read.schema(self.table.schema).parquet(stage)
+
     def _complete(self, run: Run) -> None:
         if "stage" in run.notes:
-            staged = self.table.spark.read.schema(self.table.schema).parquet(run.notes["stage"])
-            self.table.replace(staged, run.days)
+            self.table.replace(self._staged_rows(run.notes["stage"]), run.days)
         self.log.finish(run)

@@ -14,7 +14,7 @@ from tillbook.sources.order_json import (
     readable_files,
     unreadable_files,
 )
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import STREAM_OPTIONS, Tables
 from tillbook.storage.run_log import RunLog
 from tillbook.streaming.journal import receive
 
@@ -54,7 +54,8 @@ def _take_parquet_files(inbox: Tables, folder: str, number: int) -> tuple[list[d
 
 def _take_json_files(inbox: Tables, folder: str, number: int) -> tuple[list[date], DataFrame]:
     """An unreadable file is quarantined rather than left to block the ones after it."""
-    texts = inbox.spark.readStream.text(inbox.folder, wholetext=True, pathGlobFilter="orders_*.json")
+    reader = inbox.spark.readStream.options(**STREAM_OPTIONS)
+    texts = reader.text(inbox.folder, wholetext=True, pathGlobFilter="orders_*.json")
     arrivals = receive(parse_order_files(as_text_files(texts)), f"{folder}/arrivals/json", number)
     unreadable_files(arrivals.all).write.parquet(f"{folder}/quarantine/orders", "overwrite")
     return distinct_days(readable_files(arrivals.new)), order_rows(arrivals.new)

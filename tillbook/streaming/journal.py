@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.storage import files
@@ -49,3 +49,13 @@ def receive(stream: DataFrame, folder: str, merge_number: int) -> Arrivals:
         new=rows.where(F.col("merge_number") == merge_number).drop("merge_number"),
         earlier=rows.where(F.col("merge_number") < merge_number).drop("merge_number"),
     )
+
+
+def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
+    """A column's least and greatest value, as constants that a Parquet scan can skip files by.
+
+    They travel as text, because Python would take a wall-clock time for a local one.
+    """
+    texts = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in texts)
+    return low, high

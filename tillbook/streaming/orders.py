@@ -33,7 +33,8 @@ def keep_first_paid_copies(orders: DataFrame, folder: str) -> DataFrame:
     """Keep each order's first paid row in feed order, even if that row arrives last."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        first = F.min(F.struct(*FEED_POSITION, "customer_id", "channel", "created_at", "item_count"))
+        content = ("customer_id", "channel", "created_at", "item_count")
+        first = F.min(F.struct(*FEED_POSITION, *content))
         return (
             rows.groupBy("order_id")
             .agg(first.alias("first"), total("paid_copies").alias("paid_copies"))
@@ -115,7 +116,7 @@ def keep_overdue_orders(orders: DataFrame, folder: str, days_to_settle: int = 2)
     """
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order").agg(
+        return rows.groupBy("order_id").agg(
             F.min("first_batch").alias("first_batch"),
             F.max("last_batch").alias("last_batch"),
             F.min("pending_since").alias("pending_since"),
@@ -123,24 +124,23 @@ def keep_overdue_orders(orders: DataFrame, folder: str, days_to_settle: int = 2)
         )
 
     status, delivered = F.col("payment_status"), F.col("batch_date")
+    settles = status.isin(*SETTLING_STATUSES)
     rows = orders.select(
-        F.struct("order_id").alias("order"),
+        "order_id",
         delivered.alias("first_batch"),
         delivered.alias("last_batch"),
         F.when(status == "pending", delivered).alias("pending_since"),
-        F.when(status.isin(*SETTLING_STATUSES), F.struct(*FEED_POSITION, status)).alias("settlement"),
+        F.when(settles, F.struct(*FEED_POSITION, status)).alias("settlement"),
     )
-    table = RunningTable(f"{folder}/payment_states", ["order"], combine, F.col("first_batch"))
+    table = RunningTable(f"{folder}/payment_states", ["order_id"], combine, F.col("first_batch"))
     states = table.absorb(rows)
     today = states.agg(F.max("last_batch")).first()[0]
-    deadlines = identified(
-        states.select(
-            "order.order_id",
-            "pending_since",
-            F.date_add("pending_since", days_to_settle).alias("deadline"),
-            F.col("settlement.batch_date").alias("settled_on"),
-            F.col("settlement.payment_status").alias("settled_as"),
-        )
+    deadlines = identified(states).select(
+        "order_id",
+        "pending_since",
+        F.date_add("pending_since", days_to_settle).alias("deadline"),
+        F.col("settlement.batch_date").alias("settled_on"),
+        F.col("settlement.payment_status").alias("settled_as"),
     )
     missed = F.col("settled_on").isNull() | (F.col("settled_on") > F.col("deadline"))
     overdue = deadlines.where((F.col("deadline") <= F.lit(today)) & missed)

@@ -2,18 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_as_double, total
-from tillbook.functions.times import iso_time
+from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import FEED_POSITION, identified, paid_orders
 from tillbook.operators.joins import join_many_to_many
 from tillbook.schemas import COUNT, MONEY
 from tillbook.sources.tables import Tables
 from tillbook.storage.run_log import RunLog
 from tillbook.storage.workspace import output_folder, run_together
-from tillbook.streaming.journal import Arrivals, receive
+from tillbook.streaming.journal import Arrivals, receive, value_range
 from tillbook.streaming.running_tables import RunningTable
 
 # Orders whose refunds all lack a time are stored in the week of this day.
@@ -33,7 +33,8 @@ def keep_refund_totals(refunds: DataFrame, folder: str) -> DataFrame:
     def per_refund_id(arrivals: Arrivals) -> DataFrame:
         """An id counts as distinct the first time it arrives, so no order keeps a list of ids."""
         key = ["order_id", "refund_id"]
-        seen = arrivals.earlier.select(*key, F.lit(True).alias("seen")).distinct()
+        in_reach = F.col("order_id").between(*value_range(arrivals.new, "order_id"))
+        seen = arrivals.earlier.where(in_reach).select(*key, F.lit(True).alias("seen")).distinct()
         is_first = F.col("refund_id").isNotNull() & F.col("seen").isNull()
         return (
             arrivals.new.groupBy(*key)
@@ -57,8 +58,7 @@ def keep_refund_matches(
 ) -> DataFrame:
     """Append each pair of a paid order row and a refund granted `within` that time after it.
 
-    Either side may arrive first. A pair is found exactly once, by the run that receives its second
-    half: new orders are joined to all refunds, and new refunds to the earlier orders.
+    Either side may arrive first. A pair is found once, by the run that receives its second half.
     """
     spark, path = orders.sparkSession, f"{folder}/refund_matches"
     paid = paid_orders(orders).select(
@@ -74,9 +74,10 @@ def keep_refund_matches(
         lambda: receive(paid.dropna(), f"{path}.stream/orders", number),
         lambda: receive(granted, f"{path}.stream/refunds", number),
     )
-    matches = _matches(paid.new, granted.all, within)
-    if number > 1:
-        matches = matches.union(_matches(paid.earlier, granted.new, within))
+    if number == 1:
+        matches = _matches(paid.new, granted.new, within)
+    else:
+        matches = _new_matches(paid, granted, within)
     if number == 1 or not (paid.new.isEmpty() and granted.new.isEmpty()):
         # Each run has a folder of its own, which a repeated attempt overwrites.
         matches.write.parquet(f"{path}/merge_number={number}", "overwrite")
@@ -101,7 +102,28 @@ def stream_order_refund_match(
     return money_as_double(matches)
 
 
+def _new_matches(orders: Arrivals, refunds: Arrivals, within: timedelta) -> DataFrame:
+    """New orders with all refunds, and new refunds with earlier orders, of the times in reach."""
+    first, last = value_range(orders.new, "ordered_at")
+    refunds_in_reach = refunds.all.where(F.col("refunded_at").between(first, last + within))
+    first, last = value_range(refunds.new, "refunded_at")
+    orders_in_reach = orders.earlier.where(F.col("ordered_at").between(first - within, last))
+    of_new_orders = _matches(orders.new, refunds_in_reach, within)
+    return of_new_orders.union(_matches(orders_in_reach, refunds.new, within))
+
+
 def _matches(orders: DataFrame, refunds: DataFrame, within: timedelta) -> DataFrame:
-    pairs = join_many_to_many(orders, refunds, ["order_id"], FEED_POSITION, refunds.columns)
-    ordered_at = F.col("ordered_at")
-    return pairs.where(F.col("refunded_at").between(ordered_at, ordered_at + F.lit(within)))
+    """Time is cut into periods longer than `within`, so a refund looks at only two of them."""
+
+    def period(time: str) -> Column:
+        return F.floor(F.unix_date(day_of(time)) / (within.days + 1))
+
+    ordered_at, granted_in = F.col("ordered_at"), period("refunded_at")
+    pairs = join_many_to_many(
+        orders.withColumn("period", period("ordered_at")),
+        refunds.withColumn("period", F.explode(F.array(granted_in - 1, granted_in))),
+        on=["order_id", "period"],
+        spread_left_by=FEED_POSITION,
+        spread_right_by=refunds.columns,
+    )
+    return pairs.where(F.col("refunded_at").between(ordered_at, ordered_at + within)).drop("period")

@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.days import distinct_days
 from tillbook.functions.times import week_of
 from tillbook.storage.tables import DatedTable, no_rows
 from tillbook.storage.updates import TableUpdates
-from tillbook.storage.workspace import cached
-from tillbook.streaming.journal import Arrivals, receive
+from tillbook.storage.workspace import materialize
+from tillbook.streaming.journal import Arrivals, receive, value_range
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,20 @@ class RunningTable:
         merges = updates.recover().number
         arrivals = receive(stream, f"{self.path}.stream", merges + 1)
         if not arrivals.new.isEmpty():
-            with cached(self._combined(prepare(arrivals))) as new:
-                if merges:
-                    self._merge(new, updates)
-                else:
-                    updates.create(new)
+            new = self._combined(prepare(arrivals))
+            if merges:
+                self._merge(materialize(new), updates)
+            else:
+                updates.create(new)
         return table.read().drop("week")
 
     def _merge(self, new: DataFrame, updates: TableUpdates) -> None:
-        matched = updates.table.read().join(new, list(self.key), "left_semi")
+        """The range of the new keys reaches the scan, which then skips files outside it."""
+        leading = F.col(self.key[0])
+        low, high = value_range(new, self.key[0])
+        stored = updates.table.read().where(leading.between(low, high) | leading.isNull())
+        same_key = [stored[name].eqNullSafe(new[name]) for name in self.key]
+        matched = stored.join(new, same_key, "left_semi")
         weeks = distinct_days(matched.unionByName(new), "week")
         updates.rewrite(self._combined(updates.table.read(weeks).unionByName(new)), weeks)
 

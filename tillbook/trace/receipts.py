@@ -9,9 +9,11 @@ from tillbook.functions.money import money_as_double
 from tillbook.operators import cleaning
 from tillbook.plans.consolidation import consolidate
 from tillbook.plans.exports import rejected_items_export, summary_csv_export
-from tillbook.plans.history import order_history_load, summary_history_load
+from tillbook.plans.history import append_summaries, order_history_load
+from tillbook.plans.outputs import Outputs
 from tillbook.plans.reruns import stored_totals
 from tillbook.sources.inputs import read_inputs
+from tillbook.sources.tables import Tables
 
 
 def stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,9 @@ def sink_summary_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append to the summary history alone, and count the stored rows per day."""
-    return _per_day(summary_history_load(spark, data_dir, output_dir))
+    outputs = Outputs(spark, output_dir)
+    append_summaries(Tables(spark, data_dir), outputs)
+    return _per_day(outputs.daily_city_sales.read())
 
 
 def _per_day(rows: DataFrame) -> DataFrame:
