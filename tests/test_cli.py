@@ -59,6 +59,7 @@ def test_corrections_reach_the_stored_history(spark, run, exports, output_dir):
     (exports / "orders_2030-01-02.json").write_text(order_file("2030-01-02", price=11))
     assert run("merge-resent") == 0
     assert_rows(outputs.orders_clean.read().select("net_revenue"), [(17.5,)])
+    assert_rows(outputs.daily_city_sales.read().select("net_revenue_eur"), [(17.5,)])
 
 
 def test_arriving_json_files_are_published_once(spark, run, exports, output_dir):

@@ -65,6 +65,7 @@ MISNAMED = ["x/orders_2030-02-30.json", "x/orders_2030-01-02.json.tmp", "x/Order
 CUSTOMER_CSV = [
     "",
     "customer_id,city\n",
+    "customer_id\n" + "\n".join(f"many{number}" for number in range(2001)),
     "customer_id,city,is_active\nc1,Paris,TRUE\n\n\nc2\n \n"
     "c3,a,1,extra\nc4,NA,0,\n,,\nc5,NULL, true",
     '\r\n"is_active",note,"city",customer_id\r\n"False",x,"a, ""b""\r\n\r\nc", c6 \r\n""\r\n',

@@ -62,6 +62,17 @@ def join_many_to_many(
     )
 
 
+def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
+    """A column's least and greatest value, for narrowing the other side of a join.
+
+    They are constants, so a Parquet scan can skip files by them. They travel as text, because
+    Python would take a wall-clock time for a local one.
+    """
+    texts = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in texts)
+    return low, high
+
+
 def _one_piece(pieces: Column, spread_by: Sequence[str]) -> Column:
     """A hash, not a random number, so that a retried task sends each row to the same place."""
     return F.pmod(F.hash(*spread_by), pieces)

@@ -15,7 +15,9 @@ from tillbook.operators.cleaning import (
     active_accounts,
     billable_orders,
     customer_cities,
+    first_rows,
     identified,
+    paid_orders,
 )
 from tillbook.operators.joins import lookup
 from tillbook.schemas import MONEY, ORDERS_CLEAN
@@ -40,16 +42,23 @@ def enriched_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_totals(
-    orders: DataFrame, customers: DataFrame, customer_key: Sequence[str] = ("customer_id",)
+    orders: DataFrame,
+    customers: DataFrame,
+    customer_key: Sequence[str] = ("customer_id",),
+    keep_first: bool = False,
 ) -> DataFrame:
     """One row per order of each daily file, with its attributes, gross revenue and units.
 
-    All paid copies of an order add up, and each counts once per active row of its customer. An
-    attribute is the first that is not null, in file order. Multiplying by the number of customer
-    rows gives the same figures as joining to each of them, without the extra rows.
+    All paid copies of an order add up, unless `keep_first` drops the later ones, and an attribute
+    is the first that is not null in file order. A copy counts once per active row of its customer:
+    multiplying by their number gives the same figures as joining to each, without the extra rows.
     """
+    if keep_first:
+        orders = first_rows(identified(paid_orders(orders)), ORDER_KEY, ["order_pos"])
+    else:
+        orders = on_all_cores(orders, FEED_POSITION)
     copies = lookup(
-        billable_orders(on_all_cores(orders, FEED_POSITION)).withColumns(
+        billable_orders(orders).withColumns(
             {
                 "created_at": iso_time("created_at"),
                 "value": basket_value(is_accepted),
@@ -110,9 +119,10 @@ def order_revenue(
     customers: DataFrame,
     refunds: DataFrame,
     customer_key: Sequence[str] = ("customer_id",),
+    keep_first: bool = False,
 ) -> DataFrame:
     """The rows of the order history. An order gets all refunds of its id, whatever their date."""
-    totals = order_totals(orders, customers, customer_key)
+    totals = order_totals(orders, customers, customer_key, keep_first)
     return with_net_revenue(with_refund_totals(totals, refunds), F.col("refunds_amount"))
 
 

@@ -4,7 +4,6 @@ Any number of days runs as one Spark plan, and gives what running each day alone
 """
 
 import logging
-from dataclasses import replace
 from datetime import date, datetime, timedelta
 from enum import StrEnum
 from zoneinfo import ZoneInfo
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillbook.days import day_range, parse_day
 from tillbook.functions.money import money_as_double
-from tillbook.operators.cleaning import first_paid_copies, rejected_lines
+from tillbook.operators.cleaning import rejected_lines
+from tillbook.operators.joins import value_range
 from tillbook.operators.revenue import daily_summary, order_revenue
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import Inputs, read_inputs
@@ -25,6 +25,8 @@ from tillbook.storage.workspace import materialize, run_together
 logger = logging.getLogger(__name__)
 
 SHOP_TIME_ZONE = "Europe/Paris"
+# In a run this short the refund history outweighs the orders, so it is cut to their range of ids.
+_SHORT_RUN_DAYS = 7
 
 
 class Duplicates(StrEnum):
@@ -92,9 +94,11 @@ def day_before(run_date: date | str | None = None) -> date:
 
 def clean_orders(inputs: Inputs, duplicates: Duplicates = Duplicates.ACCUMULATE) -> DataFrame:
     """The rows that a run adds to `orders_clean`."""
-    if duplicates == Duplicates.KEEP_FIRST:
-        inputs = replace(inputs, orders=first_paid_copies(inputs.orders))
-    return order_revenue(inputs.orders, inputs.customers, inputs.refunds)
+    refunds = inputs.refunds
+    if len(inputs.days) <= _SHORT_RUN_DAYS:
+        refunds = refunds.where(F.col("order_id").between(*value_range(inputs.orders, "order_id")))
+    keep_first = duplicates == Duplicates.KEEP_FIRST
+    return order_revenue(inputs.orders, inputs.customers, refunds, keep_first=keep_first)
 
 
 def publish(
@@ -104,44 +108,17 @@ def publish(
     mode: Mode = Mode.APPEND,
 ) -> None:
     """Write all four outputs for the days of `inputs`, then record those days as complete."""
-    days = inputs.days
-    if not days:
+    if not inputs.days:
         return
-
-    def write_rejects() -> None:
-        rejects = rejected_lines(inputs.orders, keep_first=duplicates == Duplicates.KEEP_FIRST)
-        if mode == Mode.REPLACE:
-            outputs.rejected_items.replace(rejects, days)
-        else:
-            outputs.rejected_items.overwrite(rejects)
-
-    def write_history(table: DatedTable, rows: DataFrame) -> None:
-        if mode == Mode.REPLACE:
-            table.replace(rows, days)
-        else:
-            table.append(rows)
-
-    def write_summaries(orders: DataFrame) -> None:
-        summary = materialize(daily_summary(orders))
-        run_together(
-            outputs.spark,
-            lambda: outputs.daily_summary.replace(summary, days),
-            lambda: write_history(outputs.daily_city_sales, summary),
-        )
-
-    def write_revenue() -> None:
-        orders = materialize(clean_orders(inputs, duplicates))
-        run_together(
-            outputs.spark,
-            lambda: write_history(outputs.orders_clean, orders),
-            lambda: write_summaries(orders),
-        )
-
     outputs.order_updates.recover()
-    run = outputs.runs.begin(days)
-    run_together(outputs.spark, write_rejects, write_revenue)
+    run = outputs.runs.begin(inputs.days)
+    run_together(
+        outputs.spark,
+        lambda: _publish_rejects(inputs, outputs, duplicates, mode),
+        lambda: _publish_revenue(inputs, outputs, duplicates, mode),
+    )
     outputs.runs.finish(run)
-    logger.info("Published %s through %s in %s", days[0], days[-1], outputs.folder)
+    logger.info("Published %s through %s in %s", run.days[0], run.days[-1], outputs.folder)
 
 
 def daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -167,3 +144,36 @@ def daily_sales_previous_day(
         return money_as_double(Outputs(spark, output_dir).daily_city_sales.read([]))
     outputs = morning_run(spark, data_dir, output_dir, run_date=latest + timedelta(days=1))
     return money_as_double(outputs.daily_city_sales.read([latest]))
+
+
+def _publish_rejects(inputs: Inputs, outputs: Outputs, duplicates: Duplicates, mode: Mode) -> None:
+    rejects = rejected_lines(inputs.orders, keep_first=duplicates == Duplicates.KEEP_FIRST)
+    if mode == Mode.REPLACE:
+        outputs.rejected_items.replace(rejects, inputs.days)
+    else:
+        outputs.rejected_items.overwrite(rejects)
+
+
+def _publish_revenue(inputs: Inputs, outputs: Outputs, duplicates: Duplicates, mode: Mode) -> None:
+    """Orders are computed once, and the summary is made from what was stored of them."""
+
+    def add_to_history(table: DatedTable, rows: DataFrame) -> None:
+        if mode == Mode.REPLACE:
+            table.replace(rows, inputs.days)
+        else:
+            table.append(rows)
+
+    orders = clean_orders(inputs, duplicates)
+    if mode == Mode.APPEND and set(inputs.days) & set(outputs.orders_clean.days()):
+        # In the history these orders will mix with those of an earlier run, so they need a copy.
+        orders = materialize(orders)
+        add_to_history(outputs.orders_clean, orders)
+    else:
+        add_to_history(outputs.orders_clean, orders)
+        orders = outputs.orders_clean.read(inputs.days)
+    summary = materialize(daily_summary(orders))
+    run_together(
+        outputs.spark,
+        lambda: outputs.daily_summary.replace(summary, inputs.days),
+        lambda: add_to_history(outputs.daily_city_sales, summary),
+    )

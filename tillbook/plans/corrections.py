@@ -1,7 +1,8 @@
 """Correct the stored history in place, for late refunds and for daily files that were resent.
 
 Both merges compare what is stored with what should be, and rewrite only the days that differ. So
-running one again changes nothing, and running it after a stop completes it.
+running one again changes nothing, and running it after a stop completes it. The CSV files stay as
+they were delivered; to deliver a day again, consolidate it in replace mode.
 """
 
 import logging
@@ -58,23 +59,14 @@ def with_late_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def restate_refunds(outputs: Outputs, refunds: DataFrame) -> list[date]:
-    """Bring both history tables in line with the whole refund history. Returns the changed days.
-
-    The summary of a changed day is recomputed from its stored orders. It is written first, so
-    that after a stop the orders still show which days are due.
-    """
+    """Bring the history in line with the whole refund history, and return the changed days."""
     outputs.order_updates.recover()
     current = refund_totals(refunds).select("order_id", F.col("refunds_amount").alias("current"))
     compared = outputs.orders_clean.read().join(current, "order_id", "left")
     days = distinct_days(compared.where(F.col("refunds_amount") != or_zero("current")))
-
-    def restate_summary(orders: DataFrame) -> None:
-        outputs.daily_city_sales.replace(materialize(daily_summary(orders)), days)
-
     if days:
         stale = outputs.orders_clean.read(days).join(current, "order_id", "left")
-        restated = with_net_revenue(stale, F.col("current"))
-        outputs.order_updates.rewrite(restated, days, once_staged=restate_summary)
+        _rewrite_history(outputs, with_net_revenue(stale, F.col("current")), days)
         logger.info("Restated the refunds of %d day(s) in %s", len(days), outputs.folder)
     return days
 
@@ -101,7 +93,7 @@ def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_resent_orders(
     outputs: Outputs, resent: Inputs, duplicates: Duplicates = Duplicates.ACCUMULATE
 ) -> DataFrame:
-    """Merge corrected daily files into `orders_clean`, and return the changes.
+    """Merge corrected daily files into the history, and return the changes to its orders.
 
     They are also kept in `order_changes`, in a folder named for the number of the update.
     """
@@ -122,7 +114,7 @@ def merge_resent_orders(
     kept = outputs.orders_clean.read(days).join(changes, list(ORDER_KEY), "left_anti")
     # A day that was appended twice holds an order twice, and both rows give way to the new one.
     added = changes.where(F.col("new").isNotNull()).select("new.*").distinct()
-    outputs.order_updates.rewrite(kept.unionByName(added), days)
+    _rewrite_history(outputs, kept.unionByName(added), days)
     return outputs.spark.read.schema(log.schema).parquet(log_folder)
 
 
@@ -163,3 +155,16 @@ def resent_order_merge(
     outputs.order_updates.recover()
     outputs.orders_clean.replace(clean_orders(feed), feed.days)
     return money_as_double(merge_resent_orders(outputs, resent))
+
+
+def _rewrite_history(outputs: Outputs, orders: DataFrame, days: list[date]) -> None:
+    """Replace the orders of `days`, and their summaries too if a summary history is kept.
+
+    The summaries go first, so that after a stop the orders still show which days are due.
+    """
+
+    def restate_summaries(staged_orders: DataFrame) -> None:
+        if outputs.daily_city_sales.exists():
+            outputs.daily_city_sales.replace(materialize(daily_summary(staged_orders)), days)
+
+    outputs.order_updates.rewrite(orders, days, once_staged=restate_summaries)

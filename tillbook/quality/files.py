@@ -13,6 +13,7 @@ from tillbook.storage.sizes import on_all_cores
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+_PIECE_ORDERS = 1000
 
 
 def delivery_status(
@@ -66,7 +67,10 @@ def field_types(order_files: DataFrame) -> DataFrame:
         .withColumns({"batch_date": order_file_date("path"), "content": marked})
         .where(F.col("batch_date").isNotNull())
         .withColumn("document", parse_document(F.col("content"), ArrayType(TEXT)))
-        .select("path", "batch_date", F.explode(F.transform(elements, _members)).alias("order"))
+        .select("path", "batch_date", F.posexplode(elements))
+        # Most of the work is still to come, so the orders of a large file are dealt out first.
+        .repartition("path", F.floor(F.col("pos") / _PIECE_ORDERS))
+        .withColumn("order", _members(F.col("col")))
     )
     items = _parsed_if(F.col("order")[f"{_STRING_MARK}items"], "[", "array<string>")
     objects = F.array_prepend(F.coalesce(F.transform(items, _members), F.array()), F.col("order"))

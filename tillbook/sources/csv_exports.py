@@ -11,7 +11,9 @@ from tillbook.functions.money import parse_amount
 from tillbook.functions.times import iso_time
 from tillbook.schemas import COUNT, TEXT
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# Only finding where its records end takes one task per file. They are parsed in pieces this long.
+_PIECE_RECORDS = 1000
 
 
 def parse_csv_files(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -23,11 +25,15 @@ def parse_csv_files(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     content = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
     header = F.transform(delimited.fields(F.get("records", 0)), delimited.unquoted)
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
+    offsets = F.sequence(F.lit(0), F.array_size("records"), F.lit(_PIECE_RECORDS))
+    pieces = F.transform(offsets, lambda offset: F.slice("records", offset + 2, _PIECE_RECORDS))
     records = (
         csv_files.select("path", delimited.records(content).alias("records"))
         .withColumn("header", header)
-        .select("path", "records", places.alias("places"), F.array_size("header").alias("width"))
-        .select("*", F.posexplode(F.slice("records", 2, F.array_size("records"))))
+        .withColumns({"places": places, "width": F.array_size("header")})
+        .select("path", "places", "width", F.posexplode(pieces).alias("piece_no", "piece"))
+        .repartition("path", "piece_no")
+        .select("*", F.posexplode("piece"))
         .withColumn("fields", delimited.fields(F.col("col")))
     )
     values = [
@@ -36,7 +42,7 @@ def parse_csv_files(csv_files: DataFrame, names: Sequence[str]) -> DataFrame:
     ]
     return records.select(
         "path",
-        (F.col("pos") + 1).cast(COUNT).alias("record_no"),
+        (F.col("piece_no").cast(COUNT) * _PIECE_RECORDS + F.col("pos") + 1).alias("record_no"),
         (F.array_size("fields") > F.col("width")).alias("too_long"),
         *values,
     )
@@ -82,5 +88,5 @@ def typed_refunds(records: DataFrame) -> DataFrame:
 
 def parse_flag(text: Column) -> Column:
     """`true` or `1`, `false` or `0`, in any letter case. Anything else is null."""
-    spelling = F.lower(text)
-    return F.when(spelling.isin("true", "1"), True).when(spelling.isin("false", "0"), False)
+    is_true, is_false = text.rlike(r"\A(?i:true|1)\z"), text.rlike(r"\A(?i:false|0)\z")
+    return F.when(is_true, True).when(is_false, False)

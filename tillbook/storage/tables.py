@@ -55,6 +55,10 @@ class DatedFolders:
     file_format: ClassVar[str] = "parquet"
     file_options: ClassVar[Mapping[str, str]] = {}
 
+    def exists(self) -> bool:
+        """Whether anything was ever written here."""
+        return files.exists(self.spark, self.path)
+
     def days(self) -> list[date]:
         """The dates that have a folder."""
         prefix = f"{self.partition}="
@@ -72,11 +76,12 @@ class DatedFolders:
     def _load(
         self, reader: DataFrameReader, schema: StructType, days: Collection[date] | None
     ) -> DataFrame:
-        folders = [self._folder(day) for day in self.days() if days is None or day in days]
+        stored = self.days()
+        folders = [self._folder(day) for day in stored if days is None or day in days]
         if not folders:
             return no_rows(self.spark, schema)
-        reader = reader.schema(schema).option("basePath", self.path)
-        return reader.load(self.path if days is None else folders).select(schema.names)
+        paths = self.path if len(folders) == len(stored) else folders
+        return reader.schema(schema).option("basePath", self.path).load(paths).select(schema.names)
 
     def _save(self, writer: DataFrameWriter, mode: str) -> None:
         writer = writer.mode(mode).option("partitionOverwriteMode", "dynamic")

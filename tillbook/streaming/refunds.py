@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import FEED_POSITION, identified, paid_orders
-from tillbook.operators.joins import join_many_to_many
+from tillbook.operators.joins import join_many_to_many, value_range
 from tillbook.schemas import COUNT, MONEY
 from tillbook.sources.tables import Tables
 from tillbook.storage.run_log import RunLog
 from tillbook.storage.workspace import output_folder, run_together
-from tillbook.streaming.journal import Arrivals, receive, value_range
+from tillbook.streaming.journal import Arrivals, receive
 from tillbook.streaming.running_tables import RunningTable
 
 # Orders whose refunds all lack a time are stored in the week of this day.

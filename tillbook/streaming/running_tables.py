@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook.days import distinct_days
 from tillbook.functions.times import week_of
+from tillbook.operators.joins import value_range
 from tillbook.storage.tables import DatedTable, no_rows
 from tillbook.storage.updates import TableUpdates
 from tillbook.storage.workspace import materialize
-from tillbook.streaming.journal import Arrivals, receive, value_range
+from tillbook.streaming.journal import Arrivals, receive
 
 
 @dataclass(frozen=True)
