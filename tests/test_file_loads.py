@@ -9,7 +9,11 @@ from tests import plain_parsers as plain
 from tests.support import assert_matches_sql, assert_rows, feed, table_rows, write_tables
 from tillbook.plans import ingest
 from tillbook.plans.duckdb_sql import DAILY_SALES
-from tillbook.quality.files import order_file_delivery_check, order_file_schema_drift
+from tillbook.quality.files import (
+    order_file_delivery_check,
+    order_file_schema_drift,
+    quarantine_summary,
+)
 from tillbook.schemas import CUSTOMERS, REFUNDS
 from tillbook.trace.rules import scan_dump_rows, scan_orders_for_date
 
@@ -161,7 +165,16 @@ def test_unreadable_input_is_quarantined_with_its_reason(spark, odd_files_dir, o
     )
     assert_rows(
         spark.read.parquet(f"{output_dir}/quarantine/customers"),
-        [("shop/02/customers.csv", number, "more_fields_than_header") for number in (4, 5)],
+        [("shop/03/customers.csv", number, "more_fields_than_header") for number in (4, 5)],
+    )
+    summary = quarantine_summary(spark, odd_files_dir)
+    assert_rows(
+        summary.where("folder IN ('shop/03', 'x')"),
+        [
+            ("shop/03", "customers", "more_fields_than_header", 2, "shop/03/customers.csv"),
+            ("shop/03", "orders", "incomplete_json", 1, "shop/03/orders_2029-12-30.json"),
+            ("x", "orders", "misnamed", 3, min(MISNAMED)),
+        ],
     )
 
 

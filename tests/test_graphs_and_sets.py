@@ -19,7 +19,7 @@ from tests.support import (
     write_tables,
 )
 from tillbook.operators.duckdb_sql import SALES
-from tillbook.operators.itemsets import TILE_SIDE, pair_counts
+from tillbook.operators.itemsets import TILE_SIDE, frequent_pairs, pair_counts
 from tillbook.reports.baskets import frequent_sku_sets, sku_copurchase_rank
 from tillbook.reports.identities import customer_identity_clusters
 
@@ -103,8 +103,13 @@ def test_pairs_of_baskets_larger_than_a_tile_are_each_counted_once(spark):
     draw, articles = random.Random(1), [f"s{n}" for n in range(4 * TILE_SIDE)]
     baskets = [sorted(draw.sample(articles, size)) for size in sizes]
     expected = Counter(pair for skus in baskets for pair in combinations(skus, 2))
-    counted = pair_counts(spark.createDataFrame(zip(baskets), "skus array<string>"))
-    assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
+    rows = spark.createDataFrame(enumerate(baskets), "order_id int, skus array<string>")
+    assert_rows(pair_counts(rows), [(*pair, count) for pair, count in expected.items()])
+    held = Counter(sku for skus in baskets for sku in skus)
+    assert_rows(
+        frequent_pairs(rows, least_baskets=3),
+        [(a, b, count, held[a], held[b]) for (a, b), count in expected.items() if count >= 3],
+    )
 
 
 def test_frequent_sets_of_ordinary_sales(spark, medium_dir):

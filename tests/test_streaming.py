@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows arrive and wherever they stop."""
 
+import os
 import random
 
 import pytest
@@ -81,6 +82,16 @@ def test_an_earlier_copy_moves_its_order_and_leaves_other_weeks_alone(spark, tmp
     assert other_week and other_week.items() <= file_states(output_dir).items()
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path, output_dir):
+    add_file(tmp_path / "in", "order_feed", feed(order("A")))
+    stream_order_dedup(spark, str(tmp_path / "in"), output_dir)
+    known = file_states(tmp_path / "in")
+    add_file(tmp_path / "in", "order_feed", feed(order("B", day=DAY.replace(day=1))))
+    for restored in file_states(tmp_path / "in").keys() - known.keys():
+        os.utime(restored, (1e9, 1e9))
+    assert stream_order_dedup(spark, str(tmp_path / "in"), output_dir).count() == 2
+
+
 def test_an_alert_is_withdrawn_when_late_rows_dilute_it(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "in", order_feed=feed(order("A", *[item(1, -1)] * 3)))
     alerts = stream_reject_rate_alerts(spark, data_dir, output_dir).collect()

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, ratio, total
 from tillbook.models.holdout import report_quality, up_to
-from tillbook.operators.graphs import both_ways
-from tillbook.operators.itemsets import article_counts, baskets_of, pair_counts
+from tillbook.operators.itemsets import baskets_of, frequent_pairs
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.sources.sales import read_sales, read_span
@@ -143,17 +142,20 @@ def _bestsellers(bought: DataFrame) -> DataFrame:
 
 def _companions(baskets: DataFrame) -> DataFrame:
     """For each `sku`, the articles that share its baskets most often beyond what chance gives."""
-    singles = materialize(article_counts(baskets))
-    pairs = pair_counts(baskets).toDF("source", "target", "both")
-    links = both_ways(pairs.where(F.col("both") > 1))
-    for end in ("source", "target"):
-        links = lookup(links, singles.toDF(end, f"{end}_baskets"), [end], ["source", "target"])
-    by_chance = ratio("source_baskets", F.lit(baskets.count())) * F.col("target_baskets")
-    excess = (F.col("both") - by_chance) / (F.col("source_baskets") + _PRIOR_BASKETS)
+    by_chance = ratio("baskets_a", F.lit(baskets.count())) * F.col("baskets_b")
+
+    def link(own: str, other: str) -> Column:
+        excess = (F.col("baskets_both") - by_chance) / (F.col(f"baskets_{own}") + _PRIOR_BASKETS)
+        return F.struct(
+            F.col(f"sku_{own}").alias("sku"),
+            F.col(f"sku_{other}").alias("companion"),
+            _points(_BONUS_WEIGHT * excess).alias("bonus"),
+        )
+
     closest_first = Window.partitionBy("sku").orderBy(F.desc("bonus"), "companion")
     return materialize(
-        links.select("source", "target", _points(_BONUS_WEIGHT * excess))
-        .toDF("sku", "companion", "bonus")
+        frequent_pairs(baskets, least_baskets=2)
+        .select(F.inline(F.array(link("a", "b"), link("b", "a"))))
         .where(F.col("bonus") > 0)
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= _COMPANIONS)

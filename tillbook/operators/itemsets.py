@@ -1,4 +1,4 @@
-"""Count which articles share baskets. A basket is a sorted array of distinct `skus`."""
+"""Count which articles share baskets. A basket is an `order_id` with sorted, distinct `skus`."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,66 +9,73 @@ from pyspark.sql import functions as F
 from tillbook.functions.baskets import accepted_skus
 from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
-from tillbook.storage.sizes import shuffle_partitions
 from tillbook.storage.workspace import materialize
 
 # No task counts more of one basket at a time than a tile of this many by this many articles.
 TILE_SIDE = 64
 
 
-def baskets_of(sales: DataFrame, keep: Sequence[str] = ("order_id",)) -> DataFrame:
-    """`skus` and the `keep` columns of the sales that name an article, stored for rereading."""
-    baskets = materialize(sales.select(*keep, accepted_skus().alias("skus")))
+def baskets_of(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The baskets that name an article, with the sales' `keep` columns, stored for rereading."""
+    baskets = materialize(sales.select("order_id", *keep, accepted_skus().alias("skus")))
     return baskets.where(F.array_size("skus") > 0)
 
 
-def article_counts(baskets: DataFrame) -> DataFrame:
-    """Per `sku`, the number of `baskets` that hold it."""
+def article_counts(baskets: DataFrame, least_baskets: int = 1) -> DataFrame:
+    """Each `sku` that is in at least so many `baskets`, with their number; stored for rereading."""
     articles = baskets.select(F.explode("skus").alias("sku"))
-    return articles.groupBy("sku").agg(F.count("*").alias("baskets"))
+    counts = articles.groupBy("sku").agg(F.count("*").alias("baskets"))
+    return materialize(counts.where(F.col("baskets") >= least_baskets))
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
-    """Per `sku_a` before `sku_b`, the number of `baskets` that hold both.
+def pair_counts(baskets: DataFrame, common: DataFrame | None = None) -> DataFrame:
+    """Per `sku_a` before `sku_b`, the number of baskets that hold both, as `baskets_both`.
 
     There is no self-join: pairs are counted in the task that reads their basket, and only counts
-    are shuffled, so a bestseller costs no more than any other article. A large basket is first
-    cut into tiles, which are dealt out over the cluster.
+    are shuffled, so a bestseller costs no more than any other article. A large basket is cut into
+    tiles, which are dealt out over the cluster. Given the `common` articles, it first loses all
+    others, and only the counts of common pairs are complete.
     """
-    is_small = F.array_size("skus") <= TILE_SIDE
-    small = baskets.where(is_small).select(F.col("skus").alias("a"), F.col("skus").alias("b"))
-    last = F.array_size("skus")
-    large = (
-        baskets.where(~is_small)
-        .select("skus", F.explode(F.sequence(F.lit(1), last, F.lit(TILE_SIDE))).alias("i"))
-        .select("skus", "i", F.explode(F.sequence("i", last, F.lit(TILE_SIDE))).alias("j"))
+    size = F.array_size("skus")
+    small, large = baskets.where(size <= TILE_SIDE), baskets.where(size > TILE_SIDE)
+    tiles = (
+        (large if common is None else _restricted(large, common))
+        .select("skus", F.explode(F.sequence(F.lit(1), size, F.lit(TILE_SIDE))).alias("i"))
+        .select("skus", "i", F.explode(F.sequence("i", size, F.lit(TILE_SIDE))).alias("j"))
         .select(F.slice("skus", "i", TILE_SIDE), F.slice("skus", "j", TILE_SIDE))
-        .repartition(shuffle_partitions(baskets.sparkSession))
+        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
     )
     return (
-        small.union(large)
+        small.select(F.col("skus").alias("a"), F.col("skus").alias("b"))
+        .union(tiles)
         .select(F.explode("a").alias("sku_a"), "b")
         .select("sku_a", F.explode("b").alias("sku_b"))
         .where(F.col("sku_a") < F.col("sku_b"))
         .groupBy("sku_a", "sku_b")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.count("*").alias("baskets_both"))
     )
 
 
+def frequent_pairs(baskets: DataFrame, least_baskets: int) -> DataFrame:
+    """The pairs in at least so many baskets, with `baskets_both`, `baskets_a` and `baskets_b`."""
+    common = article_counts(baskets, least_baskets)
+    pairs = pair_counts(baskets, common).where(F.col("baskets_both") >= least_baskets)
+    for side in ("a", "b"):
+        counts = common.toDF(f"sku_{side}", f"baskets_{side}")
+        pairs = lookup(pairs, counts, [f"sku_{side}"], spread_by=["sku_a", "sku_b"])
+    return pairs.select("sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b")
+
+
 def frequent_sets(baskets: DataFrame, least_baskets: int) -> DataFrame:
     """All sets of two or more `skus` that share at least so many `baskets`.
 
     Sets grow by one article per pass. A row stands for a frequent set within a basket, with the
     `rest` of the basket that could extend it, and only the rows of frequent sets go on.
     """
-    common = materialize(article_counts(baskets).where(F.col("baskets") >= least_baskets))
-    articles = baskets.select("order_id", F.explode("skus").alias("sku"))
     growing = _extended(
-        lookup(articles, common, ["sku"], spread_by=["order_id"], how="left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("sku")).alias("rest"))
-        .where(F.array_size("rest") > 1)
-        .groupBy("rest")
+        _restricted(baskets, article_counts(baskets, least_baskets))
+        .where(F.array_size("skus") > 1)
+        .groupBy(F.col("skus").alias("rest"))
         .agg(F.count("*").alias("baskets"))
         .withColumn("skus", F.array().cast("array<string>"))
     )
@@ -81,6 +88,16 @@ def frequent_sets(baskets: DataFrame, least_baskets: int) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def _restricted(baskets: DataFrame, articles: DataFrame) -> DataFrame:
+    """What is left of the baskets when only `articles` stay in them."""
+    held = baskets.select("order_id", F.explode("skus").alias("sku"))
+    return (
+        lookup(held, articles, ["sku"], spread_by=["order_id"], how="left_semi")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
+    )
+
+
 def _extended(rows: DataFrame) -> DataFrame:
     """Move each article of `rest` in turn into `skus`; the articles after it are the new rest."""
     return rows.select("*", F.posexplode("rest")).select(

@@ -74,6 +74,19 @@ DAILY_SALES_REPLACE_RESENT = f"""
     UNION ALL
     SELECT * FROM resent_summary"""
 
+RESENT_DAY_IMPACT = f"""
+    WITH {_WITH_RESENDS}
+    SELECT batch_date, date, city, channel, count(*) FILTER (is_old) AS old_orders,
+           {total("net_revenue", "is_old")}::DOUBLE AS old_net,
+           count(*) FILTER (NOT is_old) AS new_orders,
+           {total("net_revenue", "NOT is_old")}::DOUBLE AS new_net,
+           sum(if(is_old, -net_revenue, net_revenue))::DOUBLE AS net_change
+    FROM (SELECT *, true AS is_old FROM history UNION ALL SELECT *, false FROM resent_history)
+    WHERE batch_date IN (SELECT batch_date FROM order_resends)
+          AND date IS NOT NULL AND city IS NOT NULL AND channel IS NOT NULL
+    GROUP BY batch_date, date, city, channel
+    HAVING old_orders <> new_orders OR net_change <> 0"""
+
 DAILY_SALES_RESUME = f"""
     WITH {CONSOLIDATION}
     SELECT batch_date, {_rows_of_day("history")} AS order_rows,

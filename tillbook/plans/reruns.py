@@ -1,6 +1,5 @@
 """Running days again: after corrected files were delivered, or after a run stopped halfway."""
 
-import logging
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
@@ -10,14 +9,13 @@ from pyspark.sql import functions as F
 
 from tillbook.days import day_rows
 from tillbook.functions.money import money_as_double, total
+from tillbook.operators.revenue import SUMMARY_GROUP, daily_summary
 from tillbook.plans.consolidation import Duplicates, Mode, clean_orders, publish
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import Inputs, read_inputs
 from tillbook.storage.tables import DatedFolders
 from tillbook.storage.workspace import run_together
 
-logger = logging.getLogger(__name__)
-
 
 def resume(
     inputs: Inputs, outputs: Outputs, duplicates: Duplicates = Duplicates.ACCUMULATE
@@ -51,6 +49,29 @@ def stored_totals(outputs: Outputs) -> DataFrame:
     return rows.groupBy("batch_date").agg(*totals)
 
 
+def resent_day_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview which summary rows would change, and by how much, if the resent days were replaced.
+
+    Nothing is written. Figures are 0 on the side on which a row does not exist.
+    """
+    resent = read_inputs(spark, data_dir, orders_table="order_resends")
+    delivered = read_inputs(spark, data_dir, resent.days, skip_missing_days=True)
+    key = ["batch_date", *SUMMARY_GROUP]
+
+    def figures(inputs: Inputs, side: str) -> DataFrame:
+        names = {"orders_count": f"{side}_orders", "net_revenue_eur": f"{side}_net"}
+        return daily_summary(clean_orders(inputs)).select(*key, *names).withColumnsRenamed(names)
+
+    compared = (
+        figures(delivered, "old")
+        .join(figures(resent, "new"), key, "full")
+        .fillna(0)
+        .withColumn("net_change", F.col("new_net") - F.col("old_net"))
+    )
+    changed = (F.col("net_change") != 0) | (F.col("old_orders") != F.col("new_orders"))
+    return money_as_double(compared.where(changed))
+
+
 def daily_sales_rerun_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,8 +100,9 @@ def daily_sales_resume(
     outputs.runs.begin(interrupted.days)
     outputs.orders_clean.append(clean_orders(interrupted))
 
-    while resume(inputs, outputs):
-        logger.info("Restarting once more, to confirm that nothing is left to write")
+    resume(inputs, outputs)
+    if repeated := resume(inputs, outputs):
+        raise RuntimeError(f"A further restart should write nothing, but it published {repeated}")
     return money_as_double(stored_totals(outputs)).select(
         "batch_date",
         F.col("history_orders").alias("order_rows"),

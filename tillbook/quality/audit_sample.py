@@ -9,8 +9,8 @@ from tillbook.operators.sequences import in_sequence
 from tillbook.sources.sales import read_net_sales
 from tillbook.storage.workspace import materialize
 
-# Digests are counted by their first three hexadecimal digits: at most 4,096 ranges per stratum.
-_RANGE_DIGITS = 3
+# Digests are counted by their first two hexadecimal digits: at most 256 ranges per stratum.
+_RANGE_DIGITS = 2
 
 
 def stratified_sample(net_sales: DataFrame, one_in: int = 100) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Checks on the unparsed order files, to be read before a run."""
+"""Checks on the unparsed files of the branch shops, to be read before a run."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +8,14 @@ from pyspark.sql.types import ArrayType
 
 from tillbook.days import batch_span
 from tillbook.functions.paths import file_name, folder_name, order_file_date
-from tillbook.schemas import COUNT, ITEM, ORDER_HEADER, TEXT
-from tillbook.sources.order_json import is_complete, parse_document, parse_order_files
+from tillbook.schemas import COUNT, CUSTOMERS, ITEM, ORDER_HEADER, REFUNDS, TEXT
+from tillbook.sources.csv_exports import over_long_records, parse_csv_files
+from tillbook.sources.order_json import (
+    is_complete,
+    parse_document,
+    parse_order_files,
+    unreadable_files,
+)
 from tillbook.sources.tables import Tables
 from tillbook.storage.sizes import on_all_cores
 
@@ -91,6 +99,32 @@ def field_types(order_files: DataFrame) -> DataFrame:
     )
 
 
+def set_aside_counts(
+    order_files: DataFrame, customer_files: DataFrame, refund_files: DataFrame
+) -> DataFrame:
+    """Per folder, source and reason, how many order files or CSV records a load would set aside."""
+    set_aside = {
+        "orders": unreadable_files(parse_order_files(order_files)),
+        "customers": over_long_records(parse_csv_files(customer_files, CUSTOMERS.names)),
+        "refunds": over_long_records(parse_csv_files(refund_files, REFUNDS.names)),
+    }
+    cases = [
+        rows.select("path", F.lit(source).alias("source"), "reason")
+        for source, rows in set_aside.items()
+    ]
+    return (
+        reduce(DataFrame.union, cases)
+        .groupBy(folder_name("path").alias("folder"), "source", "reason")
+        .agg(F.count("*").alias("cases"), F.min("path").alias("example_path"))
+    )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each branch folder's unreadable input by reason, to take it up with the branch."""
+    tables = Tables(spark, data_dir)
+    return set_aside_counts(tables["order_files"], tables["customer_files"], tables["refund_files"])
+
+
 def order_file_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every input folder and day whether the required files arrived and are readable."""
     tables = Tables(spark, data_dir)

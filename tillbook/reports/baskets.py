@@ -7,31 +7,26 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.operators.graphs import page_rank
-from tillbook.operators.itemsets import article_counts, baskets_of, frequent_sets, pair_counts
-from tillbook.operators.joins import lookup
+from tillbook.operators.itemsets import (
+    article_counts,
+    baskets_of,
+    frequent_pairs,
+    frequent_sets,
+    pair_counts,
+)
 from tillbook.schemas import COUNT
 from tillbook.sources.sales import read_sales
-from tillbook.storage.workspace import materialize
 
 
 def pair_affinity(baskets: DataFrame, least_baskets: int = 5) -> DataFrame:
     """The pairs that share at least so many baskets, with confidence both ways and lift."""
-    singles = materialize(article_counts(baskets))
-    pairs = pair_counts(baskets).toDF("sku_a", "sku_b", "baskets_both")
-    pairs = pairs.where(F.col("baskets_both") >= least_baskets)
-    for side in ("a", "b"):
-        counts = singles.toDF(f"sku_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, counts, [f"sku_{side}"], spread_by=["sku_a", "sku_b"])
     a_to_b = ratio("baskets_both", "baskets_a")
-    return pairs.select(
-        "sku_a",
-        "sku_b",
-        "baskets_both",
-        "baskets_a",
-        "baskets_b",
-        a_to_b.alias("confidence_a_to_b"),
-        ratio("baskets_both", "baskets_b").alias("confidence_b_to_a"),
-        ratio(a_to_b * baskets.count(), "baskets_b").alias("lift"),
+    return frequent_pairs(baskets, least_baskets).withColumns(
+        {
+            "confidence_a_to_b": a_to_b,
+            "confidence_b_to_a": ratio("baskets_both", "baskets_b"),
+            "lift": ratio(a_to_b * baskets.count(), "baskets_b"),
+        }
     )
 
 
@@ -53,7 +48,7 @@ def bundle_candidates(baskets: DataFrame, least_baskets: int = 5, one_in: int =
 
 def copurchase_centrality(baskets: DataFrame) -> DataFrame:
     """PageRank of the articles, linked by the number of baskets that they share."""
-    articles = materialize(article_counts(baskets).select(F.col("sku").alias("node")))
+    articles = article_counts(baskets).select(F.col("sku").alias("node"))
     links = pair_counts(baskets).toDF("source", "target", "weight")
     return page_rank(articles, links).withColumnRenamed("node", "sku")
 

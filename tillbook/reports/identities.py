@@ -1,6 +1,10 @@
 """Which accounts belong to the same person."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import normalized
@@ -20,18 +24,14 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     placeholder email used by millions adds one link per account.
     """
     rows = customers.where(F.col("customer_id").isNotNull())
-    values = [F.array(*[normalized(name) for name in group]) for group in LINKING_FIELDS]
-    traits = (
-        rows.select("customer_id", F.explode(F.array(*values)).alias("trait"))
-        .where(~F.exists("trait", F.isnull))
-        .distinct()
-    )
+    values = F.array(*[_trait(fields) for fields in LINKING_FIELDS])
+    traits = rows.select("customer_id", F.explode(values).alias("trait")).dropna()
     shared = materialize(
         traits.groupBy("trait")
-        .agg(F.min("customer_id").alias("target"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
+        .agg(F.min("customer_id").alias("target"), F.max("customer_id").alias("greatest"))
+        .where(F.col("target") < F.col("greatest"))
     )
-    links = lookup(traits, shared, ["trait"], spread_by=["customer_id"])
+    links = lookup(traits.distinct(), shared, ["trait"], spread_by=["customer_id"])
     clusters = connected_components(links.select(F.col("customer_id").alias("source"), "target"))
     return (
         rows.select("customer_id")
@@ -48,3 +48,9 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts through chains of shared email, or shared name and city."""
     return identity_clusters(Tables(spark, data_dir)["customers"])
+
+
+def _trait(fields: Sequence[str]) -> Column:
+    """The normalised values of `fields`, or null if any of them is missing."""
+    values = [normalized(name) for name in fields]
+    return F.when(reduce(and_, [value.isNotNull() for value in values]), F.array(*values))

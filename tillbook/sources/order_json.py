@@ -67,9 +67,12 @@ def parse_order_files(order_files: DataFrame) -> DataFrame:
 
 def order_rows(parsed_files: DataFrame) -> DataFrame:
     """The orders of the readable files, shaped like the feed; `order_pos` counts from 0."""
-    return parsed_files.select(
-        "path", "batch_date", F.posexplode("orders").alias("order_pos", "order")
-    ).select("path", "order.*", "batch_date", F.col("order_pos").cast(COUNT))
+    # From a plain explode Spark would infer a filter that repeats the parsing many times over.
+    return (
+        parsed_files.select("*", F.posexplode_outer("orders").alias("order_pos", "order"))
+        .where(F.col("order_pos").isNotNull())
+        .select("path", "order.*", "batch_date", F.col("order_pos").cast(COUNT))
+    )
 
 
 def readable_files(parsed_files: DataFrame) -> DataFrame:
@@ -79,7 +82,9 @@ def readable_files(parsed_files: DataFrame) -> DataFrame:
 
 def unreadable_files(parsed_files: DataFrame) -> DataFrame:
     """`path` and `reason` of the files that give no orders."""
-    return parsed_files.where(F.col("reason").isNotNull()).select("path", "reason")
+    # A filter on the reason would be pushed below the parsing, and repeat it for every condition.
+    reasons = F.when(F.col("reason").isNotNull(), F.array("reason"))
+    return parsed_files.select("path", F.explode(reasons).alias("reason"))
 
 
 def _price(item: Column) -> Column:

@@ -23,7 +23,7 @@ STREAM_OPTIONS = {
     # A backlog is taken in steps, so that a stop loses only the step in progress.
     "maxBytesPerTrigger": str(256 * 1024**3),
     # By default a file is silently skipped if it was written a week before the newest one.
-    "maxFileAge": "3650d",
+    "maxFileAge": "36500d",
 }
 
 

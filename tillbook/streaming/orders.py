@@ -78,7 +78,7 @@ def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> D
         basket_value(is_accepted).alias("gross"),
     )
     table = RunningTable(f"{folder}/hourly_city_sales", key, combine, F.col("hour_start"))
-    return table.absorb(rows.dropna(), with_city)
+    return table.absorb(rows.dropna(subset=["hour_start", "channel"]), with_city)
 
 
 def keep_reject_alerts(
@@ -101,7 +101,7 @@ def keep_reject_alerts(
     )
     table = RunningTable(f"{folder}/reject_windows", key, combine, F.col("window_start"))
     alerts = (
-        table.absorb(rows.dropna(), in_windows)
+        table.absorb(rows.dropna(subset="created_at"), in_windows)
         .where(F.col("rejected_lines") >= least_rejected)
         .where(F.col("rejected_lines") * 100 > F.col("line_count") * tolerated_percent)
         .withColumn("reject_rate", ratio("rejected_lines", "line_count"))
