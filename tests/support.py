@@ -95,7 +95,6 @@ def assert_rows(actual, expected):
             assert list(got) == [
                 pytest.approx(v, rel=1e-9, abs=1e-9) if type(v) is float else v for v in wanted
             ]
-            assert list(got) == close
     assert len(actual) == len(expected)
 
 

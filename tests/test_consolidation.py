@@ -24,7 +24,6 @@ from tillbook.plans.consolidation import consolidate, day_before, morning_run
 from tillbook.plans.history import query_history
 from tillbook.plans.outputs import Outputs
 from tillbook.plans.reruns import resume, stored_totals
-from tillbook.sources.inputs import read_inputs
 from tillbook.storage.run_log import RunLog
 from tillbook.storage.tables import DatedFolders
 from tillbook.trace.figures import sort_summary
@@ -203,12 +202,11 @@ def test_resume_repairs_the_day_that_a_crash_left_half_written(spark, two_days,
         consolidate(spark, two_days, output_dir, DAY)
     assert outputs.orders_clean.read([DAY]).count() == 6
 
-    inputs = read_inputs(spark, two_days)
-    assert resume(inputs, outputs) == [DAY]
+    assert resume(spark, two_days, output_dir) == [DAY]
     assert_rows(stored_totals(outputs), [ONE_RUN, (NEXT_DAY, 1, 8.0, 1, 1, 0)])
     repaired = file_states(output_dir)
     assert complete.items() <= repaired.items()
-    assert resume(inputs, outputs) == []
+    assert resume(spark, two_days, output_dir) == []
     assert file_states(output_dir) == repaired
 
 
@@ -217,7 +215,7 @@ def test_a_crashed_rerun_makes_a_complete_day_incomplete_again(spark, one_day, o
     with stopping_at(RunLog, "finish"):
         consolidate(spark, one_day, output_dir)
     outputs = Outputs(spark, output_dir)
-    assert resume(read_inputs(spark, one_day), outputs) == [DAY]
+    assert resume(spark, one_day, output_dir) == [DAY]
     assert_rows(stored_totals(outputs), [ONE_RUN])
 
 

@@ -144,6 +144,14 @@ def test_customers_and_refunds_equal_those_of_a_plain_csv_parser(spark, data_dir
     assert_rows(ingest.scan_refunds_csv(spark, data_dir), [row.values() for row in refunds])
 
 
+def test_random_text_is_split_like_a_plain_csv_parser_splits_it(spark, tmp_path):
+    draw, pieces = random.Random(4), ["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n", "\\"]
+    texts = ["city,email,customer_id\n" + "".join(draw.choices(pieces, k=20)) for _ in range(2000)]
+    data_dir = write_tables(tmp_path, customer_files=named("customers.csv", texts))
+    expected = [row.values() for row in plain_customers(data_dir)]
+    assert_rows(ingest.scan_customers_csv(spark, data_dir), expected)
+
+
 def test_consolidating_files_equals_consolidating_their_rows(spark, data_dir, tmp_path):
     orders = plain.order_rows(table_rows(data_dir, "order_files"))
     # The rows left out here bring no revenue, and have amounts too large for the typed tables.

@@ -119,8 +119,7 @@ def _morning(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every delivered day that is missing or half written."""
-    inputs, outputs = read_inputs(spark, args.input), Outputs(spark, args.output)
-    _note_if_idle(resume(inputs, outputs, args.duplicates))
+    _note_if_idle(resume(spark, args.input, args.output, duplicates=args.duplicates))
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -29,6 +29,7 @@ def fields(record: Column, separator: str = ",") -> Column:
 
 
 def unquoted(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text that a field stands for. Anything after its closing quote is kept as it is."""
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', n) for n in (1, 2))
+    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), text).otherwise(field)

@@ -65,7 +65,7 @@ def consolidate(
     if first_day is None and last_day is not None:
         raise ValueError("A range of days needs a first day")
     days = None if first_day is None else day_range(first_day, last_day)
-    inputs = read_inputs(spark, input_dir, days, skip_missing_days)
+    inputs = read_inputs(spark, input_dir, days, skip_missing_days=skip_missing_days)
     outputs = Outputs(spark, output_dir)
     publish(inputs, outputs, Duplicates(duplicates), Mode(mode))
     return outputs

@@ -18,14 +18,19 @@ from tillbook.storage.workspace import run_together
 
 
 def resume(
-    inputs: Inputs, outputs: Outputs, duplicates: Duplicates = Duplicates.ACCUMULATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    duplicates: Duplicates | str = Duplicates.ACCUMULATE,
 ) -> list[date]:
-    """Publish the days that are not recorded as complete, and return them.
+    """Publish the delivered days that are not recorded as complete, and return them.
 
     They are replaced rather than appended, which also repairs a day that was half written.
     """
-    pending = inputs.only(set(inputs.days) - outputs.complete_days())
-    publish(pending, outputs, duplicates, Mode.REPLACE)
+    outputs = Outputs(spark, output_dir)
+    pending = read_inputs(spark, input_dir, except_days=outputs.complete_days())
+    publish(pending, outputs, Duplicates(duplicates), Mode.REPLACE)
     return pending.days
 
 
@@ -94,14 +99,15 @@ def daily_sales_resume(
     """A recovery drill: stop with the middle day half written, restart, and count the outputs."""
     inputs, outputs = read_inputs(spark, data_dir), Outputs(spark, output_dir)
     middle = len(inputs.days) // 2
-    resume(inputs.only(inputs.days[:middle]), outputs)
+    publish(inputs.only(inputs.days[:middle]), outputs, mode=Mode.REPLACE)
 
+    # The run of the middle day gets as far as its orders, and no further.
     interrupted = inputs.only(inputs.days[middle : middle + 1])
     outputs.runs.begin(interrupted.days)
     outputs.orders_clean.append(clean_orders(interrupted))
 
-    resume(inputs, outputs)
-    if repeated := resume(inputs, outputs):
+    resume(spark, data_dir, outputs.folder)
+    if repeated := resume(spark, data_dir, outputs.folder):
         raise RuntimeError(f"A further restart should write nothing, but it published {repeated}")
     return money_as_double(stored_totals(outputs)).select(
         "batch_date",

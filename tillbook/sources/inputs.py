@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.days import distinct_days, on_days
 from tillbook.errors import MalformedInputError, MissingInputError
 from tillbook.functions.paths import ORDER_FILE_NAME
-from tillbook.schemas import CUSTOMERS, REFUNDS, TEXT_FILES
+from tillbook.schemas import CUSTOMERS, ORDER_FEED, REFUNDS
 from tillbook.sources.csv_exports import read_csv, typed_customers, typed_refunds
 from tillbook.sources.order_json import order_rows, parse_order_files, readable_files
 from tillbook.sources.tables import Tables
@@ -42,17 +42,31 @@ def read_inputs(
     spark: SparkSession,
     input_dir: str,
     days: Collection[date] | None = None,
+    *,
+    except_days: Collection[date] = (),
     skip_missing_days: bool = False,
     orders_table: str = "order_feed",
 ) -> Inputs:
-    """Read the given `days`, or all that were delivered. Raises an `InputError` if it cannot."""
+    """Read the given `days`, or else all delivered ones but `except_days`.
+
+    Raises an `InputError` if something is missing, or if a raw export cannot be read.
+    """
     customers, refunds = read_customers(spark, input_dir), read_refunds(spark, input_dir)
     tables = Tables(spark, input_dir)
     if orders_table in tables:
-        orders = tables[orders_table] if days is None else on_days(tables[orders_table], days)
+        orders = tables[orders_table]
+        if days is not None:
+            orders = on_days(orders, days)
+        elif except_days:
+            orders = on_days(orders, set(distinct_days(orders)) - set(except_days))
         delivered = distinct_days(orders)
     else:
-        delivered, orders = _read_order_files(spark, input_dir, days)
+        names = _order_file_names(spark, input_dir)
+        if days is not None:
+            names &= {_order_file_name(day) for day in days}
+        else:
+            names -= {_order_file_name(day) for day in except_days}
+        delivered, orders = _read_order_files(spark, input_dir, names)
     missing = sorted(set(days or ()) - set(delivered))
     if missing and not skip_missing_days:
         raise MissingInputError(f"No orders in {input_dir} for {', '.join(map(str, missing))}")
@@ -92,19 +106,22 @@ def _export_path(spark: SparkSession, input_dir: str, name: str) -> str:
     return path
 
 
+def _order_file_names(spark: SparkSession, input_dir: str) -> set[str]:
+    names = {n for n in files.names_in(spark, input_dir) if re.fullmatch(ORDER_FILE_NAME, n)}
+    if not names:
+        raise MissingInputError(f"There is neither an order table nor an order file in {input_dir}")
+    return names
+
+
 def _read_order_files(
-    spark: SparkSession, input_dir: str, days: Collection[date] | None
+    spark: SparkSession, input_dir: str, names: set[str]
 ) -> tuple[list[date], DataFrame]:
-    names = [n for n in files.names_in(spark, input_dir) if re.fullmatch(ORDER_FILE_NAME, n)]
     if not names:
-        raise MissingInputError(f"There is neither an order table nor an order file in {input_dir}")
-    if days is not None:
-        names = sorted(set(names) & {_order_file_name(day) for day in days})
-    paths = [f"{input_dir}/{name}" for name in names]
-    texts = as_text_files(spark.read.text(paths, True)) if paths else no_rows(spark, TEXT_FILES)
-    parsed = materialize(parse_order_files(texts))
+        return [], no_rows(spark, ORDER_FEED)
+    texts = spark.read.text([f"{input_dir}/{name}" for name in sorted(names)], wholetext=True)
+    parsed = materialize(parse_order_files(as_text_files(texts)))
     readable = distinct_days(readable_files(parsed))
-    if unreadable := sorted(set(names) - {_order_file_name(day) for day in readable}):
+    if unreadable := sorted(names - {_order_file_name(day) for day in readable}):
         raise MalformedInputError(f"Unreadable in {input_dir}: {', '.join(unreadable)}")
     return readable, order_rows(parsed).drop("path")
 

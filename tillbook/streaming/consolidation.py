@@ -32,7 +32,8 @@ def consolidate_arrivals(
     Orders arrive in `orders_dir`, by default `input_dir`: as files added to the table
     `order_feed.parquet`, or else as `orders_YYYY-MM-DD.json`. Customers and refunds are read
     afresh by each call. Days are replaced, so one that is processed again after a stop is not
-    doubled. A file is taken only once; publish a corrected one with `consolidate` in replace mode.
+    doubled. A file is taken only once, so move it in when it is complete, and publish a corrected
+    one with `consolidate` in replace mode.
     """
     customers, refunds = read_customers(spark, input_dir), read_refunds(spark, input_dir)
     outputs, inbox = Outputs(spark, output_dir), Tables(spark, orders_dir or input_dir)
