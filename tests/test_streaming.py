@@ -93,7 +93,8 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path, output_di
 
 
 def test_an_alert_is_withdrawn_when_late_rows_dilute_it(spark, tmp_path, output_dir):
-    data_dir = write_tables(tmp_path / "in", order_feed=feed(order("A", *[item(1, -1)] * 3)))
+    orders = feed(order("A", *[item(1, -1)] * 3), order("P", item(1, 1), at="0001-01-01"))
+    data_dir = write_tables(tmp_path / "in", order_feed=orders)
     alerts = stream_reject_rate_alerts(spark, data_dir, output_dir).collect()
     assert sorted(alert.window_start.hour for alert in alerts) == [8, 10, 12]
     add_file(data_dir, "order_feed", feed(order("B", *[item(1, 1)] * 57)))

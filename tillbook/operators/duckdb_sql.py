@@ -56,10 +56,8 @@ def consolidation(
     {prefix}summary AS (
         SELECT batch_date, date, city, channel, count(*) AS orders_count,
                count(DISTINCT customer_id) AS unique_customers,
-               sum(items_sold)::BIGINT AS items_sold,
-               sum(gross_revenue)::DOUBLE AS gross_revenue_eur,
-               sum(refunds_amount)::DOUBLE AS refunds_eur,
-               sum(net_revenue)::DOUBLE AS net_revenue_eur
+               sum(items_sold)::BIGINT AS items_sold, sum(gross_revenue) AS gross_revenue_eur,
+               sum(refunds_amount) AS refunds_eur, sum(net_revenue) AS net_revenue_eur
         FROM {prefix}history
         WHERE date IS NOT NULL AND city IS NOT NULL AND channel IS NOT NULL
         GROUP BY batch_date, date, city, channel)"""

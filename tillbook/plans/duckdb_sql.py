@@ -3,6 +3,9 @@
 from tillbook.operators.duckdb_sql import CONSOLIDATION, consolidation, total
 
 _WITH_RESENDS = f"{CONSOLIDATION}, {consolidation('order_resends', 'resent_')}"
+_SUMMARY_COLUMNS = """
+    * REPLACE (gross_revenue_eur::DOUBLE AS gross_revenue_eur, refunds_eur::DOUBLE AS refunds_eur,
+               net_revenue_eur::DOUBLE AS net_revenue_eur)"""
 
 
 def _rows_of_day(relation: str) -> str:
@@ -18,14 +21,14 @@ def _csv_text(column: str) -> str:
     return rf"""if(regexp_matches({column}, '[;"\r\n]'), {quoted}, {column})"""
 
 
-DAILY_SALES = f"WITH {CONSOLIDATION} SELECT * FROM summary"
+DAILY_SALES = f"WITH {CONSOLIDATION} SELECT {_SUMMARY_COLUMNS} FROM summary"
 
 DAILY_SALES_KEEP_FIRST = f"""
     WITH first_copies AS (
         SELECT * FROM order_feed WHERE payment_status = 'paid'
         QUALIFY row_number() OVER (PARTITION BY batch_date, order_id ORDER BY order_pos) = 1),
     {consolidation("first_copies")}
-    SELECT * FROM summary"""
+    SELECT {_SUMMARY_COLUMNS} FROM summary"""
 
 DAILY_SALES_PREVIOUS_DAY = f"""
     {DAILY_SALES} WHERE batch_date = (SELECT max(batch_date) FROM order_feed)"""
@@ -52,8 +55,7 @@ SUMMARY_CSV_EXPORT = f"""
     UNION ALL
     SELECT batch_date, 1 + row_number() OVER (PARTITION BY batch_date ORDER BY date, city, channel),
            concat_ws(';', date, {_csv_text("city")}, {_csv_text("channel")}, orders_count,
-                     unique_customers, items_sold, gross_revenue_eur::DECIMAL(38, 2),
-                     refunds_eur::DECIMAL(38, 2), net_revenue_eur::DECIMAL(38, 2))
+                     unique_customers, items_sold, gross_revenue_eur, refunds_eur, net_revenue_eur)
     FROM summary"""
 
 DAILY_SALES_RERUN_APPEND = f"""
@@ -70,9 +72,10 @@ DAILY_SALES_RERUN_APPEND = f"""
 
 DAILY_SALES_REPLACE_RESENT = f"""
     WITH {_WITH_RESENDS}
-    SELECT * FROM summary WHERE batch_date NOT IN (SELECT batch_date FROM order_resends)
+    SELECT {_SUMMARY_COLUMNS} FROM summary
+    WHERE batch_date NOT IN (SELECT batch_date FROM order_resends)
     UNION ALL
-    SELECT * FROM resent_summary"""
+    SELECT {_SUMMARY_COLUMNS} FROM resent_summary"""
 
 RESENT_DAY_IMPACT = f"""
     WITH {_WITH_RESENDS}
@@ -183,4 +186,4 @@ DAILY_SALES_AS_OF_SNAPSHOT = f"""
                    WHERE snapshot_date <= batch_date) AS in_force
         FROM order_feed),
     {consolidation("dated_feed", "", "customer_snapshots", "snapshot_date = in_force")}
-    SELECT * FROM summary"""
+    SELECT {_SUMMARY_COLUMNS} FROM summary"""

@@ -1,6 +1,6 @@
 """Tables that follow the refund stream."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,6 @@ from tillbook.storage.workspace import output_folder, run_together
 from tillbook.streaming.journal import Arrivals, receive
 from tillbook.streaming.running_tables import RunningTable
 
-# Orders whose refunds all lack a time are stored in the week of this day.
-_UNDATED = date(1970, 1, 5)
-
 
 def keep_refund_totals(refunds: DataFrame, folder: str) -> DataFrame:
     """Keep each order's refund count, total and first and last time."""
@@ -48,8 +45,7 @@ def keep_refund_totals(refunds: DataFrame, folder: str) -> DataFrame:
             .withColumn("distinct_refunds", is_first.cast(COUNT))
         )
 
-    first_day = F.coalesce(F.col("first_refund_at").cast("date"), F.lit(_UNDATED))
-    table = RunningTable(f"{folder}/refund_totals", ["order_id"], combine, first_day)
+    table = RunningTable(f"{folder}/refund_totals", ["order_id"], combine, F.col("first_refund_at"))
     return table.absorb(identified(refunds).drop("reason"), per_refund_id)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ from tillbook.storage.updates import TableUpdates
 from tillbook.storage.workspace import materialize
 from tillbook.streaming.journal import Arrivals, receive
 
+# Rows without a time, or with a placeholder such as the year 1, share the folder at either end.
+_FIRST_WEEK, _LAST_WEEK = date(1970, 1, 5), date(2100, 1, 4)
+
 
 @dataclass(frozen=True)
 class RunningTable:
     """A table with one row per `key`, stored by week.
 
     `combine` reduces rows to one per key, and must accept its own output, so that stored rows and
-    new ones can be combined in any order. `day` picks a row's week. It must not be null, and a
-    combined row must get the day of one of its parts, as it does with a key or an earliest date.
+    new ones can be combined in any order. `day` picks a row's week. A combined row must get the
+    day of one of its parts, as it does if that is a part of the key or an earliest date.
     """
 
     path: str
@@ -61,7 +65,8 @@ class RunningTable:
         updates.rewrite(self._combined(updates.table.read(weeks).unionByName(new)), weeks)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows).withColumn("week", week_of(self.day))
+        week = F.least(F.greatest(week_of(self.day), F.lit(_FIRST_WEEK)), F.lit(_LAST_WEEK))
+        return self.combine(rows).withColumn("week", week)
 
 
 def store_extract(rows: DataFrame, path: str) -> DataFrame:
