@@ -5,9 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import DAY, add_file, assert_rows, customer, feed, item, order, refund
 from tillbook.catalog import jobs
 from tillbook.plans.consolidation import clean_orders
 from tillbook.sources.inputs import read_inputs
+from tillbook.sources.tables import Tables
+from tillbook.storage.sizes import on_all_cores
 from tillbook.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 JOBS = jobs()
@@ -53,6 +56,29 @@ def test_the_day_and_the_business_rules_reach_the_scans(spark, small_dir, plan_o
         assert f"EqualTo({condition})" in pushed
 
 
+def test_a_feed_stored_by_day_is_read_only_for_the_day_of_the_run(spark, tmp_path, plan_of):
+    rows = feed(order("A", item(1, 5)), order("B", item(1, 5), day=DAY.replace(month=2)))
+    add_file(tmp_path / "flat", "order_feed", rows)
+    orders = Tables(spark, str(tmp_path / "flat"))["order_feed"]
+    orders.write.partitionBy("batch_date").parquet(str(tmp_path / "order_feed.parquet"))
+    add_file(tmp_path, "customers", [customer("c1")])
+    add_file(tmp_path, "refunds", [refund("r", "A", -1), refund("s", "B", -1)])
+    history = clean_orders(read_inputs(spark, str(tmp_path), [DAY]))
+    assert re.search(rf"PartitionFilters: .*{DAY}", plan_of(history))
+    assert "LessThanOrEqual(order_id,A)" in plan_of(history)
+    assert_rows(history.select("order_id", "net_revenue"), [("A", 4.0)])
+
+
+def test_only_a_scan_with_too_few_splits_for_its_size_is_dealt_out(spark):
+    def stored(rows):
+        return materialize(spark.range(rows, numPartitions=1).selectExpr("id", "xxhash64(id)"))
+
+    tiny, lumpy = stored(10), stored(200_000)
+    assert on_all_cores(tiny, ["id"]) is tiny
+    tasks = on_all_cores(lumpy, ["id"]).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     paths = materialize(spark.range(3)).inputFiles()
     assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)

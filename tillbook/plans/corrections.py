@@ -160,7 +160,8 @@ def resent_order_merge(
 def _rewrite_history(outputs: Outputs, orders: DataFrame, days: list[date]) -> None:
     """Replace the orders of `days`, and their summaries too if a summary history is kept.
 
-    The summaries go first, so that after a stop the orders still show which days are due.
+    The summaries go first, so that after a stop the orders still show which days are due. A day
+    that was appended twice keeps its totals, but in one summary row per group instead of two.
     """
 
     def restate_summaries(staged_orders: DataFrame) -> None:

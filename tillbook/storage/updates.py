@@ -5,13 +5,18 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.storage import files
 from tillbook.storage.run_log import Run, RunLog
 from tillbook.storage.tables import DatedTable, conformed
 
 
+def update_log(spark: SparkSession, table_path: str) -> RunLog:
+    """The record of a table's updates, which is kept beside it."""
+    return RunLog(spark, f"{table_path}.updates/log")
+
+
 @dataclass(frozen=True)
 class TableUpdates:
     """Numbered updates of one table.
@@ -24,13 +29,12 @@ class TableUpdates:
     table: DatedTable
 
     @property
-    def log(self) -> RunLog:
-        """The record of this table's updates."""
-        return RunLog(self.table.spark, f"{self.table.path}.updates/log")
+    def _log(self) -> RunLog:
+        return update_log(self.table.spark, self.table.path)
 
     def recover(self) -> Run:
         """Complete an interrupted update. Returns the latest update, numbered 0 if none."""
-        last = self.log.last()
+        last = self._log.last()
         if not last.finished:
             self._complete(last)
         return last
@@ -38,7 +42,7 @@ class TableUpdates:
     def create(self, rows: DataFrame, **notes: str) -> None:
         """The first update. It does not depend on stored rows, so it needs no stage."""
         self.table.replace(rows, self.table.days())
-        self._complete(self.log.begin(self.table.days(), **notes))
+        self._complete(self._log.begin(self.table.days(), **notes))
 
     def rewrite(
         self,
@@ -55,7 +59,7 @@ class TableUpdates:
         conformed(rows, self.table.schema).write.parquet(stage)
         if once_staged:
             once_staged(self._staged_rows(stage))
-        self._complete(self.log.begin(days, stage=stage, **notes))
+        self._complete(self._log.begin(days, stage=stage, **notes))
         file_system, location = files.locate(self.table.spark, stage)
         file_system.deleteOnExit(location)
 
@@ -65,4 +69,4 @@ class TableUpdates:
     def _complete(self, run: Run) -> None:
         if "stage" in run.notes:
             self.table.replace(self._staged_rows(run.notes["stage"]), run.days)
-        self.log.finish(run)
+        self._log.finish(run)

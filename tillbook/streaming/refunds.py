@@ -65,16 +65,16 @@ def keep_refund_matches(
     )
     log = RunLog(spark, f"{path}.stream/log")
     number = log.last().number + 1
-    paid, granted = run_together(
+    order_arrivals, refund_arrivals = run_together(
         spark,
         lambda: receive(paid.dropna(), f"{path}.stream/orders", number),
         lambda: receive(granted, f"{path}.stream/refunds", number),
     )
     if number == 1:
-        matches = _matches(paid.new, granted.new, within)
+        matches = _matches(order_arrivals.new, refund_arrivals.new, within)
     else:
-        matches = _new_matches(paid, granted, within)
-    if number == 1 or not (paid.new.isEmpty() and granted.new.isEmpty()):
+        matches = _new_matches(order_arrivals, refund_arrivals, within)
+    if number == 1 or not (order_arrivals.new.isEmpty() and refund_arrivals.new.isEmpty()):
         # Each run has a folder of its own, which a repeated attempt overwrites.
         matches.write.parquet(f"{path}/merge_number={number}", "overwrite")
         log.finish(log.begin())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillbook.days import distinct_days
 from tillbook.functions.times import week_of
 from tillbook.operators.joins import value_range
-from tillbook.storage.tables import DatedTable, no_rows
-from tillbook.storage.updates import TableUpdates
+from tillbook.storage.tables import DatedTable
+from tillbook.storage.updates import TableUpdates, update_log
 from tillbook.storage.workspace import materialize
 from tillbook.streaming.journal import Arrivals, receive
 
@@ -40,14 +40,14 @@ class RunningTable:
 
         `prepare` gives the arrivals the table's columns, if the stream alone cannot.
         """
-        nothing = no_rows(stream.sparkSession, stream.schema)
-        schema = self._combined(prepare(Arrivals(nothing, nothing))).schema
-        table = DatedTable(stream.sparkSession, self.path, schema, "week")
-        updates = TableUpdates(table)
-        merges = updates.recover().number
+        spark = stream.sparkSession
+        merges = update_log(spark, self.path).last().number
         arrivals = receive(stream, f"{self.path}.stream", merges + 1)
+        new = self._combined(prepare(arrivals))
+        table = DatedTable(spark, self.path, new.schema, "week")
+        updates = TableUpdates(table)
+        updates.recover()
         if not arrivals.new.isEmpty():
-            new = self._combined(prepare(arrivals))
             if merges:
                 self._merge(materialize(new), updates)
             else:
