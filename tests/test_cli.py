@@ -95,6 +95,10 @@ def test_a_missing_order_file_fails_before_writing(run, output_dir, caplog):
     assert not Path(output_dir).exists()
 
 
+def test_a_folder_without_outputs_is_not_taken_for_an_empty_history(spark, output_dir):
+    assert main(["sql", "SELECT count(*) FROM orders_clean", "--output", output_dir]) == 1
+
+
 @pytest.mark.parametrize(
     "words",
     [("consolidate", "02/01/2030"), ("consolidate", "2030-01-03", "2030-01-02"), ("run", "nope")],

@@ -18,6 +18,7 @@ from tillbook.plans.outputs import Outputs
 from tillbook.plans.reruns import resume
 from tillbook.session import build_session
 from tillbook.sources.inputs import read_inputs, read_refunds
+from tillbook.storage import files
 from tillbook.streaming.consolidation import consolidate_arrivals
 
 logger = logging.getLogger("tillbook")
@@ -129,18 +130,19 @@ def _arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _restate_refunds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge late refunds into both history tables."""
-    _note_if_idle(restate_refunds(Outputs(spark, args.output), read_refunds(spark, args.input)))
+    _note_if_idle(restate_refunds(_published(spark, args.output), read_refunds(spark, args.input)))
 
 
 def _merge_resent(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge corrected daily files into the order history, and show the changes."""
     resent = read_inputs(spark, args.input, orders_table="order_resends")
-    _deliver(merge_resent_orders(Outputs(spark, args.output), resent, args.duplicates), args.save)
+    changes = merge_resent_orders(_published(spark, args.output), resent, args.duplicates)
+    _deliver(changes, args.save)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the tables orders_clean and daily_city_sales."""
-    _deliver(query_history(Outputs(spark, args.output), args.statement), args.save)
+    _deliver(query_history(_published(spark, args.output), args.statement), args.save)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,6 +151,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(args.job(spark, args.input, **options), args.save)
 
 
+def _published(spark: SparkSession, folder: str) -> Outputs:
+    """A mistyped folder must not pass for an empty history."""
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"Nothing has been published in {folder}")
+    return Outputs(spark, folder)
+
+
 def _note_if_idle(changed_days: list[date]) -> None:
     if not changed_days:
         logger.info("Everything is up to date")

@@ -55,16 +55,19 @@ class TableUpdates:
 
         `once_staged` gets the staged rows while the table is still unchanged.
         """
-        stage = f"{self.table.path}.updates/stage-{uuid.uuid4().hex}"
-        conformed(rows, self.table.schema).write.parquet(stage)
+        stage = uuid.uuid4().hex
+        conformed(rows, self.table.schema).write.parquet(self._stage_folder(stage))
         if once_staged:
             once_staged(self._staged_rows(stage))
         self._complete(self._log.begin(days, stage=stage, **notes))
-        file_system, location = files.locate(self.table.spark, stage)
+        file_system, location = files.locate(self.table.spark, self._stage_folder(stage))
         file_system.deleteOnExit(location)
 
+    def _stage_folder(self, stage: str) -> str:
+        return f"{self.table.path}.updates/stage-{stage}"
+
     def _staged_rows(self, stage: str) -> DataFrame:
-        return self.table.spark.read.schema(self.table.schema).parquet(stage)
+        return self.table.spark.read.schema(self.table.schema).parquet(self._stage_folder(stage))
 
     def _complete(self, run: Run) -> None:
         if "stage" in run.notes:
