@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import catalog
 from tillbook.days import parse_day
-from tillbook.errors import InputError
+from tillbook.errors import InputError, MissingInputError
 from tillbook.plans.consolidation import Duplicates, Mode, consolidate, morning_run
 from tillbook.plans.corrections import merge_resent_orders, restate_refunds
 from tillbook.plans.history import query_history
