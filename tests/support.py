@@ -15,10 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillbook.sources.tables import SCHEMAS
 
 DAY = date(2030, 1, 2)
-# Makes small data take the paths of large data: salted joins, and sequences cut into chunks.
+# Makes small data take the paths of large data: split joins, and sequences cut into chunks.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 

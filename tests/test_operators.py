@@ -1,6 +1,7 @@
 """The skew-proof operators give what their plain counterparts do, and do split hot keys."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from statistics import median_low
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillbook.days import Span
-from tillbook.operators.joins import join_many_to_many, lookup
+from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import lower_median, percentile, value_places
 from tillbook.operators.sequences import in_sequence
 from tillbook.operators.series import fill_calendar
@@ -26,37 +27,36 @@ def skewed(spark, rows, hot_key, name="id"):
 
 
 def largest_share_of_a_task(rows):
-    sizes = [size for _, size in rows.groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
+    return max(Counter(row.task for row in rows).values()) / len(rows)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
     facts = skewed(spark, 20_000, hot_key=7)
     table = spark.range(600).selectExpr("nullif(id % 300, 5) AS key", "id AS found")
-    assert_rows(lookup(facts, table, ["key"], ["id"], how), facts.join(table, "key", how).collect())
+    assert_rows(lookup(facts, table, ["key"], how), facts.join(table, "key", how).collect())
 
 
-@pytest.mark.parametrize("key", [7, None])
+@pytest.mark.parametrize("key", [7, "NULL"])
 def test_lookup_spreads_a_hot_key_over_tasks(spark, key):
     table = spark.range(500).groupBy(F.col("id").alias("key")).count()
-    joined = lookup(skewed(spark, 60_000, hot_key=7), table, ["key"], ["id"], "left")
-    tasks = joined.withColumn("task", F.spark_partition_id() + F.coalesce("count", F.lit(0)))
-    assert largest_share_of_a_task(tasks.where(F.col("key").eqNullSafe(key))) < 0.55
+    joined = lookup(skewed(spark, 60_000, key), table, ["key"], "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).where(f"key <=> {key}").collect()
+    assert largest_share_of_a_task(tasks) < 0.55
 
 
-def test_many_to_many_join_splits_keys_that_are_hot_on_either_side(spark):
-    left = skewed(spark, 3_000, hot_key=7).union(skewed(spark, 1_500, hot_key=9))
-    right = skewed(spark, 3_000, hot_key=8, name="other").union(skewed(spark, 1_500, hot_key=9))
-    joined = join_many_to_many(left, right, ["key"], ["id"], ["other"])
+def test_inner_lookup_splits_keys_that_are_hot_on_either_side(spark):
+    left = skewed(spark, 9_000, hot_key=7).withColumn("id", F.xxhash64("id"))
+    right = skewed(spark, 9_000, hot_key=8).select("key", F.xxhash64("id").alias("other"))
+    tasks = lookup(left, right, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(tasks) == left.join(right, "key").count()
+    for key in (7, 8):
+        assert largest_share_of_a_task([row for row in tasks if row.key == key]) < 0.55
 
-    def checksums(pairs):
-        return pairs.groupBy("key").agg(F.count("*"), F.sum(F.hash("id", "other")))
 
-    assert_rows(checksums(joined), checksums(left.join(right, "key")).collect())
-    tasks = joined.withColumn("task", F.spark_partition_id())
-    for key in (7, 8):
-        assert largest_share_of_a_task(tasks.where(F.col("key") == key)) < 0.55
+def test_lookup_matches_keys_of_different_widths_and_keeps_clashing_columns(spark):
+    facts = spark.range(3).selectExpr("int(id) AS key", "'mine' AS _route")
+    assert_rows(lookup(facts, spark.range(1).toDF("key"), ["key"]), [(0, "mine")])
 
 
 @pytest.mark.parametrize("partition_by", [[], ["key"]])

@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All are built-in Spark functions and stay in the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def unused_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any letter case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{wanted}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -34,7 +34,7 @@ def price_elasticities(
     slope = ratio(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
     slope = F.when(F.min("qty") < F.max("qty"), slope).otherwise(0.0)
     return (
-        lookup(points, usual_prices(points, "count"), ["sku"], spread_by=["unit_price", "qty"])
+        lookup(points, usual_prices(points, "count"), ["sku"])
         .where(F.col("unit_price") <= F.col("usual_price") * outlier_factor)
         .groupBy("sku")
         .agg(

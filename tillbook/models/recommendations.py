@@ -46,7 +46,7 @@ class Recommender:
         )
         ranks = bestsellers.select(F.col("sku").alias("companion"), "rank")
         lists = (
-            lookup(companions, ranks, ["companion"], spread_by=["sku"])
+            lookup(companions, ranks, ["companion"])
             .groupBy("sku")
             .agg(F.collect_list(_offer(F.col("rank"), F.col("bonus"))).alias("companions"))
         )
@@ -62,7 +62,7 @@ class Recommender:
         )
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
         return (
-            lookup(unbought, self.articles.drop("companions"), ["rank"], spread_by=["customer_id"])
+            lookup(unbought, self.articles.drop("companions"), ["rank"])
             .withColumn("score", F.col("popularity") + F.col("bonus"))
             .where(F.col("score") >= or_zero("floor"))
             .select("customer_id", F.row_number().over(best_first).alias("place"), "sku")
@@ -82,14 +82,14 @@ class Recommender:
             .withColumn("depth", F.count("*").over(customer) + places)
         )
         floors = self.articles.select("rank", "popularity").toDF("depth", "floor")
-        purchases = lookup(purchases, floors, ["depth"], spread_by=["customer_id"], how="left")
+        purchases = lookup(purchases, floors, ["depth"], how="left")
         ranks = F.sequence(F.lit(1), "depth")
         bestsellers = F.transform(ranks, lambda rank: _offer(rank, F.lit(0)))
         offers = [F.array(_offer(F.col("rank"), F.lit(None))), F.when(F.col("opens"), bestsellers)]
         if personal:
             offers.append(F.col("companions"))
         return (
-            lookup(purchases, self.articles, ["sku"], spread_by=["customer_id"])
+            lookup(purchases, self.articles, ["sku"])
             .select("customer_id", "floor", F.explode(F.array(*offers)).alias("offers"))
             .select("customer_id", "floor", F.inline("offers"))
         )

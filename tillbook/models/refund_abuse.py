@@ -86,7 +86,7 @@ def _account_records(net_sales: DataFrame) -> DataFrame:
         *[ratio(total(signal), total("orders")).alias(f"{signal}_rate") for signal in SIGNALS]
     )
     return materialize(
-        lookup(cells, rates, ["peers"], spread_by=["customer_id"])
+        lookup(cells, rates, ["peers"])
         .groupBy("customer_id")
         .agg(
             *[total(name).alias(name) for name in ("orders", "gross", "refunds_amount", *SIGNALS)],

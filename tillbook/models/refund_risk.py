@@ -76,7 +76,7 @@ def _with_excess_rate(rows: DataFrame, key: str, base_rate: float, prior_orders:
     others = F.col("orders") - F.col("known").cast("int")
     excess = (F.col("surprise") - or_zero(surprise)) / (others + prior_orders)
     return (
-        lookup(rows, materialize(records), [key], spread_by=["order_id"], how="left")
+        lookup(rows, materialize(records), [key], how="left")
         .withColumn("excess", or_zero(excess))
         .drop("orders", "surprise")
     )

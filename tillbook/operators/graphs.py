@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labels, components, ["label"], spread_by=["node"]).drop("label")
+    return lookup(labels, components, ["label"]).drop("label")
 
 
 def page_rank(
@@ -75,7 +75,7 @@ def _solve_ranks(links: DataFrame, damping: float, largest_residual: float) -> D
     while worst > largest_residual:
         offers = state.select(F.col("node").alias("source"), (residual / strength).alias("offer"))
         incoming = (
-            lookup(links, offers, ["source"], spread_by=["target"])
+            lookup(links, offers, ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("offer") * F.col("weight")).alias("incoming"))
         )
@@ -114,5 +114,5 @@ def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace each node in `column` by its label in `moves`, if it has one."""
     labels = moves.toDF(column, "_moved")
-    joined = lookup(rows, labels, [column], spread_by=rows.columns, how="left")
+    joined = lookup(rows, labels, [column], how="left")
     return joined.withColumn(column, F.coalesce("_moved", column)).select(rows.columns)

@@ -62,7 +62,7 @@ def frequent_pairs(baskets: DataFrame, least_baskets: int) -> DataFrame:
     pairs = pair_counts(baskets, common).where(F.col("baskets_both") >= least_baskets)
     for side in ("a", "b"):
         counts = common.toDF(f"sku_{side}", f"baskets_{side}")
-        pairs = lookup(pairs, counts, [f"sku_{side}"], spread_by=["sku_a", "sku_b"])
+        pairs = lookup(pairs, counts, [f"sku_{side}"])
     return pairs.select("sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b")
 
 
@@ -84,7 +84,7 @@ def frequent_sets(baskets: DataFrame, least_baskets: int) -> DataFrame:
         candidates = _extended(materialize(growing.where(F.array_size("rest") > 0)))
         counts = candidates.groupBy("skus").agg(total("baskets").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= least_baskets)))
-        growing = lookup(candidates, levels[-1], ["skus"], spread_by=["rest"], how="left_semi")
+        growing = lookup(candidates, levels[-1], ["skus"], how="left_semi")
     return reduce(DataFrame.union, levels)
 
 
@@ -92,7 +92,7 @@ def _restricted(baskets: DataFrame, articles: DataFrame) -> DataFrame:
     """What is left of the baskets when only `articles` stay in them."""
     held = baskets.select("order_id", F.explode("skus").alias("sku"))
     return (
-        lookup(held, articles, ["sku"], spread_by=["order_id"], how="left_semi")
+        lookup(held, articles, ["sku"], how="left_semi")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
     )

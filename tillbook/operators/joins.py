@@ -1,65 +1,33 @@
 """Equi-joins that stay balanced when one key, such as a guest account, has much of the data.
 
-Adaptive execution cannot split a skewed partition when the other side of the join has just been
-aggregated on the same key, which is the usual case here. So hot keys are salted explicitly.
+Adaptive execution splits a skewed partition by the sizes that the shuffle has just measured, so no
+input is sampled or computed twice. It only does so, however, if the join shares its partitioning
+with no neighbouring step, and a table that was just aggregated on the key always shares it. The
+joins here therefore run on one more key, derived from the others, which no other step has.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.storage.sizes import fits_broadcast, shuffle_partitions
+from tillbook.functions import unused_name
+from tillbook.storage.sizes import fits_broadcast
 
-# Hot keys are looked for in a sample. It decides where rows are joined, never which rows are.
-_SAMPLED_SHARE = 0.01
-_LEAST_SAMPLED_ROWS = 5
-_MOST_HOT_KEYS = 1000
-_PIECES_PER_PARTITION = 4
 
-
-def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join `facts` to a `table` that has few rows per key; `how` is inner or any left join.
+def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `facts` to `table`; `how` is inner or any left join.
 
     The table is broadcast if it is within the session's threshold. Otherwise both sides are
-    shuffled, with the facts of each hot key dealt out by the `spread_by` columns, which should
-    tell them apart, and only that key's table rows repeated.
+    shuffled and the facts of a hot key are split over tasks. An inner join also splits a key that
+    is hot in the table, or on both sides.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    pieces = _pieces_per_key(facts, on)
-    return (
-        facts.withColumn("_piece", _one_piece(pieces, spread_by))
-        .join(table.withColumn("_piece", _every_piece(pieces)), [*on, "_piece"], how)
-        .drop("_piece")
-    )
-
-
-def join_many_to_many(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    spread_left_by: Sequence[str],
-    spread_right_by: Sequence[str],
-) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
-    if fits_broadcast(left) or fits_broadcast(right):
-        return left.join(right, list(on))
-    left_pieces, right_pieces = _pieces_per_key(left, on), _pieces_per_key(right, on)
-    left = left.withColumn("_left", _one_piece(left_pieces, spread_left_by))
-    right = right.withColumn("_right", _one_piece(right_pieces, spread_right_by))
-    return (
-        left.withColumn("_right", _every_piece(right_pieces))
-        .join(right.withColumn("_left", _every_piece(left_pieces)), [*on, "_left", "_right"])
-        .drop("_left", "_right")
-    )
+    route = unused_name("route", facts, table)
+    # Equal keys of different integer types have different hashes, but the same text.
+    routed = {route: F.hash(*[F.col(name).cast("string") for name in on])}
+    return facts.withColumns(routed).join(table.withColumns(routed), [*on, route], how).drop(route)
 
 
 def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
@@ -71,33 +39,3 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     texts = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in texts)
     return low, high
-
-
-def _one_piece(pieces: Column, spread_by: Sequence[str]) -> Column:
-    """A hash, not a random number, so that a retried task sends each row to the same place."""
-    return F.pmod(F.hash(*spread_by), pieces)
-
-
-def _every_piece(pieces: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), pieces - 1))
-
-
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many pieces a row's key is split: in proportion to its share, so mostly 1."""
-    key = F.xxhash64(*keys)
-    counts = dict(
-        rows.select(key.alias("key"))
-        .sample(_SAMPLED_SHARE, seed=0)
-        .rollup("key")
-        .count()
-        .where(F.col("count") >= _LEAST_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS + 1)
-    )
-    sampled = counts.pop(None, 0)
-    piece_size = sampled / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION)
-    hot = {value: math.ceil(n / piece_size) for value, n in counts.items() if n > piece_size}
-    if not hot:
-        return F.lit(1)
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key.isin(list(hot)), pieces[key]).otherwise(1)

@@ -37,7 +37,7 @@ PUBLISHED_NAMES = {
 def enriched_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each accepted line once per active row of its customer, with `city` and `line_total`."""
     orders = on_all_cores(orders, FEED_POSITION).withColumn("created_at", iso_time("created_at"))
-    located = lookup(orders, customer_cities(customers), ["customer_id"], spread_by=FEED_POSITION)
+    located = lookup(orders, customer_cities(customers), ["customer_id"])
     return accepted_lines(located).withColumn("line_total", F.col("qty") * F.col("unit_price"))
 
 
@@ -67,7 +67,6 @@ def order_totals(
         ),
         active_accounts(customers, customer_key),
         on=customer_key,
-        spread_by=FEED_POSITION,
     )
     return (
         copies.groupBy(*ORDER_KEY)
@@ -101,7 +100,7 @@ def with_refund_totals(orders: DataFrame, refunds: DataFrame) -> DataFrame:
 def refunds_of(refunds: DataFrame, orders: DataFrame) -> DataFrame:
     """The refunds that belong to one of `orders`."""
     order_ids = orders.select("order_id").distinct()
-    matched = lookup(refunds, order_ids, ["order_id"], spread_by=refunds.columns, how="left_semi")
+    matched = lookup(refunds, order_ids, ["order_id"], how="left_semi")
     return matched.select(refunds.columns)
 
 

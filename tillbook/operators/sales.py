@@ -37,7 +37,7 @@ def first_paid_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
             "gross": basket_value(is_accepted),
         }
     )
-    rows = lookup(rows, accounts, ["customer_id"], spread_by=FEED_POSITION, how="left")
+    rows = lookup(rows, accounts, ["customer_id"], how="left")
     return first_rows(rows, ["order_id"], FEED_POSITION).where("billable").drop("billable")
 
 

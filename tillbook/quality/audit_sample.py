@@ -34,7 +34,7 @@ def stratified_sample(net_sales: DataFrame, one_in: int = 100) -> DataFrame:
         .groupBy("stratum", "stratum_orders", "quota")
         .agg(F.min("range").alias("last_range"))
     )
-    candidates = lookup(drawable, materialize(quotas), ["stratum"], spread_by=["order_id"]).where(
+    candidates = lookup(drawable, materialize(quotas), ["stratum"]).where(
         F.col("range") <= F.col("last_range")
     )
     return (

@@ -29,7 +29,6 @@ def revenue_from_repeats(feed: DataFrame, customers: DataFrame) -> DataFrame:
         identified(paid_orders(feed)).withColumn("value", basket_value(is_accepted)),
         active_accounts(customers),
         on=["customer_id"],
-        spread_by=FEED_POSITION,
         how="left",
     )
     value = F.when(F.col("active_rows") > 0, F.col("value")).otherwise(0)

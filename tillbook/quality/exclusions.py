@@ -14,7 +14,7 @@ from tillbook.sources.tables import Tables
 
 def line_fates(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Total each file's lines by the first rule that drops them, or as `counted`."""
-    rows = lookup(feed, accounts(customers), ["customer_id"], spread_by=FEED_POSITION, how="left")
+    rows = lookup(feed, accounts(customers), ["customer_id"], how="left")
     fate = (
         F.when(~is_paid().eqNullSafe(True), "unpaid")
         .when(F.col("unit_price") < 0, "negative_price")
@@ -64,7 +64,7 @@ def price_outliers(feed: DataFrame, factor: int = 3, least_lines: int = 5) -> Da
     direction = F.when(too_high, "high").when(too_low, "low")
     place = [*FEED_POSITION, "item_pos"]
     return (
-        lookup(lines, usual, ["sku"], spread_by=place)
+        lookup(lines, usual, ["sku"])
         .withColumn("direction", direction)
         .where(F.col("direction").isNotNull())
         .select(*place, "order_id", "sku", "unit_price", "usual_price", "direction")

@@ -25,7 +25,6 @@ def refund_outcomes(feed: DataFrame, customers: DataFrame, refunds: DataFrame) -
         identified(feed).withColumn("billable", is_paid() & has_accepted_item()),
         active_accounts(customers),
         on=["customer_id"],
-        spread_by=FEED_POSITION,
         how="left",
     )
     booked_on = F.when(F.col("billable") & (F.col("active_rows") > 0), F.col("batch_date"))

@@ -31,7 +31,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("target"), F.max("customer_id").alias("greatest"))
         .where(F.col("target") < F.col("greatest"))
     )
-    links = lookup(traits.distinct(), shared, ["trait"], spread_by=["customer_id"])
+    links = lookup(traits.distinct(), shared, ["trait"])
     clusters = connected_components(links.select(F.col("customer_id").alias("source"), "target"))
     return (
         rows.select("customer_id")

@@ -68,7 +68,7 @@ def reason_costs(refunds: DataFrame, feed: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), total("amount").alias("amount")
     )
     delays = materialize(
-        lookup(grants, placed, ["order_id"], spread_by=["reason", "created_at"], how="left")
+        lookup(grants, placed, ["order_id"], how="left")
         .withColumn("delay", seconds_between("ordered_at", "created_at"))
         .drop("ordered_at", "created_at")
     )

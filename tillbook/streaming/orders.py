@@ -66,7 +66,7 @@ def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> D
 
     def with_city(arrivals: Arrivals) -> DataFrame:
         accounts = active_accounts(customers).dropna(subset="city")
-        return lookup(arrivals.new, accounts, ["customer_id"], spread_by=FEED_POSITION)
+        return lookup(arrivals.new, accounts, ["customer_id"])
 
     rows = billable_orders(orders).select(
         *FEED_POSITION,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import FEED_POSITION, identified, paid_orders
-from tillbook.operators.joins import join_many_to_many, value_range
+from tillbook.operators.joins import lookup, value_range
 from tillbook.schemas import COUNT, MONEY
 from tillbook.sources.tables import Tables
 from tillbook.storage.run_log import RunLog
@@ -115,11 +115,9 @@ def _matches(orders: DataFrame, refunds: DataFrame, within: timedelta) -> DataFr
         return F.floor(F.unix_date(day_of(time)) / (within.days + 1))
 
     ordered_at, granted_in = F.col("ordered_at"), period("refunded_at")
-    pairs = join_many_to_many(
+    pairs = lookup(
         orders.withColumn("period", period("ordered_at")),
         refunds.withColumn("period", F.explode(F.array(granted_in - 1, granted_in))),
         on=["order_id", "period"],
-        spread_left_by=FEED_POSITION,
-        spread_right_by=refunds.columns,
     )
     return pairs.where(F.col("refunded_at").between(ordered_at, ordered_at + within)).drop("period")
