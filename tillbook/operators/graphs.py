@@ -21,7 +21,14 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each `node` with an edge to another, its `component` (the least node in it) and `size`.
+    """The rows of `component_labels`, each with the `size` of its component."""
+    labels = materialize(component_labels(edges))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return lookup(labels, sizes, ["component"]).select("node", "component", "size")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each `node` with an edge to another, its `component`: the least node that it can reach.
 
     In each pass every node moves into the lowest of itself and its neighbours. The first passes
     compare the nodes themselves, which collapses a star around its least node at once. Later ones
@@ -35,9 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
         labels = materialize(_moved(move, "label", labels))
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
+    if len(moves) < _UNHASHED_PASSES:
+        return labels.toDF("node", "component")
+    components = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, components, ["label"]).drop("label")
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tillbook.functions import unused_name
 from tillbook.storage.sizes import fits_broadcast
 
+# At most a million words of 64 bits, so this filter can always be broadcast.
+_FILTER_BITS = 2**26
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to `table`; `how` is inner or any left join.
@@ -25,11 +28,27 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
     route = unused_name("route", facts, table)
-    # Equal keys of different integer types have different hashes, but the same text.
-    routed = {route: F.hash(*[F.col(name).cast("string") for name in on])}
+    routed = {route: _key_hash(on)}
     return facts.withColumns(routed).join(table.withColumns(routed), [*on, route], how).drop(route)
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `rows` that have a partner among far fewer `keys`, which should be cheap to read twice.
+
+    Keys that are too many to broadcast are hashed into a bit filter of fixed size. It drops most
+    other rows before they are shuffled, and the join decides about the rest.
+    """
+    keys = keys.select(*on)
+    if not fits_broadcast(keys):
+        slot = F.pmod(_key_hash(on), F.lit(_FILTER_BITS))
+        word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot)
+        number, bits = unused_name("word", rows), unused_name("bits", rows)
+        words = keys.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
+        passes = (word == F.col(number)) & (bit.bitwiseAND(F.col(bits)) != 0)
+        rows, keys = rows.join(F.broadcast(words), passes, "left_semi"), keys.distinct()
+    return lookup(rows, keys, on, "left_semi")
+
+
 def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     """A column's least and greatest value, for narrowing the other side of a join.
 
@@ -39,3 +58,8 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     texts = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in texts)
     return low, high
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    """Equal keys of different integer types have different hashes, but the same text."""
+    return F.hash(*[F.col(name).cast("string") for name in on])
