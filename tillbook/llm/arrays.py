@@ -75,3 +75,20 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
     """The same rows, in batches that hold about `SLICE_BYTES` of `column` and are never empty."""
     for batch in batches:
         yield from (batch[rows] for rows in slice_bounds(byte_lengths(batch[column])))
+
+
+def key_offsets(keys: pa.Array) -> np.ndarray:
+    """The bounds of the runs of equal values in a column without nulls."""
+    return run_offsets(keys.dictionary_encode().indices.to_numpy())
+
+
+def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by `key`, in batches that never end inside a group."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        if last_group := key_offsets(held[key])[-2]:
+            yield held[:last_group]
+        held = held[last_group:]
+    if held is not None:
+        yield held

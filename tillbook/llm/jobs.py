@@ -2,18 +2,26 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInputError
 from tillbook.llm import warc
+from tillbook.llm.embedding_dedup import embedding_duplicates
+from tillbook.llm.language import identify_language, train_language_model
 from tillbook.llm.line_dedup import drop_frequent_lines
+from tillbook.llm.near_dedup import near_duplicates
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.pieces import encode_pieces
+from tillbook.llm.pii import find_personal_data, train_detector
+from tillbook.llm.pii_candidates import KINDS
+from tillbook.llm.pii_examples import made_up_examples
 from tillbook.llm.url_filter import Rule, judge_urls
 from tillbook.storage.workspace import output_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -34,6 +42,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth that no language is learned from. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of `docs` lies in sequences of 2,048 tokens, with a checksum of its ids."""
     vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
@@ -80,3 +93,51 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = drop_frequent_lines(read_table(spark, data_dir, "documents"))
     kept = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "lines.*", kept.alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 75% of their five-word shingles, and keep the first of each."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's `spans` of personal data; the counts and digest are of the strict ones."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long")
+
+    detector = train_detector(made_up_examples(spark))
+    strict = F.filter("spans", lambda span: span["strict"])
+    return find_personal_data(read_table(spark, data_dir, "documents"), detector).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and decode them to show that nothing was lost."""
+    model_file = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_file)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of a label that have a cosine of 0.93 or more, and keep each first."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from four fifths of the documents, and predict that of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return identify_language(docs, train_language_model(docs.where(~held_out()))).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+    )
