@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are tens of times larger than the text they come from.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

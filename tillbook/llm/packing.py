@@ -9,7 +9,6 @@ that any number of copies is spread over tasks; the tokens are shuffled at most
 """
 
 import os
-import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -23,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tillbook.llm import arrays
 from tillbook.llm.hilbert import hilbert_keys
-from tillbook.llm.words import WordMemo
+from tillbook.llm.tokenizing import word_encoder
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.storage.workspace import materialize
@@ -34,9 +33,6 @@ _PIECES = (
     "curve_key long, ids binary"
 )
 _KEY_BITS = 60
-_WORDS_PER_CALL = 4096
-# A tokenizer that keeps white space, or joins words across it, encodes this differently in parts.
-_PROBE = "It's  of the\n\n New York,\tcafé    (e.g. 12.5)...\r\n a,b.\n"
 
 
 def pack_documents(
@@ -58,9 +54,17 @@ def pack_documents(
     """
     if sequence_length < 1 or not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions from 2 to {_KEY_BITS}")
-    # As large as the vocabulary, whatever the corpus.
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    tokenize = partial(_tokenized, definition=definition, end_id=end_id, dimensions=dimensions)
+    definition = Path(tokenizer_file).read_text("utf-8")
+    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    stored_as = "<u2" if largest_id < 2**16 else "<u4"
+    tokenize = partial(
+        _tokenized,
+        # As large as the vocabulary, whatever the corpus.
+        definition=docs.sparkSession.sparkContext.broadcast(definition),
+        end_id=end_id,
+        dimensions=dimensions,
+        stored_as=stored_as,
+    )
     tokenized = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(tokenize, _TOKENIZED)
@@ -70,7 +74,8 @@ def pack_documents(
         tokenized.drop("tokens"), [], ["curve_key", "doc_id", "row"], running={"end": "doc_tokens"}
     )
     placed = lookup(tokenized, along_curve.select("row", "end"), ["row"])
-    return placed.mapInArrow(partial(_pieces, sequence_length=sequence_length), _PIECES)
+    cut = partial(_pieces, sequence_length=sequence_length, stored_as=stored_as)
+    return placed.mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -106,34 +111,14 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndar
     return hilbert_keys((shares * (2**bits - 1)).astype(np.int64), bits)
 
 
-def word_encoder(tokenizer: Tokenizer) -> WordMemo:
-    """Encode word by word if the tokenizer drops white space, and otherwise text by text."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(words: pa.Array) -> pa.ListArray:
-        parts = []
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            some = words[at : at + _WORDS_PER_CALL].to_pylist()
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    cuts = np.zeros((256, 256), bool)
-    cuts[:, list(b" \t\r\n")] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-    by_word, probe = WordMemo(cuts, encode), pa.array([_PROBE])
-    if by_word.encode(probe)[0].tolist() == encode(probe)[0].as_py():
-        return by_word
-    return WordMemo(np.zeros_like(cuts), encode)
-
-
 def _tokenized(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, dimensions: int
+    batches: Iterator[pa.RecordBatch],
+    definition: Broadcast,
+    end_id: int,
+    dimensions: int,
+    stored_as: str,
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    encoder = word_encoder(tokenizer)
-    stored_as = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    encoder = word_encoder(Tokenizer.from_str(definition.value))
     for batch in arrays.in_slices(batches):
         ids, offsets = encoder.encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -147,11 +132,12 @@ def _tokenized(
         )
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], sequence_length: int) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    batches: Iterator[pa.RecordBatch], sequence_length: int, stored_as: str
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_slices(batches, "tokens"):
         ends, sizes = batch["end"].to_numpy(), batch["doc_tokens"].to_numpy()
-        stored, _ = arrays.flat_bytes(batch["tokens"])
-        ids = stored.view(f"<u{len(stored) // sizes.sum()}").astype("<u4")
+        ids = arrays.flat_bytes(batch["tokens"])[0].view(stored_as).astype("<u4")
         begins = ends - sizes
         first = begins // sequence_length
         spanned = (ends - 1) // sequence_length - first + 1

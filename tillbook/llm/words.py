@@ -4,10 +4,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillbook.llm.arrays import binary_column, flat_bytes
 
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 24 << 20
 
 
 class WordMemo:
@@ -31,18 +32,21 @@ class WordMemo:
         is_bound[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_bound[text_offsets] = True
         word_offsets = np.flatnonzero(is_bound)
-        numbers = self._numbers(binary_column(data, word_offsets).view(pa.string()))
-        ids = self._ids.take(numbers)
+        words = binary_column(data, word_offsets).view(pa.string()).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
         first_words = np.searchsorted(word_offsets, text_offsets)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
 
-    def _numbers(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        return numbered.indices[known:]
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The memo is sought in the few words at hand, which keeps the hash table small."""
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(new := distinct.filter(numbers < 0)):
+            numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        return self._ids.take(numbers)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
