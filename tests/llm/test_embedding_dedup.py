@@ -32,7 +32,9 @@ def test_nodes_are_nested_covering_and_separated():
         assert tree.covered(children).tolist() == covered.tolist()
         assert chord(tree.points[covered] @ centres[0]).max() == pytest.approx(tree.radius[node])
         assert tree.radius[children].max() <= level_radius + 1e-7
-        assert chord(centres @ centres.T)[np.triu_indices(len(centres), 1)].min() > level_radius - 1e-7
+        assert chord(centres @ centres.T)[
+            np.triu_indices(len(centres), 1)
+        ].min() > level_radius - 1e-7
 
 
 @pytest.mark.parametrize("dimensions", [1, 2, 5, 64])
@@ -49,7 +51,9 @@ def test_traversal_returns_each_close_pair_once(dimensions, least_cosine):
 
 
 def test_the_job_matches_sql(spark, medium_dir):
-    assert_matches_duckdb(jobs.embedding_groups(spark, medium_dir), medium_dir, duckdb_sql.EMBEDDING_GROUPS)
+    assert_matches_duckdb(
+        jobs.embedding_groups(spark, medium_dir), medium_dir, duckdb_sql.EMBEDDING_GROUPS
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -66,16 +70,27 @@ def test_a_hot_label_in_many_trees_loses_no_link(spark, dimensions):
     )
     pairs, members = similar_pairs(vectors, tree_size=20)
     original = dict(members.collect())
-    expected = [(a, b, float(points[a] @ points[b])) for a, b in links if (original[a], original[b]) == (a, b)]
+    expected = [
+        (a, b, float(points[a] @ points[b]))
+        for a, b in links
+        if (original[a], original[b]) == (a, b)
+    ]
     assert_rows(pairs, expected)
 
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
-    rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0], 2), (33, [1.0, 0.0, 0.0], 1)]
+    rows += [
+        (30, [1.0, 0.0], None),
+        (31, [1.0, 0.0], None),
+        (32, [1.0, 0.0], 2),
+        (33, [1.0, 0.0, 0.0], 1),
+    ]
     rows += [(None, [1.0, 0.0], 1)]
-    linked = [(3, [1e300, 0.0], 1), (2, [1e-300, 0.0], 1), (4, [1.0, -0.0], 1), *[(5, [1.0, 0.0], 1)] * 2]
+    linked = [
+        (3, [1e300, 0.0], 1), (2, [1e-300, 0.0], 1), (4, [1.0, -0.0], 1), *[(5, [1.0, 0.0], 1)] * 2
+    ]
     vectors = with_clashing(table(spark, VECTORS, rows + linked), "space", "original", "kept")
     assert_rows(
         embedding_duplicates(vectors),

@@ -34,11 +34,15 @@ def test_backpropagation_agrees_with_finite_differences():
     symbols[4:, 1] = PADDING
 
     def loss(weights):
-        return -np.log(weights.probabilities(symbols)[labels, :, np.arange(3)].T[symbols != PADDING]).mean()
+        return -np.log(
+            weights.probabilities(symbols)[labels, :, np.arange(3)].T[symbols != PADDING]
+        ).mean()
 
     for name, slope in network.gradient(symbols, labels)._asdict().items():
         step = 1e-6 * draw.normal(size=slope.shape)
-        ahead, behind = (network._replace(**{name: getattr(network, name) + s}) for s in (step, -step))
+        ahead, behind = (
+            network._replace(**{name: getattr(network, name) + s}) for s in (step, -step)
+        )
         assert (loss(ahead) - loss(behind)) / 2 == pytest.approx((slope * step).sum(), rel=1e-5)
 
 
@@ -48,13 +52,17 @@ def test_padding_changes_nothing_and_both_directions_count():
     found = network.probabilities(columns)
     assert found[:, :3] == pytest.approx(network.probabilities(columns[:3]), abs=1e-6)
     assert not found[:, 3].any()
-    assert not np.allclose(found[:, 1, 0], found[:, 1, 1]) and not np.allclose(found[:, 1, 0], found[:, 1, 2])
+    assert not np.allclose(found[:, 1, 0], found[:, 1, 1]) and not np.allclose(
+        found[:, 1, 0], found[:, 1, 2]
+    )
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in table_rows(medium_dir, "documents")}
     rows = jobs.document_languages(spark, medium_dir).collect()
-    assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth}
+    assert {row.doc_id: row.held_out for row in rows} == {
+        n: zlib.crc32(b"%d" % n) % 5 == 0 for n in truth
+    }
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
     assert all(0 <= row.score <= 1 for row in rows)
 
@@ -62,20 +70,26 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 def test_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
     rows = [(n, "abc", "secret" if zlib.crc32(b"%d" % n) % 5 == 0 else None) for n in range(40)]
     table(spark, LABELLED, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert {row[2:] for row in jobs.document_languages(spark, str(tmp_path)).collect()} == {("und", 0)}
+    assert {
+        row[2:] for row in jobs.document_languages(spark, str(tmp_path)).collect()
+    } == {("und", 0)}
 
 
 def test_every_position_is_labelled_and_the_whole_text_is_pooled(spark, model):
     ((_, probabilities),) = model.label_windows(pa.array(["abc" * 64 + "cba" * 64]))
     by_position = probabilities.argmax(axis=0).T.ravel()
     assert (by_position[:192] == 0).mean() > 0.9 and (by_position[192:] == 1).mean() > 0.9
-    verdict = identify_language(documents(spark, ["abc" * 100_000 + "cba" * 300_000]), model).first().language
+    verdict = identify_language(
+        documents(spark, ["abc" * 100_000 + "cba" * 300_000]), model
+    ).first().language
     assert verdict.lang == "cba"
     assert verdict.probabilities == pytest.approx({"abc": 0.25, "cba": 0.75, "ru": 0}, abs=0.03)
 
 
 def test_odd_rows(spark, model):
-    docs = with_clashing(documents(spark, ODD_TEXTS, [None] * 10), "language", "_pooled", "_language")
+    docs = with_clashing(
+        documents(spark, ODD_TEXTS, [None] * 10), "language", "_pooled", "_language"
+    )
     lettered = [text for text in ODD_TEXTS if any(map(str.isalpha, text or ""))]
     for row in identify_language(docs, model).collect():
         assert (row.language.lang != "und") == (row.language.score > 0) == (row.text in lettered)
@@ -86,12 +100,16 @@ def test_odd_rows(spark, model):
 
 def test_only_texts_without_a_leading_language_are_rejected(spark, model):
     texts = ["abc" * 99, "abc" * 99 + "cba" * 99, "abc" * 99 + "cba" * 99 + "мир" * 50]
-    assert [row.doc_id for row in keep_identified(documents(spark, texts), model).collect()] == [0, 1]
+    assert [
+        row.doc_id for row in keep_identified(documents(spark, texts), model).collect()
+    ] == [0, 1]
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     one, other = (
-        train_language_model(labelled(spark).repartition(n), most_examples=40, updates=3) for n in (1, 5)
+        train_language_model(
+            labelled(spark).repartition(n), most_examples=40, updates=3
+        ) for n in (1, 5)
     )
     assert one.languages == other.languages == tuple(SYLLABLES)
     assert all(map(np.array_equal, one.network, other.network))

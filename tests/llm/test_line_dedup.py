@@ -46,8 +46,12 @@ def test_the_job_matches_sql(spark, medium_dir):
 @pytest.mark.usefixtures("either_plan")
 def test_odd_rows_and_a_line_that_most_documents_have(spark):
     texts = [f"own {n}\n\t MENU \r\n\nÉté\nmenu" for n in range(200)]
-    texts += [*ODD_TEXTS, "été", "\u00a0menu", "only twice\n" * 9, "only twice", "thrice", "thrice\n"]
-    texts += ["\n".join(f"{n}\nmenu" for n in range(60_000)), "Thrice\nnull id", "menu", "menu", "new"]
+    texts += [
+        *ODD_TEXTS, "été", "\u00a0menu", "only twice\n" * 9, "only twice", "thrice", "thrice\n"
+    ]
+    texts += [
+        "\n".join(f"{n}\nmenu" for n in range(60_000)), "Thrice\nnull id", "menu", "menu", "new"
+    ]
     ids = [*range(len(texts) - 4), None, -1, -1, -1]
     docs = with_clashing(documents(spark, texts, ids), "_dropped", "_row", "shard", "lines")
     cleaned = drop_frequent_lines(docs, least_documents=3)

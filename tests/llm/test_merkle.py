@@ -47,11 +47,15 @@ def test_an_insertion_changes_only_its_own_section(spark):
 
 def test_edits_are_located_in_code_points(spark):
     changed = "\n".join([*PARAGRAPHS[:50], "é new", *PARAGRAPHS[51:120], *PARAGRAPHS[121:]])
-    pairs = [(TEXT, changed), (TEXT, TEXT), (None, ""), ("a\nb", "b\na"), ("a", "b"), ("a\nb", "a\nc")]
+    pairs = [
+        (TEXT, changed), (TEXT, TEXT), (None, ""), ("a\nb", "b\na"), ("a", "b"), ("a\nb", "a\nc")
+    ]
     edit, *others = edits(spark, pairs)
     assert [TEXT[start:end] for start, end in edit.removed] == [PARAGRAPHS[50], PARAGRAPHS[120]]
     assert [changed[start:end] for start, end in edit.added] == ["é new"]
-    assert [own[1:3] for own in others] == [(True, 1), (True, 1), (False, 1), (False, 0), (False, 0.5)]
+    assert [own[1:3] for own in others] == [
+        (True, 1), (True, 1), (False, 1), (False, 0), (False, 0.5)
+    ]
 
 
 def test_edits_are_the_difference_of_the_paragraph_counts(spark):
@@ -72,7 +76,9 @@ def test_edits_are_the_difference_of_the_paragraph_counts(spark):
 
 def test_missing_trees_and_empty_tables(spark):
     trees = fingerprint_documents(documents(spark, ["a"]))
-    assert trees.select(compare_trees("tree", F.when(F.col("doc_id") > 0, F.col("tree")))).first()[0] is None
+    assert trees.select(
+        compare_trees("tree", F.when(F.col("doc_id") > 0, F.col("tree")))
+    ).first()[0] is None
     assert locate_edits(trees, fingerprint_documents(documents(spark, []))).isEmpty()
 
 

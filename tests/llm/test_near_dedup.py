@@ -4,7 +4,6 @@ import itertools
 import random
 import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -56,9 +55,13 @@ def test_the_job_matches_sql(spark, small_dir):
 
 def test_odd_texts_chains_and_pairs_at_the_threshold(spark):
     long = prose(1, 120_000)
-    texts = [*ODD_TEXTS, None, "", "X", "a b", "A\x0b B ", "a b c", "É", "é", long, edited(long, 9, 0)]
+    texts = [
+        *ODD_TEXTS, None, "", "X", "a b", "A\x0b B ", "a b c", "É", "é", long, edited(long, 9, 0)
+    ]
     texts += [stretch(0, 75), stretch(0, 100), stretch(0, 74, "v"), stretch(0, 100, "v")]
-    texts += [stretch(10 * step, 100, "chain") for step in (5, 2, 0, 3, 1, 4)] + ["la " * 50, "la " * 5]
+    texts += [
+        stretch(10 * step, 100, "chain") for step in (5, 2, 0, 3, 1, 4)
+    ] + ["la " * 50, "la " * 5]
     docs = with_clashing(documents(spark, texts), "id", "payload", "group", "kept")
     assert_rows(near_duplicates(docs), by_all_pairs(texts))
 
@@ -68,7 +71,8 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     original, other = prose(2, 120), prose(3, 200)
     # Too far from each other, but close to an original that comes last.
     texts = [edited(original, 3, seed) for seed in range(70)] + [original]
-    texts += [edited(other, seed % 9, seed) for seed in range(90)] + ["a copy of the same text"] * 80
+    texts += [edited(other, seed % 9, seed) for seed in range(90)]
+    texts += ["a copy of the same text"] * 80
     found = near_duplicates(documents(spark, texts), block_bytes=50_000)
     assert_rows(found, by_all_pairs(texts))
 

@@ -18,7 +18,9 @@ from tillbook.llm.hilbert import hilbert_keys
 from tillbook.llm.packing import assemble_sequences, pack_documents
 from tillbook.llm.tokenizing import word_encoder
 
-FRAGMENTS = [*" \t\n\r.,'sSİΣé×\u0301\u00a0\u2003-1漢", "it", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [
+    *" \t\n\r.,'sSİΣé×\u0301\u00a0\u2003-1漢", "it", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +102,9 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, vocabular
 
 
 def test_topics_lie_together_however_the_input_is_partitioned(spark, vocabulary):
-    words = sorted(w[:-4] for w in Tokenizer.from_file(vocabulary).get_vocab() if w.endswith("</w>"))
+    words = sorted(
+        w[:-4] for w in Tokenizer.from_file(vocabulary).get_vocab() if w.endswith("</w>")
+    )
     draw = np.random.default_rng(0)
     topics = draw.choice([word for word in words if word.isascii() and word.isalpha()], (12, 40))
     docs = documents(spark, [" ".join(draw.choice(topics[n % 12], 150)) for n in range(360)])

@@ -33,12 +33,19 @@ def made_up_model(model_type, seed, byte_fallback=True):
         return bytes([8 * number + 2, len(content)]) + content
 
     def piece(text, kind, score=0.0):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(
+            1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
 
     draw = random.Random(seed)
-    texts = {*"\u2581abc", *("".join(draw.choices("\u2581abc", k=draw.randint(2, 5))) for _ in range(150))}
+    texts = {
+        *"\u2581abc",
+        *("".join(draw.choices("\u2581abc", k=draw.randint(2, 5))) for _ in range(150)),
+    }
     scores = [draw.randint(1, 40) if model_type == 2 else draw.uniform(1, 9) for _ in texts]
-    pieces = [piece("<unk>", UNKNOWN), *(piece(t, NORMAL, -s) for t, s in zip(sorted(texts), scores))]
+    pieces = [
+        piece("<unk>", UNKNOWN), *(piece(t, NORMAL, -s) for t, s in zip(sorted(texts), scores))
+    ]
     pieces += [piece(f"<0x{byte:02X}>", BYTE) for byte in range(256 * byte_fallback)]
     trainer = bytes([24, model_type, 0x98, 2, byte_fallback])
     return b"".join(pieces) + field(2, trainer) + field(3, field(1, b"identity"))
@@ -95,7 +102,8 @@ def test_models_that_cannot_be_matched_are_refused():
 
 
 def test_the_job_encodes_every_document_without_loss(spark, medium_dir, model_file):
-    docs, package = table_rows(medium_dir, "documents"), SentencePieceProcessor(model_file=model_file)
+    docs = table_rows(medium_dir, "documents")
+    package = SentencePieceProcessor(model_file=model_file)
     expected = {doc["doc_id"]: package.encode(doc["text"]) for doc in docs}
     rows = jobs.piece_ids(spark, medium_dir).collect()
     assert {row.doc_id: row.ids for row in rows if row.lossless} == expected
@@ -104,15 +112,21 @@ def test_the_job_encodes_every_document_without_loss(spark, medium_dir, model_fi
 def test_odd_rows_make_the_round_trip(spark, model_file):
     texts = [*ODD_TEXTS, prose(1, 200_000), "a" * 10_000, " " * 5_000]
     ids = [None, *[1] * (len(texts) - 1)]
-    encoded = encode_pieces(with_clashing(documents(spark, texts, ids), "ids", "lossless"), model_file)
+    encoded = encode_pieces(
+        with_clashing(documents(spark, texts, ids), "ids", "lossless"), model_file
+    )
     package = SentencePieceProcessor(model_file=model_file)
     assert [row.ids for row in encoded.collect()] == [package.encode(text or "") for text in texts]
-    assert_rows(decode_pieces(encoded, model_file), [(n, text or "") for n, text in zip(ids, texts)])
+    assert_rows(
+        decode_pieces(encoded, model_file), [(n, text or "") for n, text in zip(ids, texts)]
+    )
 
 
 def test_losses_strange_ids_and_empty_tables(spark, model_file):
     assert not encode_pieces(documents(spark, ["a\u2581b"]), model_file).first().lossless
-    rows = table(spark, "doc_id long, ids array<int>", enumerate([None, [], [None, -1, 10**6], [258]]))
+    rows = table(
+        spark, "doc_id long, ids array<int>", enumerate([None, [], [None, -1, 10**6], [258]])
+    )
     decoded = [row.text for row in decode_pieces(rows, model_file).collect()]
     assert decoded == ["", "", " \u2047 " * 3, "\ufffd"]
     assert decode_pieces(encode_pieces(documents(spark, []), model_file), model_file).isEmpty()

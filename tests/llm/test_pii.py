@@ -16,7 +16,9 @@ from tillbook.llm.pii_candidates import KINDS
 from tillbook.llm.pii_examples import made_up_examples
 
 # All addresses and numbers in these tests are made up, or published for testing.
-FRAGMENTS = [*"@.-+ ()a0é\n\U0001f600", "255.", "256", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+33 61234"]
+FRAGMENTS = [
+    *"@.-+ ()a0é\n\U0001f600", "255.", "256", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+33 61234"
+]
 
 
 def passes_luhn(digits):
@@ -27,7 +29,9 @@ def passes_luhn(digits):
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text, _: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 12 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda _, digits: 12 <= len(digits) <= 19 and passes_luhn(digits)
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 9 <= len(digits) <= 15),
 }
 
@@ -87,7 +91,9 @@ def test_format_and_context_decide_about_loose_candidates(spark, detector):
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     unseen = made_up_examples(spark, 15_000).join(made_up_examples(spark), "text", "left_anti")
     rows = find_personal_data(unseen, detector, "found").collect()
-    hits = sum(len({tuple(span) for span in row.spans} & {own[:3] for own in row.found}) for row in rows)
+    hits = sum(
+        len({tuple(span) for span in row.spans} & {own[:3] for own in row.found}) for row in rows
+    )
     false_alarms = sum(any(not own.strict for own in row.found) for row in rows if not row.spans)
     assert hits > 0.95 * sum(len(row.spans) for row in rows) > 1000
     assert false_alarms < 0.03 * hits
@@ -95,10 +101,14 @@ def test_precision_and_recall_on_unseen_examples(spark, detector):
 
 def test_overlapping_spans_share_a_tag_and_other_columns_pass(spark, detector):
     texts = [*ODD_TEXTS, "\ufeff1.2.3.4@example.org\ufeff\U0001f600+1 10.20.30.40 5"]
-    docs = with_clashing(documents(spark, texts, [None] * len(texts)), "spans", "_spans", "span", "_proposed")
+    docs = with_clashing(
+        documents(spark, texts, [None] * len(texts)), "spans", "_spans", "span", "_proposed"
+    )
     result = redact_personal_data(docs, detector)
     assert result.columns == docs.columns
-    assert [row.text for row in result.collect()] == [*ODD_TEXTS, "\ufeff<EMAIL>\ufeff\U0001f600<PHONE>"]
+    assert [row.text for row in result.collect()] == [
+        *ODD_TEXTS, "\ufeff<EMAIL>\ufeff\U0001f600<PHONE>"
+    ]
     assert redact_personal_data(docs.limit(0), detector).isEmpty()
 
 

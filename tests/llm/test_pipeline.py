@@ -22,8 +22,13 @@ PLANTED = {
 
 
 def corpus(spark, texts):
-    rows = [(n, text, "zh" if n and n % 2 == 0 else "ka", None, text and len(text)) for n, text in texts.items()]
-    return with_clashing(table(spark, DOCUMENTS, rows), "lines", "_lines", "spans", "kept", "language")
+    rows = [
+        (n, text, "zh" if n and n % 2 == 0 else "ka", None, text and len(text))
+        for n, text in texts.items()
+    ]
+    return with_clashing(
+        table(spark, DOCUMENTS, rows), "lines", "_lines", "spans", "kept", "language"
+    )
 
 
 def test_each_stage_makes_its_own_change(spark, tmp_path):

@@ -71,18 +71,26 @@ def test_overlapping_terms_are_counted_as_a_plain_search_counts_them(spark):
 
 
 def test_ties_between_rules_and_an_empty_vocabulary(spark):
-    rules = [Rule("block", "b", "/x/"), Rule("allow", "a.b", "/"), Rule("allow", "c"), Rule("block", "c")]
-    found = judged(spark, ["x://a.b/x/", "x://c/"], rules=rules, vocabulary=Vocabulary(frozenset(), {}))
+    rules = [
+        Rule("block", "b", "/x/"), Rule("allow", "a.b", "/"), Rule("allow", "c"), Rule("block", "c")
+    ]
+    found = judged(
+        spark, ["x://a.b/x/", "x://c/"], rules=rules, vocabulary=Vocabulary(frozenset(), {})
+    )
     assert [own.verdict for own in found] == ["allow", "block"]
     with pytest.raises(ValueError, match="allow or block"):
         judged(spark, [], rules=[Rule("deny", "c")])
 
 
 def test_rows_and_columns_pass_through(spark):
-    pages = with_clashing(table(spark, "url string", [("u",), ("u",)]), "_found", "judgement", "host")
+    pages = with_clashing(
+        table(spark, "url string", [("u",), ("u",)]), "_found", "judgement", "host"
+    )
     result = judge_urls(pages)
     assert result.columns == pages.columns
-    assert [(row["_found"], row.judgement.verdict) for row in result.collect()] == [("mine", "allow")] * 2
+    assert [
+        (row["_found"], row.judgement.verdict) for row in result.collect()
+    ] == [("mine", "allow")] * 2
     assert judge_urls(pages.limit(0)).isEmpty()
 
 

@@ -34,7 +34,9 @@ class Trickle(io.BytesIO):
 
 
 def test_the_job_matches_sql(spark, small_dir):
-    assert_matches_duckdb(jobs.archived_pages(spark, small_dir), small_dir, duckdb_sql.ARCHIVED_PAGES)
+    assert_matches_duckdb(
+        jobs.archived_pages(spark, small_dir), small_dir, duckdb_sql.ARCHIVED_PAGES
+    )
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
@@ -69,7 +71,9 @@ def test_copies_from_a_thousand_bytes_revisit_the_last_one(spark, output_dir):
         + [(None, "response", None, 1000), (4, "response", None, 999), (5, "response", None, 999)],
     )
     revisit = records.where("record_type = 'revisit'").first()
-    assert (revisit.payload, revisit.payload_digest) == (None, hashlib.sha1(large.encode()).hexdigest())
+    assert (revisit.payload, revisit.payload_digest) == (
+        None, hashlib.sha1(large.encode()).hexdigest()
+    )
 
 
 def test_a_folder_in_use_is_refused_and_no_pages_give_no_records(spark, output_dir):

@@ -60,7 +60,7 @@ def close_nodes(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a left and a right node, whose points are exactly the close pairs, each pair once.
 
-    Two nodes are dropped if their covering radii keep all their points apart, and are returned whole
+    Two nodes are dropped if their covering radii keep all their points apart, and returned whole
     if they keep all close. Otherwise the wider one is replaced by its children. Two single points
     are judged by their cosine alone.
     """
@@ -77,7 +77,9 @@ def close_nodes(
         return pairs[:, close], pairs[:, ~close & ~single]
 
     def descents(pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        widths = [np.where(tree.size[own] > 1, tree.radius[own], -1) for tree, own in zip(trees, pairs)]
+        widths = [
+            np.where(tree.size[own] > 1, tree.radius[own], -1) for tree, own in zip(trees, pairs)
+        ]
         wider_side = widths[1] > widths[0]
         for side, tree in enumerate(trees):
             own = pairs[:, wider_side == side]
@@ -96,7 +98,7 @@ def close_nodes(
 
 
 def _cover(points: np.ndarray) -> tuple[float, np.ndarray]:
-    """The radius around the first point, and each point's centre at the next smaller power of two."""
+    """The radius around the first point, and each point's centre on the next level down."""
     distances = chord(points @ points[0])
     if (radius := float(distances.max())) < SLACK:
         return radius, np.arange(len(points))

@@ -79,7 +79,8 @@ def embedding_duplicates(
     counts = found.groupBy(F.col("source").alias("original")).agg((F.sum("links") - 1).alias("n"))
     components = component_labels(found.drop("links")).toDF("original", "component")
     component = F.coalesce("component", "original", "vec_id")
-    return lookup(members, counts.join(components, "original", "left"), ["original"], "left").select(
+    linked = counts.join(components, "original", "left")
+    return lookup(members, linked, ["original"], "left").select(
         "vec_id",
         F.coalesce("n", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -106,7 +107,9 @@ def _without_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     finite = F.forall("embedding", lambda x: (F.abs(x) < float("inf")).eqNullSafe(True))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     space = F.concat(F.size("embedding"), F.lit(":"), F.col("label").cast("string"))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, space).alias("space"), "embedding")
+    rows = vectors.select(
+        F.col("vec_id").cast("long"), F.when(usable, space).alias("space"), "embedding"
+    )
     distinct = materialize(
         rows.where(F.col("space").isNotNull())
         .groupBy("space", "embedding")
@@ -118,13 +121,15 @@ def _without_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _tree_pairs(distinct: DataFrame, least_cosine: float, tree_size: int) -> DataFrame:
-    """A row for each two trees that may hold a link: `left`, `right` and whether they are the `same`."""
+    """Each two trees that may hold a link: `left`, `right` and whether they are the `same`."""
     if not -1 < least_cosine < 1:
         raise ValueError("least_cosine must lie between -1 and 1")
     signs = F.transform(F.slice("embedding", 1, _SORTED_SIGNS), lambda x: (x > 0).cast("long"))
     by_direction = ["space", "orthant", "original"]
     trees = materialize(
-        distinct.withColumn("orthant", F.aggregate(signs, F.lit(0).cast("long"), lambda a, b: 2 * a + b))
+        distinct.withColumn(
+            "orthant", F.aggregate(signs, F.lit(0).cast("long"), lambda a, b: 2 * a + b)
+        )
         .repartitionByRange(*by_direction)
         .sortWithinPartitions(*by_direction)
         .mapInArrow(partial(_trees, tree_size=tree_size), from_arrow_schema(_TREES))
@@ -160,7 +165,9 @@ def _trees(batches: Iterator[pa.RecordBatch], tree_size: int) -> Iterator[pa.Rec
     for batch in batches:
         rows = batch if held is None else pa.concat_batches([held, batch])
         bounds = arrays.key_offsets(rows["space"]).tolist()
-        cuts = [at for start, stop in zip(bounds, bounds[1:]) for at in range(start, stop, tree_size)]
+        cuts = [
+            at for start, stop in zip(bounds, bounds[1:]) for at in range(start, stop, tree_size)
+        ]
         yield from (_tree_row(rows[start:stop]) for start, stop in zip(cuts, cuts[1:]))
         held = rows[cuts[-1] :]
     if held is not None:
@@ -185,7 +192,9 @@ def _tree_row(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, _Block, bool]]:
     def block(stored: pa.StructScalar) -> _Block:
-        parts = {name: np.frombuffer(stored[name].as_py(), dtype) for name, dtype in _STORED.items()}
+        parts = {
+            name: np.frombuffer(stored[name].as_py(), dtype) for name, dtype in _STORED.items()
+        }
         ids, copies, points = (parts.pop(name) for name in ("ids", "copies", "points"))
         return _Block(ids, copies, CoverTree(points.reshape(len(ids), -1), **parts))
 
@@ -195,7 +204,7 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, _B
 
 
 def _links(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each point with partners in the other tree: how many, and a point it is connected with."""
+    """For each point with partners in the other tree: how many, and a point that it reaches."""
     for left, right, same in _block_pairs(batches):
         ids = left.ids if same else np.concatenate([left.ids, right.ids])
         shift = len(ids) - len(right.ids)
@@ -211,7 +220,9 @@ def _links(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator[p
                 points, sizes = first + tree.covered(nodes), tree.size[nodes]
                 np.add.at(links, points, np.repeat(partners[nodes], sizes))
                 _unite(roots, points, first + np.repeat(tree.start[nodes], sizes))
-        yield pa.record_batch({"source": ids, "target": ids[roots], "links": links}).filter(links > 0)
+        yield pa.record_batch(
+            {"source": ids, "target": ids[roots], "links": links}
+        ).filter(links > 0)
 
 
 def _weights(block: _Block, nodes: np.ndarray) -> np.ndarray:
@@ -221,7 +232,7 @@ def _weights(block: _Block, nodes: np.ndarray) -> np.ndarray:
 
 
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
-    """Merge the sets of each pair. Every entry of `roots` ends up at the least member of its set."""
+    """Merge the sets of each pair. Each entry of `roots` ends at the least member of its set."""
     while (apart := roots[ones] != roots[others]).any():
         ones, others = roots[ones[apart]], roots[others[apart]]
         np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))

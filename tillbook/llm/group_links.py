@@ -51,7 +51,9 @@ def link_within_groups(
     split = placed.where("blocks > 1")
     if not split.isEmpty():
         connected = edges.toDF("group", "id", "first")
-        strays = materialize(lookup(split.where(~is_first), connected, connected.columns, "left_anti"))
+        strays = materialize(
+            lookup(split.where(~is_first), connected, connected.columns, "left_anti")
+        )
         if not strays.isEmpty():
             tiles = _strays_against_blocks(strays, split, block_bytes)
             edges = edges.union(_spanning_edges(tiles, payloads, comparison))
@@ -61,10 +63,16 @@ def link_within_groups(
 def _strays_against_blocks(strays: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
     batches = materialize(strays.groupBy("group").agg(_blocks_needed(block_bytes).alias("batches")))
     visitors = lookup(strays, batches, ["group"]).select(
-        "group", "id", F.explode(_all_of("blocks")).alias("block"), _one_of("batches").alias("batch")
+        "group",
+        "id",
+        F.explode(_all_of("blocks")).alias("block"),
+        _one_of("batches").alias("batch"),
     )
     hosts = lookup(members, batches, ["group"]).select(
-        "group", "id", _one_of("blocks").alias("block"), F.explode(_all_of("batches")).alias("batch")
+        "group",
+        "id",
+        _one_of("blocks").alias("block"),
+        F.explode(_all_of("batches")).alias("batch"),
     )
     return visitors.union(hosts)
 
@@ -87,11 +95,15 @@ def _spanning_edges(tiles: DataFrame, payloads: DataFrame, comparison: Callable)
         lookup(payloads, tiles, ["id"])
         .repartition("tile")
         .sortWithinPartitions("tile", "id")
-        .mapInArrow(partial(_tile_edges, comparison=comparison), "group long, source long, target long")
+        .mapInArrow(
+            partial(_tile_edges, comparison=comparison), "group long, source long, target long"
+        )
     )
 
 
-def _tile_edges(batches: Iterator[pa.RecordBatch], comparison: Callable) -> Iterator[pa.RecordBatch]:
+def _tile_edges(
+    batches: Iterator[pa.RecordBatch], comparison: Callable
+) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_whole_groups(arrays.in_slices(batches, "payload"), "tile"):
         linked, roots = comparison(batch["payload"]), np.arange(len(batch))
         bounds = arrays.key_offsets(batch["tile"]).tolist()

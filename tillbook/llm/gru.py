@@ -26,13 +26,15 @@ class ByteNetwork(NamedTuple):
 
     @classmethod
     def initial(cls, labels: int, hidden: int, random: np.random.Generator) -> "ByteNetwork":
-        """Random weights. Padding shuts the update gate, so it changes no state and learns nothing."""
+        """Random weights. Padding shuts the update gate, so it neither acts nor learns."""
         inputs = random.normal(0, 0.3, (2, 3, PADDING + 1, hidden))
         inputs[:, _UPDATE] += np.linspace(-2, 1, hidden)
         inputs[:, _UPDATE, PADDING] = _SHUT_GATE
         recurrent = random.normal(0, hidden**-0.5, (2, 3, hidden, hidden))
         readout = random.normal(0, hidden**-0.5, (2, hidden, labels))
-        return cls(*(part.astype(np.float32) for part in (inputs, recurrent, readout, np.zeros(labels))))
+        return cls(
+            *(part.astype(np.float32) for part in (inputs, recurrent, readout, np.zeros(labels)))
+        )
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """`[labels, steps, windows]`: each position's distribution over labels, 0 at padding."""
@@ -55,7 +57,9 @@ class ByteNetwork(NamedTuple):
         error /= real.sum()
         inputs, recurrent = zip(
             *(
-                self._through_time(way, symbols[order], error[order] @ self.readout[way].T, *traces[way])
+                self._through_time(
+                    way, symbols[order], error[order] @ self.readout[way].T, *traces[way]
+                )
                 for way, order in enumerate(_DIRECTIONS)
             )
         )
@@ -80,7 +84,8 @@ class ByteNetwork(NamedTuple):
 
     def _read_out(self, states: list[np.ndarray], symbols: np.ndarray) -> np.ndarray:
         logits = self.bias[:, None] + sum(
-            weights.T @ own.reshape(symbols.size, -1).T for weights, own in zip(self.readout, states)
+            weights.T @ own.reshape(symbols.size, -1).T
+            for weights, own in zip(self.readout, states)
         )
         odds = np.exp(logits - logits.max(axis=0))
         odds *= (symbols != PADDING).ravel() / odds.sum(axis=0)
@@ -104,14 +109,16 @@ class ByteNetwork(NamedTuple):
             np.bincount(cells, (slope * error).ravel(), (PADDING + 1) * hidden).reshape(-1, hidden)
             for slope in (by_update, by_reset, by_proposal)
         ]
-        recurrent = (before.transpose(0, 2, 1)[:, None] @ (by_recalled * error[:, None])).sum(axis=0)
+        recurrent = (
+            before.transpose(0, 2, 1)[:, None] @ (by_recalled * error[:, None])
+        ).sum(axis=0)
         return np.stack(inputs), recurrent
 
 
 def train(
     network: ByteNetwork, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]
 ) -> ByteNetwork:
-    """Take one step of Adam (Kingma and Ba, 2015) for each rate, on a batch of symbols and labels."""
+    """Take one step of Adam (Kingma and Ba, 2015) per rate, on a batch of symbols and labels."""
     fast, slow = _ADAM_DECAYS
     network = ByteNetwork(*map(np.copy, network))
     means, squares = ([np.zeros_like(part) for part in network] for _ in range(2))

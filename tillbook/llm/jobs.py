@@ -101,7 +101,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's `spans` of personal data; the counts and digest are of the strict ones."""
+    """List each document's `spans` of personal data; counts and digest are of the strict ones."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -58,9 +58,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows whose `lang` is not null and whose `text` has a letter.
 
-    At most `most_examples` excerpts of 512 characters are gathered, chosen by hash and about as many
-    for each language. The model does not depend on how the rows are partitioned. Many or closely
-    related languages need more `hidden` units and `updates`.
+    At most `most_examples` excerpts of 512 characters are gathered, chosen by hash and about as
+    many for each language. The model does not depend on how the rows are partitioned. Many or
+    closely related languages need more `hidden` units and `updates`.
     """
     if not (examples := _excerpts(docs, most_examples)):
         return LanguageModel((), None)

@@ -126,7 +126,9 @@ def _probed_in_place(docs: DataFrame, index: LineIndex, least: int, into: str) -
 
 def _probed_at_shards(docs: DataFrame, index: LineIndex, least: int, into: str) -> DataFrame:
     # With the text's hash, null and repeated ids still find their own answers.
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    row = F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+    )
     copies = _copies_of_hot_shards(index)
     probes = docs.select(row.alias("row"), "text").mapInArrow(
         _probes, f"{_ROW}, high long, low long, numbers array<int>"

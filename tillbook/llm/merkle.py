@@ -53,7 +53,9 @@ def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
     equal = old["root"] == new["root"]
 
     def edits(own: Column, other: Column) -> Column:
-        return F.sort_array(F.transform(_unmatched(own, other), lambda leaf: leaf.dropFields("digest")))
+        return F.sort_array(
+            F.transform(_unmatched(own, other), lambda leaf: leaf.dropFields("digest"))
+        )
 
     def differing_leaves(own: Column, other: Column) -> Column:
         sections = _unmatched(own["sections"], other["sections"])
@@ -74,7 +76,7 @@ def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """The `doc_id` and `tree` of each row, repeated or with a null id. Other columns are ignored."""
+    """Each row's `doc_id` and `tree`, even if repeated or null. Other columns are ignored."""
     return docs.select("doc_id", merkle_tree("text").alias("tree"))
 
 
@@ -107,11 +109,13 @@ def _leaves(paragraphs: Column) -> Column:
 
 def _extent(tree: Column) -> Column:
     """The length of the text, with a line break after its last paragraph too."""
-    return F.element_at(F.element_at(tree["sections"], -1)["paragraphs"], -1)["end"].cast("long") + 1
+    return F.element_at(
+        F.element_at(tree["sections"], -1)["paragraphs"], -1
+    )["end"].cast("long") + 1
 
 
 def _unmatched(own: Column, other: Column) -> Column:
-    """The nodes of `own`, in order, that remain when each is paired off with an equal one of `other`."""
+    """The nodes of `own`, in order, left after pairing them off with equal ones of `other`."""
 
     def entries(nodes: Column, is_own: bool) -> Column:
         def entry(node: Column, place: Column) -> Column:
@@ -125,5 +129,7 @@ def _unmatched(own: Column, other: Column) -> Column:
         return F.slice(equals["place"], 2 * partners + 1, F.size(equals))
 
     by_digest = F.sort_array(F.concat(entries(own, True), entries(other, False)))
-    places = F.flatten(F.transform(runs(by_digest, lambda a, b: a["digest"] != b["digest"]), surplus))
+    places = F.flatten(
+        F.transform(runs(by_digest, lambda a, b: a["digest"] != b["digest"]), surplus)
+    )
     return let(own, lambda nodes: F.transform(F.sort_array(places), lambda place: nodes[place]))

@@ -137,7 +137,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat both an id and its text, one stays.
     """
     verdicts = near_duplicates(docs, similarity).where(F.col("doc_id").isNotNull())
-    exceptions = materialize(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    exceptions = materialize(
+        verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    )
     kept = lookup(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
     if not (repeated := exceptions.where("kept")).isEmpty():
         kept = kept.union(semi_join(docs, repeated, ["doc_id"]).dropDuplicates(["doc_id", "text"]))
@@ -154,7 +156,9 @@ def _without_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     originals = distinct.where("copies > 1").select("set_digest", F.col("id").alias("target"))
-    copies = lookup(sketches, originals, ["set_digest"]).select(F.col("id").alias("source"), "target")
+    copies = lookup(sketches, originals, ["set_digest"]).select(
+        F.col("id").alias("source"), "target"
+    )
     return distinct.select("id", "payload"), copies
 
 

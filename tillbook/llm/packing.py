@@ -84,7 +84,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     A short sequence is padded to `sequence_length`, unless its length is a power of two.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    rows = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    rows = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), parts.alias("parts")
+    )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     padded = F.rpad(ids, 4 * sequence_length, F.lit(pad_id.to_bytes(4, "little")))
     return rows.select(

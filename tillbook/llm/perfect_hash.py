@@ -61,7 +61,9 @@ class CountTable:
 
     def to_row(self) -> dict:
         """The table as the columns of `SCHEMA`."""
-        stored = {name: getattr(self, name).tobytes() for name in ("bits", "fingerprints", "counts")}
+        stored = {
+            name: getattr(self, name).tobytes() for name in ("bits", "fingerprints", "counts")
+        }
         return {"level_words": self.level_words.tolist(), **stored}
 
     def slots(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:

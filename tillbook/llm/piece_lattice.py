@@ -67,7 +67,9 @@ class PieceLattice:
         letters = self._symbols[_code_points(data.tobytes().decode())]
         symbols = np.insert(letters, np.cumsum(sizes), _SEPARATOR)
         bounds = arrays.offsets_of(sizes + 1)
-        depth = arrays.ranges(np.zeros_like(sizes), sizes + 1).astype(np.min_scalar_type(sizes.max()))
+        depth = arrays.ranges(np.zeros_like(sizes), sizes + 1).astype(
+            np.min_scalar_type(sizes.max())
+        )
         last = np.full(len(symbols), self._unknown)
         self._relax(self._edges_by_position(symbols, depth), last)
         is_end, at = np.zeros(len(symbols), bool), bounds[1:] - 1
@@ -102,12 +104,14 @@ class PieceLattice:
             if len(self._apart) > _REMEMBERED_PAIRS:
                 self._apart.clear()
             pairs = pa.array(last[starts] << 32 | pieces).dictionary_encode()
-            verdicts = np.array([self._stay_apart(pair) for pair in pairs.dictionary.to_numpy().tolist()])
+            verdicts = np.array(
+                [self._stay_apart(pair) for pair in pairs.dictionary.to_numpy().tolist()]
+            )
             winners = verdicts[pairs.indices.to_numpy()]
             last[ends[winners]] = pieces[winners]
 
     def _stay_apart(self, pair: int) -> bool:
-        """Whether merging the characters of two pieces, best pair first, gives just these pieces."""
+        """Whether merging the characters of two pieces, best pair first, gives just these two."""
         if (known := self._apart.get(pair)) is not None:
             return known
         texts = [self._texts[number] for number in divmod(pair, 1 << 32) if number != self._unknown]

@@ -71,7 +71,7 @@ def train_detector(
 
 
 def find_personal_data(docs: DataFrame, detector: Detector, into: str = "spans") -> DataFrame:
-    """Add the array `into`: the `kind`, `start`, `end`, `strict` and `score` of each span in `text`.
+    """Add the array `into`: `kind`, `start`, `end`, `strict` and `score` of each span in `text`.
 
     Places are in code points, with the end excluded. Spans are ordered by start, then by kind as in
     `KINDS`, and may overlap. Strict ones always count and score 1. A loose one counts if its score
@@ -98,14 +98,14 @@ def find_personal_data(docs: DataFrame, detector: Detector, into: str = "spans")
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
-    """`docs` with what `find_personal_data` finds in `text` replaced. Other texts stay as they are."""
+    """`docs` with what `find_personal_data` finds in `text` replaced. Other texts are unchanged."""
     spans = unused_name("spans", docs)
     found = find_personal_data(docs, detector, spans)
     return found.withColumn("text", redacted("text", spans)).drop(spans)
 
 
 def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
-    """The text with a tag such as `<EMAIL>` for each span. Overlapping spans share the first tag."""
+    """The text with a tag such as `<EMAIL>` for each span. Overlapping spans share one tag."""
     text, spans = as_column(text), as_column(spans)
 
     def rewritten(units: Column, reach: Column) -> Column:

@@ -90,7 +90,8 @@ GENERATORS = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", ("+",), _is_phone),
     Generator(
         "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+{_AT}{_LABEL}{{1,63}}+(?:{_DOT}{_LABEL}{{1,63}}+){{1,4}}",
+        rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+{_AT}"
+        rf"{_LABEL}{{1,63}}+(?:{_DOT}{_LABEL}{{1,63}}+){{1,4}}",
         _SPELLED_MARKS,
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])", (":",)),
@@ -108,7 +109,9 @@ def candidates(text: Column) -> Column:
     def all_proposals(has_digit: Column) -> Column:
         proposals = []
         for generator in GENERATORS:
-            worthwhile = reduce(or_, [text.contains(mark) for mark in generator.marks] or [has_digit])
+            worthwhile = reduce(
+                or_, [text.contains(mark) for mark in generator.marks] or [has_digit]
+            )
             proposals.append(F.when(worthwhile, _proposals(text, generator)))
         return F.flatten(F.array_compact(F.array(*proposals)))
 
@@ -143,7 +146,9 @@ def _proposals(text: Column, generator: Generator) -> Column:
         return F.when(F.size(values) > 0, let(gaps, lambda between: placed(values, between)))
 
     spans = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
-    return F.filter(spans, lambda span: generator.valid(span["value"])) if generator.valid else spans
+    return F.filter(
+        spans, lambda span: generator.valid(span["value"])
+    ) if generator.valid else spans
 
 
 def _features(span: Column) -> list[Column]:

@@ -37,7 +37,12 @@ _TEMPLATES = (
         "||IP |client |last login from |address: |host ",
         "|.|,| port",
     ),
-    ("", "1#:3#:5#|0#:1#:2#:###|#:#:#|##:##:##|ace::add|##::#", "||at |time |score |host ", "|.| UTC"),
+    (
+        "",
+        "1#:3#:5#|0#:1#:2#:###|#:#:#|##:##:##|ace::add|##::#",
+        "||at |time |score |host ",
+        "|.| UTC",
+    ),
     (
         "card",
         "4### #### #### ###!|5###-####-####-###!|4##############!|37## ###### ####!"
@@ -92,7 +97,9 @@ def made_up_examples(spark: SparkSession, count: int = 12_000) -> DataFrame:
         template[0].alias("kind"),
         _drawn(template[1], "value").alias("value"),
         F.concat(_drawn(F.lit(_FILLER), "lead"), _chosen(template[2], "before")).alias("before"),
-        F.concat_ws(" ", _drawn(template[3], "after"), _drawn(F.lit(_FILLER), "tail")).alias("after"),
+        F.concat_ws(
+            " ", _drawn(template[3], "after"), _drawn(F.lit(_FILLER), "tail")
+        ).alias("after"),
     )
     check_digit = (10 - luhn_remainder(digits_of(F.translate("value", "!", "0")))) % 10
     value = F.replace("value", F.lit("!"), check_digit.cast("string"))

@@ -69,7 +69,9 @@ def write_archives(
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    records = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    records = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
+    )
     originals = (
         records.where(F.length("payload") >= least_revisit_bytes)
         .groupBy("sha1")
@@ -105,7 +107,7 @@ def page_id_of(record_id: ColumnOrName) -> Column:
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder_uri: str, date: str
 ) -> Iterator[pa.RecordBatch]:
-    """A file gets its name only when complete, so a retried task replaces it and doubles nothing."""
+    """A file gets its name only when complete, so a retried task doubles no record."""
     pages = (page for batch in in_slices(batches, "payload") for page in batch.to_pylist())
     if (first := next(pages, None)) is None:
         return

@@ -38,7 +38,7 @@ def labelled_sha1(digest: bytes) -> str:
 
 
 def gzip_record(fields: Mapping[str, str], block: bytes) -> bytes:
-    """One gzip member with the given header fields, the block's digest and length, and the block."""
+    """One gzip member with these header fields, the block's digest and length, and the block."""
     framing = {
         "WARC-Block-Digest": labelled_sha1(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
