@@ -23,7 +23,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines found in ten documents or more. Every row stays, even if its text is now empty."""
+    """Remove lines found in ten documents or more. Every row stays, even with no text left."""
     counts = unused_name("lines", docs)
     return _recounted(drop_frequent_lines(docs, into=counts).drop(counts))
 
