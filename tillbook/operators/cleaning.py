@@ -18,6 +18,8 @@ from tillbook.schemas import COUNT, REJECTED_ITEMS
 
 # Identifies a row of the feed, and sorts rows in the order in which they were delivered.
 FEED_POSITION = ("batch_date", "order_pos")
+# Sorts the lines of one daily file.
+LINE_POSITION = ("order_pos", "item_pos")
 # Each daily file is consolidated on its own, so an id in two files is two orders.
 ORDER_KEY = ("batch_date", "order_id")
 
@@ -93,10 +95,13 @@ def billable_orders(orders: DataFrame) -> DataFrame:
     return identified(paid_orders(orders)).where(has_accepted_item())
 
 
-def rejected_lines(orders: DataFrame, keep_first: bool = False) -> DataFrame:
+def rejected_lines(
+    orders: DataFrame, keep_first: bool = False, with_positions: bool = False
+) -> DataFrame:
     """The negatively priced lines of paid orders, whoever the customer is.
 
-    With `keep_first`, later copies of an order in the same file give none.
+    With `keep_first`, later copies of an order in the same file give none. `with_positions` adds
+    each line's `order_pos` and `item_pos`.
     """
     if keep_first:
         # Any copy can be the first, but only the few baskets with a reject need to be shuffled.
@@ -106,5 +111,5 @@ def rejected_lines(orders: DataFrame, keep_first: bool = False) -> DataFrame:
         order_lines(paid_orders(orders).where(has_rejected_item()))
         .where(is_rejected(F.col("unit_price")))
         .withColumn("created_at", iso_time("created_at"))
-        .select(REJECTED_ITEMS.names)
+        .select(*REJECTED_ITEMS.names, *(LINE_POSITION if with_positions else ()))
     )

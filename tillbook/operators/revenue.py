@@ -9,7 +9,6 @@ from tillbook.functions.baskets import basket_units, basket_value, is_accepted
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import (
-    FEED_POSITION,
     ORDER_KEY,
     accepted_lines,
     active_accounts,
@@ -19,9 +18,8 @@ from tillbook.operators.cleaning import (
     identified,
     paid_orders,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, semi_join
 from tillbook.schemas import MONEY, ORDERS_CLEAN
-from tillbook.storage.sizes import on_all_cores
 
 ORDER_ATTRIBUTES = ("customer_id", "channel", "city", "created_at")
 SUMMARY_GROUP = ("date", "city", "channel")
@@ -36,7 +34,7 @@ PUBLISHED_NAMES = {
 
 def enriched_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each accepted line once per active row of its customer, with `city` and `line_total`."""
-    orders = on_all_cores(orders, FEED_POSITION).withColumn("created_at", iso_time("created_at"))
+    orders = orders.withColumn("created_at", iso_time("created_at"))
     located = lookup(orders, customer_cities(customers), ["customer_id"])
     return accepted_lines(located).withColumn("line_total", F.col("qty") * F.col("unit_price"))
 
@@ -55,8 +53,6 @@ def order_totals(
     """
     if keep_first:
         orders = first_rows(identified(paid_orders(orders)), ORDER_KEY, ["order_pos"])
-    else:
-        orders = on_all_cores(orders, FEED_POSITION)
     copies = lookup(
         billable_orders(orders).withColumns(
             {
@@ -98,10 +94,8 @@ def with_refund_totals(orders: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def refunds_of(refunds: DataFrame, orders: DataFrame) -> DataFrame:
-    """The refunds that belong to one of `orders`."""
-    order_ids = orders.select("order_id").distinct()
-    matched = lookup(refunds, order_ids, ["order_id"], how="left_semi")
-    return matched.select(refunds.columns)
+    """The refunds that belong to one of `orders`, which should be stored."""
+    return semi_join(refunds, orders, ["order_id"]).select(refunds.columns)
 
 
 def with_net_revenue(orders: DataFrame, refunds_amount: Column) -> DataFrame:
@@ -113,16 +107,19 @@ def with_net_revenue(orders: DataFrame, refunds_amount: Column) -> DataFrame:
     )
 
 
+def net_of_refunds(totals: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Order totals as rows of the history. An order gets all refunds of its id, of any date."""
+    return with_net_revenue(with_refund_totals(totals, refunds), F.col("refunds_amount"))
+
+
 def order_revenue(
     orders: DataFrame,
     customers: DataFrame,
     refunds: DataFrame,
     customer_key: Sequence[str] = ("customer_id",),
-    keep_first: bool = False,
 ) -> DataFrame:
-    """The rows of the order history. An order gets all refunds of its id, whatever their date."""
-    totals = order_totals(orders, customers, customer_key, keep_first)
-    return with_net_revenue(with_refund_totals(totals, refunds), F.col("refunds_amount"))
+    """The rows of the order history for a whole feed."""
+    return net_of_refunds(order_totals(orders, customers, customer_key), refunds)
 
 
 def reportable(orders: DataFrame) -> DataFrame:

@@ -9,24 +9,19 @@ from enum import StrEnum
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.days import day_range, parse_day
 from tillbook.functions.money import money_as_double
 from tillbook.operators.cleaning import rejected_lines
-from tillbook.operators.joins import value_range
-from tillbook.operators.revenue import daily_summary, order_revenue
+from tillbook.operators.revenue import daily_summary, net_of_refunds, order_totals, refunds_of
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import Inputs, read_inputs
-from tillbook.sources.tables import Tables
 from tillbook.storage.tables import DatedTable
 from tillbook.storage.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
 SHOP_TIME_ZONE = "Europe/Paris"
-# In a run this short the refund history outweighs the orders, so it is cut to their range of ids.
-_SHORT_RUN_DAYS = 7
 
 
 class Duplicates(StrEnum):
@@ -93,12 +88,16 @@ def day_before(run_date: date | str | None = None) -> date:
 
 
 def clean_orders(inputs: Inputs, duplicates: Duplicates = Duplicates.ACCUMULATE) -> DataFrame:
-    """The rows that a run adds to `orders_clean`."""
-    refunds = inputs.refunds
-    if len(inputs.days) <= _SHORT_RUN_DAYS:
-        refunds = refunds.where(F.col("order_id").between(*value_range(inputs.orders, "order_id")))
+    """The rows that a run adds to `orders_clean`.
+
+    A run of chosen days first cuts the refund history to its own orders, and totals only those.
+    """
     keep_first = duplicates == Duplicates.KEEP_FIRST
-    return order_revenue(inputs.orders, inputs.customers, refunds, keep_first=keep_first)
+    totals = order_totals(inputs.orders, inputs.customers, keep_first=keep_first)
+    if not inputs.chosen:
+        return net_of_refunds(totals, inputs.refunds)
+    totals = materialize(totals)
+    return net_of_refunds(totals, refunds_of(inputs.refunds, totals))
 
 
 def publish(
@@ -136,14 +135,16 @@ def daily_sales_keep_first(
 
 
 def daily_sales_previous_day(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | str | None = None,
 ) -> DataFrame:
-    """The morning run on the day after the feed's latest file. Returns that file's summary."""
-    latest = Tables(spark, data_dir)["order_feed"].agg(F.max("batch_date")).first()[0]
-    if latest is None:
-        return money_as_double(Outputs(spark, output_dir).daily_city_sales.read([]))
-    outputs = morning_run(spark, data_dir, output_dir, run_date=latest + timedelta(days=1))
-    return money_as_double(outputs.daily_city_sales.read([latest]))
+    """The morning run, by default on the day after the latest file. Returns that file's summary."""
+    inputs = read_inputs(spark, data_dir, None if run_date is None else [day_before(run_date)])
+    inputs, outputs = inputs.only(inputs.days[-1:]), Outputs(spark, output_dir)
+    publish(inputs, outputs)
+    return money_as_double(outputs.daily_city_sales.read(inputs.days))
 
 
 def _publish_rejects(inputs: Inputs, outputs: Outputs, duplicates: Duplicates, mode: Mode) -> None:

@@ -7,7 +7,6 @@ from tillbook.functions.baskets import basket_value, is_accepted, is_paid
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import seconds_between
 from tillbook.operators.cleaning import (
-    FEED_POSITION,
     ORDER_KEY,
     active_accounts,
     identified,

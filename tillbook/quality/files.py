@@ -16,8 +16,8 @@ from tillbook.sources.order_json import (
     parse_order_files,
     unreadable_files,
 )
+from tillbook.sources.sql_dump import broken_tuples
 from tillbook.sources.tables import Tables
-from tillbook.storage.sizes import on_all_cores
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -71,8 +71,7 @@ def field_types(order_files: DataFrame) -> DataFrame:
     marked = F.regexp_replace("content", _JSON_STRING, f'"{_STRING_MARK}$1"')
     elements = F.when(is_complete(F.col("document"), F.col("content")), F.col("document.value"))
     orders = (
-        on_all_cores(order_files, ["path"])
-        .withColumns({"batch_date": order_file_date("path"), "content": marked})
+        order_files.withColumns({"batch_date": order_file_date("path"), "content": marked})
         .where(F.col("batch_date").isNotNull())
         .withColumn("document", parse_document(F.col("content"), ArrayType(TEXT)))
         .select("path", "batch_date", F.posexplode(elements))
@@ -80,14 +79,14 @@ def field_types(order_files: DataFrame) -> DataFrame:
         .repartition("path", F.floor(F.col("pos") / _PIECE_ORDERS))
         .withColumn("order", _members(F.col("col")))
     )
-    items = _parsed_if(F.col("order")[f"{_STRING_MARK}items"], "[", "array<string>")
+    items = _parsed_if(F.map_from_entries("order")[f"{_STRING_MARK}items"], "[", "array<string>")
     objects = F.array_prepend(F.coalesce(F.transform(items, _members), F.array()), F.col("order"))
     declared = F.when(
         F.col("level") == "order", F.col("field").isin(*ORDER_HEADER.names, "items")
     ).otherwise(F.col("field").isin(ITEM.names))
     return (
         orders.select("path", "batch_date", F.posexplode(objects).alias("place", "members"))
-        .select("path", "batch_date", "place", F.explode("members"))
+        .select("path", "batch_date", "place", F.inline("members"))
         .groupBy(
             "batch_date",
             F.when(F.col("place") == 0, "order").otherwise("item").alias("level"),
@@ -100,13 +99,17 @@ def field_types(order_files: DataFrame) -> DataFrame:
 
 
 def set_aside_counts(
-    order_files: DataFrame, customer_files: DataFrame, refund_files: DataFrame
+    order_files: DataFrame,
+    customer_files: DataFrame,
+    refund_files: DataFrame,
+    dump_lines: DataFrame,
 ) -> DataFrame:
-    """Per folder, source and reason, how many order files or CSV records a load would set aside."""
+    """Per folder, source and reason, how many order files, CSV records or dump lines are unfit."""
     set_aside = {
         "orders": unreadable_files(parse_order_files(order_files)),
         "customers": over_long_records(parse_csv_files(customer_files, CUSTOMERS.names)),
         "refunds": over_long_records(parse_csv_files(refund_files, REFUNDS.names)),
+        "dumps": broken_tuples(dump_lines),
     }
     cases = [
         rows.select("path", F.lit(source).alias("source"), "reason")
@@ -122,7 +125,8 @@ def set_aside_counts(
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each branch folder's unreadable input by reason, to take it up with the branch."""
     tables = Tables(spark, data_dir)
-    return set_aside_counts(tables["order_files"], tables["customer_files"], tables["refund_files"])
+    names = ("order_files", "customer_files", "refund_files", "dump_lines")
+    return set_aside_counts(*[tables[name] for name in names])
 
 
 def order_file_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +141,18 @@ def order_file_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members(text: Column) -> Column:
-    return _parsed_if(text, "{", "map<string,string>")
+    """An object's `key` and `value` entries. Of a key that is written twice, the last counts."""
+
+    def last_of_each(entries: Column) -> Column:
+        keys = entries["key"]
+        is_last = F.filter(
+            entries,
+            lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - i,
+        )
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), is_last).otherwise(entries)
+
+    entries = F.map_entries(_parsed_if(text, "{", "map<string,string>"))
+    return F.transform(F.array(entries), last_of_each)[0]
 
 
 def _parsed_if(text: Column, opening: str, data_type: str) -> Column:

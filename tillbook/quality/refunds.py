@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.baskets import has_accepted_item, is_paid
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import day_of
-from tillbook.operators.cleaning import FEED_POSITION, active_accounts, identified
+from tillbook.operators.cleaning import active_accounts, identified
 from tillbook.operators.joins import lookup
 from tillbook.operators.revenue import refunds_of
 from tillbook.operators.sales import with_refunds

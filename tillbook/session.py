@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates more classes than the default of 100, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Writing a file per day costs more than its rows do, so even small shuffles use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Beyond 2,000 partitions a shuffle reports only average sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }

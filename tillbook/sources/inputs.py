@@ -1,7 +1,8 @@
 """Everything a consolidation reads, checked before it writes.
 
 An input folder holds either the Parquet tables `order_feed`, `customers` and `refunds`, or the
-shop's raw exports: `orders_YYYY-MM-DD.json`, `customers.csv` and `refunds.csv`.
+shop's raw exports: `orders_YYYY-MM-DD.json`, `customers.csv` and `refunds.csv`. Corrected daily
+files are the table `order_resends`, or raw files in a subfolder of that name.
 """
 
 import re
@@ -26,16 +27,20 @@ from tillbook.storage.workspace import materialize
 
 @dataclass(frozen=True)
 class Inputs:
-    """The daily files of `days`, with all customers and refunds. A day may have no orders."""
+    """The daily files of `days`, with all customers and refunds. A day may have no orders.
+
+    If the days were `chosen` from those delivered, most refunds belong to other orders.
+    """
 
     days: list[date]
     orders: DataFrame
     customers: DataFrame
     refunds: DataFrame
+    chosen: bool = False
 
     def only(self, days: Collection[date]) -> "Inputs":
         """The same inputs, narrowed to some of their days."""
-        return replace(self, days=sorted(days), orders=on_days(self.orders, days))
+        return replace(self, days=sorted(days), orders=on_days(self.orders, days), chosen=True)
 
 
 def read_inputs(
@@ -53,24 +58,26 @@ def read_inputs(
     """
     customers, refunds = read_customers(spark, input_dir), read_refunds(spark, input_dir)
     tables = Tables(spark, input_dir)
+    is_feed = orders_table == "order_feed"
     if orders_table in tables:
-        orders = tables[orders_table]
-        if days is not None:
-            orders = on_days(orders, days)
-        elif except_days:
-            orders = on_days(orders, set(distinct_days(orders)) - set(except_days))
+        orders = tables[orders_table] if days is None else on_days(tables[orders_table], days)
         delivered = distinct_days(orders)
+        if days is None and except_days:
+            delivered = sorted(set(delivered) - set(except_days))
+            orders = on_days(orders, delivered)
     else:
-        names = _order_file_names(spark, input_dir)
+        folder = input_dir if is_feed else f"{input_dir}/{orders_table}"
+        names = _order_file_names(spark, folder)
         if days is not None:
             names &= {_order_file_name(day) for day in days}
         else:
             names -= {_order_file_name(day) for day in except_days}
-        delivered, orders = _read_order_files(spark, input_dir, names)
+        delivered, orders = _read_order_files(spark, folder, names)
     missing = sorted(set(days or ()) - set(delivered))
     if missing and not skip_missing_days:
         raise MissingInputError(f"No orders in {input_dir} for {', '.join(map(str, missing))}")
-    return Inputs(delivered, orders, customers, refunds)
+    chosen = days is not None or bool(except_days) or not is_feed
+    return Inputs(delivered, orders, customers, refunds, chosen)
 
 
 def read_customers(spark: SparkSession, input_dir: str) -> DataFrame:

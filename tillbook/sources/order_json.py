@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from tillbook.functions.paths import order_file_date
-from tillbook.schemas import COUNT, FLAG, ORDER_HEADER, PARSED_PRICE, TEXT, columns, extended
-from tillbook.storage.sizes import on_all_cores
+from tillbook.schemas import COUNT, FLAG, MONEY, ORDER_HEADER, TEXT, columns, extended
 
-# The price is read as a variant, which keeps its digits and still tells a number from a text.
-_ITEM = columns(sku=TEXT, qty=COUNT, unit_price=VariantType())
+# Numbers are read as variants, which take any size and still tell a number from a text.
+_ITEM = columns(sku=TEXT, qty=VariantType(), unit_price=VariantType())
 _ORDER = extended(ORDER_HEADER, items=ArrayType(_ITEM))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+# Spark would pass such a number through a double on its way to text, so it is quoted first.
+_FRACTION_AS_TEXT = (
+    rf'("(?:{"|".join(ORDER_HEADER.names)}|sku)"\s*+:\s*+)'
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+# Money columns hold 36 whole digits, which leaves room to add up a million of these.
+_LARGEST_AMOUNT = 1e30
 
 
 def parse_document(content: Column, data_type: DataType) -> Column:
@@ -42,7 +48,13 @@ def is_complete(document: Column, content: Column) -> Column:
 
 
 def parse_order_files(order_files: DataFrame) -> DataFrame:
-    """Per file: `path`, `batch_date`, and either its `orders` or the `reason` it is unreadable."""
+    """Per file: `path`, `batch_date`, and either its `orders` or the `reason` it is unreadable.
+
+    No number is too large for its file to be read. But a quantity beyond 64 bits, or a price or
+    line total of 10^30 or more, cannot be booked: such an item has no `qty`, and keeps both numbers
+    as text in `oversized`.
+    """
+    content = F.regexp_replace("content", _FRACTION_AS_TEXT, '$1"$2"')
     document, orders = F.col("document"), F.col("document.value")
     reason = (
         F.when(F.col("batch_date").isNull(), "misnamed")
@@ -52,15 +64,10 @@ def parse_order_files(order_files: DataFrame) -> DataFrame:
         .when(document["unparsed"].isNotNull() | F.exists(orders, _has_odd_item), "wrong_item_type")
     )
     return (
-        on_all_cores(order_files, ["path"])
-        .withColumns(
-            {
-                "batch_date": order_file_date("path"),
-                "document": parse_document(F.col("content"), ArrayType(_ORDER)),
-            }
-        )
+        order_files.withColumn("batch_date", order_file_date("path"))
+        .withColumn("document", parse_document(content, ArrayType(_ORDER)))
         .withColumn("reason", reason)
-        .withColumn("orders", F.when(F.col("reason").isNull(), F.transform(orders, _with_prices)))
+        .withColumn("orders", F.when(F.col("reason").isNull(), F.transform(orders, _with_numbers)))
         .select("path", "batch_date", "reason", "orders")
     )
 
@@ -87,19 +94,52 @@ def unreadable_files(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.select("path", F.explode(reasons).alias("reason"))
 
 
-def _price(item: Column) -> Column:
-    return item["unit_price"].try_cast(PARSED_PRICE)
+def oversized_items(orders: DataFrame) -> DataFrame:
+    """Where in `order_rows` an item is too large to book, with both its numbers as text."""
+    return (
+        orders.select(
+            "path", "order_pos", F.posexplode("items.oversized").alias("item_pos", "item")
+        )
+        .where(F.col("item").isNotNull())
+        .select(
+            "path", "order_pos", "item_pos", "item.*", F.lit("too_large_to_book").alias("reason")
+        )
+    )
 
 
 def _has_odd_item(order: Column) -> Column:
+    def kind(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+
+    def is_integer(value: Column) -> Column:
+        """A variant holds a longer integer as a decimal, and beyond 38 digits as a double."""
+        size = F.abs(value.try_cast("double"))
+        longer = (kind(value).endswith(",0)") & (size >= 2.0**63)) | (size >= 1e38)
+        return kind(value).isin("VOID", "BIGINT") | (is_number(value) & longer)
+
+    def is_number(value: Column) -> Column:
+        return F.substring_index(kind(value), "(", 1).isin("VOID", "BIGINT", "DOUBLE", "DECIMAL")
+
     def is_odd(item: Column) -> Column:
-        kind = F.coalesce(F.schema_of_variant(item["unit_price"]), F.lit("VOID"))
-        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return item.isNull() | ~((kind == "VOID") | (is_number & _price(item).isNotNull()))
+        return item.isNull() | ~(is_integer(item["qty"]) & is_number(item["unit_price"]))
 
     return F.exists(order["items"], is_odd)
 
 
-def _with_prices(order: Column) -> Column:
-    items = F.transform(order["items"], lambda item: item.withField("unit_price", _price(item)))
-    return order.withField("items", items)
+def _with_numbers(order: Column) -> Column:
+    def typed(item: Column) -> Column:
+        qty, price = item["qty"], item["unit_price"]
+        units, amount = F.abs(qty.try_cast("double")), F.abs(price.try_cast("double"))
+        too_many = units.isNotNull() & qty.try_cast(COUNT).isNull()
+        oversized = too_many | (amount * F.greatest(units, F.lit(1)) >= _LARGEST_AMOUNT)
+        as_text = F.struct(
+            qty.try_cast(TEXT).alias("qty"), price.try_cast(TEXT).alias("unit_price")
+        )
+        return F.struct(
+            item["sku"].alias("sku"),
+            F.when(oversized, None).otherwise(qty.try_cast(COUNT)).alias("qty"),
+            price.try_cast(MONEY).alias("unit_price"),
+            F.when(oversized, as_text).alias("oversized"),
+        )
+
+    return order.withField("items", F.transform(order["items"], typed))

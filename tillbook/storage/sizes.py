@@ -1,12 +1,7 @@
 """What the planner knows about sizes, for choices that depend on them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-# A Parquet file in this range of sizes is worth several tasks, but has too few row groups for them.
-_UNDER_SPLIT_BYTES = range(768 * 1024, 16 * 1024 * 1024)
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate: close for stored or cached rows, far too high after a join."""
@@ -18,13 +13,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def on_all_cores(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Deal out a scan that one or two tasks would otherwise process alone. Others stay as is."""
-    if rows.isStreaming or estimated_bytes(rows) not in _UNDER_SPLIT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *spread_by)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return _settings(spark).numShufflePartitions()

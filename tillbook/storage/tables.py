@@ -13,10 +13,6 @@ from tillbook.days import day_rows
 from tillbook.functions import delimited
 from tillbook.schemas import COUNT, DATE, TEXT, columns
 from tillbook.storage import files
-from tillbook.storage.sizes import estimated_bytes
-
-# A write below this size cannot overload a task, even if all of it falls on one date.
-_SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 # The dialect of the exports: semicolons, UTF-8, doubled quotes and untrimmed text.
 CSV_DIALECT = {
@@ -110,11 +106,7 @@ class DatedTable(DatedFolders):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Few files per date, yet a large date is split over as many tasks as it needs."""
-        rows = conformed(rows, self.schema)
-        if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
-        else:
-            rows = rows.hint("rebalance", self.partition)
+        rows = conformed(rows, self.schema).hint("rebalance", self.partition)
         return rows.write.format(self.file_format).options(**self.file_options)
 
     def _write_nothing(self, folder: str) -> None:
@@ -162,6 +154,11 @@ class CsvReport(DatedFolders):
         writer = in_order.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=0)
         self._save(writer, "overwrite")
 
+    def file_of(self, day: date) -> str:
+        """The path of a stored date's file."""
+        (name,) = files.names_in(self.spark, self._folder(day))
+        return f"{self._folder(day)}/{name}"
+
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The records of each file as written, numbered from 1."""
         schema = columns(value=TEXT, **{self.partition: DATE})

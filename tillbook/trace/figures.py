@@ -7,6 +7,7 @@ from tillbook.operators import revenue
 from tillbook.operators.cleaning import ORDER_KEY
 from tillbook.operators.revenue import ORDER_ATTRIBUTES, PUBLISHED_NAMES, SUMMARY_GROUP
 from tillbook.sources.tables import Tables
+from tillbook.storage.workspace import materialize
 
 _SUMMARY_KEY = ("batch_date", *SUMMARY_GROUP)
 
@@ -39,7 +40,8 @@ def distinct_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def semi_join_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds whose order reaches the history."""
     refunds = Tables(spark, data_dir)["refunds"]
-    return money_as_double(revenue.refunds_of(refunds, _totals(spark, data_dir)))
+    order_ids = materialize(_totals(spark, data_dir).select("order_id"))
+    return money_as_double(revenue.refunds_of(refunds, order_ids))
 
 
 def agg_order_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
