@@ -6,7 +6,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 HEADER_FIELDS = ["order_id", "customer_id", "channel", "created_at", "payment_status"]
 _JSON_TYPES = {
@@ -30,7 +30,8 @@ def iso_time(text):
 
 
 def cents(number):
-    return None if number is None else Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    wide = Context(prec=100, rounding=ROUND_HALF_UP)
+    return None if number is None else wide.quantize(Decimal(number), Decimal("0.01"))
 
 
 def amount(text):

@@ -6,16 +6,18 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests import plain_parsers as plain
-from tests.support import assert_matches_sql, assert_rows, feed, table_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, feed, order, table_rows, write_tables
+from tillbook.errors import MissingInputError
 from tillbook.plans import ingest
 from tillbook.plans.duckdb_sql import DAILY_SALES
+from tillbook.plans.outputs import Outputs
 from tillbook.quality.files import (
     order_file_delivery_check,
     order_file_schema_drift,
     quarantine_summary,
 )
 from tillbook.schemas import CUSTOMERS, REFUNDS
-from tillbook.trace.rules import scan_dump_rows, scan_orders_for_date
+from tillbook.trace.rules import scan_dump_rows, scan_orders_for_date, select_previous_day
 
 PAID = '"customer_id":"c1","created_at":"2030-01-02","payment_status":"paid"'
 GOOD_JSON = [
@@ -32,6 +34,20 @@ GOOD_JSON = [
     r'[{"Order_ID":"x","ord\u0065r_id":1.5,"ITEMS":3,"note":{"items":[{"qty":"deep"}]},"on":true}]',
     '[{"created_at":"2030-02-30 10:00:00","channel":"","note":"12","tags":["[", "{"]}]',
     '[{"order_id":"%s"}]' % ('long \\" text ' * 50_000),
+    '[{"order_id":12345678.5,"customer_id" : 12345678901234567890.5,"items":[{"sku":-0.10}]}]',
+    '[{"order_id":"B","order_id":"C","note":1,"note":"x","items":[{"qty":1,"qty":2}]}]',
+    *[
+        '[{"order_id":"D","channel":"web",%s,"items":[{"qty":1,"unit_price":3}]},'
+        '{"items":[{"qty":1,"unit_price":1},{"qty":%s,"unit_price":%s}]}]' % (PAID, qty, price)
+        for qty, price in [
+            (2, 10**16),
+            (2, "1e60"),
+            (10**15, 10**25),
+            (2**63 - 1, 1),
+            (2**64, 0.5),
+            (-(10**50), "null"),
+        ]
+    ],
 ]
 BAD_JSON = {
     "": "blank",
@@ -99,6 +115,10 @@ def odd_files_dir(tmp_path_factory):
         order_files=order_files,
         customer_files=[*named("customers.csv", CUSTOMER_CSV), {"path": "y/c.csv", "content": ""}],
         refund_files=named("refunds.csv", REFUND_CSV),
+        dump_lines=[
+            {"path": "x/old.sql", "line_no": n, "line_text": text}
+            for n, text in enumerate(["('cut", "('whole'),", "-- ('comment", "(1,"])
+        ],
     )
 
 
@@ -121,11 +141,12 @@ def plain_refunds(data_dir):
 def test_orders_equal_those_of_a_plain_json_parser(spark, data_dir):
     def digest(row):
         row["created_at"], lines = plain.iso_time(row["created_at"]), row["items"]
+        units = sum(line["qty"] or 0 for line in lines)
         return (
             *[row[name] for name in ["path", "order_pos", "batch_date", *plain.HEADER_FIELDS]],
             len(lines),
             "|".join(line["sku"] for line in lines if line["sku"] is not None),
-            sum(line["qty"] or 0 for line in lines),
+            units if -(2**63) <= units < 2**63 else None,
             float(sum((line["qty"] or 0) * (line["unit_price"] or 0) for line in lines)),
         )
 
@@ -182,8 +203,40 @@ def test_unreadable_input_is_quarantined_with_its_reason(spark, odd_files_dir, o
             ("shop/03", "customers", "more_fields_than_header", 2, "shop/03/customers.csv"),
             ("shop/03", "orders", "incomplete_json", 1, "shop/03/orders_2029-12-30.json"),
             ("x", "orders", "misnamed", 3, min(MISNAMED)),
+            ("x", "dumps", "broken_tuple", 2, "x/old.sql"),
+        ],
+    )
+
+
+def test_huge_prices_are_booked_and_impossible_lines_set_aside_alone(spark, tmp_path, output_dir):
+    lines = [(1, 10**16), (2**64, 1), (1, "1e40"), (1, -(10**20)), (2, 1)]
+    items = ",".join('{"qty":%s,"unit_price":%s}' % line for line in lines)
+    content = '[{"order_id":"A","channel":"web",%s,"items":[%s]}]' % (PAID, items)
+    data_dir = write_tables(
+        tmp_path / "in",
+        order_files=named("orders_2030-01-02.json", [content]),
+        customer_files=named("customers.csv", ["customer_id,city,is_active\nc1,Pau,1"]),
+    )
+    summary = ingest.daily_sales_from_files(spark, data_dir, output_dir)
+    assert_rows(summary.select("items_sold", "gross_revenue_eur"), [(3, 1e16 + 2)])
+    assert Outputs(spark, output_dir).rejected_items.read().first().unit_price == -(10**20)
+    set_aside = spark.read.parquet(f"{output_dir}/quarantine/order_items")
+    assert_rows(set_aside.select("item_pos", "qty"), [(1, str(2**64)), (2, "1")])
+
+
+def test_a_day_is_chosen_by_date_or_by_the_run_that_follows_it(spark, tmp_path):
+    days = [date(2028, 2, 28), date(2028, 2, 29), date(2028, 3, 1)]
+    data_dir = write_tables(
+        tmp_path,
+        order_feed=feed(*[order(str(day), day=day) for day in days]),
+        order_files=[
+            {"path": f"a/orders_{d}.json", "content": f'[{{"order_id":"{d}"}}]'} for d in days
         ],
     )
+    for job, argument in ((scan_orders_for_date, "2028-02-29"), (select_previous_day, days[2])):
+        assert_rows(job(spark, data_dir, argument).select("order_id"), [("2028-02-29",)])
+        with pytest.raises(MissingInputError):
+            job(spark, data_dir, "2028-03-05")
 
 
 def test_field_types_equal_those_of_a_plain_json_parser(spark, data_dir):

@@ -22,6 +22,11 @@ def records(text: Column, separator: str = ",") -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
 
 
+def ends_in_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(rf'\A(?:{_field(separator)}{separator})*+"{_QUOTED_TEXT}\z')
+
+
 def fields(record: Column, separator: str = ",") -> Column:
     """The fields of one record, as written."""
     field = rf"{separator}({_field(separator)})"

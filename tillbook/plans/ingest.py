@@ -5,17 +5,17 @@ Each load is a full one: it reads all collected files and overwrites its table a
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.days import distinct_days
-from tillbook.functions.baskets import basket_units, basket_value, item_count
-from tillbook.functions.money import money_as_double
+from tillbook.functions.baskets import basket_value, item_count
+from tillbook.functions.money import money_as_double, or_zero
 from tillbook.functions.times import iso_time
 from tillbook.plans.consolidation import publish
 from tillbook.plans.outputs import Outputs
-from tillbook.schemas import CUSTOMERS, ORDER_HEADER, REFUNDS
+from tillbook.schemas import COUNT, CUSTOMERS, ORDER_HEADER, REFUNDS
 from tillbook.sources import csv_exports, order_json, sql_dump
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.tables import Tables
@@ -32,7 +32,7 @@ def load_order_files(order_files: DataFrame, folder: str) -> DataFrame:
         run_together(
             spark,
             lambda: table.replace(orders, table.days()),
-            lambda: _quarantine(order_json.unreadable_files(parsed), folder, "orders"),
+            lambda: _quarantine_orders(parsed, folder),
         )
     return table.read()
 
@@ -53,17 +53,16 @@ def scan_orders_json(
     """Load the JSON order files, and list each order with its place and a digest of its basket."""
     order_files = Tables(spark, data_dir)["order_files"]
     orders = load_order_files(order_files, output_folder(spark, output_dir))
-    digests = orders.withColumn("created_at", iso_time("created_at")).select(
+    return orders.withColumn("created_at", iso_time("created_at")).select(
         "path",
         "order_pos",
         "batch_date",
         *ORDER_HEADER.names,
         item_count().alias("item_count"),
         F.concat_ws("|", "items.sku").alias("skus"),
-        basket_units().alias("units"),
-        basket_value().alias("basket_value"),
+        _units_of_any_size().alias("units"),
+        _value_of_any_size().alias("basket_value"),
     )
-    return money_as_double(digests)
 
 
 def scan_customers_csv(
@@ -115,7 +114,7 @@ def daily_sales_from_files(
             lambda: distinct_days(order_json.readable_files(parsed)),
             lambda: load_customer_files(customer_files, outputs.folder),
             lambda: load_refund_files(refund_files, outputs.folder),
-            lambda: _quarantine(order_json.unreadable_files(parsed), outputs.folder, "orders"),
+            lambda: _quarantine_orders(parsed, outputs.folder),
         )
         orders = order_json.order_rows(parsed)
         orders = orders.withColumn("order_pos", F.struct("path", "order_pos"))
@@ -123,6 +122,29 @@ def daily_sales_from_files(
     return money_as_double(outputs.daily_city_sales.read())
 
 
+def _units_of_any_size() -> Column:
+    """The summed quantities of a parsed basket, or null if that is beyond 64 bits."""
+    wide = "decimal(38, 0)"
+
+    def with_item(so_far: Column, item: Column) -> Column:
+        written = F.coalesce(item["oversized"]["qty"], item["qty"].cast("string"), F.lit("0"))
+        return F.try_add(so_far, written.try_cast(wide))
+
+    items = F.coalesce("items", F.array())
+    return F.aggregate(items, F.lit(0).cast(wide), with_item).try_cast(COUNT)
+
+
+def _value_of_any_size() -> Column:
+    """The value of a parsed basket as a double, with the items that are too large to book."""
+
+    def with_item(so_far: Column, item: Column) -> Column:
+        price = F.round(item["unit_price"].cast("double"), 2)
+        return so_far + or_zero(item["qty"].cast("double") * price)
+
+    booked = basket_value().cast("double")
+    return F.aggregate(F.coalesce("items.oversized", F.array()), booked, with_item)
+
+
 def _load_csv(
     csv_files: DataFrame,
     schema: StructType,
@@ -145,5 +167,11 @@ def _store(rows: DataFrame, set_aside: DataFrame, folder: str, name: str) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _quarantine_orders(parsed: DataFrame, folder: str) -> None:
+    items = order_json.oversized_items(order_json.order_rows(parsed))
+    _quarantine(order_json.unreadable_files(parsed), folder, "orders")
+    _quarantine(items, folder, "order_items")
+
+
 def _quarantine(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.parquet(f"{folder}/quarantine/{name}", "overwrite")

@@ -51,7 +51,7 @@ REJECTED_ITEMS = columns(
     batch_date=DATE,
     sku=TEXT,
     qty=COUNT,
-    unit_price=PARSED_PRICE,
+    unit_price=MONEY,
     order_id=TEXT,
     customer_id=TEXT,
     channel=TEXT,

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import MalformedInputError
-from tillbook.functions import delimited
+from tillbook.functions import delimited, unused_name
 from tillbook.functions.money import parse_amount
 from tillbook.functions.times import iso_time
-from tillbook.schemas import COUNT, TEXT
+from tillbook.schemas import COUNT, TEXT, columns
+from tillbook.storage.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Only finding where its records end takes one task per file. They are parsed in pieces this long.
@@ -62,16 +63,33 @@ def over_long_records(records: DataFrame) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, names: Sequence[str], required: Sequence[str]
 ) -> DataFrame:
-    """Stream one export from storage, with the columns `names` as text.
+    """Read one export from storage, with the columns `names` as text.
 
-    `path` is a file of any size, or a folder of parts that share a header and are read in
-    parallel. An export that lacks one of the `required` columns is refused.
+    `path` is a file of any size, or a folder of parts that share a header. A file is split over
+    tasks unless a quoted field spans lines. An export is refused if it lacks one of the `required`
+    columns, or if a record has more fields than the header, as when a decimal comma is not quoted.
     """
-    texts = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    spans_lines = not spark.read.text(path).where(
+        delimited.ends_in_quotes(F.col("value"))
+    ).isEmpty()
+    options = {"header": True, "multiLine": spans_lines, "escape": '"', "enforceSchema": False}
+    texts = spark.read.options(**options).csv(path)
     absent = [name for name in names if name not in texts.columns]
     if lacking := [name for name in required if name in absent]:
         raise MalformedInputError(f"{path} has no column {', '.join(lacking)}")
-    return texts.withColumns({name: F.lit(None).cast(TEXT) for name in absent}).select(*names)
+    # Spark keeps the text of a record that does not fit, but only if it parses all columns.
+    misfit = unused_name("misfit", texts)
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=misfit, columnPruning=False)
+    too_long = F.array_size(delimited.fields(F.col(misfit))) > len(texts.columns)
+    records = materialize(
+        reader.schema(columns(**dict.fromkeys([*texts.columns, misfit], TEXT)))
+        .csv(path)
+        .withColumns({name: F.lit(None).cast(TEXT) for name in absent})
+        .select(*names, too_long.alias("too_long"))
+    )
+    if count := records.where("too_long").count():
+        raise MalformedInputError(f"{path} has {count} record(s) with more fields than its header")
+    return records.drop("too_long")
 
 
 def typed_customers(records: DataFrame) -> DataFrame:

@@ -1,25 +1,34 @@
 """The rows that each selection and business rule lets through."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.days import batch_span
+from tillbook.days import batch_span, parse_day
+from tillbook.errors import MissingInputError
 from tillbook.functions.baskets import item_count
 from tillbook.functions.money import money_as_double
 from tillbook.functions.paths import order_file_date
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import FEED_POSITION
 from tillbook.operators.revenue import enriched_lines
+from tillbook.plans.consolidation import day_before
 from tillbook.sources import order_json, sql_dump
 from tillbook.sources.tables import Tables
 
 _LINE_KEY = (*FEED_POSITION, "item_pos")
 
 
-def scan_orders_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders in the newest day's JSON files. Files are chosen by name before any is parsed."""
+def scan_orders_for_date(
+    spark: SparkSession, data_dir: str, day: date | str | None = None
+) -> DataFrame:
+    """The orders in the JSON files of one day, by default the newest. A day without a file fails.
+
+    Files are chosen by name before any is parsed.
+    """
     dated = Tables(spark, data_dir)["order_files"].withColumn("batch_date", order_file_date("path"))
-    chosen = dated.where(F.col("batch_date") == batch_span(dated).last)
+    chosen = _delivered_on(dated, None if day is None else parse_day(day))
     return _headers(order_json.order_rows(order_json.parse_order_files(chosen)))
 
 
@@ -39,10 +48,15 @@ def scan_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def select_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a morning run on the day after the feed's latest file picks up."""
-    feed = _feed(spark, data_dir)
-    return _headers(feed.where(F.col("batch_date") == batch_span(feed).last))
+def select_previous_day(
+    spark: SparkSession, data_dir: str, run_date: date | str | None = None
+) -> DataFrame:
+    """The rows that a morning run picks up, by default on the day after the feed's latest file.
+
+    It fails, as the run would, if the day before `run_date` has no file.
+    """
+    day = None if run_date is None else day_before(run_date)
+    return _headers(_delivered_on(_feed(spark, data_dir), day))
 
 
 def filter_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +126,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _headers(orders: DataFrame) -> DataFrame:
     return orders.withColumn("item_count", item_count()).drop("items")
+
+
+def _delivered_on(rows: DataFrame, day: date | None) -> DataFrame:
+    chosen = rows.where(F.col("batch_date") == (day or batch_span(rows).last))
+    if day and chosen.isEmpty():
+        raise MissingInputError(f"There is no order file for {day}")
+    return chosen
