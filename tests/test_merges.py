@@ -19,6 +19,7 @@ from tests.support import (
     stopping_at,
     write_tables,
 )
+from tillbook.errors import MissingInputError
 from tillbook.plans import duckdb_sql
 from tillbook.plans.consolidation import consolidate
 from tillbook.plans.corrections import late_refund_restatement, merge_resent_orders, restate_refunds
@@ -136,3 +137,19 @@ def test_exports_applied_one_by_one_equal_exports_applied_at_once(spark, tmp_pat
     statement = getattr(duckdb_sql, job.__name__.upper())
     assert_matches_sql(job(spark, data_dir, output_dir), data_dir, statement)
     assert file_states(output_dir) == applied
+
+
+@pytest.mark.parametrize("job", [customer_master_upsert, customer_version_history])
+def test_late_exports_give_the_table_of_a_fresh_run(spark, tmp_path, output_dir, job):
+    def exported(account, day, row_pos=0):
+        return [{**customer(account), "snapshot_date": day, "row_pos": row_pos}]
+
+    data_dir = write_tables(tmp_path / "in", customer_snapshots=exported("a", THIRD_DAY))
+    job(spark, data_dir, output_dir)
+    for late in (exported("b", NEXT_DAY), exported("c", THIRD_DAY, row_pos=1)):
+        add_file(data_dir, "customer_snapshots", late)
+        statement = getattr(duckdb_sql, job.__name__.upper())
+        assert_matches_sql(job(spark, data_dir, output_dir), data_dir, statement)
+    pruned_dir = write_tables(tmp_path / "pruned", customer_snapshots=exported("d", DAY))
+    with pytest.raises(MissingInputError, match="needs a rebuild"):
+        job(spark, pruned_dir, output_dir)

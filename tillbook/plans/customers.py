@@ -1,11 +1,13 @@
 """Jobs on the earlier customer exports, which hold the history that today's export lacks."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import distinct_days, on_days
+from tillbook.errors import MissingInputError
 from tillbook.functions.money import money_as_double
 from tillbook.operators.revenue import daily_summary, order_revenue
 from tillbook.operators.snapshots import (
@@ -31,20 +33,36 @@ Merge = Callable[[DataFrame, DataFrame, Sequence[date]], DataFrame]
 
 
 def apply_snapshots(
-    table: DatedTable, merge: Merge, snapshots: DataFrame, days: Sequence[date]
+    table: DatedTable, merge: Merge, snapshots: DataFrame, sizes: Mapping[date, int]
 ) -> None:
-    """Merge the exports of `days` into a stored table. Those it has seen already are skipped."""
+    """Merge exports into a stored table, given the number of rows of each date.
+
+    The table's log keeps these numbers. Exports after all that it has seen are merged on top. If an
+    earlier one comes late or has changed in size, the table is rebuilt, which needs all exports.
+    """
     updates = TableUpdates(table)
-    applied_through = updates.recover().notes.get("through", "")
-    days = [day for day in days if day.isoformat() > applied_through]
-    if not days:
+    logged = json.loads(updates.recover().notes.get("exports", "{}"))
+    applied = {date.fromisoformat(day): rows for day, rows in logged.items()}
+    if not (due := sorted(day for day in sizes if sizes[day] != applied.get(day))):
         return
-    records, through = snapshot_records(on_days(snapshots, days, "snapshot_date")), max(days)
-    if applied_through:
-        rows = merge(table.read(), records, days)
-        updates.rewrite(rows, table.days(), through=through.isoformat())
+    exports = json.dumps({day.isoformat(): rows for day, rows in {**applied, **sizes}.items()})
+    on_top = bool(applied) and due[0] > max(applied)
+    if not on_top and (gone := applied.keys() - sizes.keys()):
+        raise MissingInputError(f"The export of {due[0]} needs a rebuild, but {min(gone)} is gone")
+    days = due if on_top else sorted(sizes)
+    records = snapshot_records(on_days(snapshots, days, "snapshot_date"))
+    rows = merge(table.read(None if on_top else []), records, days)
+    if applied:
+        updates.rewrite(rows, table.days(), exports=exports)
     else:
-        updates.create(merge(table.read([]), records, days), through=through.isoformat())
+        updates.create(rows, exports=exports)
+
+
+def orders_as_of_snapshots(feed: DataFrame, snapshots: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The order history, with each day's customers taken from the export then in force."""
+    in_force = snapshot_in_force("batch_date", distinct_days(snapshots, "snapshot_date"))
+    feed = feed.withColumn("snapshot_date", in_force)
+    return order_revenue(feed, snapshots, refunds, ("customer_id", "snapshot_date"))
 
 
 def customer_master_upsert(
@@ -72,17 +90,17 @@ def customer_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary with each customer's city and active flag as they were on the day."""
     tables = Tables(spark, data_dir)
-    snapshots = tables["customer_snapshots"]
-    in_force = snapshot_in_force("batch_date", distinct_days(snapshots, "snapshot_date"))
-    feed = tables["order_feed"].withColumn("snapshot_date", in_force)
-    orders = order_revenue(feed, snapshots, tables["refunds"], ("customer_id", "snapshot_date"))
+    orders = orders_as_of_snapshots(
+        tables["order_feed"], tables["customer_snapshots"], tables["refunds"]
+    )
     return money_as_double(daily_summary(orders))
 
 
 def _catch_up(table: DatedTable, merge: Merge, data_dir: str) -> DataFrame:
-    """Load any backlog of exports in one pass, and then the latest export on top of it."""
+    """A new table gets any backlog of exports in one pass, and then the latest on top of it."""
     snapshots = Tables(table.spark, data_dir)["customer_snapshots"]
-    days = distinct_days(snapshots, "snapshot_date")
-    apply_snapshots(table, merge, snapshots, days[:-1])
-    apply_snapshots(table, merge, snapshots, days[-1:])
+    sizes = sorted(snapshots.groupBy("snapshot_date").count().collect())
+    if not table.exists():
+        apply_snapshots(table, merge, snapshots, dict(sizes[:-1]))
+    apply_snapshots(table, merge, snapshots, dict(sizes))
     return table.read()
