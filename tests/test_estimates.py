@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import run_sql
+from tests.support import DAY, feed, item, order, run_sql, write_tables
 from tillbook.operators.duckdb_sql import CONSOLIDATION, SALES
 from tillbook.reports.estimates import (
     approx_heavy_skus,
@@ -60,3 +60,14 @@ def test_heavy_articles_are_all_found_and_closely_counted(spark, data_dir):
             assert lines >= 0.005 * week_lines
             assert abs(estimate - lines) <= 0.0025 * week_lines
     assert not reported
+
+
+def test_heavy_articles_stand_out_among_far_more_than_are_tracked(spark, tmp_path):
+    def basket(number):
+        skus = [f"rare{number}-{n}" for n in range(98)] + ["heavy", f"light{number % 3}"]
+        return order(f"o{number}", *[item(1, 1, sku) for sku in skus])
+
+    data_dir = write_tables(tmp_path, order_feed=feed(*map(basket, range(1000))))
+    ((week, sku, week_lines, estimate),) = approx_heavy_skus(spark, data_dir).collect()
+    assert week <= DAY and (sku, week_lines) == ("heavy", 100_000)
+    assert estimate == pytest.approx(1000, abs=250)

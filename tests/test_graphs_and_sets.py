@@ -128,6 +128,17 @@ def test_frequent_sets_grow_to_any_size(spark, tmp_path):
     assert_rows(frequent_sku_sets(spark, shop_with_baskets(tmp_path, baskets)), expected)
 
 
+def test_a_basket_of_a_thousand_frequent_articles(spark, tmp_path):
+    articles = [f"s{n:03}" for n in range(1000)]
+    baskets = [articles, *[articles[:3]] * 4, *[[sku] for sku in articles[3:] for _ in range(4)]]
+    data_dir = shop_with_baskets(tmp_path, baskets)
+    found = frequent_sku_sets(spark, data_dir).select("skus")
+    assert_rows(
+        found, [("|".join(skus),) for n in (2, 3) for skus in combinations(articles[:3], n)]
+    )
+    assert_is_page_rank(sku_copurchase_rank(spark, data_dir), baskets)
+
+
 def test_page_rank_of_ordinary_sales(spark, small_dir):
     assert_is_page_rank(sku_copurchase_rank(spark, small_dir), baskets_in(small_dir))
 

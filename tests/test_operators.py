@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tillbook.days import Span
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, semi_join
 from tillbook.operators.quantiles import lower_median, percentile, value_places
 from tillbook.operators.sequences import in_sequence
 from tillbook.operators.series import fill_calendar
@@ -59,6 +59,12 @@ def test_lookup_matches_keys_of_different_widths_and_keeps_clashing_columns(spar
     assert_rows(lookup(facts, spark.range(1).toDF("key"), ["key"]), [(0, "mine")])
 
 
+def test_semi_join_equals_a_plain_one(spark):
+    rows = skewed(spark, 20_000, hot_key=7)
+    keys = spark.range(90).selectExpr("int(nullif(id % 30 * 7, 14)) AS key")
+    assert_rows(semi_join(rows, keys, ["key"]), rows.join(keys, "key", "left_semi").collect())
+
+
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
 def test_in_sequence_equals_a_window(spark, partition_by):
     rows = skewed(spark, 3_000, hot_key=7).selectExpr(

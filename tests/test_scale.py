@@ -1,17 +1,30 @@
 """Properties of the plans that decide whether a job holds up on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-
-from tests.support import DAY, add_file, assert_rows, customer, feed, item, order, refund
+from pyspark.sql import functions as F
+
+from tests.support import (
+    DAY,
+    add_file,
+    assert_rows,
+    customer,
+    feed,
+    item,
+    order,
+    refund,
+    table_rows,
+)
 from tillbook.catalog import jobs
+from tillbook.operators import itemsets
+from tillbook.operators.revenue import order_totals
 from tillbook.plans.consolidation import clean_orders
 from tillbook.sources.inputs import read_inputs
 from tillbook.sources.tables import Tables
-from tillbook.storage.sizes import on_all_cores
-from tillbook.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tillbook.storage.workspace import SHARED_FOLDER_SETTING, Passes, materialize, shared_folder
 
 JOBS = jobs()
 SINGLE_PASS_JOBS = [
@@ -38,9 +51,57 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def tally(spark):
+    """Counts the rows that pass a point in all executions of all plans, not only in the last."""
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+    return SimpleNamespace(seen=seen, at=lambda rows: rows.where(counted()))
+
+
+@pytest.fixture
+def feed_scans(small_dir, tally, monkeypatch):
+    read = Tables.__getitem__
+
+    def tallied(tables, name):
+        return tally.at(read(tables, name)) if name == "order_feed" else read(tables, name)
+
+    monkeypatch.setattr(Tables, "__getitem__", tallied)
+    return lambda: tally.seen.value / len(table_rows(small_dir, "order_feed"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        # Once for the dates alone, once for the rejects and once for the revenue.
+        ("daily_sales", 3),
+        ("daily_sales_keep_first", 3),
+        ("daily_sales_previous_day", 3),
+        ("sales_cube", 1),
+        ("customer_order_sequence", 1),
+    ],
+)
+def test_how_often_a_whole_job_reads_the_feed(spark, small_dir, feed_scans, name, scans):
+    JOBS[name](spark, small_dir).collect()
+    assert feed_scans() == scans
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["sku_pair_affinity", "sku_copurchase_rank"])
+def test_pairs_are_formed_once(spark, tmp_path, tally, monkeypatch, name):
+    baskets = [order(f"o{n}", *[item(1, 1, sku) for sku in "abc"]) for n in range(5)]
+    add_file(tmp_path, "order_feed", feed(*baskets))
+    add_file(tmp_path, "customers", [customer("c1")])
+    pairs = itemsets._pairs_in_baskets
+    monkeypatch.setattr(itemsets, "_pairs_in_baskets", lambda *given: tally.at(pairs(*given)))
+    JOBS[name](spark, str(tmp_path)).collect()
+    assert tally.seen.value == 15
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", SINGLE_PASS_JOBS)
-def test_reports_read_the_feed_once_and_only_what_they_need(spark, small_dir, plan_of, name):
+def test_the_plan_of_a_report_has_one_narrow_scan_of_the_feed(spark, small_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert plan.count("order_feed.parquet") == 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)
@@ -50,7 +111,8 @@ def test_reports_read_the_feed_once_and_only_what_they_need(spark, small_dir, pl
 
 def test_the_day_and_the_business_rules_reach_the_scans(spark, small_dir, plan_of):
     day = read_inputs(spark, small_dir).days[-1]
-    plan = plan_of(clean_orders(read_inputs(spark, small_dir, [day])))
+    inputs = read_inputs(spark, small_dir, [day])
+    plan = plan_of(order_totals(inputs.orders, inputs.customers))
     pushed = " ".join(re.findall("PushedFilters: (.*)", plan))
     for condition in (f"batch_date,{day}", "payment_status,paid", "is_active,true"):
         assert f"EqualTo({condition})" in pushed
@@ -63,20 +125,20 @@ def test_a_feed_stored_by_day_is_read_only_for_the_day_of_the_run(spark, tmp_pat
     orders.write.partitionBy("batch_date").parquet(str(tmp_path / "order_feed.parquet"))
     add_file(tmp_path, "customers", [customer("c1")])
     add_file(tmp_path, "refunds", [refund("r", "A", -1), refund("s", "B", -1)])
-    history = clean_orders(read_inputs(spark, str(tmp_path), [DAY]))
-    assert re.search(rf"PartitionFilters: .*{DAY}", plan_of(history))
-    assert "LessThanOrEqual(order_id,A)" in plan_of(history)
+    inputs = read_inputs(spark, str(tmp_path), [DAY])
+    assert re.search(rf"PartitionFilters: .*{DAY}", plan_of(inputs.orders))
+    history = clean_orders(inputs)
+    assert re.search("(?s)HashAggregate.*LeftSemi", plan_of(history).partition("\n\n")[0])
     assert_rows(history.select("order_id", "net_revenue"), [("A", 4.0)])
 
 
-def test_only_a_scan_with_too_few_splits_for_its_size_is_dealt_out(spark):
-    def stored(rows):
-        return materialize(spark.range(rows, numPartitions=1).selectExpr("id", "xxhash64(id)"))
-
-    tiny, lumpy = stored(10), stored(200_000)
-    assert on_all_cores(tiny, ["id"]) is tiny
-    tasks = on_all_cores(lumpy, ["id"]).selectExpr("spark_partition_id()").distinct().count()
-    assert tasks == spark.sparkContext.defaultParallelism
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    paths = [Path(path.removeprefix("file:")) for path in first.inputFiles()]
+    assert all(path.exists() for path in paths)
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert not any(path.exists() for path in paths)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import Passes, materialize
 
 _UNHASHED_PASSES = 3
 
@@ -35,13 +35,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
     compare fresh hashes, which removes a constant share of the nodes of any graph (Bögeholz,
     Brand and Todor, 2020), so even one long chain needs only a logarithmic number of passes.
     """
-    moves = []
-    while not (edges := materialize(_simplified(edges))).isEmpty():
+    moves, passes = [], Passes()
+    while not (edges := passes.store(_simplified(edges))).isEmpty():
         moves.append(_lowest_neighbours(edges, pass_no=len(moves)))
         edges = _moved(_moved(edges, "source", moves[-1]), "target", moves[-1])
     labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
-        labels = materialize(_moved(move, "label", labels))
+        labels = passes.store(_moved(move, "label", labels))
     if len(moves) < _UNHASHED_PASSES:
         return labels.toDF("node", "component")
     components = labels.groupBy("label").agg(F.min("node").alias("component"))
@@ -49,44 +49,48 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
+    nodes: DataFrame, cliques: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """Each `node` with its number of `neighbours` and its `score` in an undirected graph.
+    """Each `node` with its `score` in a graph whose links are the pairs within `cliques`.
 
-    `edges` holds `source`, `target` and `weight`, each pair once. The scores add up to 1, and each
-    is within `tolerance` of its limit, relatively.
+    A clique has an id `clique` and its distinct `nodes`; two nodes are linked once for each clique
+    that they share. No pair is formed: what a node gets from a clique is the clique's total less
+    its own part. The scores add up to 1, and each is within `tolerance` of its limit, relatively.
 
     They are proportional to the solution of `rank = 1 + damping * incoming rank`. If no node's
     equation is off by more than e, every rank is within a factor 1 ± e of that solution, and
     scaling them to a sum of 1 at most doubles the error.
     """
-    ranks = _solve_ranks(both_ways(materialize(edges)), damping, tolerance / (2 + tolerance))
-    ranked = nodes.join(ranks, "node", "left").fillna({"neighbours": 0, "rank": 1.0})
+    members = cliques.where(F.size("nodes") > 1).select(
+        "clique", (F.size("nodes") - 1).alias("others"), F.explode("nodes").alias("node")
+    )
+    ranks = _solve_ranks(members, damping, tolerance / (2 + tolerance))
+    ranked = nodes.join(ranks, "node", "left").fillna({"rank": 1.0})
     score = F.try_divide("rank", F.lit(ranked.agg(total("rank")).first()[0]))
-    return ranked.select("node", "neighbours", score.alias("score"))
+    return ranked.select("node", score.alias("score"))
 
 
-def _solve_ranks(links: DataFrame, damping: float, largest_residual: float) -> DataFrame:
+def _solve_ranks(members: DataFrame, damping: float, largest_residual: float) -> DataFrame:
     """Solve the rank equations by conjugate gradients (Chronopoulos and Gear, 1989).
 
     In terms of rank per unit of link weight the equations are symmetric. That lets this method
     finish in a few passes, where repeating the walk takes dozens on chains and stars.
     """
     rank, residual, strength = F.col("rank"), F.col("residual"), F.col("strength")
-    state = materialize(
-        links.groupBy(F.col("source").alias("node")).agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
-    ).withColumns({"residual": F.lit(1.0), **dict.fromkeys(["rank", "move", "effect"], F.lit(0.0))})
+    passes, clique = Passes(), Window.partitionBy("clique")
+    start = {"residual": F.lit(1.0), **dict.fromkeys(["rank", "move", "effect"], F.lit(0.0))}
+    state = passes.store(members.groupBy("node").agg(F.sum("others").alias("strength")))
+    state = state.withColumns(start)
     last_norm, step, worst = math.inf, 1.0, 1.0
     while worst > largest_residual:
-        offers = state.select(F.col("node").alias("source"), (residual / strength).alias("offer"))
+        offers = state.select("node", (residual / strength).alias("offer"))
         incoming = (
-            lookup(links, offers, ["source"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("offer") * F.col("weight")).alias("incoming"))
+            lookup(members, offers, ["node"])
+            .withColumn("from_others", F.sum("offer").over(clique) - F.col("offer"))
+            .groupBy("node")
+            .agg(F.sum("from_others").alias("incoming"))
         )
-        state = materialize(state.join(incoming, "node"))
+        state = passes.store(state.join(incoming, "node"))
         response = residual - damping * F.col("incoming")
         norm, curvature = state.agg(
             total(residual * residual / strength), total(response * residual / strength)
@@ -99,7 +103,7 @@ def _solve_ranks(links: DataFrame, damping: float, largest_residual: float) -> D
         moved = {"rank": rank + step * move, "residual": residual - step * effect}
         state = state.withColumns({"move": move, "effect": effect, **moved}).drop("incoming")
         worst = state.agg(F.max(F.abs(residual))).first()[0]
-    return state.select("node", "neighbours", "rank")
+    return state.select("node", "rank")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

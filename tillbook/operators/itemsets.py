@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.baskets import accepted_skus
 from tillbook.functions.money import total
 from tillbook.operators.joins import lookup
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import Passes, materialize
 
 # No task counts more of one basket at a time than a tile of this many by this many articles.
 TILE_SIDE = 64
@@ -36,24 +36,8 @@ def pair_counts(baskets: DataFrame, common: DataFrame | None = None) -> DataFram
     tiles, which are dealt out over the cluster. Given the `common` articles, it first loses all
     others, and only the counts of common pairs are complete.
     """
-    size = F.array_size("skus")
-    small, large = baskets.where(size <= TILE_SIDE), baskets.where(size > TILE_SIDE)
-    tiles = (
-        (large if common is None else _restricted(large, common))
-        .select("skus", F.explode(F.sequence(F.lit(1), size, F.lit(TILE_SIDE))).alias("i"))
-        .select("skus", "i", F.explode(F.sequence("i", size, F.lit(TILE_SIDE))).alias("j"))
-        .select(F.slice("skus", "i", TILE_SIDE), F.slice("skus", "j", TILE_SIDE))
-        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
-    )
-    return (
-        small.select(F.col("skus").alias("a"), F.col("skus").alias("b"))
-        .union(tiles)
-        .select(F.explode("a").alias("sku_a"), "b")
-        .select("sku_a", F.explode("b").alias("sku_b"))
-        .where(F.col("sku_a") < F.col("sku_b"))
-        .groupBy("sku_a", "sku_b")
-        .agg(F.count("*").alias("baskets_both"))
-    )
+    pairs = _pairs_in_baskets(baskets, common)
+    return pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("baskets_both"))
 
 
 def frequent_pairs(baskets: DataFrame, least_baskets: int) -> DataFrame:
@@ -69,23 +53,46 @@ def frequent_pairs(baskets: DataFrame, least_baskets: int) -> DataFrame:
 def frequent_sets(baskets: DataFrame, least_baskets: int) -> DataFrame:
     """All sets of two or more `skus` that share at least so many `baskets`.
 
-    Sets grow by one article per pass. A row stands for a frequent set within a basket, with the
-    `rest` of the basket that could extend it, and only the rows of frequent sets go on.
+    The pairs come from `pair_counts`. Larger sets grow by one article per pass. A row stands for a
+    frequent set within a basket, with the `rest` that could extend it: only those later articles of
+    the basket that form a frequent pair with the set's first.
     """
+    common = article_counts(baskets, least_baskets)
+    pairs = materialize(pair_counts(baskets, common).where(F.col("baskets_both") >= least_baskets))
+    levels, passes = [pairs.select(F.array("sku_a", "sku_b"), "baskets_both")], Passes()
     growing = _extended(
-        _restricted(baskets, article_counts(baskets, least_baskets))
-        .where(F.array_size("skus") > 1)
-        .groupBy(F.col("skus").alias("rest"))
+        lookup(_pairs_in_baskets(baskets, common), pairs, ["sku_a", "sku_b"], how="left_semi")
+        .groupBy("order_id", "sku_a")
+        .agg(F.sort_array(F.collect_list("sku_b")).alias("rest"))
+        .where(F.array_size("rest") > 1)
+        .groupBy(F.array("sku_a").alias("skus"), "rest")
         .agg(F.count("*").alias("baskets"))
-        .withColumn("skus", F.array().cast("array<string>"))
     )
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        candidates = _extended(materialize(growing.where(F.array_size("rest") > 0)))
+    while not levels[-1].isEmpty():
+        candidates = _extended(passes.store(growing.where(F.array_size("rest") > 0)))
         counts = candidates.groupBy("skus").agg(total("baskets").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= least_baskets)))
         growing = lookup(candidates, levels[-1], ["skus"], how="left_semi")
-    return reduce(DataFrame.union, levels)
+    return reduce(DataFrame.union, levels).toDF("skus", "baskets")
+
+
+def _pairs_in_baskets(baskets: DataFrame, common: DataFrame | None) -> DataFrame:
+    size = F.array_size("skus")
+    small, large = baskets.where(size <= TILE_SIDE), baskets.where(size > TILE_SIDE)
+    tiles = (
+        (large if common is None else _restricted(large, common))
+        .withColumn("i", F.explode(F.sequence(F.lit(1), size, F.lit(TILE_SIDE))))
+        .withColumn("j", F.explode(F.sequence("i", size, F.lit(TILE_SIDE))))
+        .select("order_id", F.slice("skus", "i", TILE_SIDE), F.slice("skus", "j", TILE_SIDE))
+        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    )
+    return (
+        small.select("order_id", F.col("skus").alias("a"), F.col("skus").alias("b"))
+        .union(tiles)
+        .select("order_id", F.explode("a").alias("sku_a"), "b")
+        .select("order_id", "sku_a", F.explode("b").alias("sku_b"))
+        .where(F.col("sku_a") < F.col("sku_b"))
+    )
 
 
 def _restricted(baskets: DataFrame, articles: DataFrame) -> DataFrame:

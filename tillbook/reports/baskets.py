@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio
+from tillbook.functions.money import or_zero, ratio
 from tillbook.operators.graphs import page_rank
 from tillbook.operators.itemsets import (
     article_counts,
@@ -49,8 +49,14 @@ def bundle_candidates(baskets: DataFrame, least_baskets: int = 5, one_in: int =
 def copurchase_centrality(baskets: DataFrame) -> DataFrame:
     """PageRank of the articles, linked by the number of baskets that they share."""
     articles = article_counts(baskets).select(F.col("sku").alias("node"))
-    links = pair_counts(baskets).toDF("source", "target", "weight")
-    return page_rank(articles, links).withColumnRenamed("node", "sku")
+    cliques = baskets.select("order_id", "skus").toDF("clique", "nodes")
+    linked = pair_counts(baskets).select(F.explode(F.array("sku_a", "sku_b")).alias("sku"))
+    return (
+        page_rank(articles, cliques)
+        .withColumnRenamed("node", "sku")
+        .join(linked.groupBy("sku").count(), "sku", "left")
+        .select("sku", or_zero("count").alias("neighbours"), "score")
+    )
 
 
 def sku_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

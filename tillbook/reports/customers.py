@@ -4,19 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.days import Span
-from tillbook.functions.money import money_as_double, ratio, total
-from tillbook.functions.times import day_of, hours, seconds_between, week_of
+from tillbook.functions.money import money_as_double, or_zero, ratio, total
+from tillbook.functions.times import day_of, seconds_between, week_of
+from tillbook.operators.joins import lookup
 from tillbook.operators.quantiles import value_at, value_places
 from tillbook.operators.sales import located, timed
 from tillbook.operators.sequences import in_sequence
 from tillbook.operators.series import fill_calendar
-from tillbook.schemas import COUNT, MONEY
+from tillbook.schemas import COUNT, TIME
 from tillbook.sources.sales import read_net_sales, read_sales, read_span
 from tillbook.storage.workspace import materialize
 
 ACTIVITY_PERIODS = (1, 7, 28)
 # A customer is in a tier if those ranked before it hold less than this percentage of the net.
 TIER_LIMITS = {"A": 80, "B": 95}
+_HOUR_SECONDS = 3600
+_WEEK_SECONDS = 168 * _HOUR_SECONDS
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def rfm_scores(net_sales: DataFrame, levels: int = 5) -> DataFrame:
@@ -75,43 +79,69 @@ def weekly_cohorts(net_sales: DataFrame) -> DataFrame:
     )
 
 
-def order_sequence(sales: DataFrame) -> DataFrame:
+def order_sequence(sales: DataFrame, most_sales_per_window: int = 10_000) -> DataFrame:
     """Each sale's number, gap, lifetime gross and gross of the seven days before it.
 
-    The seven-day sum is a running total too: just after its own instant a sale enters the total,
-    and just after 168 hours it leaves again. That needs no window frame over a customer's sales,
-    so an account of any size is spread over many tasks.
+    The seven-day sum is what was sold before the sale, less what has expired: each sale is also an
+    event 168 hours later. So all figures are running totals of one window, after one shuffle. An
+    account with more than `most_sales_per_window` sales gets a window for each hour, and what that
+    carries over comes from the totals of the hours before.
     """
-
-    def event(time: Column, is_sale: bool, recent_change: Column) -> Column:
-        return F.struct(
-            time.alias("time"),
-            F.lit(is_sale).alias("is_sale"),
-            recent_change.cast(MONEY).alias("recent_change"),
+    key, second, gross = ["customer_id", "hour"], F.col("second"), F.col("gross")
+    sales = materialize(timed(sales).select("order_id", "customer_id", "created_at", "gross"))
+    busy = materialize(
+        sales.groupBy("customer_id").count().where(f"count > {most_sales_per_window}")
+    )
+    placed = seconds_between(F.lit("1970-01-01").cast(TIME), "created_at").cast(COUNT)
+    is_sale = F.col("delay") == 0
+
+    def events(how: str) -> DataFrame:
+        return (
+            lookup(sales, busy, ["customer_id"], how)
+            .withColumn("delay", F.explode(F.lit([0, _WEEK_SECONDS])))
+            .withColumn("second", placed + F.col("delay"))
+            .withColumn(
+                "hour", or_zero(F.when(F.col("count") > 0, F.floor(second / _HOUR_SECONDS)))
+            )
         )
 
-    created_at, gross, is_sale = F.col("created_at"), F.col("gross"), F.col("is_sale")
-    events = F.array(
-        event(created_at, True, F.lit(0)),
-        event(created_at, False, gross),
-        event(created_at + hours(168), False, -gross),
-    )
-    rows = (
-        timed(sales)
-        .select("order_id", "customer_id", "gross", F.inline(events))
-        .withColumn("created_at", F.when(is_sale, F.col("time")))
+    measures = {
+        "sales": F.count_if(is_sale),
+        "sold": F.sum(F.when(is_sale, gross)),
+        "expired": F.sum(F.when(~is_sale, gross)),
+        "latest": F.max(F.when(is_sale, second)),
+    }
+    hourly = events("inner").groupBy(*key).agg(*[own.alias(name) for name, own in measures.items()])
+    hours_before = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(*_ALL_BEFORE)
+    carried = hourly.select(
+        *key,
+        *[F.sum(name).over(hours_before).alias(f"carried_{name}") for name in list(measures)[:-1]],
+        F.max("latest").over(hours_before).alias("carried_latest"),
     )
+    in_order = Window.partitionBy(*key).orderBy(second, "delay", "order_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds_before = Window.partitionBy(*key).orderBy(second).rangeBetween(*_ALL_BEFORE)
     running = {
-        "order_no": is_sale.cast("int"),
-        "running_gross": F.when(is_sale, gross),
-        "prior_7d_gross": "recent_change",
+        **{name: own.over(so_far) for name, own in measures.items()},
+        "latest": measures["latest"].over(in_order.rowsBetween(*_ALL_BEFORE)),
+        "sold_before": measures["sold"].over(seconds_before),
     }
-    in_time = ["time", ~is_sale, "order_id"]
-    gap = seconds_between("previous_created_at", created_at).cast(COUNT).alias("gap_seconds")
+
+    def with_carry(name: str, carried_as: str | None = None) -> Column:
+        return or_zero(name) + or_zero(f"carried_{carried_as or name}")
+
     return (
-        in_sequence(rows, ["customer_id"], in_time, running, previous=["created_at"])
+        events("left")
+        .withColumns(running)
         .where(is_sale)
-        .select("order_id", "customer_id", created_at, gross, "order_no", gap, *list(running)[1:])
+        .join(carried, key, "left")
+        .select(
+            *sales.columns,
+            with_carry("sales").alias("order_no"),
+            (second - F.coalesce("latest", "carried_latest")).alias("gap_seconds"),
+            with_carry("sold").alias("running_gross"),
+            (with_carry("sold_before", "sold") - with_carry("expired")).alias("prior_7d_gross"),
+        )
     )
 
 

@@ -41,12 +41,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage, fixes the rows for all later readers and tells the planner their real
     size. The scratch table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    scratch = new_folder(spark, "scratch")
+    return _stored_in(new_folder(rows.sparkSession, "scratch"), rows)
+
+
+class Passes:
+    """Stores the state of a loop, of which only the latest pass is ever read again."""
+
+    def __init__(self):
+        self._scratch: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the scratch table that the last call made."""
+        superseded, self._scratch = self._scratch, new_folder(rows.sparkSession, "scratch")
+        stored = _stored_in(self._scratch, rows)
+        if superseded:
+            file_system, location = files.locate(rows.sparkSession, superseded)
+            file_system.delete(location, True)
+        return stored
+
+
+def _stored_in(scratch: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(scratch)
-    file_system, location = files.locate(spark, scratch)
+    file_system, location = files.locate(rows.sparkSession, scratch)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch)
 
 
 @contextmanager
