@@ -1,5 +1,6 @@
 """The command line, on a folder of raw exports. The files are made up for the tests."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from tests.support import assert_rows, file_states
 from tillbook.cli import main
 from tillbook.plans.outputs import Outputs
+from tillbook.sources.inputs import read_refunds
 
 
 def order_file(day, price=10):
@@ -56,7 +58,11 @@ def test_corrections_reach_the_stored_history(spark, run, exports, output_dir):
     assert run("restate-refunds") == 0
     outputs = Outputs(spark, output_dir)
     assert_rows(outputs.daily_city_sales.read().select("net_revenue_eur"), [(15.5,)])
-    (exports / "orders_2030-01-02.json").write_text(order_file("2030-01-02", price=11))
+    restated = file_states(output_dir)
+    assert run("merge-resent") == 1
+    assert file_states(output_dir) == restated
+    (exports / "order_resends").mkdir()
+    (exports / "order_resends/orders_2030-01-02.json").write_text(order_file("2030-01-02", 11))
     assert run("merge-resent") == 0
     assert_rows(outputs.orders_clean.read().select("net_revenue"), [(17.5,)])
     assert_rows(outputs.daily_city_sales.read().select("net_revenue_eur"), [(17.5,)])
@@ -71,6 +77,34 @@ def test_arriving_json_files_are_published_once(spark, run, exports, output_dir)
     assert Outputs(spark, output_dir).orders_clean.read().count() == 2
     quarantine = spark.read.parquet(f"{output_dir}/quarantine/orders")
     assert_rows(quarantine.select("reason"), [("incomplete_json",)])
+    caught_up = file_states(output_dir)
+    assert run("arrivals") == 0
+    assert file_states(output_dir) == caught_up
+
+
+def test_ordinary_files_do_not_pass_for_resends(run, output_dir):
+    assert run("run", "daily_sales_rerun_append") == 1
+    assert not Path(output_dir).exists()
+
+
+@pytest.mark.parametrize("reason", ['"a, ""b"""', '5" nail', '"two,\nlines"'])
+def test_raw_records_may_be_short_or_quoted(spark, exports, reason):
+    text = f"order_id,amount,reason\nA,-1\n\nB,-2,{reason}\nC,-3\n"
+    (exports / "refunds.csv").write_text(text)
+    (expected,) = next(csv.reader([reason]))
+    assert_rows(
+        read_refunds(spark, str(exports)).select("order_id", "amount", "reason"),
+        [("A", -1.0, None), ("B", -2.0, expected), ("C", -3.0, None)],
+    )
+
+
+def test_files_are_delivered_and_accounts_erased(spark, run, tmp_path, output_dir):
+    assert run("deliver", "2030-01-03") == run("consolidate") == 0
+    assert Path(output_dir, "daily_summary_2030-01-03.csv").read_text().count("\n") == 1
+    spark.sql("SELECT 'c1' AS customer_id").write.parquet(str(tmp_path / "accounts"))
+    assert main(["erase", str(tmp_path / "accounts"), "--output", output_dir]) == 0
+    history = Outputs(spark, output_dir).orders_clean.read()
+    assert_rows(history.select("customer_id", "net_revenue"), [(None, 18.5)])
 
 
 @pytest.mark.parametrize(
@@ -80,6 +114,8 @@ def test_arriving_json_files_are_published_once(spark, run, exports, output_dir)
         ("orders_2030-01-02.json", ""),
         ("customers.csv", "customer_id;city;is_active\nc1;Pau;1\n"),
         ("refunds.csv", ""),
+        ("refunds.csv", "order_id,amount\nA,-1,50\n"),
+        ("refunds.csv", 'order_id,amount\n"two\nlines",-1\nA,-1,,50\n'),
     ],
 )
 def test_unreadable_input_fails_before_writing(run, exports, output_dir, caplog, name, content):

@@ -13,6 +13,8 @@ from tillbook.days import parse_day
 from tillbook.errors import InputError, MissingInputError
 from tillbook.plans.consolidation import Duplicates, Mode, consolidate, morning_run
 from tillbook.plans.corrections import merge_resent_orders, restate_refunds
+from tillbook.plans.delivery import deliver_files, delivered_files
+from tillbook.plans.erasure import erase_accounts
 from tillbook.plans.history import query_history
 from tillbook.plans.outputs import Outputs
 from tillbook.plans.reruns import resume
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in sorted(catalog.jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    if args.command == "consolidate" and args.last_day and args.last_day < args.first_day:
+    if getattr(args, "last_day", None) and args.last_day < args.first_day:
         parser.error("the last day is before the first")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -66,8 +68,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     by_date = command("consolidate", _consolidate, reads, stores, duplicates, mode)
-    by_date.add_argument("first_day", nargs="?", type=_day, help="default: all delivered days")
-    by_date.add_argument("last_day", nargs="?", type=_day, help="default: the first day")
+    for dated in (by_date, command("deliver", _deliver_files, reads, stores, shows)):
+        dated.add_argument("first_day", nargs="?", type=_day, help="default: all delivered days")
+        dated.add_argument("last_day", nargs="?", type=_day, help="default: the first day")
     by_date.add_argument("--skip-missing-days", action="store_true")
     morning = command("morning", _morning, reads, stores, duplicates, mode)
     morning.add_argument("--run-date", type=_day, help="default: today in the shop's time zone")
@@ -75,6 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     command("arrivals", _arrivals, reads, stores, duplicates)
     command("restate-refunds", _restate_refunds, reads, stores)
     command("merge-resent", _merge_resent, reads, stores, duplicates, shows)
+    erase = command("erase", _erase, stores)
+    erase.add_argument("accounts", help="Parquet table with the customer_id of each account")
     command("sql", _sql, stores, shows).add_argument("statement")
     run = command("run", _run, reads, shows)
     run.add_argument("job", type=_job)
@@ -111,6 +116,12 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _deliver_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write summaries and rejects as plain dated files, and show their control totals."""
+    deliver_files(spark, args.input, args.output, args.first_day, args.last_day)
+    _deliver(delivered_files(spark, args.output), args.save)
+
+
 def _morning(spark: SparkSession, args: argparse.Namespace) -> None:
     """Consolidate and publish yesterday's file."""
     morning_run(
@@ -140,6 +151,13 @@ def _merge_resent(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(changes, args.save)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase accounts from the stored customer exports and the order history."""
+    folder = _published(spark, args.output).folder
+    for table, days in erase_accounts(spark.read.parquet(args.accounts), folder).items():
+        logger.info("Rewrote %d day(s) of %s", len(days), table)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the tables orders_clean and daily_city_sales."""
     _deliver(query_history(_published(spark, args.output), args.statement), args.save)

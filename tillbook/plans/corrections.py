@@ -17,6 +17,7 @@ from tillbook.functions.times import day_of
 from tillbook.operators.cleaning import ORDER_KEY, identified
 from tillbook.operators.revenue import (
     ORDER_ATTRIBUTES,
+    SUMMARY_GROUP,
     daily_summary,
     order_totals,
     refund_totals,
@@ -32,23 +33,28 @@ logger = logging.getLogger(__name__)
 
 # The morning run of a daily file starts at this time on the following day.
 RUN_TIME = timedelta(hours=6)
+_LATE = ("late_refunds", "late_amount")
 
 
-def with_late_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Add the `known_amount` that an order's morning run saw, `late_refunds` and `late_amount`.
+def refunds_by_first_run(refunds: DataFrame) -> DataFrame:
+    """Each order's refund `rows` and `amount`, by the earliest daily file whose run sees them.
 
-    Refunds are first totalled by the earliest daily file whose run sees them, so an order meets
-    at most one row per calendar day, however many refunds it has.
+    That is `seen_from`, or null for refunds without a time. An order so has at most one row per
+    calendar day, however many refunds it has.
     """
     seen_from = day_of(F.col("created_at") - F.lit(RUN_TIME + timedelta(microseconds=1)))
-    daily = (
+    return (
         identified(refunds)
         .groupBy("order_id", seen_from.alias("seen_from"))
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
+
+
+def with_late_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Add the `known_amount` that an order's morning run saw, `late_refunds` and `late_amount`."""
     late = F.coalesce(F.col("seen_from") > F.col("batch_date"), F.lit(False))
     return (
-        orders.join(daily, "order_id", "left")
+        orders.join(refunds_by_first_run(refunds), "order_id", "left")
         .groupBy(*orders.columns)
         .agg(
             total("amount", ~late).alias("known_amount"),
@@ -123,15 +129,7 @@ def late_refund_restatement(
 ) -> DataFrame:
     """Store the history as the morning runs saw it, merge later refunds, and list those orders."""
     inputs, outputs = read_inputs(spark, data_dir), Outputs(spark, output_dir)
-    totals = order_totals(inputs.orders, inputs.customers)
-    orders = materialize(with_late_refunds(totals, inputs.refunds))
-    as_first_run, days = with_net_revenue(orders, F.col("known_amount")), inputs.days
-    outputs.order_updates.recover()
-    run_together(
-        spark,
-        lambda: outputs.orders_clean.replace(as_first_run, days),
-        lambda: outputs.daily_city_sales.replace(materialize(daily_summary(as_first_run)), days),
-    )
+    orders = _store_as_first_run(inputs, outputs)
     restate_refunds(outputs, inputs.refunds)
 
     before = orders.where(F.col("late_refunds") > 0).select(
@@ -145,6 +143,33 @@ def late_refund_restatement(
     return money_as_double(before.join(after, list(ORDER_KEY)))
 
 
+def late_refund_summary_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge late refunds into the stored summaries, and list the rows whose net moved."""
+    inputs, outputs = read_inputs(spark, data_dir), Outputs(spark, output_dir)
+    key = ["batch_date", *SUMMARY_GROUP]
+
+    def stored(*others: str, net_as: str) -> DataFrame:
+        net = F.col("net_revenue_eur").alias(net_as)
+        return outputs.daily_city_sales.read().select(*key, *others, net)
+
+    causes = (
+        _store_as_first_run(inputs, outputs)
+        .where(F.col("late_refunds") > 0)
+        .groupBy(*key)
+        .agg(F.count("*").alias("restated_orders"), *[total(name).alias(name) for name in _LATE])
+    )
+    before = materialize(stored(net_as="net_before"))
+    restate_refunds(outputs, inputs.refunds)
+    moved = stored("gross_revenue_eur", net_as="net_after").join(before, key)
+    return money_as_double(
+        moved.where(F.col("net_before") != F.col("net_after"))
+        .join(causes, key)
+        .select(*key, "gross_revenue_eur", "restated_orders", *_LATE, "net_before", "net_after")
+    )
+
+
 def resent_order_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -157,6 +182,20 @@ def resent_order_merge(
     return money_as_double(merge_resent_orders(outputs, resent))
 
 
+def _store_as_first_run(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """Store both history tables without the late refunds. Returns `with_late_refunds`."""
+    totals = order_totals(inputs.orders, inputs.customers)
+    orders = materialize(with_late_refunds(totals, inputs.refunds))
+    as_first_run, days = with_net_revenue(orders, F.col("known_amount")), inputs.days
+    outputs.order_updates.recover()
+    run_together(
+        outputs.spark,
+        lambda: outputs.orders_clean.replace(as_first_run, days),
+        lambda: outputs.daily_city_sales.replace(daily_summary(as_first_run), days),
+    )
+    return orders
+
+
 def _rewrite_history(outputs: Outputs, orders: DataFrame, days: list[date]) -> None:
     """Replace the orders of `days`, and their summaries too if a summary history is kept.
 
@@ -166,6 +205,6 @@ def _rewrite_history(outputs: Outputs, orders: DataFrame, days: list[date]) -> N
 
     def restate_summaries(staged_orders: DataFrame) -> None:
         if outputs.daily_city_sales.exists():
-            outputs.daily_city_sales.replace(materialize(daily_summary(staged_orders)), days)
+            outputs.daily_city_sales.replace(daily_summary(staged_orders), days)
 
     outputs.order_updates.rewrite(orders, days, once_staged=restate_summaries)

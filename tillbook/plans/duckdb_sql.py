@@ -21,6 +21,17 @@ def _csv_text(column: str) -> str:
     return rf"""if(regexp_matches({column}, '[;"\r\n]'), {quoted}, {column})"""
 
 
+def _published_figures(side: str) -> str:
+    own = f"side = '{side}'"
+    return f"""
+        count(*) FILTER ({own}) AS {side}_orders_count,
+        count(DISTINCT customer_id) FILTER ({own}) AS {side}_unique_customers,
+        {total("items_sold", own)}::BIGINT AS {side}_items_sold,
+        {total("gross_revenue", own)}::DOUBLE AS {side}_gross_revenue_eur,
+        {total("refunds_amount", own)}::DOUBLE AS {side}_refunds_eur,
+        {total("net_revenue", own)}::DOUBLE AS {side}_net_revenue_eur"""
+
+
 DAILY_SALES = f"WITH {CONSOLIDATION} SELECT {_SUMMARY_COLUMNS} FROM summary"
 
 DAILY_SALES_KEEP_FIRST = f"""
@@ -79,16 +90,16 @@ DAILY_SALES_REPLACE_RESENT = f"""
 
 RESENT_DAY_IMPACT = f"""
     WITH {_WITH_RESENDS}
-    SELECT batch_date, date, city, channel, count(*) FILTER (is_old) AS old_orders,
-           {total("net_revenue", "is_old")}::DOUBLE AS old_net,
-           count(*) FILTER (NOT is_old) AS new_orders,
-           {total("net_revenue", "NOT is_old")}::DOUBLE AS new_net,
-           sum(if(is_old, -net_revenue, net_revenue))::DOUBLE AS net_change
-    FROM (SELECT *, true AS is_old FROM history UNION ALL SELECT *, false FROM resent_history)
+    SELECT batch_date, date, city, channel,
+           {_published_figures("old")}, {_published_figures("new")},
+           sum(if(side = 'old', -net_revenue, net_revenue))::DOUBLE AS net_change
+    FROM (SELECT *, 'old' AS side FROM history UNION ALL SELECT *, 'new' FROM resent_history)
     WHERE batch_date IN (SELECT batch_date FROM order_resends)
           AND date IS NOT NULL AND city IS NOT NULL AND channel IS NOT NULL
     GROUP BY batch_date, date, city, channel
-    HAVING old_orders <> new_orders OR net_change <> 0"""
+    HAVING old_orders_count <> new_orders_count OR old_unique_customers <> new_unique_customers
+        OR old_items_sold <> new_items_sold OR old_gross_revenue_eur <> new_gross_revenue_eur
+        OR old_refunds_eur <> new_refunds_eur"""
 
 DAILY_SALES_RESUME = f"""
     WITH {CONSOLIDATION}
@@ -180,10 +191,68 @@ CUSTOMER_VERSION_HISTORY = f"""
            city, is_active, valid_from, snapshot_date AS valid_to
     FROM runs LEFT JOIN exports USING (export_no)"""
 
-DAILY_SALES_AS_OF_SNAPSHOT = f"""
-    WITH dated_feed AS (
+_AS_OF_SNAPSHOTS = f"""
+    dated_feed AS (
         SELECT *, (SELECT max(snapshot_date) FROM customer_snapshots
                    WHERE snapshot_date <= batch_date) AS in_force
         FROM order_feed),
-    {consolidation("dated_feed", "", "customer_snapshots", "snapshot_date = in_force")}
-    SELECT {_SUMMARY_COLUMNS} FROM summary"""
+    {consolidation("dated_feed", "", "customer_snapshots", "snapshot_date = in_force")}"""
+
+DAILY_SALES_AS_OF_SNAPSHOT = f"WITH {_AS_OF_SNAPSHOTS} SELECT {_SUMMARY_COLUMNS} FROM summary"
+
+CUSTOMER_ERASURE = f"""
+    WITH {_AS_OF_SNAPSHOTS},
+    erased AS (SELECT customer_id FROM customer_snapshots EXCEPT SELECT customer_id FROM customers),
+    kept AS (
+        SELECT 'customer_exports' AS table_name, snapshot_date AS stored_date, customer_id,
+               NULL AS net_revenue
+        FROM customer_snapshots
+        UNION ALL SELECT 'orders_clean', batch_date, customer_id, net_revenue FROM history)
+    SELECT table_name, stored_date, count(*) AS rows_before, count(e.customer_id) AS rows_erased,
+           count(*) FILTER (e.customer_id IS NULL OR table_name = 'orders_clean') AS rows_after,
+           count(DISTINCT k.customer_id) FILTER (e.customer_id IS NULL) AS customers_after,
+           sum(net_revenue)::DOUBLE AS net_after
+    FROM kept k LEFT JOIN erased e ON k.customer_id = e.customer_id
+    GROUP BY table_name, stored_date"""
+
+LATE_REFUND_SUMMARY_RESTATEMENT = f"""
+    WITH {CONSOLIDATION},
+    late AS (
+        SELECT batch_date, date, city, channel, count(DISTINCT order_id) AS restated_orders,
+               count(*) AS late_refunds, {total("amount")} AS amount
+        FROM history JOIN refunds r USING (order_id)
+        WHERE r.created_at > batch_date + INTERVAL 30 HOUR GROUP BY batch_date, date, city, channel)
+    SELECT batch_date, date, city, channel, gross_revenue_eur::DOUBLE AS gross_revenue_eur,
+           restated_orders, late_refunds, amount::DOUBLE AS late_amount,
+           (net_revenue_eur - amount)::DOUBLE AS net_before, net_revenue_eur::DOUBLE AS net_after
+    FROM summary JOIN late USING (batch_date, date, city, channel) WHERE amount <> 0"""
+
+DATED_FILE_DELIVERY = f"""
+    WITH {CONSOLIDATION}
+    SELECT 'daily_summary_' || batch_date || '.csv' AS file_name, 'summary' AS kind, batch_date,
+           'date;city;channel;orders_count;unique_customers;items_sold;'
+           || 'gross_revenue_eur;refunds_eur;net_revenue_eur' AS header,
+           count(date) AS data_rows, {total("net_revenue_eur")}::DOUBLE AS control_total
+    FROM (SELECT DISTINCT batch_date FROM order_feed) LEFT JOIN summary USING (batch_date)
+    GROUP BY batch_date
+    UNION ALL
+    SELECT 'rejected_items_' || batch_date || '.csv', 'rejects', batch_date,
+           'sku;qty;unit_price;order_id;customer_id;channel;created_at;payment_status',
+           count(*), {total("qty * unit_price")}::DOUBLE
+    FROM rejects GROUP BY batch_date"""
+
+REJECTED_ITEMS_RECOVERY = f"""
+    WITH corrected AS (
+        SELECT * FROM order_feed ANTI JOIN order_resends USING (batch_date)
+        UNION ALL BY NAME SELECT * FROM order_resends),
+    {CONSOLIDATION}, {consolidation("corrected", "corrected_")}
+    SELECT order_id, sku, min(batch_date) FILTER (unit_price < 0) AS first_batch,
+           count(*) FILTER (unit_price < 0 AND side < 0) AS rejected_before,
+           count(*) FILTER (unit_price < 0 AND side > 0) AS rejected_after,
+           CASE WHEN rejected_before = 0 THEN 'new' WHEN rejected_after > 0 THEN 'open'
+                WHEN {total("side", "unit_price >= 0")} > 0 THEN 'repriced' ELSE 'withdrawn'
+           END AS outcome,
+           {total("side * qty * unit_price", "unit_price >= 0")}::DOUBLE AS recovered_value
+    FROM (SELECT *, -1 AS side FROM items
+          UNION ALL BY NAME SELECT *, 1 AS side FROM corrected_items)
+    WHERE payment_status = 'paid' GROUP BY order_id, sku HAVING first_batch IS NOT NULL"""

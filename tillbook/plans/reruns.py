@@ -12,6 +12,7 @@ from tillbook.functions.money import money_as_double, total
 from tillbook.operators.revenue import SUMMARY_GROUP, daily_summary
 from tillbook.plans.consolidation import Duplicates, Mode, clean_orders, publish
 from tillbook.plans.outputs import Outputs
+from tillbook.schemas import DAILY_CITY_SALES
 from tillbook.sources.inputs import Inputs, read_inputs
 from tillbook.storage.tables import DatedFolders
 from tillbook.storage.workspace import run_together
@@ -57,24 +58,28 @@ def stored_totals(outputs: Outputs) -> DataFrame:
 def resent_day_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which summary rows would change, and by how much, if the resent days were replaced.
 
-    Nothing is written. Figures are 0 on the side on which a row does not exist.
+    A row is listed if any of its six published figures differs, with each as `old_` and `new_`.
+    Figures are 0 on the side on which a row does not exist. Nothing is published.
     """
     resent = read_inputs(spark, data_dir, orders_table="order_resends")
     delivered = read_inputs(spark, data_dir, resent.days, skip_missing_days=True)
     key = ["batch_date", *SUMMARY_GROUP]
+    measures = [name for name in DAILY_CITY_SALES.names if name not in key]
 
     def figures(inputs: Inputs, side: str) -> DataFrame:
-        names = {"orders_count": f"{side}_orders", "net_revenue_eur": f"{side}_net"}
-        return daily_summary(clean_orders(inputs)).select(*key, *names).withColumnsRenamed(names)
+        renamed = {name: f"{side}_{name}" for name in measures}
+        return daily_summary(clean_orders(inputs)).withColumnsRenamed(renamed)
 
-    compared = (
-        figures(delivered, "old")
-        .join(figures(resent, "new"), key, "full")
+    old, new = run_together(
+        spark, lambda: figures(delivered, "old"), lambda: figures(resent, "new")
+    )
+    differs = F.array(*[F.col(f"old_{name}") != F.col(f"new_{name}") for name in measures])
+    return money_as_double(
+        old.join(new, key, "full")
         .fillna(0)
-        .withColumn("net_change", F.col("new_net") - F.col("old_net"))
+        .where(F.array_contains(differs, True))
+        .withColumn("net_change", F.col("new_net_revenue_eur") - F.col("old_net_revenue_eur"))
     )
-    changed = (F.col("net_change") != 0) | (F.col("old_orders") != F.col("new_orders"))
-    return money_as_double(compared.where(changed))
 
 
 def daily_sales_rerun_append(

@@ -205,3 +205,23 @@ SKU_PAIR_AFFINITY = f"""
            count(*) * (SELECT count(DISTINCT order_id) FROM held) / (a.baskets * b.baskets) AS lift
     FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku < b.sku
     GROUP BY a.sku, b.sku, a.baskets, b.baskets HAVING count(*) >= 5"""
+
+REVENUE_PRICE_VOLUME_BRIDGE = f"""
+    WITH {SALES},
+    weekly AS (
+        SELECT city, week, sku, {total("qty")} AS units, (sum(value) * 100)::HUGEINT AS cents
+        FROM timed_sales JOIN calendar USING (date) JOIN first_paid_lines USING (order_id)
+        WHERE city IS NOT NULL GROUP BY city, week, sku),
+    compared AS (
+        SELECT coalesce(n.city, o.city) AS city, coalesce(n.week, o.week + 7) AS week,
+               coalesce(n.cents, 0) AS now, coalesce(o.cents, 0) AS earlier,
+               CASE WHEN n.sku IS NOT NULL AND n.units > 0 AND o.units > 0
+                    THEN sign(o.cents) * ((2 * abs(o.cents) * n.units + o.units) // (2 * o.units))
+               END AS base
+        FROM weekly n FULL JOIN weekly o
+            ON n.city = o.city AND n.week = o.week + 7 AND n.sku IS NOT DISTINCT FROM o.sku)
+    SELECT city, week, sum(earlier) / 100 AS previous_gross, sum(now) / 100 AS gross,
+           {total("now - base")} / 100 AS price_effect,
+           {total("base - earlier")} / 100 AS volume_effect,
+           {total("now - earlier", "base IS NULL")} / 100 AS range_effect
+    FROM compared WHERE week <= (SELECT max(week) FROM weekly) GROUP BY city, week"""

@@ -53,3 +53,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} could not be created; is another run writing here?")
+
+
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system, in place of any file that has it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, location = locate(spark, source)
+    destination = file_system.makeQualified(hadoop.Path(target))
+    # Local disks and some stores overwrite in a plain rename. HDFS has to be told to.
+    if not file_system.rename(location, destination):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(file_system.makeQualified(location), destination, options)

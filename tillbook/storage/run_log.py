@@ -27,10 +27,10 @@ class RunLog:
     spark: SparkSession
     folder: str
 
-    def runs(self) -> list[Run]:
-        """All runs, oldest first."""
+    def runs(self, after: int = 0) -> list[Run]:
+        """All runs with a number above `after`, oldest first."""
         names = set(files.names_in(self.spark, self.folder))
-        return [self._read(number, names) for number in range(1, _last_number(names) + 1)]
+        return [self._read(number, names) for number in range(after + 1, _last_number(names) + 1)]
 
     def last(self) -> Run:
         """The latest run, finished or not. An empty log ends with a finished run number 0."""
