@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from itertools import islice
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.support import (
+    DAY,
     assert_rows,
     customer,
     feed,
@@ -21,10 +22,11 @@ from tests.support import (
     write_tables,
 )
 from tillbook.models.demand import city_demand_forecast
-from tillbook.models.recommendations import sku_recommendations
+from tillbook.models.recommendations import RANKS_PER_PIECE, Recommender, sku_recommendations
 from tillbook.models.refund_abuse import refund_abuse_scores
 from tillbook.models.refund_risk import refund_risk_model
 from tillbook.models.repurchase import customer_repurchase_model
+from tillbook.models.reserve import refund_reserve_estimate
 from tillbook.models.segments import customer_segments
 from tillbook.operators.duckdb_sql import SALES
 
@@ -95,6 +97,50 @@ def test_demand_forecast(spark, data_dir, output_dir):
         assert errors[0] < errors[1]
 
 
+def test_the_oldest_week_still_affects_the_forecast(spark, tmp_path):
+    def forecast(oldest_orders):
+        days = [0] * oldest_orders + list(range(120))
+        orders = [
+            order(f"o{n}", item(1, 1), day=DAY + timedelta(day)) for n, day in enumerate(days)
+        ]
+        folder = tmp_path / str(oldest_orders)
+        data_dir = write_tables(folder, order_feed=feed(*orders), customers=[customer("c1")])
+        return {
+            row.date: row.forecast_orders for row in city_demand_forecast(spark, data_dir).collect()
+        }
+
+    same_weekday = DAY + timedelta(weeks=16)
+    assert forecast(30)[same_weekday] > 2 * forecast(0)[same_weekday]
+
+
+def test_refund_reserve(spark, data_dir, tmp_path, output_dir):
+    statement = """
+        SELECT batch_date, count(DISTINCT order_id),
+               coalesce(sum(amount) FILTER (is_later IS NOT TRUE), 0),
+               coalesce(sum(amount) FILTER (is_later), 0), count(*) FILTER (is_later)
+        FROM (SELECT batch_date, order_id, amount,
+                     refunds.created_at > last_day + INTERVAL 30 HOUR AS is_later
+              FROM split LEFT JOIN refunds USING (order_id))
+        GROUP BY batch_date"""
+    actual = query(data_dir, statement)
+    reserve = refund_reserve_estimate(spark, data_dir, output_dir).collect()
+    assert_rows([row[:4] for row in reserve], [row[:4] for row in actual])
+    assert all(-np.inf < row.expected_refunds <= 0 for row in reserve)
+    report = quality_report(output_dir, "refund_reserve")
+    assert report["absolute_error"] == pytest.approx(sum(abs(row[3] - row[4]) for row in reserve))
+    if sum(row[4] for row in actual) >= 700:
+        assert report["absolute_error"] <= 0.3 * report["later_refunds"]
+
+    last_run = datetime.combine(query(data_dir, "SELECT last_day + 1 FROM span")[0][0], time(6))
+    known = [
+        row
+        for row in table_rows(data_dir, "refunds")
+        if (row["created_at"] or last_run) <= last_run
+    ]
+    blind = refund_reserve_estimate(spark, altered(tmp_path / "in", data_dir, refunds=known))
+    assert_rows(blind, [(*row[:3], 0.0, row[4]) for row in reserve])
+
+
 def test_segments(spark, data_dir):
     statement = """
         SELECT customer_id, min(last_day - batch_date), count(*), avg(gross),
@@ -136,6 +182,21 @@ def test_recommendations(spark, data_dir, output_dir):
         assert sum(set(lists[c]) != bestsellers[c] for c in bought) >= len(bought) / 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_account_that_bought_nearly_everything_is_spread_over_tasks(spark):
+    articles = [f"s{n:04}" for n in range(12 * RANKS_PER_PIECE)]
+    baskets = [("guest", articles[:-2]), ("other", articles[-2:])]
+    model = Recommender.fit(
+        spark.createDataFrame(baskets, "customer_id string, skus array<string>")
+    )
+    wanted = model.wanted_ranks(10).where("customer_id = 'guest'")
+    assert wanted.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert_rows(
+        model.recommend(10).where("customer_id = 'guest'"),
+        [("guest", 1, articles[-2]), ("guest", 2, articles[-1])],
+    )
+
+
 def altered(folder, data_dir, **changes):
     names = ("order_feed", "customers", "refunds")
     return write_tables(folder, **{name: table_rows(data_dir, name) for name in names} | changes)

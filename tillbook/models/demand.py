@@ -12,7 +12,6 @@ from tillbook.operators.series import fill_calendar
 from tillbook.sources.sales import read_sales, read_span
 from tillbook.storage.workspace import materialize
 
-_TRAINING_DAYS = 70
 _BASELINE_DAYS = 28
 # A day's weight in a city's level falls to 1/e over this many days.
 _LEVEL_MEMORY_DAYS = 21
@@ -26,17 +25,16 @@ def demand_forecast(sales: DataFrame, span: Span, horizon_days: int) -> DataFram
     one-off spikes and outages are clipped. `baseline_orders` is the plain 28-day mean to beat.
     """
     cutoff = F.date_sub(span.last, horizon_days)
-    period = Span(F.greatest(span.first, F.date_sub(cutoff, _TRAINING_DAYS - 1)), span.last)
     counts = (
         located(timed(sales))
         .groupBy("city", day_of("created_at").alias("date"))
         .agg(F.count("*").alias("actual_orders"), F.count_if(up_to(cutoff)).alias("known"))
     )
-    calendar = Span(F.least(period.first, cutoff), span.last)
+    calendar = Span(F.least(span.first, cutoff), span.last)
     daily = materialize(fill_calendar(counts, "city", calendar))
 
     city, age = Window.partitionBy("city"), F.datediff(cutoff, "date")
-    is_training = F.col("date").between(period.first, cutoff)
+    is_training = F.col("date").between(span.first, cutoff)
     known, factor = F.col("known"), F.col("factor")
     weight = F.when(is_training, F.exp(-age / _LEVEL_MEMORY_DAYS))
 

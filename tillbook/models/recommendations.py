@@ -1,97 +1,90 @@
 """Articles that a customer has not bought yet and is likely to.
 
-An article's score is the share of all customers who bought it, plus a bonus for each of the
-customer's own articles of which it is a close companion in baskets. Each list is the exact top of
-all articles by that score, but only the companions and enough bestsellers need to be looked at.
+Customers with the same favourite article form a taste. An article's score in a taste is the number
+of its members who bought it, padded with some average customers, so that a small taste falls back
+on the bestsellers. Every purchase counts, and no pairs of articles are formed.
+
+Each list is the exact top of all articles by that score. With n purchases it lies within the first
+n + `places` of the taste's ranking and of the bestsellers, so only those are looked at.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, ratio, total
+from tillbook.functions.money import ratio
 from tillbook.models.holdout import report_quality, up_to
-from tillbook.operators.itemsets import baskets_of, frequent_pairs
+from tillbook.operators.itemsets import baskets_of
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.sources.sales import read_sales, read_span
-from tillbook.storage.sizes import shuffle_partitions
 from tillbook.storage.workspace import materialize, run_together
 
-# The size of the model: how many companions it keeps for each article.
-_COMPANIONS = 30
-# An article's baskets are padded with this many, so that a rare one lends little weight.
-_PRIOR_BASKETS = 20
-_BONUS_WEIGHT = 0.5
+_AVERAGE_CUSTOMERS = 50
+# An account that has bought most articles needs many ranks, which are dealt out in such pieces.
+RANKS_PER_PIECE = 256
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """What was learned: who `bought` which sku, and the `articles`.
+    """What was learned: who `bought` which sku, and each customer's `taste` and `purchases`.
 
-    An article has its `popularity`, its bestseller `rank` from 1, and its `companions` as a list
-    of their ranks and bonuses.
+    `bestsellers` and, for each taste, `rankings` give a `sku` its `score` and its `rank` from 1.
     """
 
     bought: DataFrame
-    articles: DataFrame
+    customers: DataFrame
+    bestsellers: DataFrame
+    rankings: DataFrame
 
     @classmethod
     def fit(cls, baskets: DataFrame) -> "Recommender":
-        """Learn from baskets that have a `customer_id`."""
+        """Learn from baskets that have a `customer_id`. Of equal favourites the commoner counts."""
         bought = materialize(_purchases(baskets))
-        bestsellers, companions = run_together(
-            baskets.sparkSession, lambda: _bestsellers(bought), lambda: _companions(baskets)
+        customer_count = bought.select("customer_id").distinct().count()
+        padding = _AVERAGE_CUSTOMERS * ratio(F.count("*"), F.lit(customer_count))
+        bestsellers = _ranked(bought.groupBy("sku").agg(padding.alias("score")), [])
+        scored = lookup(bought, bestsellers, ["sku"])
+        favourite = F.min_by("sku", F.struct(-F.col("baskets"), "rank"))
+        customers = materialize(
+            scored.groupBy("customer_id").agg(
+                favourite.alias("taste"), F.count("*").alias("purchases")
+            )
         )
-        ranks = bestsellers.select(F.col("sku").alias("companion"), "rank")
-        lists = (
-            lookup(companions, ranks, ["companion"])
-            .groupBy("sku")
-            .agg(F.collect_list(_offer(F.col("rank"), F.col("bonus"))).alias("companions"))
+        scores = (
+            lookup(scored, customers, ["customer_id"])
+            .groupBy("taste", "sku")
+            .agg((F.count("*") + F.max("score")).alias("score"))
         )
-        return cls(bought, materialize(bestsellers.join(lists, "sku", "left")))
+        return cls(bought.drop("baskets"), customers, bestsellers, _ranked(scores, ["taste"]))
 
     def recommend(self, places: int, personal: bool = True) -> DataFrame:
         """Each customer's best unbought articles; without `personal`, by popularity alone."""
-        unbought = (
-            self._offers(places, personal)
-            .groupBy("customer_id", "floor", "rank")
-            .agg(total("bonus").alias("bonus"), F.bool_or(F.col("bonus").isNull()).alias("bought"))
-            .where(~F.col("bought"))
-        )
-        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+        wanted, offer = self.wanted_ranks(places), ["customer_id", "sku", "score"]
+        offers = lookup(wanted, self.bestsellers, ["rank"]).select(offer)
+        if personal:
+            offers = offers.union(lookup(wanted, self.rankings, ["taste", "rank"]).select(offer))
+        # Spark applies the limit before the shuffle too, so few rows of a customer travel.
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku")
         return (
-            lookup(unbought, self.articles.drop("companions"), ["rank"])
-            .withColumn("score", F.col("popularity") + F.col("bonus"))
-            .where(F.col("score") >= or_zero("floor"))
+            offers.groupBy("customer_id", "sku")
+            .agg(F.max("score").alias("score"))
+            .join(self.bought, ["customer_id", "sku"], "left_anti")
             .select("customer_id", F.row_number().over(best_first).alias("place"), "sku")
             .where(F.col("place") <= places)
         )
 
-    def _offers(self, places: int, personal: bool) -> DataFrame:
-        """A customer's candidates by `rank`, once per `bonus`. A null bonus marks a purchase.
-
-        With n purchases, the first n + `places` bestsellers hold enough unbought articles. So no
-        list needs a score below the popularity of the last of them, which is the `floor`.
-        """
-        customer = Window.partitionBy("customer_id")
-        purchases = (
-            self.bought.repartition(shuffle_partitions(self.bought.sparkSession), "customer_id")
-            .withColumn("opens", F.col("sku") == F.min("sku").over(customer))
-            .withColumn("depth", F.count("*").over(customer) + places)
-        )
-        floors = self.articles.select("rank", "popularity").toDF("depth", "floor")
-        purchases = lookup(purchases, floors, ["depth"], how="left")
-        ranks = F.sequence(F.lit(1), "depth")
-        bestsellers = F.transform(ranks, lambda rank: _offer(rank, F.lit(0)))
-        offers = [F.array(_offer(F.col("rank"), F.lit(None))), F.when(F.col("opens"), bestsellers)]
-        if personal:
-            offers.append(F.col("companions"))
+    def wanted_ranks(self, places: int) -> DataFrame:
+        """A row for each customer and each `rank` that its list may reach down to."""
+        depth, first = F.col("purchases") + places, F.col("first_rank")
+        ranks = F.sequence(first, F.least(first + RANKS_PER_PIECE - 1, depth))
         return (
-            lookup(purchases, self.articles, ["sku"])
-            .select("customer_id", "floor", F.explode(F.array(*offers)).alias("offers"))
-            .select("customer_id", "floor", F.inline("offers"))
+            self.customers.withColumn(
+                "first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PIECE)))
+            )
+            .repartition("customer_id", "first_rank")
+            .select("customer_id", "taste", F.explode(ranks).alias("rank"))
         )
 
 
@@ -120,44 +113,10 @@ def sku_recommendations(
     return lists
 
 
-def _points(share: Column) -> Column:
-    """Scores are whole numbers, so that their sums and ties do not depend on the order of rows."""
-    return F.floor(share * 1e12)
-
-
-def _offer(rank: Column, bonus: Column) -> Column:
-    return F.struct(rank.alias("rank"), bonus.cast("long").alias("bonus"))
-
-
 def _purchases(baskets: DataFrame) -> DataFrame:
-    return baskets.select("customer_id", F.explode("skus").alias("sku")).distinct()
-
-
-def _bestsellers(bought: DataFrame) -> DataFrame:
-    customers = F.lit(bought.select("customer_id").distinct().count())
-    shares = bought.groupBy("sku").agg(_points(ratio(F.count("*"), customers)).alias("popularity"))
-    ranked = in_sequence(shares, [], [F.desc("popularity"), "sku"], running={"rank": F.lit(1)})
-    return materialize(ranked)
-
+    held = baskets.select("customer_id", F.explode("skus").alias("sku"))
+    return held.groupBy("customer_id", "sku").agg(F.count("*").alias("baskets"))
 
-def _companions(baskets: DataFrame) -> DataFrame:
-    """For each `sku`, the articles that share its baskets most often beyond what chance gives."""
-    by_chance = ratio("baskets_a", F.lit(baskets.count())) * F.col("baskets_b")
 
-    def link(own: str, other: str) -> Column:
-        excess = (F.col("baskets_both") - by_chance) / (F.col(f"baskets_{own}") + _PRIOR_BASKETS)
-        return F.struct(
-            F.col(f"sku_{own}").alias("sku"),
-            F.col(f"sku_{other}").alias("companion"),
-            _points(_BONUS_WEIGHT * excess).alias("bonus"),
-        )
-
-    closest_first = Window.partitionBy("sku").orderBy(F.desc("bonus"), "companion")
-    return materialize(
-        frequent_pairs(baskets, least_baskets=2)
-        .select(F.inline(F.array(link("a", "b"), link("b", "a"))))
-        .where(F.col("bonus") > 0)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= _COMPANIONS)
-        .drop("place")
-    )
+def _ranked(scores: DataFrame, within: list[str]) -> DataFrame:
+    return materialize(in_sequence(scores, within, [F.desc("score"), "sku"], {"rank": F.lit(1)}))
