@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 
@@ -37,12 +38,6 @@ from tillbook.trace.duckdb_sql import STAGE_PUBLISH
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 
 
-def data_files(folder):
-    """Without the small extracts, which every run writes anew."""
-    extracts = ("reject_alerts", "overdue_orders")
-    return {p: t for p, t in file_states(folder).items() if p.parent.name not in extracts}
-
-
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_and_crashes_lose_and_double_nothing(spark, tmp_path, output_dir, name):
@@ -62,9 +57,9 @@ def test_shuffled_arrivals_and_crashes_lose_and_double_nothing(spark, tmp_path,
     statement = getattr(duckdb_sql, name.upper())
     assert_matches_sql(deliver_and_run(3), data_dir, statement)
 
-    caught_up = data_files(output_dir)
+    caught_up = file_states(output_dir)
     assert_matches_sql(STREAMS[name](spark, data_dir, output_dir), data_dir, statement)
-    assert data_files(output_dir) == caught_up
+    assert file_states(output_dir) == caught_up
 
 
 def test_an_earlier_copy_moves_its_order_and_leaves_other_weeks_alone(spark, tmp_path, output_dir):
@@ -115,6 +110,33 @@ def test_an_order_falls_due_with_any_later_file_and_is_updated_when_settled(
     assert_rows(deliver(order("A", status="cancelled", day=DAY.replace(day=1))), [])
 
 
+def test_a_new_week_of_pending_orders_rewrites_no_earlier_week(spark, tmp_path, output_dir):
+    def deliver(*rows):
+        add_file(tmp_path / "in", "order_feed", feed(*rows))
+        overdue = stream_unpaid_orders(spark, str(tmp_path / "in"), output_dir)
+        return sorted(row.order_id for row in overdue.collect())
+
+    sunday, tuesday = DAY.replace(month=3, day=3), DAY.replace(month=3, day=5)
+    assert deliver(order("A", status="pending"), order("B", status="pending", day=sunday)) == ["A"]
+    first_week = {path: at for path, at in file_states(output_dir).items() if "=2029" in str(path)}
+    assert deliver(order("C", status="pending", day=tuesday)) == ["A", "B"]
+    assert first_week and first_week.items() <= file_states(output_dir).items()
+
+
+def test_a_new_day_opens_no_journal_file_of_another(spark, tmp_path, output_dir):
+    orders = feed(order("A", item(1, 10)), order("unpaid", item(1, 10), status="failed"))
+    data_dir = write_tables(tmp_path / "in", order_feed=orders, customers=[customer("c1")])
+    consolidate_arrivals(spark, data_dir, output_dir)
+    (journal_file,) = Path(output_dir, "arrivals").rglob("*.parquet")
+    assert b"unpaid" not in journal_file.read_bytes()
+    # Corrupted on purpose, so that a run which opens it fails.
+    journal_file.write_bytes(bytes(journal_file.stat().st_size))
+    next_day = DAY.replace(day=3)
+    add_file(data_dir, "order_feed", feed(order("B", item(1, 5), day=next_day)))
+    assert consolidate_arrivals(spark, data_dir, output_dir) == [next_day]
+    assert Outputs(spark, output_dir).orders_clean.read().count() == 2
+
+
 def test_daily_files_in_any_order_give_the_batch_outputs(spark, tmp_path, output_dir):
     tables = dirty_tables(seed=2)
     data_dir = write_tables(tmp_path / "in", **{**tables, "order_feed": []})

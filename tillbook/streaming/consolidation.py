@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.days import distinct_days, on_days
+from tillbook.days import distinct_days
+from tillbook.functions.baskets import is_paid
 from tillbook.plans.consolidation import Duplicates, Mode, publish
 from tillbook.plans.outputs import Outputs
 from tillbook.sources.inputs import Inputs, as_text_files, read_customers, read_refunds
@@ -16,7 +18,10 @@ from tillbook.sources.order_json import (
 )
 from tillbook.sources.tables import STREAM_OPTIONS, Tables
 from tillbook.storage.run_log import RunLog
-from tillbook.streaming.journal import receive
+from tillbook.streaming.journal import Arrivals, receive
+
+# What has arrived, the days that it concerns, and orders that include all of those days.
+_Delivery = tuple[Arrivals, list[date], DataFrame]
 
 
 def consolidate_arrivals(
@@ -39,24 +44,31 @@ def consolidate_arrivals(
     outputs, inbox = Outputs(spark, output_dir), Tables(spark, orders_dir or input_dir)
     log = RunLog(spark, f"{outputs.folder}/arrivals/log")
     take = _take_parquet_files if "order_feed" in inbox else _take_json_files
-    days, orders = take(inbox, outputs.folder, log.last().number + 1)
-    if days:
-        inputs = Inputs(days, on_days(orders, days), customers, refunds)
+    arrivals, days, orders = take(inbox, outputs.folder, log.last().number + 1)
+    if days or not arrivals.new.isEmpty():
+        inputs = Inputs(days, orders, customers, refunds).only(days)
         publish(inputs, outputs, Duplicates(duplicates), Mode.REPLACE)
         log.finish(log.begin(days))
     return days
 
 
-def _take_parquet_files(inbox: Tables, folder: str, number: int) -> tuple[list[date], DataFrame]:
-    """A large day may come as many files over several calls, so all its rows so far count."""
-    arrivals = receive(inbox.stream("order_feed"), f"{folder}/arrivals/parquet", number)
-    return distinct_days(arrivals.new), arrivals.all
+def _take_parquet_files(inbox: Tables, folder: str, number: int) -> _Delivery:
+    """A large day may come as many files over several calls, so all its rows so far count.
+
+    The journal is kept by day. Of an unpaid row it holds only the date, which shows a delivery.
+    """
+    feed = inbox.stream("order_feed")
+    content = [name for name in feed.columns if name != "batch_date"]
+    paid = feed.withColumns({name: F.when(is_paid(), F.col(name)) for name in content})
+    arrivals = receive(paid, f"{folder}/arrivals/parquet", number, ["batch_date"])
+    return arrivals, distinct_days(arrivals.new), arrivals.all
 
 
-def _take_json_files(inbox: Tables, folder: str, number: int) -> tuple[list[date], DataFrame]:
+def _take_json_files(inbox: Tables, folder: str, number: int) -> _Delivery:
     """An unreadable file is quarantined rather than left to block the ones after it."""
     reader = inbox.spark.readStream.options(**STREAM_OPTIONS)
     texts = reader.text(inbox.folder, wholetext=True, pathGlobFilter="orders_*.json")
     arrivals = receive(parse_order_files(as_text_files(texts)), f"{folder}/arrivals/json", number)
-    unreadable_files(arrivals.all).write.parquet(f"{folder}/quarantine/orders", "overwrite")
-    return distinct_days(readable_files(arrivals.new)), order_rows(arrivals.new)
+    if not unreadable_files(arrivals.new).isEmpty():
+        unreadable_files(arrivals.all).write.parquet(f"{folder}/quarantine/orders", "overwrite")
+    return arrivals, distinct_days(readable_files(arrivals.new)), order_rows(arrivals.new)

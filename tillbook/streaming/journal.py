@@ -1,5 +1,6 @@
 """The exactly-once hand-over from a stream to the merge that follows it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,17 +23,20 @@ class Arrivals:
         return self.earlier.unionByName(self.new)
 
 
-def receive(stream: DataFrame, folder: str, merge_number: int) -> Arrivals:
+def receive(
+    stream: DataFrame, folder: str, merge_number: int, partition_by: Sequence[str] = ()
+) -> Arrivals:
     """Run `stream` into the journal in `folder` until it has caught up.
 
     Rows are filed under the number of the merge that is to take them. If a run stops before that
     merge is recorded, the next one files further rows under the same number and takes them all.
+    A filter on the `partition_by` columns opens no other files of the journal.
     """
     spark, journal = stream.sparkSession, f"{folder}/journal"
     numbered = stream.withColumn("merge_number", F.lit(merge_number))
     query = (
         numbered.writeStream.format("parquet")
-        .partitionBy("merge_number")
+        .partitionBy("merge_number", *partition_by)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start(journal)

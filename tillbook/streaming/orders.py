@@ -1,5 +1,7 @@
 """Tables that follow the order stream."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from tillbook.schemas import COUNT
 from tillbook.sources.tables import Tables
 from tillbook.storage.workspace import output_folder
 from tillbook.streaming.journal import Arrivals
-from tillbook.streaming.running_tables import RunningTable, store_extract
+from tillbook.streaming.running_tables import Extract, RunningTable
 
 SETTLING_STATUSES = ("paid", "cancelled")
 
@@ -51,7 +53,7 @@ def keep_first_paid_copies(orders: DataFrame, folder: str) -> DataFrame:
         F.lit(1).cast(COUNT).alias("paid_copies"),
     )
     table = RunningTable(f"{folder}/first_paid_orders", ["order_id"], combine, F.col("batch_date"))
-    return table.absorb(copies)
+    return table.absorb(copies).read().drop("week")
 
 
 def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +71,6 @@ def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> D
         return lookup(arrivals.new, accounts, ["customer_id"])
 
     rows = billable_orders(orders).select(
-        *FEED_POSITION,
         "customer_id",
         hour_of(iso_time("created_at")).alias("hour_start"),
         "channel",
@@ -78,7 +79,8 @@ def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> D
         basket_value(is_accepted).alias("gross"),
     )
     table = RunningTable(f"{folder}/hourly_city_sales", key, combine, F.col("hour_start"))
-    return table.absorb(rows.dropna(subset=["hour_start", "channel"]), with_city)
+    stored = table.absorb(rows.dropna(subset=["hour_start", "channel"]), with_city)
+    return stored.read().drop("week")
 
 
 def keep_reject_alerts(
@@ -94,57 +96,70 @@ def keep_reject_alerts(
         windows = arrivals.new.select(F.window("created_at", "6 hours", "2 hours"), *measures)
         return windows.select("window.start", "window.end", *measures).toDF(*key, *measures)
 
+    def alarming(windows: DataFrame) -> DataFrame:
+        return (
+            windows.where(F.col("rejected_lines") >= least_rejected)
+            .where(F.col("rejected_lines") * 100 > F.col("line_count") * tolerated_percent)
+            .withColumn("reject_rate", ratio("rejected_lines", "line_count"))
+        )
+
     rows = paid_orders(orders).select(
         iso_time("created_at").alias("created_at"),
         item_count().alias("line_count"),
         item_count(is_rejected).alias("rejected_lines"),
     )
     table = RunningTable(f"{folder}/reject_windows", key, combine, F.col("window_start"))
-    alerts = (
-        table.absorb(rows.dropna(subset="created_at"), in_windows)
-        .where(F.col("rejected_lines") >= least_rejected)
-        .where(F.col("rejected_lines") * 100 > F.col("line_count") * tolerated_percent)
-        .withColumn("reject_rate", ratio("rejected_lines", "line_count"))
-    )
-    return store_extract(alerts, f"{folder}/reject_alerts")
+    counts = table.absorb(rows.dropna(subset="created_at"), in_windows)
+    rule = f"{least_rejected} lines and over {tolerated_percent}%"
+    return Extract(counts, f"{folder}/reject_alerts").renew(alarming, rule)
 
 
 def keep_overdue_orders(orders: DataFrame, folder: str, days_to_settle: int = 2) -> DataFrame:
     """Keep when each order was first pending and first settled, and the orders that are overdue.
 
-    Time is the latest daily file seen. Rows without an id move it too, so they share a null key.
+    Time is the latest daily file seen. Rows that only move it share a null key. An order is stored
+    in the week in which it became pending, so besides the weeks that new rows touch, only those
+    whose deadlines have just passed are looked at.
     """
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("order_id").agg(
-            F.min("first_batch").alias("first_batch"),
             F.max("last_batch").alias("last_batch"),
             F.min("pending_since").alias("pending_since"),
             F.min("settlement").alias("settlement"),
         )
 
+    def overdue(states: DataFrame) -> DataFrame:
+        deadline, settled_on = F.col("deadline"), F.col("settled_on")
+        deadlines = identified(states).select(
+            "order_id",
+            "pending_since",
+            F.date_add("pending_since", days_to_settle).alias("deadline"),
+            F.col("settlement.batch_date").alias("settled_on"),
+            F.col("settlement.payment_status").alias("settled_as"),
+            "week",
+        )
+        return deadlines.where(
+            (deadline <= today) & (settled_on.isNull() | (settled_on > deadline))
+        )
+
     status, delivered = F.col("payment_status"), F.col("batch_date")
-    settles = status.isin(*SETTLING_STATUSES)
+    is_pending, settles = status == "pending", status.isin(*SETTLING_STATUSES)
     rows = orders.select(
-        "order_id",
-        delivered.alias("first_batch"),
+        F.when(is_pending | settles, F.col("order_id")).alias("order_id"),
         delivered.alias("last_batch"),
-        F.when(status == "pending", delivered).alias("pending_since"),
+        F.when(is_pending, delivered).alias("pending_since"),
         F.when(settles, F.struct(*FEED_POSITION, status)).alias("settlement"),
     )
-    table = RunningTable(f"{folder}/payment_states", ["order_id"], combine, F.col("first_batch"))
-    states = table.absorb(rows)
-    today = states.agg(F.max("last_batch")).first()[0]
-    deadlines = identified(states).select(
-        "order_id",
-        "pending_since",
-        F.date_add("pending_since", days_to_settle).alias("deadline"),
-        F.col("settlement.batch_date").alias("settled_on"),
-        F.col("settlement.payment_status").alias("settled_as"),
-    )
-    missed = F.col("settled_on").isNull() | (F.col("settled_on") > F.col("deadline"))
-    overdue = deadlines.where((F.col("deadline") <= F.lit(today)) & missed)
-    return store_extract(overdue, f"{folder}/overdue_orders")
+    day = F.coalesce("pending_since", "settlement.batch_date")
+    states = RunningTable(f"{folder}/payment_states", ["order_id"], combine, day).absorb(rows)
+    extract = Extract(states, f"{folder}/overdue_orders")
+    before = date.fromisoformat(extract.notes.get("today", "1970-01-01"))
+    latest = states.read(extract.changed_weeks).agg(F.max("last_batch")).first()[0]
+    today, wait = max(before, latest or before), timedelta(days=days_to_settle)
+    weeks = states.days() if today > before else []
+    falling_due = [week for week in weeks if before - timedelta(days=6) < week + wait <= today]
+    return extract.renew(overdue, f"{days_to_settle} days", falling_due, today=today.isoformat())
 
 
 def stream_order_dedup(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import FEED_POSITION, identified, paid_orders
-from tillbook.operators.joins import lookup, value_range
+from tillbook.operators.joins import lookup, semi_join, value_range
 from tillbook.schemas import COUNT, MONEY
 from tillbook.sources.tables import Tables
 from tillbook.storage.run_log import RunLog
@@ -31,7 +31,8 @@ def keep_refund_totals(refunds: DataFrame, folder: str) -> DataFrame:
         """An id counts as distinct the first time it arrives, so no order keeps a list of ids."""
         key = ["order_id", "refund_id"]
         in_reach = F.col("order_id").between(*value_range(arrivals.new, "order_id"))
-        seen = arrivals.earlier.where(in_reach).select(*key, F.lit(True).alias("seen")).distinct()
+        repeats = semi_join(arrivals.earlier.where(in_reach).select(key), arrivals.new, key)
+        seen = repeats.distinct().withColumn("seen", F.lit(True))
         is_first = F.col("refund_id").isNotNull() & F.col("seen").isNull()
         return (
             arrivals.new.groupBy(*key)
@@ -46,7 +47,7 @@ def keep_refund_totals(refunds: DataFrame, folder: str) -> DataFrame:
         )
 
     table = RunningTable(f"{folder}/refund_totals", ["order_id"], combine, F.col("first_refund_at"))
-    return table.absorb(identified(refunds).drop("reason"), per_refund_id)
+    return table.absorb(identified(refunds).drop("reason"), per_refund_id).read().drop("week")
 
 
 def keep_refund_matches(

@@ -1,6 +1,6 @@
 """Stored aggregates that absorb a stream's arrivals."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.days import distinct_days
 from tillbook.functions.times import week_of
-from tillbook.operators.joins import value_range
+from tillbook.operators.joins import semi_join, value_range
 from tillbook.storage.tables import DatedTable
 from tillbook.storage.updates import TableUpdates, update_log
 from tillbook.storage.workspace import materialize
@@ -35,8 +35,8 @@ class RunningTable:
 
     def absorb(
         self, stream: DataFrame, prepare: Callable[[Arrivals], DataFrame] = lambda rows: rows.new
-    ) -> DataFrame:
-        """Merge in everything new in `stream`, and return the stored table.
+    ) -> DatedTable:
+        """Merge in everything new in `stream`, and return the stored table, which also has `week`.
 
         `prepare` gives the arrivals the table's columns, if the stream alone cannot.
         """
@@ -52,16 +52,17 @@ class RunningTable:
                 self._merge(materialize(new), updates)
             else:
                 updates.create(new)
-        return table.read().drop("week")
+        return table
 
     def _merge(self, new: DataFrame, updates: TableUpdates) -> None:
-        """The range of the new keys reaches the scan, which then skips files outside it."""
+        """Stored keys are read only within the range of the new ones, and are not shuffled."""
         leading = F.col(self.key[0])
         low, high = value_range(new, self.key[0])
         stored = updates.table.read().where(leading.between(low, high) | leading.isNull())
-        same_key = [stored[name].eqNullSafe(new[name]) for name in self.key]
-        matched = stored.join(new, same_key, "left_semi")
-        weeks = distinct_days(matched.unionByName(new), "week")
+        # As fields of a struct, null keys match each other.
+        keyed = [F.struct(*self.key).alias("key"), "week"]
+        matched = semi_join(stored.select(keyed), new.select(keyed), ["key"])
+        weeks = distinct_days(matched.union(new.select(keyed)), "week")
         updates.rewrite(self._combined(updates.table.read(weeks).unionByName(new)), weeks)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
@@ -69,10 +70,36 @@ class RunningTable:
         return self.combine(rows).withColumn("week", week)
 
 
-def store_extract(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table with a selection from a running table, and return what is stored.
+class Extract:
+    """A stored selection from a running table, which is renewed only in the weeks that changed.
 
-    Every run ends by writing it anew, so a stop in the middle is repaired by the next.
+    Its own log tells up to which merge it has followed the table, so the run after a stop repeats
+    the same weeks. `notes` are those that the last complete renewal left.
     """
-    rows.write.parquet(path, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, source: DatedTable, path: str):
+        self._source, self._path = source, path
+        self._log = update_log(source.spark, path)
+        self.notes = self._log.last().notes
+        followed = int(self.notes.get("merge", 0))
+        merges = update_log(source.spark, source.path).runs(after=followed)
+        self.changed_weeks = {week for merge in merges for week in merge.days}
+        self._merge = str(followed + len(merges))
+
+    def renew(
+        self,
+        select: Callable[[DataFrame], DataFrame],
+        rule: str,
+        further_weeks: Collection[date] = (),
+        **notes: str,
+    ) -> DataFrame:
+        """Apply `select` to the changed and further weeks, or to all if its `rule` is a new one."""
+        weeks = self.changed_weeks | set(further_weeks)
+        if rule != self.notes.get("rule"):
+            weeks = set(self._source.days())
+        rows = select(self._source.read(weeks))
+        table = DatedTable(self._source.spark, self._path, rows.schema, "week")
+        if weeks:
+            table.replace(rows, weeks)
+            self._log.finish(self._log.begin(weeks, merge=self._merge, rule=rule, **notes))
+        return table.read().drop("week")
