@@ -88,6 +88,12 @@ def test_a_folder_in_use_is_refused_and_no_pages_give_no_records(spark, output_d
         write_archives(pages, output_dir)
 
 
+def test_a_store_that_only_spark_can_open_is_read_too(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(GOOD * 2)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./in", tmp_path.as_uri())
+    assert_rows(read_archives(spark, "viewfs://crawl/in").select("payload"), [(b"fine",)] * 2)
+
+
 def test_offsets_point_at_members_however_the_bytes_arrive():
     blocks = [b"", bytes(3_000_000), random.Random(1).randbytes(70_000), b"last"]
     members = [gzip_record({"WARC-Type": "resource"}, block) for block in blocks]

@@ -1,7 +1,8 @@
 """Web archives as a sink and a source: folders of `.warc.gz` files, with one task for each file.
 
 Tasks stream the files through Arrow's file systems (local, HDFS, S3, GCS or Azure), so their memory
-depends on the largest record and not on the size of a file.
+depends on the largest record and not on the size of a file. From a store that only Spark can open,
+files can be read too, but each is then fetched whole.
 """
 
 import uuid
@@ -48,6 +49,7 @@ _RECORDS = pa.schema(
     }
 )
 _BYTES_PER_ROW = 512
+_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
 
 
 def write_archives(
@@ -95,8 +97,9 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     with an `error` if not `strict`. An empty folder or file gives no rows.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    read = partial(_read_files, strict=strict)
-    return listing.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    streamed = files.locate(spark, path)[0].getUri().getScheme() in _ARROW_SCHEMES
+    sources = listing.select("_metadata.file_path", *([] if streamed else ["content"]))
+    return sources.mapInArrow(partial(_read_files, strict=strict), from_arrow_schema(_RECORDS))
 
 
 def page_id_of(record_id: ColumnOrName) -> Column:
@@ -143,11 +146,20 @@ def _page_record(page: dict, date: str) -> bytes:
     return gzip_record(fields | revisit, http_header)
 
 
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:
+    for batch in batches:
+        for row, uri in enumerate(batch["file_path"].to_pylist()):
+            if "content" in batch.column_names:
+                yield uri, pa.BufferReader(batch["content"][row].as_buffer())
+            else:
+                file_system, path = FileSystem.from_uri(quote(uri, safe=_URI_MARKS))
+                yield uri, file_system.open_input_stream(path, compression=None)
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-        file_system, path = FileSystem.from_uri(quote(uri, safe=_URI_MARKS))
-        with file_system.open_input_stream(path, compression=None) as stream:
+    for uri, stream in _opened(batches):
+        with stream:
             for record in read_records(stream):
                 if strict and record.error:
                     raise ValueError(f"{uri} is damaged at byte {record.offset}: {record.error}")
