@@ -94,12 +94,13 @@ def test_odd_rows(spark, model):
     for row in identify_language(docs, model).collect():
         assert (row.language.lang != "und") == (row.language.score > 0) == (row.text in lettered)
     kept = keep_identified(docs, model, least_score=0.3)
-    assert kept.columns == docs.columns and [row.text for row in kept.collect()] == lettered
+    assert kept.columns == docs.columns
+    assert [row.text for row in kept.collect()] == [text for text in lettered if text.isascii()]
     assert identify_language(docs.limit(0), model).isEmpty()
 
 
-def test_only_texts_without_a_leading_language_are_rejected(spark, model):
-    texts = ["abc" * 99, "abc" * 99 + "cba" * 99, "abc" * 99 + "cba" * 99 + "мир" * 50]
+def test_only_texts_without_a_leading_learned_language_are_rejected(spark, model):
+    texts = ["abc" * 99, "abc" * 99 + "cba" * 99, "abc" * 99 + "cba" * 99 + "мир" * 50, "漢字" * 99]
     assert [
         row.doc_id for row in keep_identified(documents(spark, texts), model).collect()
     ] == [0, 1]

@@ -25,14 +25,20 @@ _WINDOWS_PER_UPDATE = 128
 _EXCERPT_CHARS = 512
 _SHORTENED_SHARE = 0.2
 _FIRST_RATE = 0.05
+_STRANGE_BYTE_TRUST = 0.01
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned `languages`, in the order of the network's labels. There may be none."""
+    """The learned `languages`, in the order of the network's labels. There may be none.
+
+    `trust` scales what the network says about each symbol. It is low for bytes beyond ASCII that
+    training never saw, so a text in another script scores low in every language.
+    """
 
     languages: tuple[str, ...]
-    network: gru.ByteNetwork | None
+    network: gru.ByteNetwork | None = None
+    trust: np.ndarray | None = None
 
     def label_windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some windows at a time, in order: the text each is from, and its bytes' probabilities."""
@@ -43,14 +49,14 @@ class LanguageModel:
         for at in range(0, len(owners), _WINDOWS_PER_SWEEP):
             some = slice(at, at + _WINDOWS_PER_SWEEP)
             symbols = _windows(data, starts[some], offsets[owners[some] + 1])
-            yield owners[some], self.network.probabilities(symbols)
+            yield owners[some], self.network.probabilities(symbols) * self.trust[symbols]
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
         """Each text's mean probabilities over all its bytes; zeros if it is null or empty."""
         totals = np.zeros((len(texts), len(self.languages)))
         for owners, probabilities in self.label_windows(texts) if self.languages else ():
             np.add.at(totals, owners, probabilities.sum(axis=1).T)
-        return totals / np.maximum(totals.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        return np.minimum(totals / np.maximum(arrays.byte_lengths(texts), 1)[:, None], 1)
 
 
 def train_language_model(
@@ -63,7 +69,7 @@ def train_language_model(
     closely related languages need more `hidden` units and `updates`.
     """
     if not (examples := _excerpts(docs, most_examples)):
-        return LanguageModel((), None)
+        return LanguageModel(())
     languages, labels = np.unique([row.lang for row in examples], return_inverse=True)
     data, offsets = arrays.flat_bytes(pa.array([row.excerpt for row in examples]))
     chances = 1 / np.bincount(labels)[labels] / len(languages)
@@ -73,7 +79,7 @@ def train_language_model(
         drawn = random.choice(len(labels), _WINDOWS_PER_UPDATE, p=chances)
         first, stop = offsets[drawn], offsets[drawn + 1]
         starts = random.integers(first, np.maximum(first, stop - WINDOW_BYTES), endpoint=True)
-        lengths = random.integers(1, WINDOW_BYTES / _SHORTENED_SHARE, len(drawn))
+        lengths = random.integers(1, round(WINDOW_BYTES / _SHORTENED_SHARE), len(drawn))
         return _windows(data, starts, np.minimum(stop, starts + lengths)), labels[drawn]
 
     network = gru.train(
@@ -81,7 +87,9 @@ def train_language_model(
         (batch() for _ in range(updates)),
         np.linspace(_FIRST_RATE, 0, updates, endpoint=False).tolist(),
     )
-    return LanguageModel(tuple(languages.tolist()), network)
+    trust = np.full(gru.PADDING + 1, _STRANGE_BYTE_TRUST, np.float32)
+    trust[:0x80] = trust[data] = 1
+    return LanguageModel(tuple(languages.tolist()), network, trust)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:
