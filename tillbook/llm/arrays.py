@@ -71,10 +71,12 @@ def byte_lengths(column: pa.Array) -> np.ndarray:
     return pc.binary_length(column).fill_null(0).to_numpy()
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `SLICE_BYTES` of `column` and are never empty."""
+def in_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about `most` bytes of `column` and are never empty."""
     for batch in batches:
-        yield from (batch[rows] for rows in slice_bounds(byte_lengths(batch[column])))
+        yield from (batch[rows] for rows in slice_bounds(byte_lengths(batch[column]), most))
 
 
 def key_offsets(keys: pa.Array) -> np.ndarray:

@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from tillbook.llm import arrays
 from tillbook.llm.hilbert import hilbert_keys
 from tillbook.llm.tokenizing import word_encoder
+from tillbook.llm.words import BYTES_PER_CALL
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.storage.workspace import materialize
@@ -99,14 +100,20 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
 
 def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int) -> np.ndarray:
     """The Hilbert key of each document's damped token counts, hashed onto `dimensions` axes."""
-    features, counts = np.unique(arrays.owners(offsets) << 32 | ids, return_counts=True)
-    documents, weights = features >> 32, 1 + np.log(counts)
-    norms = np.sqrt(np.bincount(documents, weights**2))
-    hashes, point = features.astype(np.uint32).astype(np.uint64), []
+    ids = ids.copy()
+    for own in np.split(ids, offsets[1:-1]):
+        own.sort()
+    is_first = np.diff(ids, prepend=-1, append=-1) != 0
+    is_first[offsets] = True
+    firsts = np.flatnonzero(is_first)
+    features, weights = ids[firsts[:-1]], 1 + np.log(np.diff(firsts))
+    starts = np.searchsorted(firsts, offsets[:-1])
+    norms = np.sqrt(np.add.reduceat(weights**2, starts))
+    hashes, point = np.arange(ids.max() + 1, dtype=np.uint64), []
     for _ in range(dimensions):
         hashes = arrays.mixed(hashes + np.uint64(1))
-        direction = hashes.view(np.int64) * (np.sqrt(3) / 2**63)
-        point.append(np.bincount(documents, weights * direction) / norms)
+        directions = hashes.view(np.int64) * (np.sqrt(3) / 2**63)
+        point.append(np.add.reduceat(weights * directions[features], starts) / norms)
     # Each coordinate is about standard normal, which this logistic curve spreads evenly.
     shares = 1 / (1 + np.exp(-1.7 * np.stack(point, axis=1)))
     bits = _KEY_BITS // dimensions
@@ -121,7 +128,7 @@ def _tokenized(
     stored_as: str,
 ) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(Tokenizer.from_str(definition.value))
-    for batch in arrays.in_slices(batches):
+    for batch in arrays.in_slices(batches, most=BYTES_PER_CALL):
         ids, offsets = encoder.encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(

@@ -3,18 +3,22 @@
 import re
 import string
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tillbook.llm.arrays import list_column
 from tillbook.llm.words import WordMemo
 
 _SPACES = " \t\r\n"
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"[{_SPACES}]?[{_LETTERS}]+")
-_AFFECTED_BY_SHORTCUTS = re.compile(f"[{_SPACES}.,]|^[{_LETTERS}]+$")
-_PROBE = f"It's  of the\n\n New York,\tcafé    (e.g. 12.5)...\r\n a,b. iPhone {_LETTERS}\n"
+_PLAIN_WORD = f"^[{_SPACES}]?[{_LETTERS}]+$"
+_PROBE = f"It's  of the\n\n New York,\tcafé    (e.g. 12.5)...\r\n iPhone {_LETTERS}\n"
+_PROBE += " ".join(f"word{mark}s{mark}{mark}" for mark in string.punctuation)
+_IDS = pa.list_(pa.int32())
 
 
 def word_encoder(tokenizer: Tokenizer) -> WordMemo:
@@ -22,7 +26,7 @@ def word_encoder(tokenizer: Tokenizer) -> WordMemo:
 
     A tokenizer that drops white space is asked about each distinct word once, and words of Latin
     letters go straight to its model. One for which a probe shows that this would change its ids,
-    or that has added tokens which it could split, is given whole texts.
+    or that has a plain word as an added token, is given whole texts.
     """
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -30,26 +34,24 @@ def word_encoder(tokenizer: Tokenizer) -> WordMemo:
     if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
         resize_cache(0)
 
-    def in_full(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def in_full(texts: pa.Array) -> pa.ListArray:
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        return pa.array((encode(text).ids for text in texts.to_numpy(False)), _IDS)
 
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if not any(map(_AFFECTED_BY_SHORTCUTS.search, added)):
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not any(re.match(_PLAIN_WORD, token) for token in added):
         cuts = np.zeros((256, 256), bool)
         cuts[:, list(_SPACES.encode())] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-        by_word = _memo(cuts, _with_shortcut(tokenizer, in_full))
-        if by_word.encode(pa.array([_PROBE]))[0].tolist() == in_full(_PROBE):
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+        for spelled in (list(token.encode()) for token in added):
+            cuts[spelled[:-1], spelled[1:]] = False
+        by_word, probe = WordMemo(cuts, _with_shortcut(tokenizer, in_full)), pa.array([_PROBE])
+        if by_word.encode(probe)[0].tolist() == in_full(probe)[0].as_py():
             return by_word
-    return _memo(np.zeros((256, 256), bool), in_full)
+    return WordMemo(np.zeros((256, 256), bool), in_full)
 
 
-def _memo(cuts: np.ndarray, encode: Callable[[str], list[int]]) -> WordMemo:
-    ids = pa.list_(pa.int32())
-    return WordMemo(cuts, lambda words: pa.array(map(encode, words.to_numpy(False)), ids))
-
-
-def _with_shortcut(tokenizer: Tokenizer, in_full: Callable) -> Callable[[str], list[int]]:
+def _with_shortcut(tokenizer: Tokenizer, in_full: Callable) -> Callable[[pa.Array], pa.ListArray]:
     """Normalising and splitting cost far more than the model, and treat each letter by itself."""
 
     def prepared(text: str) -> str:
@@ -59,12 +61,19 @@ def _with_shortcut(tokenizer: Tokenizer, in_full: Callable) -> Callable[[str], l
             text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
         return text
 
-    spelling = {ord(character): prepared(character) for character in _SPACES + _LETTERS}
+    spelling = [prepared(chr(code)) for code in range(256)]
     tokenize = tokenizer.model.tokenize
 
-    def encode(word: str) -> list[int]:
-        if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in tokenize(word.translate(spelling))]
-        return in_full(word)
+    def by_model(words: pa.Array) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for word in words.to_numpy(False):
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            offsets.append(len(ids))
+        return list_column(np.array(ids, np.int32), np.array(offsets))
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        ids = pa.concat_arrays([by_model(words.filter(plain)), in_full(words.filter(~plain))])
+        return ids.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
     return encode
