@@ -2,8 +2,8 @@
 
 Equal vectors go on as one. The others are range-sorted by label and direction and cut into cover
 trees of bounded size, so a label may hold any share of the rows. Spark pairs up the trees of a
-label whose roots are within reach of each other, and each pair is traversed by one task. That task
-returns a count and one edge for each vector, however many pairs it finds.
+label whose roots are within reach of each other, and gathers these pairs into tiles, to which each
+tree travels once. A traversal returns a count and one edge per vector, however many pairs it finds.
 
 The radii prune well where vectors cluster or have a low intrinsic dimension. For vectors spread
 evenly over many dimensions they prune little, and the work is quadratic in the size of a label.
@@ -11,6 +11,7 @@ evenly over many dimensions they prune little, and the work is quadratic in the
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,8 @@ from tillbook.operators.joins import lookup
 from tillbook.storage.workspace import materialize
 
 TREE_SIZE = 1024
-_ROOTS_PER_STRIP = 256
+# A tile holds the pairs between two strips.
+_TREES_PER_STRIP = 8
 _SORTED_SIGNS = 32
 _STORED = {
     "ids": "<i8",
@@ -71,7 +73,7 @@ def embedding_duplicates(
     """
     members, distinct = _without_copies(vectors)
     found = materialize(
-        _tree_pairs(distinct, least_cosine, tree_size).mapInArrow(
+        _tiles(distinct, least_cosine, tree_size).mapInArrow(
             partial(_links, least_cosine=least_cosine), "source long, target long, links long"
         )
     )
@@ -97,7 +99,7 @@ def similar_pairs(
     id. The second gives that `original` for every `vec_id`, or null if the row cannot be linked.
     """
     members, distinct = _without_copies(vectors)
-    pairs = _tree_pairs(distinct, least_cosine, tree_size).mapInArrow(
+    pairs = _tiles(distinct, least_cosine, tree_size).mapInArrow(
         partial(_pairs, least_cosine=least_cosine), "vec_a long, vec_b long, cosine double"
     )
     return pairs, members
@@ -120,8 +122,8 @@ def _without_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.select("vec_id", original.alias("original")), distinct
 
 
-def _tree_pairs(distinct: DataFrame, least_cosine: float, tree_size: int) -> DataFrame:
-    """Each two trees that may hold a link: `left`, `right` and whether they are the `same`."""
+def _tiles(distinct: DataFrame, least_cosine: float, tree_size: int) -> DataFrame:
+    """Each `tile` in turn, as rows of a `tree`, its `number` and the `partners` it is to meet."""
     if not -1 < least_cosine < 1:
         raise ValueError("least_cosine must lie between -1 and 1")
     signs = F.transform(F.slice("embedding", 1, _SORTED_SIGNS), lambda x: (x > 0).cast("long"))
@@ -136,27 +138,28 @@ def _tree_pairs(distinct: DataFrame, least_cosine: float, tree_size: int) -> Dat
         .withColumn("number", F.monotonically_increasing_id())
     )
     pairs = _roots_within_reach(trees.drop("tree"), float(chord(least_cosine)))
-    for number, side in (("number", "left"), ("other", "right")):
-        pairs = lookup(pairs, trees.select("number", "tree").toDF(number, side), [number])
-    return pairs.select("left", "right", (F.col("number") == F.col("other")).alias("same"))
+    ends = F.stack(F.lit(2), "number", "other", "other", F.lit(None)).alias("number", "partner")
+    visits = pairs.select("tile", ends)
+    needed = visits.groupBy("tile", "number").agg(F.collect_list("partner").alias("partners"))
+    tiles = lookup(trees.select("number", "tree"), materialize(needed), ["number"])
+    return tiles.repartition("tile").sortWithinPartitions("tile")
 
 
 def _roots_within_reach(roots: DataFrame, reach: float) -> DataFrame:
-    strips = roots.groupBy("space").agg(F.ceil(F.count("*") / _ROOTS_PER_STRIP).alias("strips"))
-    roots = lookup(roots, strips, ["space"])
+    strips = roots.groupBy("space").agg(F.ceil(F.count("*") / _TREES_PER_STRIP).alias("strips"))
+    strip = F.pmod(F.xxhash64("number"), "strips")
+    roots = lookup(roots, strips, ["space"]).withColumn("strip", strip)
     others = roots.select(
-        "space",
-        F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"),
-        F.struct("number", "centre", "radius").alias("other"),
-    )
+        "space", "strips", F.struct("number", "centre", "radius", "strip").alias("other")
+    ).withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
     squares = F.zip_with("centre", "other.centre", lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return (
-        roots.withColumn("strip", F.pmod(F.xxhash64("number"), "strips"))
-        .join(others, ["space", "strip"])
+        roots.join(others, ["space", "strip"])
         .where(F.col("number") <= F.col("other.number"))
         .where(distance <= F.col("radius") + F.col("other.radius") + (reach + SLACK))
-        .select("number", F.col("other.number").alias("other"))
+        .withColumn("tile", F.concat_ws(":", "strip", "other.strip", "space"))
+        .select("tile", "number", F.col("other.number").alias("other"))
     )
 
 
@@ -166,9 +169,9 @@ def _trees(batches: Iterator[pa.RecordBatch], tree_size: int) -> Iterator[pa.Rec
         rows = batch if held is None else pa.concat_batches([held, batch])
         bounds = arrays.key_offsets(rows["space"]).tolist()
         cuts = [
-            at for start, stop in zip(bounds, bounds[1:]) for at in range(start, stop, tree_size)
+            at for start, stop in pairwise(bounds) for at in range(start, stop, tree_size)
         ]
-        yield from (_tree_row(rows[start:stop]) for start, stop in zip(cuts, cuts[1:]))
+        yield from (_tree_row(rows[start:stop]) for start, stop in pairwise(cuts))
         held = rows[cuts[-1] :]
     if held is not None:
         yield _tree_row(held)
@@ -198,9 +201,12 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, _B
         ids, copies, points = (parts.pop(name) for name in ("ids", "copies", "points"))
         return _Block(ids, copies, CoverTree(points.reshape(len(ids), -1), **parts))
 
-    for batch in batches:
-        for left, right, same in zip(batch["left"], batch["right"], batch["same"]):
-            yield block(left), block(right), same.as_py()
+    for batch in arrays.in_whole_groups(batches, "tile"):
+        for start, stop in pairwise(arrays.key_offsets(batch["tile"])):
+            tile = batch[start:stop]
+            blocks = dict(zip(tile["number"].to_pylist(), map(block, tile["tree"])))
+            for number, partners in zip(blocks, tile["partners"].to_pylist()):
+                yield from ((blocks[number], blocks[other], other == number) for other in partners)
 
 
 def _links(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator[pa.RecordBatch]:
