@@ -54,9 +54,9 @@ def test_inner_lookup_splits_keys_that_are_hot_on_either_side(spark):
         assert largest_share_of_a_task([row for row in tasks if row.key == key]) < 0.55
 
 
-def test_lookup_matches_keys_of_different_widths_and_keeps_clashing_columns(spark):
-    facts = spark.range(3).selectExpr("int(id) AS key", "'mine' AS _route")
-    assert_rows(lookup(facts, spark.range(1).toDF("key"), ["key"]), [(0, "mine")])
+def test_lookup_matches_keys_of_different_types_and_keeps_clashing_columns(spark):
+    facts = spark.range(3).selectExpr("-double(id) AS key", "'mine' AS _route")
+    assert_rows(lookup(facts, spark.range(1).toDF("key"), ["key"]), [(0.0, "mine")])
 
 
 def test_semi_join_equals_a_plain_one(spark):

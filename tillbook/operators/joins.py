@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed partition by the sizes that the shuffle has just measured, so no
 input is sampled or computed twice. It only does so, however, if the join shares its partitioning
 with no neighbouring step, and a table that was just aggregated on the key always shares it. The
-joins here therefore run on one more key, derived from the others, which no other step has.
+joins here therefore run on one more key, which no other step has.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
     route = unused_name("route", facts, table)
-    routed = {route: _key_hash(on)}
+    # It is 0 for every row, but written so that the optimizer does not fold it away.
+    routed = {route: F.hash(on[0]) % 1}
     return facts.withColumns(routed).join(table.withColumns(routed), [*on, route], how).drop(route)
 
 
@@ -38,9 +39,10 @@ def semi_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     Keys that are too many to broadcast are hashed into a bit filter of fixed size. It drops most
     other rows before they are shuffled, and the join decides about the rest.
     """
-    keys = keys.select(*on)
+    # Equal values hash alike only if they have the same type.
+    keys = keys.select([F.col(name).try_cast(dict(rows.dtypes)[name]).alias(name) for name in on])
     if not fits_broadcast(keys):
-        slot = F.pmod(_key_hash(on), F.lit(_FILTER_BITS))
+        slot = F.pmod(F.hash(*on), F.lit(_FILTER_BITS))
         word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot)
         number, bits = unused_name("word", rows), unused_name("bits", rows)
         words = keys.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
@@ -58,8 +60,3 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     texts = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in texts)
     return low, high
-
-
-def _key_hash(on: Sequence[str]) -> Column:
-    """Equal keys of different integer types have different hashes, but the same text."""
-    return F.hash(*[F.col(name).cast("string") for name in on])
