@@ -8,7 +8,7 @@ from tillbook.llm import arrays
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The starts of all suffixes, ordered by their first `depth` symbols (Manber and Myers, 1993).
 
-    Each round ranks prefixes twice as long as the last, as pairs of that round's ranks.
+    Each pass ranks prefixes twice as long as the last, as pairs of the ranks that it left.
     """
     ranks, known = symbols.astype(np.int64) + 1, 1
     while True:
