@@ -23,12 +23,13 @@ from tests.support import (
 )
 from tillbook.models.demand import city_demand_forecast
 from tillbook.models.recommendations import RANKS_PER_PIECE, Recommender, sku_recommendations
-from tillbook.models.refund_abuse import refund_abuse_scores
+from tillbook.models.refund_abuse import refund_abuse_scores, review_yield
 from tillbook.models.refund_risk import refund_risk_model
 from tillbook.models.repurchase import customer_repurchase_model
 from tillbook.models.reserve import refund_reserve_estimate
 from tillbook.models.segments import customer_segments
 from tillbook.operators.duckdb_sql import SALES
+from tillbook.schemas import REFUND_REVIEWS
 
 
 @pytest.fixture(params=["dirty_dir", "medium_dir"])
@@ -255,3 +256,16 @@ def test_abuse_scores_find_an_abuser_and_a_ring_but_not_a_big_honest_account(spa
         ("account", "abuser", 1, "mostly_refunded"),
     ]
     assert all(row.score < 0.5 for row in queue if row.customer_id in [*honest, "guest"])
+
+
+def test_the_latest_decided_review_of_each_account_counts_in_its_band(spark):
+    scores = [("account", *own) for own in zip("abcd", [0.0, 4.0, 7.9, 7.9])]
+    scores.append(("linked_accounts", "b", 9.0))
+    later = DAY + timedelta(days=1)
+    reviews = [("b", later, True), ("b", DAY, False), ("b", later, None), ("c", DAY, True)]
+    reviews += [("c", DAY, False), ("a", DAY, None), (None, DAY, True), ("unknown", DAY, True)]
+    bands = review_yield(
+        spark.createDataFrame(scores, "subject string, customer_id string, score double"),
+        spark.createDataFrame([(n, *row) for n, row in enumerate(reviews)], REFUND_REVIEWS),
+    )
+    assert_rows(bands, [(0.0, 1, 0, 0, None), (4.0, 3, 2, 1, 0.5)])

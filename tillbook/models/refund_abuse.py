@@ -18,6 +18,8 @@ from tillbook.storage.workspace import materialize, run_together
 SIGNALS = ("refunded", "mostly_refunded", "over_refunded")
 # The relative variance of the refund rate among honest customers: about a third up or down.
 _RATE_VARIANCE = 0.1
+# The least score of each band in which reviews are counted.
+SCORE_BANDS = (0.0, 0.5, 1.0, 2.0, 4.0, 8.0)
 
 
 def abuse_scores(net_sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -63,12 +65,43 @@ def abuse_scores(net_sales: DataFrame, customers: DataFrame) -> DataFrame:
     return in_sequence(scored, [], worst_first, running={"place": F.lit(1)})
 
 
+def review_yield(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per band of account scores: its `accounts`, those `reviewed`, and those `confirmed` as abuse.
+
+    An account's latest decided review counts. Reviews are no fair sample and an account without one
+    is not cleared, so `confirmed_share` is of the reviewed accounts only.
+    """
+    verdicts = (
+        reviews.dropna(subset=["customer_id", "is_abuse"])
+        .groupBy("customer_id")
+        .agg(F.max_by("is_abuse", F.struct("reviewed_on", "review_id")).alias("is_abuse"))
+    )
+    band = F.array_max(F.filter(F.lit(list(SCORE_BANDS)), lambda least: least <= F.col("score")))
+    return (
+        scores.where(F.col("subject") == "account")
+        .join(verdicts, "customer_id", "left")
+        .groupBy(band.alias("least_score"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("is_abuse").alias("reviewed"),
+            F.count_if("is_abuse").alias("confirmed"),
+        )
+        .withColumn("confirmed_share", ratio("confirmed", "reviewed"))
+    )
+
+
 def refund_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers and groups of linked accounts for unusual refunds, for manual review."""
     customers = Tables(spark, data_dir)["customers"]
     return money_as_double(abuse_scores(read_net_sales(spark, data_dir), customers))
 
 
+def refund_abuse_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a review confirmed abuse at each score, to decide how far down to review."""
+    reviews = Tables(spark, data_dir)["refund_reviews"]
+    return review_yield(refund_abuse_scores(spark, data_dir), reviews)
+
+
 def _account_records(net_sales: DataFrame) -> DataFrame:
     """Per account, its totals and the observed and the expected count of each signal."""
     paid_back, gross = -F.col("refunds_amount"), F.greatest("gross", F.lit(0))

@@ -44,6 +44,7 @@ CUSTOMERS = columns(
 )
 CUSTOMER_SNAPSHOTS = extended(CUSTOMERS, snapshot_date=DATE, row_pos=COUNT)
 REFUNDS = columns(refund_id=TEXT, order_id=TEXT, amount=PRICE, reason=TEXT, created_at=TIME)
+REFUND_REVIEWS = columns(review_id=COUNT, customer_id=TEXT, reviewed_on=DATE, is_abuse=FLAG)
 TEXT_FILES = columns(path=TEXT, content=TEXT)
 DUMP_LINES = columns(path=TEXT, line_no=COUNT, line_text=TEXT)
 

@@ -14,6 +14,7 @@ SCHEMAS = {
     "customers": schemas.CUSTOMERS,
     "customer_snapshots": schemas.CUSTOMER_SNAPSHOTS,
     "refunds": schemas.REFUNDS,
+    "refund_reviews": schemas.REFUND_REVIEWS,
     "order_files": schemas.TEXT_FILES,
     "customer_files": schemas.TEXT_FILES,
     "refund_files": schemas.TEXT_FILES,
