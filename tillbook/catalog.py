@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,19 @@ def jobs() -> dict[str, Job]:
     for package_name in JOB_PACKAGES:
         package = importlib.import_module(f"tillbook.{package_name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if _is_job(name, member) and member.__module__ == entry.name:
-                    found[name] = member
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if _is_job(name, member) and member.__module__ == module.__name__
+    }
+
+
 def writes_outputs(job: Job) -> bool:
     """Whether the job stores anything besides returning its result."""
     return "output_dir" in inspect.signature(job).parameters

@@ -36,8 +36,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
 def semi_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` that have a partner among far fewer `keys`, which should be cheap to read twice.
 
-    Keys that are too many to broadcast are hashed into a bit filter of fixed size. It drops most
-    other rows before they are shuffled, and the join decides about the rest.
+    Keys that are too many to broadcast are hashed into a bit filter of fixed size. Up to some ten
+    million keys it drops most other rows before the shuffle. The join decides about the rest.
     """
     # Equal values hash alike only if they have the same type.
     keys = keys.select([F.col(name).try_cast(dict(rows.dtypes)[name]).alias(name) for name in on])
