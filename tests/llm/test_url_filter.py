@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import table, with_clashing
 from tests.support import table_rows
 from tillbook.llm import jobs
+from tillbook.llm.__main__ import main
 from tillbook.llm.url_filter import Rule, Vocabulary, judge_urls
 
 
@@ -94,9 +95,10 @@ def test_rows_and_columns_pass_through(spark):
     assert judge_urls(pages.limit(0)).isEmpty()
 
 
-def test_the_job_judges_every_page(spark, medium_dir):
+def test_the_job_judges_every_page_from_the_command_line(spark, medium_dir, output_dir):
     urls = {page["page_id"]: page["url"] for page in table_rows(medium_dir, "pages")}
-    rows = jobs.url_verdicts(spark, medium_dir).collect()
+    main(["url_verdicts", "--input", medium_dir, "--save", output_dir])
+    rows = spark.read.parquet(output_dir).collect()
     assert sorted(row.page_id for row in rows) == sorted(urls)
     assert all(f"://{row.host}{row.path}" in urls[row.page_id] for row in rows)
     assert {row.rule for row in rows} == {None, *(rule.host + rule.path for rule in jobs.URL_RULES)}
