@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm import arrays
+from tillbook.llm.batches import map_batches
 from tillbook.llm.cover_tree import SLACK, CoverTree, chord, close_nodes
 from tillbook.operators.graphs import component_labels
 from tillbook.operators.joins import lookup
@@ -72,11 +73,9 @@ def embedding_duplicates(
     gives no rows.
     """
     members, distinct = _without_copies(vectors)
-    found = materialize(
-        _tiles(distinct, least_cosine, tree_size).mapInArrow(
-            partial(_links, least_cosine=least_cosine), "source long, target long, links long"
-        )
-    )
+    tiles = _tiles(distinct, least_cosine, tree_size)
+    links = partial(_links, least_cosine=least_cosine)
+    found = materialize(map_batches(tiles, links, "source long, target long, links long"))
     # Each vector has also met itself.
     counts = found.groupBy(F.col("source").alias("original")).agg((F.sum("links") - 1).alias("n"))
     components = component_labels(found.drop("links")).toDF("original", "component")
@@ -99,10 +98,9 @@ def similar_pairs(
     id. The second gives that `original` for every `vec_id`, or null if the row cannot be linked.
     """
     members, distinct = _without_copies(vectors)
-    pairs = _tiles(distinct, least_cosine, tree_size).mapInArrow(
-        partial(_pairs, least_cosine=least_cosine), "vec_a long, vec_b long, cosine double"
-    )
-    return pairs, members
+    tiles = _tiles(distinct, least_cosine, tree_size)
+    pairs = partial(_pairs, least_cosine=least_cosine)
+    return map_batches(tiles, pairs, "vec_a long, vec_b long, cosine double"), members
 
 
 def _without_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +132,7 @@ def _tiles(distinct: DataFrame, least_cosine: float, tree_size: int) -> DataFram
         )
         .repartitionByRange(*by_direction)
         .sortWithinPartitions(*by_direction)
-        .mapInArrow(partial(_trees, tree_size=tree_size), from_arrow_schema(_TREES))
+        .transform(map_batches, partial(_trees, tree_size=tree_size), from_arrow_schema(_TREES))
         .withColumn("number", F.monotonically_increasing_id())
     )
     pairs = _roots_within_reach(trees.drop("tree"), float(chord(least_cosine)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
+from tillbook.llm.batches import map_batches
 from tillbook.operators.joins import lookup
 from tillbook.storage.workspace import materialize
 
@@ -91,14 +92,9 @@ def _all_of(count: str) -> Column:
 
 def _spanning_edges(tiles: DataFrame, payloads: DataFrame, comparison: Callable) -> DataFrame:
     tiles = tiles.select(F.concat_ws(":", "group", "block", "batch").alias("tile"), "group", "id")
-    return materialize(
-        lookup(payloads, tiles, ["id"])
-        .repartition("tile")
-        .sortWithinPartitions("tile", "id")
-        .mapInArrow(
-            partial(_tile_edges, comparison=comparison), "group long, source long, target long"
-        )
-    )
+    rows = lookup(payloads, tiles, ["id"]).repartition("tile").sortWithinPartitions("tile", "id")
+    edges = partial(_tile_edges, comparison=comparison)
+    return materialize(map_batches(rows, edges, "group long, source long, target long"))
 
 
 def _tile_edges(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import unused_name
 from tillbook.llm import arrays, gru
+from tillbook.llm.batches import limit_batches
 from tillbook.operators.joins import lookup
 from tillbook.storage.workspace import materialize
 
@@ -106,6 +107,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, into: str = "langua
         offsets = len(model.languages) * np.arange(len(texts) + 1)
         return arrays.list_column(model.pooled(texts).ravel(), offsets)
 
+    limit_batches(docs.sparkSession)
     pooled = unused_name("pooled", docs)
     languages = F.lit(list(model.languages)).cast("array<string>")
     score = F.coalesce(F.array_max(pooled), F.lit(0.0))

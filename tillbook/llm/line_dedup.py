@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import unused_name
 from tillbook.llm import arrays
+from tillbook.llm.batches import limit_batches, map_batches
 from tillbook.llm.expressions import let
 from tillbook.llm.perfect_hash import CountTable
 from tillbook.operators.joins import lookup
@@ -55,7 +56,7 @@ def build_line_index(docs: DataFrame, n_shards: int | None = None) -> LineIndex:
     )
     shards = (
         docs.select("text")
-        .mapInArrow(_hashes, "high long, low long")
+        .transform(map_batches, _hashes, "high long, low long")
         .groupBy("high", "low")
         .count()
         .withColumn("shard", F.pmod("high", F.lit(n_shards)))
@@ -121,6 +122,7 @@ def _probed_in_place(docs: DataFrame, index: LineIndex, least: int, into: str) -
         offsets = arrays.offsets_of(numbers.value_lengths().to_numpy())[firsts]
         return arrays.list_column(numbers.flatten(), offsets)
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn(into, frequent_lines("text"))
 
 
@@ -130,9 +132,8 @@ def _probed_at_shards(docs: DataFrame, index: LineIndex, least: int, into: str)
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     )
     copies = _copies_of_hot_shards(index)
-    probes = docs.select(row.alias("row"), "text").mapInArrow(
-        _probes, f"{_ROW}, high long, low long, numbers array<int>"
-    )
+    texts = docs.select(row.alias("row"), "text")
+    probes = map_batches(texts, _probes, f"{_ROW}, high long, low long, numbers array<int>")
     probes = probes.withColumn("shard", F.pmod("high", F.lit(index.n_shards)))
     probes = probes.withColumn("copy", F.pmod(F.hash("row"), copies))
     shards = index.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
+from tillbook.llm.batches import map_batches
 from tillbook.llm.group_links import BLOCK_BYTES, Linked, link_within_groups
 from tillbook.llm.shingles import min_max_signatures, shingle_sets
 from tillbook.operators.graphs import component_labels
@@ -107,7 +108,7 @@ def near_duplicates(
     empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("payload"))
-    sketches = materialize(texts.mapInArrow(similarity.sketches, _SKETCHES))
+    sketches = materialize(map_batches(texts, similarity.sketches, _SKETCHES))
     distinct, copy_edges = _without_copies(sketches.dropna(subset=["id", "set_digest"]))
     suspects = _suspects(distinct, similarity, block_bytes)
     suspect_texts = materialize(

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm import arrays
+from tillbook.llm.batches import BATCH_BYTES, map_batches
 from tillbook.llm.hilbert import hilbert_keys
 from tillbook.llm.tokenizing import word_encoder
-from tillbook.llm.words import BYTES_PER_CALL
 from tillbook.operators.joins import lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.storage.workspace import materialize
@@ -68,7 +68,7 @@ def pack_documents(
     )
     tokenized = materialize(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(tokenize, _TOKENIZED)
+        .transform(map_batches, tokenize, _TOKENIZED)
         .withColumn("row", F.monotonically_increasing_id())
     )
     along_curve = in_sequence(
@@ -76,7 +76,7 @@ def pack_documents(
     )
     placed = lookup(tokenized, along_curve.select("row", "end"), ["row"])
     cut = partial(_pieces, sequence_length=sequence_length, stored_as=stored_as)
-    return placed.mapInArrow(cut, _PIECES)
+    return map_batches(placed, cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -128,7 +128,7 @@ def _tokenized(
     stored_as: str,
 ) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(Tokenizer.from_str(definition.value))
-    for batch in arrays.in_slices(batches, most=BYTES_PER_CALL):
+    for batch in arrays.in_slices(batches, most=BATCH_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         yield pa.record_batch(

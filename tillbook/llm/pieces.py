@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillbook.llm import arrays
+from tillbook.llm.batches import map_batches
 from tillbook.llm.piece_lattice import PieceLattice
 from tillbook.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel, parse_model
 from tillbook.llm.words import WordMemo
@@ -47,7 +48,7 @@ def encode_pieces(docs: DataFrame, model_file: str | os.PathLike) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "lossless": lossless})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encoded, "doc_id long, ids array<int>, lossless boolean")
+    return map_batches(texts, encoded, "doc_id long, ids array<int>, lossless boolean")
 
 
 def decode_pieces(rows: DataFrame, model_file: str | os.PathLike) -> DataFrame:
@@ -65,7 +66,7 @@ def decode_pieces(rows: DataFrame, model_file: str | os.PathLike) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
     ids = rows.select(F.col("doc_id").cast("long"), "ids")
-    return ids.mapInArrow(decoded, "doc_id long, text string")
+    return map_batches(ids, decoded, "doc_id long, text string")
 
 
 class PieceCodec:

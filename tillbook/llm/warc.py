@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.functions import ColumnOrName
 from tillbook.llm.arrays import SLICE_BYTES, in_slices
+from tillbook.llm.batches import map_batches
 from tillbook.llm.warc_records import gzip_record, labelled_sha1, read_records
 from tillbook.operators.joins import lookup
 from tillbook.storage import files
@@ -86,8 +87,8 @@ def write_archives(
         folder_uri=file_system.makeQualified(location).toUri().toASCIIString(),
         date=f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
     )
-    written = lookup(records, materialize(originals), ["sha1"], "left").mapInArrow(write, "n long")
-    return written.agg(F.sum("n")).first()[0] or 0
+    records = lookup(records, materialize(originals), ["sha1"], "left")
+    return map_batches(records, write, "n long").agg(F.sum("n")).first()[0] or 0
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -99,7 +100,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     streamed = files.locate(spark, path)[0].getUri().getScheme() in _ARROW_SCHEMES
     sources = listing.select("_metadata.file_path", *([] if streamed else ["content"]))
-    return sources.mapInArrow(partial(_read_files, strict=strict), from_arrow_schema(_RECORDS))
+    return map_batches(sources, partial(_read_files, strict=strict), from_arrow_schema(_RECORDS))
 
 
 def page_id_of(record_id: ColumnOrName) -> Column:

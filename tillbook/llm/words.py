@@ -8,8 +8,6 @@ import pyarrow.compute as pc
 
 from tillbook.llm.arrays import binary_column, flat_bytes
 
-# Each call looks through the whole memo once, so it should bring about this much text.
-BYTES_PER_CALL = 6 << 20
 _MEMO_BYTES = 24 << 20
 
 
