@@ -1,13 +1,17 @@
 """Finding who is connected to whom within groups of any size, without listing their pairs.
 
 A task gets a bounded tile of a group, and returns one edge for each member that it can connect. A
-small group is one tile. A large one is dealt into blocks, and its first member joins every block;
-if the group consists of copies, that connects it at linear cost. The members left over, the
+small group is one tile. A large one is dealt into blocks, and one member, the anchor, joins every
+block; if the group consists of copies, that connects it at linear cost. The members left over, the
 strays, then meet every block. So every pair is either compared or known to be connected.
+
+The anchor is the least id. If that leaves many strays, while some other member is linked with most
+of its own block, that hub gets a turn as the anchor first.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,47 +39,60 @@ def link_within_groups(
 ) -> DataFrame:
     """Edges (`source`, `target`) that connect the same ids as all links within the groups do.
 
-    `members` has `group`, `id` and the payload's size in `bytes`; `payloads` has `id` and
-    `payload`. Both are read more than once. `comparison` prepares a batch of payloads.
+    `members` has `group`, `id` and the payload's size in `bytes`; `payloads` has `id` and a text
+    or binary `payload`. Both are read more than once. `comparison` prepares a batch of payloads.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("members"),
-        F.min("id").alias("first"),
+        F.min("id").alias("anchor"),
         _blocks_needed(block_bytes).alias("blocks"),
     )
-    placed = materialize(lookup(members, groups.where("members > 1").drop("members"), ["group"]))
-    own_block, every_block = _one_of("blocks"), _all_of("blocks")
-    is_first = F.col("id") == F.col("first")
-    blocks = F.when(is_first, every_block).otherwise(F.array(own_block))
-    tiles = placed.select("group", "id", F.explode(blocks).alias("block"), F.lit(0).alias("batch"))
-    edges = _spanning_edges(tiles, payloads, comparison)
-    split = placed.where("blocks > 1")
-    if not split.isEmpty():
-        connected = edges.toDF("group", "id", "first")
-        strays = materialize(
-            lookup(split.where(~is_first), connected, connected.columns, "left_anti")
+    placed = materialize(lookup(members, groups.where("members > 1"), ["group"]))
+    connect = partial(_spanning_edges, payloads=payloads, comparison=comparison)
+    edges, split = connect(_blocks_with_anchor(placed)), placed.where("blocks > 1")
+    if split.isEmpty() or (strays := _strays(split, edges, block_bytes)).isEmpty():
+        return edges.select("source", "target")
+    unsettled = strays.where("batches > 1")
+    if not unsettled.isEmpty() and not (hubs := _hubs(unsettled, edges)).isEmpty():
+        split = lookup(split, hubs, ["group"], "left").withColumn(
+            "anchor", F.coalesce("hub", "anchor")
         )
-        if not strays.isEmpty():
-            tiles = _strays_against_blocks(strays, split, block_bytes)
-            edges = edges.union(_spanning_edges(tiles, payloads, comparison))
-    return edges.drop("group")
-
-
-def _strays_against_blocks(strays: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    batches = materialize(strays.groupBy("group").agg(_blocks_needed(block_bytes).alias("batches")))
-    visitors = lookup(strays, batches, ["group"]).select(
-        "group",
-        "id",
-        F.explode(_all_of("blocks")).alias("block"),
-        _one_of("batches").alias("batch"),
+        edges = edges.union(connect(_blocks_with_anchor(split.where("anchor = hub"))))
+        strays = _strays(split, edges, block_bytes)
+    return edges.union(connect(_strays_against_blocks(strays, split))).select("source", "target")
+
+
+def _blocks_with_anchor(members: DataFrame) -> DataFrame:
+    is_anchor = F.col("id") == F.col("anchor")
+    blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    return members.withColumn("block", F.explode(blocks)).withColumn("batch", F.lit(0))
+
+
+def _strays(members: DataFrame, edges: DataFrame, block_bytes: int) -> DataFrame:
+    """The members that have not reached their anchor, and how many `batches` they fill."""
+    reached = edges.select("group", "source", "target").toDF("group", "id", "anchor")
+    strays = lookup(members.where("id <> anchor"), reached, reached.columns, "left_anti")
+    batches = strays.groupBy("group").agg(_blocks_needed(block_bytes).alias("batches"))
+    return materialize(lookup(strays, batches, ["group"]))
+
+
+def _hubs(members: DataFrame, edges: DataFrame) -> DataFrame:
+    groups = members.select("group", "anchor", "members", "blocks").distinct()
+    return materialize(
+        lookup(edges.groupBy("group", "via").count(), groups, ["group"])
+        .where("via <> anchor AND 2 * count * blocks > members")
+        .groupBy("group")
+        .agg(F.max_by("via", F.struct("count", "via")).alias("hub"))
     )
-    hosts = lookup(members, batches, ["group"]).select(
-        "group",
-        "id",
-        _one_of("blocks").alias("block"),
-        F.explode(_all_of("batches")).alias("batch"),
+
+
+def _strays_against_blocks(strays: DataFrame, members: DataFrame) -> DataFrame:
+    batches = materialize(strays.select("group", "batches").distinct())
+    hosts = lookup(members, batches, ["group"]).withColumn("block", _one_of("blocks"))
+    visitors = strays.withColumn("batch", _one_of("batches"))
+    return hosts.withColumn("batch", F.explode(_all_of("batches"))).unionByName(
+        visitors.withColumn("block", F.explode(_all_of("blocks")))
     )
-    return visitors.union(hosts)
 
 
 def _blocks_needed(block_bytes: int) -> Column:
@@ -91,32 +108,39 @@ def _all_of(count: str) -> Column:
 
 
 def _spanning_edges(tiles: DataFrame, payloads: DataFrame, comparison: Callable) -> DataFrame:
-    tiles = tiles.select(F.concat_ws(":", "group", "block", "batch").alias("tile"), "group", "id")
-    rows = lookup(payloads, tiles, ["id"]).repartition("tile").sortWithinPartitions("tile", "id")
-    edges = partial(_tile_edges, comparison=comparison)
-    return materialize(map_batches(rows, edges, "group long, source long, target long"))
+    """Each `source` reaches `target`, the anchor if it can, and is linked directly with `via`."""
+    tile = F.concat_ws(":", "group", "block", "batch").alias("tile")
+    tiles = tiles.select(tile, "group", "id", (F.col("id") != F.col("anchor")).alias("later"))
+    rows = lookup(payloads, tiles, ["id"]).repartition("tile")
+    return materialize(
+        map_batches(
+            rows.sortWithinPartitions("tile", "later", "id"),
+            partial(_tile_edges, comparison=comparison),
+            "group long, source long, target long, via long",
+        )
+    )
 
 
 def _tile_edges(
     batches: Iterator[pa.RecordBatch], comparison: Callable
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_whole_groups(arrays.in_slices(batches, "payload"), "tile"):
-        linked, roots = comparison(batch["payload"]), np.arange(len(batch))
-        bounds = arrays.key_offsets(batch["tile"]).tolist()
-        for start, stop in zip(bounds, bounds[1:]):
-            _flood(np.arange(start, stop), linked, roots)
-        ids = batch["id"].to_numpy()
-        edges = pa.record_batch({"group": batch["group"], "source": ids, "target": ids[roots]})
-        yield edges.filter(ids != ids[roots])
+        linked, ids = comparison(batch["payload"]), batch["id"].to_numpy()
+        targets, vias = ids.copy(), ids.copy()
+        for start, stop in pairwise(arrays.key_offsets(batch["tile"]).tolist()):
+            for root, via, reached in _flood(np.arange(start, stop), linked):
+                targets[reached], vias[reached] = ids[root], ids[via]
+        edges = {"group": batch["group"], "source": ids, "target": targets, "via": vias}
+        yield pa.record_batch(edges).filter(ids != targets)
 
 
-def _flood(waiting: np.ndarray, linked: Linked, roots: np.ndarray) -> None:
-    """Point each row at the first one that it can reach. A row once reached is not sought again."""
+def _flood(waiting: np.ndarray, linked: Linked) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Search outward from each row that still waits. A row once reached is not sought again."""
     while len(waiting) > 1:
         root, waiting = waiting[0], waiting[1:]
         frontier = [root]
         while frontier and len(waiting):
-            found = linked(frontier.pop(), waiting)
+            found = linked(via := frontier.pop(), waiting)
             reached, waiting = waiting[found], waiting[~found]
-            roots[reached] = root
             frontier.extend(reached.tolist())
+            yield root, via, reached
