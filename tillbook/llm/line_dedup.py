@@ -6,7 +6,6 @@ no line is ever shuffled or joined. An index within the session's broadcast thre
 where the documents are read. A larger one stays in its shards, and the hashes travel to them.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -131,12 +130,12 @@ def _probed_at_shards(docs: DataFrame, index: LineIndex, least: int, into: str)
     row = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
     )
-    copies = _copies_of_hot_shards(index)
-    texts = docs.select(row.alias("row"), "text")
-    probes = map_batches(texts, _probes, f"{_ROW}, high long, low long, numbers array<int>")
-    probes = probes.withColumn("shard", F.pmod("high", F.lit(index.n_shards)))
-    probes = probes.withColumn("copy", F.pmod(F.hash("row"), copies))
-    shards = index.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    shards, copies = _with_copies(index)
+    probes = map_batches(
+        docs.select(row.alias("row"), "text"),
+        partial(_probes, copies=copies),
+        f"{_ROW}, high long, low long, numbers array<int>, shard long, copies int",
+    ).withColumn("copy", F.pmod(F.hash("row"), "copies"))
     key = unused_name("row", docs)
     answers = (
         probes.groupBy("shard", "copy")
@@ -148,16 +147,14 @@ def _probed_at_shards(docs: DataFrame, index: LineIndex, least: int, into: str)
     return lookup(docs.withColumn(key, row), materialize(answers), [key], "left").drop(key)
 
 
-def _copies_of_hot_shards(index: LineIndex) -> Column:
-    """Over how many tasks a row's `shard` is spread: one with a very common line gets several."""
-    usual = index.shards.agg(F.sum("probes") / index.n_shards).first()[0] or 0
-    hot = index.shards.where(F.col("probes") > 2 * usual).select("shard", "probes").collect()
-    if not hot:
-        return F.lit(1)
-    numbers = [shard for shard, _ in hot]
-    copies = F.lit([math.ceil(probes / max(usual, 1)) for _, probes in hot])
-    by_shard = F.map_from_arrays(F.lit(numbers).cast("array<long>"), copies)
-    return F.when(F.col("shard").isin(numbers), by_shard[F.col("shard")]).otherwise(1)
+def _with_copies(index: LineIndex) -> tuple[DataFrame, np.ndarray]:
+    """Each `copy` of each shard, and their numbers. One with a very common line has several."""
+    usual = max(index.shards.agg(F.sum("probes") / index.n_shards).first()[0] or 0, 1)
+    shards = index.shards.withColumn("copies", F.ceil(F.col("probes") / (2 * usual)).cast("int"))
+    copies = np.ones(index.n_shards, np.int32)
+    for shard, count in shards.where("copies > 1").select("shard", "copies").collect():
+        copies[shard] = count
+    return shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))), copies
 
 
 def _distinct_lines(texts: pa.Array) -> pa.RecordBatch:
@@ -188,10 +185,15 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _distinct_lines(batch["text"]).select(["high", "low"])
 
 
-def _probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probes(batches: Iterator[pa.RecordBatch], copies: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_slices(batches):
         lines = _distinct_lines(batch["text"])
-        yield lines.set_column(0, "row", batch["row"].take(lines["document"]))
+        shard = lines["high"].to_numpy() % len(copies)
+        yield (
+            lines.set_column(0, "row", batch["row"].take(lines["document"]))
+            .append_column("shard", pa.array(shard))
+            .append_column("copies", pa.array(copies[shard]))
+        )
 
 
 def _halves(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
