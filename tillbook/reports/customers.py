@@ -93,16 +93,14 @@ def order_sequence(sales: DataFrame, most_sales_per_window: int = 10_000) -> Dat
         sales.groupBy("customer_id").count().where(f"count > {most_sales_per_window}")
     )
     placed = seconds_between(F.lit("1970-01-01").cast(TIME), "created_at").cast(COUNT)
-    is_sale = F.col("delay") == 0
+    is_sale, is_busy = F.col("delay") == 0, F.col("count").isNotNull()
 
     def events(how: str) -> DataFrame:
         return (
             lookup(sales, busy, ["customer_id"], how)
             .withColumn("delay", F.explode(F.lit([0, _WEEK_SECONDS])))
             .withColumn("second", placed + F.col("delay"))
-            .withColumn(
-                "hour", or_zero(F.when(F.col("count") > 0, F.floor(second / _HOUR_SECONDS)))
-            )
+            .withColumn("hour", F.when(is_busy, F.floor(second / _HOUR_SECONDS)).otherwise(0))
         )
 
     measures = {

@@ -1,6 +1,7 @@
 """Tables that follow the order stream."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,20 +130,6 @@ def keep_overdue_orders(orders: DataFrame, folder: str, days_to_settle: int = 2)
             F.min("settlement").alias("settlement"),
         )
 
-    def overdue(states: DataFrame) -> DataFrame:
-        deadline, settled_on = F.col("deadline"), F.col("settled_on")
-        deadlines = identified(states).select(
-            "order_id",
-            "pending_since",
-            F.date_add("pending_since", days_to_settle).alias("deadline"),
-            F.col("settlement.batch_date").alias("settled_on"),
-            F.col("settlement.payment_status").alias("settled_as"),
-            "week",
-        )
-        return deadlines.where(
-            (deadline <= today) & (settled_on.isNull() | (settled_on > deadline))
-        )
-
     status, delivered = F.col("payment_status"), F.col("batch_date")
     is_pending, settles = status == "pending", status.isin(*SETTLING_STATUSES)
     rows = orders.select(
@@ -154,11 +141,15 @@ def keep_overdue_orders(orders: DataFrame, folder: str, days_to_settle: int = 2)
     day = F.coalesce("pending_since", "settlement.batch_date")
     states = RunningTable(f"{folder}/payment_states", ["order_id"], combine, day).absorb(rows)
     extract = Extract(states, f"{folder}/overdue_orders")
-    before = date.fromisoformat(extract.notes.get("today", "1970-01-01"))
+    before = date.fromisoformat(extract.notes.get("today", date.min.isoformat()))
     latest = states.read(extract.changed_weeks).agg(F.max("last_batch")).first()[0]
     today, wait = max(before, latest or before), timedelta(days=days_to_settle)
-    weeks = states.days() if today > before else []
-    falling_due = [week for week in weeks if before - timedelta(days=6) < week + wait <= today]
+    falling_due = [
+        monday
+        for monday in states.days()
+        if monday + wait <= today and before < min(today, monday + timedelta(days=6) + wait)
+    ]
+    overdue = partial(_overdue, days_to_settle=days_to_settle, today=today)
     return extract.renew(overdue, f"{days_to_settle} days", falling_due, today=today.isoformat())
 
 
@@ -193,3 +184,16 @@ def stream_unpaid_orders(
     """Track pending orders across deliveries, and report those not settled within two days."""
     orders = Tables(spark, data_dir).stream("order_feed")
     return keep_overdue_orders(orders, output_folder(spark, output_dir))
+
+
+def _overdue(states: DataFrame, days_to_settle: int, today: date) -> DataFrame:
+    deadlines = identified(states).select(
+        "order_id",
+        "pending_since",
+        F.date_add("pending_since", days_to_settle).alias("deadline"),
+        F.col("settlement.batch_date").alias("settled_on"),
+        F.col("settlement.payment_status").alias("settled_as"),
+        "week",
+    )
+    missed = F.col("settled_on").isNull() | (F.col("settled_on") > F.col("deadline"))
+    return deadlines.where((F.col("deadline") <= today.isoformat()) & missed)
