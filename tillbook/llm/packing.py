@@ -50,8 +50,8 @@ def pack_documents(
     `offset` in `sequence_id`. Sequences are numbered from 0, however the input is partitioned.
 
     A null or empty text is `end_id` alone, and a long one runs through many sequences. Every row is
-    packed, repeated or with a null id. Ties of `curve_key` go by `doc_id`. Other columns are
-    ignored, and an empty table gives no pieces.
+    packed, repeated or with a null id. Ties of `curve_key` go by `doc_id`. Bytes that are not UTF-8
+    count as U+FFFD. Other columns are ignored, and an empty table gives no pieces.
     """
     if sequence_length < 1 or not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions from 2 to {_KEY_BITS}")
@@ -67,7 +67,7 @@ def pack_documents(
         stored_as=stored_as,
     )
     tokenized = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .transform(map_batches, tokenize, _TOKENIZED)
         .withColumn("row", F.monotonically_increasing_id())
     )

@@ -32,7 +32,8 @@ def encode_pieces(docs: DataFrame, model_file: str | os.PathLike) -> DataFrame:
     """Each row's `doc_id`, the `ids` of its `text`, and whether they decode to it (`lossless`).
 
     The ids are those of SentencePiece itself, without start and end marks. A text is not lossless
-    if the model's normalisation changes it, or if it holds U+2581, which decodes as a space.
+    if the model's normalisation changes it, if it holds U+2581, which decodes as a space, or if it
+    holds bytes that are not UTF-8, each of which counts as U+FFFD.
 
     A null text counts as empty and has no ids; a long one is encoded whole. Each row is treated
     alone, even if repeated or with a null id. Other columns are ignored, and no rows give none.
@@ -83,7 +84,8 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which is null."""
-        normalized = pa.array(map(self._normalize, texts.to_pylist()), pa.large_string())
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        normalized = pa.array(map(self._normalize, raw), pa.large_string())
         return arrays.list_column(*self._words.encode(normalized))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

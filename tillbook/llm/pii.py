@@ -105,7 +105,10 @@ def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
-    """The text with a tag such as `<EMAIL>` for each span. Overlapping spans share one tag."""
+    """The text with a tag such as `<EMAIL>` for each span. Overlapping spans share one tag.
+
+    In a text that has a span, bytes that are not UTF-8 become U+FFFD.
+    """
     text, spans = as_column(text), as_column(spans)
 
     def rewritten(units: Column, reach: Column) -> Column:
@@ -118,7 +121,7 @@ def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             return F.when(span["start"] >= resumed, F.concat(between(resumed, span["start"]), tag))
 
-        rest = between(F.element_at(reach, -1), F.length(text))
+        rest = between(F.element_at(reach, -1), F.shiftright(F.length(units), 2))
         return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest)
 
     # With four bytes to a code point, a piece is cut out without counting from the text's start.

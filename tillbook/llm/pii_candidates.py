@@ -146,9 +146,9 @@ def _proposals(text: Column, generator: Generator) -> Column:
         return F.when(F.size(values) > 0, let(gaps, lambda between: placed(values, between)))
 
     spans = let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), if_any)
-    return F.filter(
-        spans, lambda span: generator.valid(span["value"])
-    ) if generator.valid else spans
+    if generator.valid is None:
+        return spans
+    return F.filter(spans, lambda span: generator.valid(span["value"]))
 
 
 def _features(span: Column) -> list[Column]:

@@ -80,11 +80,11 @@ def judge_urls(
     or where they make up a word together: `sex` is in `/free-sex1` and `freesex`, not in `essex`.
 
     A null or empty url is allowed; it has an empty host and path, as has one without `://`. Each
-    row is judged alone, whatever its length, so repeated rows and empty tables stay so. A column
-    named `into` is replaced, and all others pass through.
+    row is judged alone, whatever its length, so repeated rows and empty tables stay so. Bytes that
+    are not UTF-8 count as U+FFFD. A column named `into` is replaced, and all others pass through.
     """
     found = unused_name("found", pages)
-    url = F.coalesce("url", F.lit(""))
+    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
     host = F.regexp_extract(url, _HOST_AND_PATH, 1)
     parts = F.struct(
         F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),

@@ -64,7 +64,8 @@ def write_archives(
 
     Null html is empty, and html may have any length. A null url is `about:blank`, and characters
     that no URI may hold are percent-encoded. Each row gives a record, even if it is repeated; one
-    without `page_id` is always a response. Other columns are ignored. No rows give no files.
+    without `page_id` is always a response. Bytes that are not UTF-8 are kept as they are in a
+    payload, and percent-encoded in a url. Other columns are ignored. No rows give no files.
     """
     spark = pages.sparkSession
     if any(files.names_in(spark, folder)):
@@ -73,7 +74,10 @@ def write_archives(
     file_system.mkdirs(location)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     records = pages.select(
-        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
+        "page_id",
+        F.col("url").cast("binary"),
+        payload.alias("payload"),
+        F.sha1(payload).alias("sha1"),
     )
     originals = (
         records.where(F.length("payload") >= least_revisit_bytes)
