@@ -1,6 +1,7 @@
 """Roots tell equal texts apart from all others, and differing branches lead to the edits."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -15,10 +16,15 @@ PARAGRAPHS = [f"\U0001f600 {prose(n, 6)}" for n in range(200)]
 TEXT = "\n".join(PARAGRAPHS)
 
 
+def sentences_of(text):
+    return re.split(r"\n|(?<=[.!?]) ", text)
+
+
 def plain_root(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        digest = sha256(f"paragraph:{paragraph}".encode()).hexdigest()
+        leaves = [sha256(f"sentence:{own}".encode()).hexdigest() for own in sentences_of(paragraph)]
+        digest = sha256(f"paragraph:{''.join(leaves)}".encode()).hexdigest()
         sections[-1] += digest
         if not paragraph or digest[0] in "01":
             sections.append("")
@@ -33,6 +39,7 @@ def edits(spark, pairs):
 
 def test_roots_equal_those_of_a_plain_tree(spark):
     texts = [*ODD_TEXTS, TEXT, TEXT + "\n", "one line " * 200_000]
+    texts += ["a. b", "a.\nb", "a.  b", "a. b? ", "a. b?", "Short é. " * 100_000]
     docs = with_clashing(documents(spark, texts, [None, *[1] * len(texts)]), "tree")
     roots = fingerprint_documents(docs).select("tree.root")
     assert_rows(roots, [(plain_root(text),) for text in texts])
@@ -74,6 +81,23 @@ def test_edits_are_the_difference_of_the_paragraph_counts(spark):
         assert edit.likeness == pytest.approx(2 * shared / (len(old) + len(new) + 2))
 
 
+def test_edits_within_paragraphs_are_narrowed_to_their_sentences(spark):
+    draw = random.Random(4)
+
+    def text():
+        return "".join(draw.choices(["é. ", "\U0001f600! ", "b? ", "c", " ", "\n"], k=25))
+
+    line = " ".join(f"{prose(n, 8)}." for n in range(300))
+    pairs = [(line, line.replace(prose(150, 8), "New")), *((text(), text()) for _ in range(60))]
+    found = edits(spark, pairs)
+    assert len(found[0].removed) == len(found[0].added) == 1 and found[0].likeness > 0.99
+    for (old, new), edit in zip(pairs, found, strict=True):
+        before, after = Counter(sentences_of(old)), Counter(sentences_of(new))
+        assert Counter(old[start:end] for start, end in edit.removed) == before - after
+        assert Counter(new[start:end] for start, end in edit.added) == after - before
+        assert edit.removed == sorted(edit.removed) and edit.added == sorted(edit.added)
+
+
 def test_missing_trees_and_empty_tables(spark):
     trees = fingerprint_documents(documents(spark, ["a"]))
     assert trees.select(

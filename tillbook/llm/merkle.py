@@ -1,13 +1,16 @@
 """Document fingerprints as Merkle trees, in built-in functions only and without a shuffle.
 
-The leaves are the paragraphs, which end at `\\n`. They form sections, and the sections form the
-root. A section ends with an empty paragraph, or with one whose digest happens to start with 0 or 1.
-Its end so depends on content alone, and an insertion leaves all sections but its own as they were.
+Paragraphs end at `\\n`. They form sections, and the sections form the root. A section ends with an
+empty paragraph, or with one whose digest happens to start with 0 or 1. Its end so depends on
+content alone, and an insertion leaves all sections but its own as they were. The leaves under a
+paragraph are its sentences, so an edit can be located even in a text without line breaks.
 
-Equal texts have equal roots. Where the roots differ, sections with equal digests are set aside
-whole, and only the paragraphs of the others are looked at.
+Equal texts have equal roots. Where the roots differ, the comparison descends level by level, and
+sets aside whole every section and paragraph that has an equal digest on the other side.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +19,17 @@ from tillbook.llm.expressions import array_sum, let, running_totals, runs
 from tillbook.operators.joins import lookup
 
 _SECTION_ENDS_BELOW = "2"
+# The one blank after a closing mark. Matching the blank first saves a look back at every letter.
+_BETWEEN_SENTENCES = " (?<=[.!?] )"
 
 
 def merkle_tree(text: ColumnOrName) -> Column:
-    """The struct `root`, `sections` (`digest`, `paragraphs` (`digest`, `start`, `end`)) of a text.
+    """A text's `root` and its `sections`, which hold `paragraphs`, which hold `sentences`.
 
-    Digests are SHA-256 in hexadecimal. Places are in code points, without the line break and with
-    the end excluded. A null text counts as empty, which is one empty paragraph. The cost is nearly
-    linear in the length of the text, however many paragraphs it has.
+    Each has a `digest`, SHA-256 in hexadecimal. Paragraphs and sentences also have a `start` and an
+    `end` in the text, in code points, with the end and the separator after it excluded. A null text
+    counts as empty, which is one empty paragraph, and bytes that are not UTF-8 count as U+FFFD. The
+    cost is nearly linear in the length of the text, however many paragraphs it has.
     """
 
     def section(paragraphs: Column) -> Column:
@@ -34,32 +40,26 @@ def merkle_tree(text: ColumnOrName) -> Column:
         root = _digest("root", F.array_join(sections["digest"], ""))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    def ends_section(leaf: Column, _: Column) -> Column:
-        return (leaf["start"] == leaf["end"]) | (leaf["digest"] < _SECTION_ENDS_BELOW)
+    def ends_section(last: Column, _: Column) -> Column:
+        return (last["start"] == last["end"]) | (last["digest"] < _SECTION_ENDS_BELOW)
 
-    leaves = let(F.split(F.coalesce(text, F.lit("")), "\n"), _leaves)
-    return let(F.transform(runs(leaves, ends_section), section), tree)
+    paragraphs = _parts(F.coalesce(text, F.lit("")), "\n", F.lit(0), _paragraph)
+    return let(F.transform(runs(paragraphs, ends_section), section), tree)
 
 
 def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
     """The struct `equal`, `likeness`, `removed`, `added` for two stored trees; null if one is null.
 
-    `removed` and `added` hold the `start` and `end` of each paragraph that the other text lacks.
-    If a paragraph stands more often in one text, its last copies in the differing sections are the
+    `removed` and `added` hold the `start` and `end` of each sentence that the other text lacks.
+    If a sentence stands more often in one text, its last copies in the differing branches are the
     surplus. `likeness` is the share of both texts that is in neither list. It is 1 for equal texts,
-    and also where paragraphs were only moved.
+    and also where paragraphs or sentences were only moved.
     """
     old, new = as_column(old), as_column(new)
     equal = old["root"] == new["root"]
 
-    def edits(own: Column, other: Column) -> Column:
-        return F.sort_array(
-            F.transform(_unmatched(own, other), lambda leaf: leaf.dropFields("digest"))
-        )
-
-    def differing_leaves(own: Column, other: Column) -> Column:
-        sections = _unmatched(own["sections"], other["sections"])
-        return F.when(equal, F.array()).otherwise(F.flatten(sections["paragraphs"]))
+    def places(sentences: Column) -> Column:
+        return F.transform(sentences, lambda sentence: sentence.dropFields("digest"))
 
     def summary(sides: Column) -> Column:
         edited = array_sum(F.transform(F.flatten(sides), lambda at: at["end"] - at["start"] + 1))
@@ -70,9 +70,10 @@ def compare_trees(old: ColumnOrName, new: ColumnOrName) -> Column:
             sides[1].alias("added"),
         )
 
-    leaves = F.array(differing_leaves(old, new), differing_leaves(new, old))
-    sides = let(leaves, lambda of: F.array(edits(of[0], of[1]), edits(of[1], of[0])))
-    return F.when(equal.isNotNull(), let(sides, summary))
+    sides = F.array(*[F.when(equal, F.array()).otherwise(tree["sections"]) for tree in (old, new)])
+    sides = _differing(sides, lambda sections: F.flatten(sections["paragraphs"]))
+    sides = _differing(sides, lambda paragraphs: F.flatten(paragraphs["sentences"]))
+    return F.when(equal.isNotNull(), let(_differing(sides, places), summary))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -95,23 +96,52 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _leaves(paragraphs: Column) -> Column:
-    def leaf(paragraph: Column, next_start: Column) -> Column:
+def _parts(
+    text: Column, separator: str, start: Column, node: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """Cut a text that begins at `start` at single characters; a `node` for each part and place."""
+
+    def placed(part: Column, reach: Column) -> Column:
+        end = start + reach - 1
+        return node(part, end - F.length(part), end)
+
+    def nodes(parts: Column) -> Column:
+        reaches = running_totals(F.transform(parts, lambda part: F.length(part) + 1))
+        return F.zip_with(parts, reaches, placed)
+
+    return let(F.split(text, separator), nodes)
+
+
+def _paragraph(text: Column, start: Column, end: Column) -> Column:
+    def over(sentences: Column) -> Column:
         return F.struct(
-            _digest("paragraph", paragraph).alias("digest"),
-            (next_start - 1 - F.length(paragraph)).alias("start"),
-            (next_start - 1).alias("end"),
+            _digest("paragraph", F.array_join(sentences["digest"], "")).alias("digest"),
+            start.alias("start"),
+            end.alias("end"),
+            sentences.alias("sentences"),
         )
 
-    next_starts = running_totals(F.transform(paragraphs, lambda own: F.length(own) + 1))
-    return F.zip_with(paragraphs, next_starts, leaf)
+    return let(start, lambda first: let(_parts(text, _BETWEEN_SENTENCES, first, _sentence), over))
+
+
+def _sentence(text: Column, start: Column, end: Column) -> Column:
+    digest = _digest("sentence", text)
+    return F.struct(digest.alias("digest"), start.alias("start"), end.alias("end"))
 
 
 def _extent(tree: Column) -> Column:
     """The length of the text, with a line break after its last paragraph too."""
-    return F.element_at(
-        F.element_at(tree["sections"], -1)["paragraphs"], -1
-    )["end"].cast("long") + 1
+    last_section = F.element_at(tree["sections"], -1)
+    return F.element_at(last_section["paragraphs"], -1)["end"].cast("long") + 1
+
+
+def _differing(sides: Column, descend: Callable[[Column], Column]) -> Column:
+    """For each of two arrays of nodes, what `descend` makes of those that the other lacks."""
+
+    def both(nodes: Column) -> Column:
+        return F.transform(nodes, lambda own, side: descend(_unmatched(own, nodes[1 - side])))
+
+    return let(sides, both)
 
 
 def _unmatched(own: Column, other: Column) -> Column:
@@ -132,4 +162,4 @@ def _unmatched(own: Column, other: Column) -> Column:
     places = F.flatten(
         F.transform(runs(by_digest, lambda a, b: a["digest"] != b["digest"]), surplus)
     )
-    return let(own, lambda nodes: F.transform(F.sort_array(places), lambda place: nodes[place]))
+    return F.transform(F.sort_array(places), lambda place: own[place])
