@@ -14,7 +14,7 @@ from tillbook.llm.line_dedup import drop_frequent_lines
 from tillbook.llm.near_dedup import drop_near_duplicates
 from tillbook.llm.pii import redact_personal_data, train_detector
 from tillbook.llm.pii_examples import made_up_examples
-from tillbook.storage.workspace import materialize
+from tillbook.storage.workspace import Passes
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored before the next begins."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the table `documents`.
+
+    Each result is stored as Parquet before the next stage begins, and freed once that has ended.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
