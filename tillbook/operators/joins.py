@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import unused_name
-from tillbook.storage.sizes import fits_broadcast
+from tillbook.storage.sizes import fits_broadcast, looks_small
 
 # At most a million words of 64 bits, so this filter can always be broadcast.
 _FILTER_BITS = 2**26
@@ -27,6 +27,9 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
+    # The planner takes exploded rows for as few as they came from, and would broadcast them all.
+    if looks_small(table, on) or (how == "inner" and looks_small(facts, on)):
+        table = table.hint("merge")
     route = unused_name("route", facts, table)
     # It is 0 for every row, but written so that the optimizer does not fold it away.
     routed = {route: F.hash(on[0]) % 1}

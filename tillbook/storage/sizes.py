@@ -1,5 +1,7 @@
 """What the planner knows about sizes, for choices that depend on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,6 +15,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def looks_small(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the planner might broadcast `rows` by itself, once it has pruned them to `keys`."""
+    if rows.isStreaming:
+        return False
+    threshold = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows.select(*keys)) <= threshold
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return _settings(spark).numShufflePartitions()
