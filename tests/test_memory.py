@@ -30,3 +30,14 @@ def test_exploded_facts_are_not_broadcast(spark, plan_of):
     joined = lookup(facts, spark.range(100_000), ["id"])
     assert "Broadcast" not in plan_of(joined)
     assert joined.count() == 50_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, plan_of, how):
+    table = materialize(spark.range(1_000_000))
+    assert "Broadcast" not in plan_of(lookup(spark.range(10**8), table, ["id"], how))
+
+
+def test_a_table_that_is_small_in_memory_too_is_broadcast(spark, plan_of):
+    table = materialize(spark.range(100_000).withColumn("value", F.xxhash64("id")))
+    assert "Broadcast" in plan_of(lookup(spark.range(10**8), table, ["id"]))

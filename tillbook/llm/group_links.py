@@ -47,7 +47,9 @@ def link_within_groups(
         F.min("id").alias("anchor"),
         _blocks_needed(block_bytes).alias("blocks"),
     )
-    placed = materialize(lookup(members, groups.where("members > 1"), ["group"]))
+    # Stored, because only then is it known how few groups have company.
+    shared = materialize(groups.where("members > 1"))
+    placed = materialize(lookup(members, shared, ["group"]))
     connect = partial(_spanning_edges, payloads=payloads, comparison=comparison)
     edges, split = connect(_blocks_with_anchor(placed)), placed.where("blocks > 1")
     if split.isEmpty() or (strays := _strays(split, edges, block_bytes)).isEmpty():

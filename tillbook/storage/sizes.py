@@ -4,15 +4,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows are taken to need up to this many times their compressed size once they are in a hash table.
+_EXPANSION = 32
+# What a hash table needs for each row besides its values: a copy of the key, lengths and a slot.
+_ENTRY_BYTES = 64
+# Any driver can hold a broadcast of this size.
+_HARMLESS_BYTES = 8 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate: close for stored or cached rows, far too high after a join."""
+    """The planner's estimate: the compressed size of stored rows, far too high after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    A few megabytes of Parquet can hold millions of rows, so in case of doubt they are counted.
+    """
+    threshold = _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    estimate, room = estimated_bytes(rows), max(threshold, _HARMLESS_BYTES)
+    if estimate > threshold:
+        return False
+    if estimate * _EXPANSION <= room:
+        return True
+    return rows.count() * (rows._jdf.schema().defaultSize() + _ENTRY_BYTES) <= room
 
 
 def looks_small(rows: DataFrame, keys: Sequence[str]) -> bool:
