@@ -1,9 +1,13 @@
 """Neither the driver nor a single task has to hold a large share of the rows."""
 
+import re
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import session_settings
+from tillbook.models.recommendations import Recommender
 from tillbook.operators.joins import lookup
 from tillbook.storage.workspace import materialize
 
@@ -41,3 +45,14 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, plan_of, how
 def test_a_table_that_is_small_in_memory_too_is_broadcast(spark, plan_of):
     table = materialize(spark.range(100_000).withColumn("value", F.xxhash64("id")))
     assert "Broadcast" in plan_of(lookup(spark.range(10**8), table, ["id"]))
+
+
+def test_recommending_broadcasts_nothing_that_grows_with_the_customers(spark, plan_of):
+    baskets = spark.range(20).selectExpr(
+        "string(id) AS customer_id", "array(string(id % 3), string(id % 4 + 3)) AS skus"
+    )
+    many_rankings = spark.range(10**8).selectExpr(
+        "string(id % 7) AS taste", "string(id) AS sku", "double(-id) AS score", "id AS rank"
+    )
+    plan = plan_of(replace(Recommender.fit(baskets), rankings=many_rankings).recommend(10))
+    assert set(re.findall(r"BroadcastHashJoin \[(?:cast\()?(\w+)", plan)) == {"rank"}

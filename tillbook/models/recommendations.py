@@ -24,6 +24,8 @@ from tillbook.storage.workspace import materialize, run_together
 _AVERAGE_CUSTOMERS = 50
 # An account that has bought most articles needs many ranks, which are dealt out in such pieces.
 RANKS_PER_PIECE = 256
+# Offers compress too well for their shuffled size to tell how many a task can hold.
+_RANKS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -65,12 +67,15 @@ class Recommender:
         offers = lookup(wanted, self.bestsellers, ["rank"]).select(offer)
         if personal:
             offers = offers.union(lookup(wanted, self.rankings, ["taste", "rank"]).select(offer))
+        ranks = self.bought.count() + places * self.customers.count()
+        tasks = max(offers.sparkSession.sparkContext.defaultParallelism, ranks // _RANKS_PER_TASK)
         # Spark applies the limit before the shuffle too, so few rows of a customer travel.
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku")
         return (
-            offers.groupBy("customer_id", "sku")
+            offers.repartition(tasks, "customer_id", "sku")
+            .groupBy("customer_id", "sku")
             .agg(F.max("score").alias("score"))
-            .join(self.bought, ["customer_id", "sku"], "left_anti")
+            .join(_never_broadcast(self.bought), ["customer_id", "sku"], "left_anti")
             .select("customer_id", F.row_number().over(best_first).alias("place"), "sku")
             .where(F.col("place") <= places)
         )
@@ -99,7 +104,7 @@ def sku_recommendations(
     known = up_to(F.date_sub(read_span(spark, data_dir).last, held_out_days))
     baskets = baskets_of(read_sales(spark, data_dir), keep=["customer_id", "batch_date"])
     model = Recommender.fit(baskets.where(known))
-    later = _purchases(baskets.where(~known))
+    later = _never_broadcast(_purchases(baskets.where(~known)))
 
     def tested(personal: bool) -> tuple[DataFrame, int]:
         lists = materialize(model.recommend(places, personal))
@@ -118,5 +123,10 @@ def _purchases(baskets: DataFrame) -> DataFrame:
     return held.groupBy("customer_id", "sku").agg(F.count("*").alias("baskets"))
 
 
+def _never_broadcast(purchases: DataFrame) -> DataFrame:
+    """Pairs of customer and article compress so well that millions pass for a small table."""
+    return purchases.hint("merge")
+
+
 def _ranked(scores: DataFrame, within: list[str]) -> DataFrame:
     return materialize(in_sequence(scores, within, [F.desc("score"), "sku"], {"rank": F.lit(1)}))
