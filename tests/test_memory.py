@@ -6,9 +6,20 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
+from tests.support import (
+    assert_rows,
+    customer,
+    feed,
+    item,
+    order,
+    session_settings,
+    write_tables,
+)
+from tillbook.catalog import jobs
 from tillbook.models.recommendations import Recommender
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup, lookup
+from tillbook.sources.sales import read_sales
+from tillbook.storage import workspace
 from tillbook.storage.workspace import materialize
 
 
@@ -56,3 +67,59 @@ def test_recommending_broadcasts_nothing_that_grows_with_the_customers(spark, pl
     )
     plan = plan_of(replace(Recommender.fit(baskets), rankings=many_rankings).recommend(10))
     assert set(re.findall(r"BroadcastHashJoin \[(?:cast\()?(\w+)", plan)) == {"rank"}
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hash_lookup_equals_a_plain_join(spark, how):
+    facts = spark.range(5_000).selectExpr("if(id % 3 = 0, 7, nullif(id % 500, 1)) AS key", "id")
+    table = spark.range(600).selectExpr("nullif(id % 300, 5) AS key", "id AS found")
+    joined = hash_lookup(facts, table, ["key"], how, spread_by=["id"])
+    assert_rows(joined, facts.join(table, "key", how).collect())
+
+
+def test_a_table_too_large_for_hash_tables_is_joined_by_sorting(spark, plan_of):
+    assert "SortMergeJoin" in plan_of(hash_lookup(spark.range(10**13), spark.range(10**12), ["id"]))
+
+
+@pytest.fixture
+def guest_dir(tmp_path):
+    """A data folder in which one account has placed all orders."""
+    orders = [order(f"o{n}", item(1, 2, "a"), item(2, 3, "b")) for n in range(8)]
+    return write_tables(tmp_path, order_feed=feed(*orders), customers=[customer("c1")])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_orders_are_dealt_out_before_their_first_copies_are_sought(spark, guest_dir, plan_of):
+    sorted_input = plan_of(read_sales(spark, guest_dir)).rpartition("Sort [order_id")[2]
+    assert re.match(r".*\n.*Exchange hashpartitioning\(batch_date\S+ order_pos", sorted_input)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "resubmitted_orders",
+        "refund_risk_model",
+        "revenue_price_volume_bridge",
+        "sku_price_elasticity",
+        "sku_net_revenue",
+        "frequent_sku_sets",
+        "sku_copurchase_rank",
+        "sku_pair_affinity",
+        "customer_segments",
+        "line_disposition",
+        "duplicate_order_inflation",
+        "refund_reconciliation",
+        "enriched_order_lines",
+        "late_refund_restatement",
+        "late_refund_summary_restatement",
+    ],
+)
+def test_no_join_sorts_the_orders_of_an_account(spark, guest_dir, plan_of, monkeypatch, name):
+    plans, store = [], workspace._stored_in
+    monkeypatch.setattr(
+        workspace, "_stored_in", lambda at, rows: plans.append(plan_of(rows)) or store(at, rows)
+    )
+    plans.append(plan_of(jobs()[name](spark, guest_dir)))
+    assert set(re.findall(r"(\w+Join) \[customer_id", "".join(plans))) == {"ShuffledHashJoin"}

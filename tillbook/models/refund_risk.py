@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.baskets import accepted_skus
 from tillbook.functions.money import or_zero, total
 from tillbook.models.holdout import classifier_quality, predict_probability, report_quality, up_to
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup
 from tillbook.schemas import TEXT
 from tillbook.sources.sales import read_net_sales, read_span
 from tillbook.storage.workspace import materialize
@@ -76,7 +76,7 @@ def _with_excess_rate(rows: DataFrame, key: str, base_rate: float, prior_orders:
     others = F.col("orders") - F.col("known").cast("int")
     excess = (F.col("surprise") - or_zero(surprise)) / (others + prior_orders)
     return (
-        lookup(rows, materialize(records), [key], how="left")
+        hash_lookup(rows, materialize(records), [key], how="left")
         .withColumn("excess", or_zero(excess))
         .drop("orders", "surprise")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import unused_name
-from tillbook.storage.sizes import fits_broadcast, looks_small
+from tillbook.storage.sizes import fits_broadcast, fits_partitions, looks_small
 
 # At most a million words of 64 bits, so this filter can always be broadcast.
 _FILTER_BITS = 2**26
@@ -30,10 +30,28 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     # The planner takes exploded rows for as few as they came from, and would broadcast them all.
     if looks_small(table, on) or (how == "inner" and looks_small(facts, on)):
         table = table.hint("merge")
-    route = unused_name("route", facts, table)
-    # It is 0 for every row, but written so that the optimizer does not fold it away.
-    routed = {route: F.hash(on[0]) % 1}
-    return facts.withColumns(routed).join(table.withColumns(routed), [*on, route], how).drop(route)
+    return _splittable_join(facts, table, on, how)
+
+
+def hash_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """`lookup` in a table with only a few narrow rows per key, which takes no memory for the facts.
+
+    Adaptive execution leaves a hot key whole until it has some hundred compressed megabytes, and
+    sorting those takes gigabytes. Here the facts stream past a hash table instead. If the next step
+    sorts them, name columns that tell them apart in `spread_by`: a shuffled join then deals its
+    result out again.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(on), how)
+    method = "shuffle_hash" if fits_partitions(table) else "merge"
+    joined = _splittable_join(facts, table.hint(method), on, how)
+    return joined.repartition(*spread_by) if spread_by else joined
 
 
 def semi_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -63,3 +81,10 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     texts = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
     low, high = (F.lit(text).cast(rows.schema[name].dataType) for text in texts)
     return low, high
+
+
+def _splittable_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    route = unused_name("route", facts, table)
+    # It is 0 for every row, but written so that the optimizer does not fold it away.
+    routed = {route: F.hash(on[0]) % 1}
+    return facts.withColumns(routed).join(table.withColumns(routed), [*on, route], how).drop(route)

@@ -18,7 +18,7 @@ from tillbook.operators.cleaning import (
     identified,
     paid_orders,
 )
-from tillbook.operators.joins import lookup, semi_join
+from tillbook.operators.joins import hash_lookup, semi_join
 from tillbook.schemas import MONEY, ORDERS_CLEAN
 
 ORDER_ATTRIBUTES = ("customer_id", "channel", "city", "created_at")
@@ -35,7 +35,7 @@ PUBLISHED_NAMES = {
 def enriched_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each accepted line once per active row of its customer, with `city` and `line_total`."""
     orders = orders.withColumn("created_at", iso_time("created_at"))
-    located = lookup(orders, customer_cities(customers), ["customer_id"])
+    located = hash_lookup(orders, customer_cities(customers), ["customer_id"])
     return accepted_lines(located).withColumn("line_total", F.col("qty") * F.col("unit_price"))
 
 
@@ -53,7 +53,7 @@ def order_totals(
     """
     if keep_first:
         orders = first_rows(identified(paid_orders(orders)), ORDER_KEY, ["order_pos"])
-    copies = lookup(
+    copies = hash_lookup(
         billable_orders(orders).withColumns(
             {
                 "created_at": iso_time("created_at"),

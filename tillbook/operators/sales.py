@@ -18,7 +18,7 @@ from tillbook.operators.cleaning import (
     identified,
     paid_orders,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup
 from tillbook.operators.revenue import with_refund_totals
 
 
@@ -36,7 +36,7 @@ def first_paid_rows(feed: DataFrame, accounts: DataFrame) -> DataFrame:
             "gross": basket_value(is_accepted),
         }
     )
-    rows = lookup(rows, accounts, ["customer_id"], how="left")
+    rows = hash_lookup(rows, accounts, ["customer_id"], how="left", spread_by=FEED_POSITION)
     return first_rows(rows, ["order_id"], FEED_POSITION).where("billable").drop("billable")
 
 

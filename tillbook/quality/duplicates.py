@@ -12,7 +12,7 @@ from tillbook.operators.cleaning import (
     identified,
     paid_orders,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup
 from tillbook.operators.sales import timed
 from tillbook.operators.sequences import in_sequence
 from tillbook.schemas import COUNT
@@ -24,7 +24,7 @@ COMPARED_FIELDS = ("customer_id", "channel", "created_at", "payment_status", "it
 
 def revenue_from_repeats(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Split each file's published gross into first copies, repeats, and repeated customer rows."""
-    rows = lookup(
+    rows = hash_lookup(
         identified(paid_orders(feed)).withColumn("value", basket_value(is_accepted)),
         active_accounts(customers),
         on=["customer_id"],

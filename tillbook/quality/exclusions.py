@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.baskets import is_paid
 from tillbook.functions.money import money_as_double, or_zero, total
 from tillbook.operators.cleaning import FEED_POSITION, accounts, order_lines
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup, lookup
 from tillbook.operators.prices import priced_lines, usual_prices
 from tillbook.operators.sales import first_paid_rows
 from tillbook.sources.tables import Tables
@@ -14,7 +14,7 @@ from tillbook.sources.tables import Tables
 
 def line_fates(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Total each file's lines by the first rule that drops them, or as `counted`."""
-    rows = lookup(feed, accounts(customers), ["customer_id"], how="left")
+    rows = hash_lookup(feed, accounts(customers), ["customer_id"], how="left")
     fate = (
         F.when(~is_paid().eqNullSafe(True), "unpaid")
         .when(F.col("unit_price") < 0, "negative_price")

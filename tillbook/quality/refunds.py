@@ -7,7 +7,7 @@ from tillbook.functions.baskets import has_accepted_item, is_paid
 from tillbook.functions.money import money_as_double, total
 from tillbook.functions.times import day_of
 from tillbook.operators.cleaning import active_accounts, identified
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup
 from tillbook.operators.revenue import refunds_of
 from tillbook.operators.sales import with_refunds
 from tillbook.operators.sequences import in_sequence
@@ -21,7 +21,7 @@ def refund_outcomes(feed: DataFrame, customers: DataFrame, refunds: DataFrame) -
 
     A refund is booked once for every daily file in which its order reaches the history.
     """
-    rows = lookup(
+    rows = hash_lookup(
         identified(feed).withColumn("billable", is_paid() & has_accepted_item()),
         active_accounts(customers),
         on=["customer_id"],

@@ -10,6 +10,8 @@ _EXPANSION = 32
 _ENTRY_BYTES = 64
 # Any driver can hold a broadcast of this size.
 _HARMLESS_BYTES = 8 << 20
+# A join's hash table cannot spill, so no task is asked to build one for a larger partition.
+_PARTITION_BYTES = 256 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,6 +33,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() * (rows._jdf.schema().defaultSize() + _ENTRY_BYTES) <= room
 
 
+def fits_partitions(rows: DataFrame) -> bool:
+    """Whether a task can hold one shuffle partition of `rows`, if their keys are evenly spread."""
+    room = shuffle_partitions(rows.sparkSession) * _PARTITION_BYTES
+    return estimated_bytes(rows) * _EXPANSION <= room
+
+
 def looks_small(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether the planner might broadcast `rows` by itself, once it has pruned them to `keys`."""
     if rows.isStreaming:

@@ -22,7 +22,7 @@ from tillbook.operators.cleaning import (
     identified,
     paid_orders,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup
 from tillbook.schemas import COUNT
 from tillbook.sources.tables import Tables
 from tillbook.storage.workspace import output_folder
@@ -69,7 +69,7 @@ def keep_hourly_sales(orders: DataFrame, customers: DataFrame, folder: str) -> D
 
     def with_city(arrivals: Arrivals) -> DataFrame:
         accounts = active_accounts(customers).dropna(subset="city")
-        return lookup(arrivals.new, accounts, ["customer_id"])
+        return hash_lookup(arrivals.new, accounts, ["customer_id"])
 
     rows = billable_orders(orders).select(
         "customer_id",
