@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
 from tillbook.catalog import jobs
 from tillbook.models.recommendations import Recommender
 from tillbook.operators.joins import hash_lookup, lookup
+from tillbook.operators.sequences import in_sequence
 from tillbook.sources.sales import read_sales
 from tillbook.storage import workspace
 from tillbook.storage.workspace import materialize
@@ -82,6 +84,23 @@ def test_a_table_too_large_for_hash_tables_is_joined_by_sorting(spark, plan_of):
     assert "SortMergeJoin" in plan_of(hash_lookup(spark.range(10**13), spark.range(10**12), ["id"]))
 
 
+def test_finding_the_ends_of_chunks_does_not_sort_all_rows(spark, plan_of):
+    rows = spark.range(100).selectExpr("string(id % 9) AS key", "id")
+    plan = plan_of(in_sequence(rows, ["key"], ["id"], previous=["id"]))
+    sorted_input = plan.rpartition("Sort [_chunk")[2]
+    assert re.search(r"LeftSemi.*Filter [^\n]*_last", sorted_input, re.DOTALL)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sequences_whose_keys_hash_alike_continue_across_chunks(spark):
+    # A hash skips nulls, so (1, null) and (null, 1) collide.
+    rows = spark.range(300).selectExpr("nullif(id % 2, 0) AS a", "nullif(1 - id % 2, 0) AS b", "id")
+    window = Window.partitionBy("a", "b").orderBy("id")
+    expected = rows.select("id", F.sum("id").over(window), F.lag("id").over(window))
+    found = in_sequence(rows, ["a", "b"], ["id"], {"so_far": "id"}, ["id"])
+    assert_rows(found.select("id", "so_far", "previous_id"), expected.collect())
+
+
 @pytest.fixture
 def guest_dir(tmp_path):
     """A data folder in which one account has placed all orders."""

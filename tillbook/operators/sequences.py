@@ -44,7 +44,7 @@ def in_sequence(
     local = materialize(
         chunked.withColumns(
             {
-                "_place": F.row_number().over(chunk),
+                "_last": F.lead("_hash").over(chunk).isNull(),
                 **{name: or_zero(F.sum(value).over(so_far)) for name, value in running.items()},
                 **{f"previous_{name}": F.last(name, True).over(before) for name in previous},
             }
@@ -57,15 +57,18 @@ def in_sequence(
     return (
         local.join(inherited, ["_chunk", "_key"], "left")
         .withColumns(totals | earlier)
-        .drop("_hash", "_key", "_chunk", "_place", "_inherited")
+        .drop("_hash", "_key", "_chunk", "_last", "_inherited")
     )
 
 
 def _inherited(local: DataFrame, totals: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For each chunk, the state of the sequence in which the chunk before it ended."""
     latest = [F.coalesce(name, f"previous_{name}").alias(name) for name in values]
-    last_row = F.max_by(F.struct("_key", *totals, *latest), F.struct("_hash", "_key", "_place"))
-    ends = local.groupBy("_chunk").agg(last_row.alias("end")).select("_chunk", "end.*")
+    # Picking a whole row sorts all candidates, so hashes first narrow them to about one a chunk.
+    last_hashes = local.groupBy("_chunk").agg(F.max("_hash").alias("_hash"))
+    closing = local.where("_last").join(F.broadcast(last_hashes), ["_chunk", "_hash"], "left_semi")
+    last_row = F.max_by(F.struct("_key", *totals, *latest), "_key")
+    ends = closing.groupBy("_chunk").agg(last_row.alias("end")).select("_chunk", "end.*")
     sequence = Window.partitionBy("_key").orderBy("_chunk")
     state = F.struct(
         *[F.sum(name).over(sequence).alias(name) for name in totals],
