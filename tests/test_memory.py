@@ -142,3 +142,22 @@ def test_no_join_sorts_the_orders_of_an_account(spark, guest_dir, plan_of, monke
     )
     plans.append(plan_of(jobs()[name](spark, guest_dir)))
     assert set(re.findall(r"(\w+Join) \[customer_id", "".join(plans))) == {"ShuffledHashJoin"}
+
+
+@pytest.fixture
+def stored_plans(plan_of, monkeypatch):
+    """The plans of all intermediate tables that are written during the test."""
+    plans, store = [], workspace._stored_in
+    monkeypatch.setattr(
+        workspace, "_stored_in", lambda at, rows: plans.append(plan_of(rows)) or store(at, rows)
+    )
+    return plans
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_orders_of_an_article_are_dealt_out_before_they_are_rated(
+    spark, guest_dir, stored_plans
+):
+    jobs()["refund_risk_model"](spark, guest_dir)
+    (between,) = re.findall(r"(?s)partial_max\(excess(.*?)Join \[sku", "".join(stored_plans))
+    assert "Exchange hashpartitioning(order_id" in between

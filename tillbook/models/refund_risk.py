@@ -9,6 +9,7 @@ from tillbook.models.holdout import classifier_quality, predict_probability, rep
 from tillbook.operators.joins import hash_lookup
 from tillbook.schemas import TEXT
 from tillbook.sources.sales import read_net_sales, read_span
+from tillbook.storage.sizes import shuffle_partitions
 from tillbook.storage.workspace import materialize
 
 # A customer's or an article's own record counts for half once it rests on this many orders.
@@ -40,6 +41,8 @@ def refund_risk(net_sales: DataFrame, cutoff: Column) -> DataFrame:
     articles = sales.select("order_id", "known", "refunded", F.explode_outer("skus").alias("sku"))
     baskets = (
         _with_excess_rate(articles, "sku", base_rate, _ARTICLE_PRIOR_ORDERS)
+        # Grouping would otherwise start in the join's tasks, where one has a bestseller's orders.
+        .repartition(shuffle_partitions(sales.sparkSession), "order_id")
         .groupBy("order_id")
         .agg(F.max("excess").alias("worst_article"), F.avg("excess").alias("mean_article"))
     )
