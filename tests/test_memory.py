@@ -18,6 +18,7 @@ from tests.support import (
 )
 from tillbook.catalog import jobs
 from tillbook.models.recommendations import Recommender
+from tillbook.operators import itemsets
 from tillbook.operators.joins import hash_lookup, lookup
 from tillbook.operators.sequences import in_sequence
 from tillbook.sources.sales import read_sales
@@ -161,3 +162,30 @@ def test_the_orders_of_an_article_are_dealt_out_before_they_are_rated(
     jobs()["refund_risk_model"](spark, guest_dir)
     (between,) = re.findall(r"(?s)partial_max\(excess(.*?)Join \[sku", "".join(stored_plans))
     assert "Exchange hashpartitioning(order_id" in between
+
+
+@pytest.fixture
+def formed_pairs(monkeypatch):
+    """All tables of pairs that are formed during the test, with room for 500 pairs in a task."""
+    formed, form = [], itemsets._pairs_in_baskets
+    monkeypatch.setattr(itemsets, "PAIRS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(
+        itemsets, "_pairs_in_baskets", lambda *given: formed.append(form(*given)) or formed[-1]
+    )
+    return formed
+
+
+@pytest.fixture
+def equal_baskets(spark):
+    orders = spark.range(2_000, numPartitions=1)
+    return orders.selectExpr("string(id) AS order_id", "array('a', 'b', 'c') AS skus")
+
+
+def most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_no_task_grows_sets_from_more_pairs_than_it_has_room_for(equal_baskets, formed_pairs):
+    found = itemsets.frequent_sets(equal_baskets, 5)
+    assert_rows(found, [(list(skus), 2_000) for skus in ("ab", "ac", "bc", "abc")])
+    assert max(map(most_rows_in_a_task, formed_pairs)) <= 500

@@ -1,5 +1,6 @@
 """Count which articles share baskets. A basket is an `order_id` with sorted, distinct `skus`."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +14,8 @@ from tillbook.storage.workspace import Passes, materialize
 
 # No task counts more of one basket at a time than a tile of this many by this many articles.
 TILE_SIDE = 64
+# A task keeps a counter for each pair that it meets, so it gets about this many at most.
+PAIRS_PER_TASK = 3_000_000
 
 
 def baskets_of(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -31,10 +34,10 @@ def article_counts(baskets: DataFrame, least_baskets: int = 1) -> DataFrame:
 def pair_counts(baskets: DataFrame, common: DataFrame | None = None) -> DataFrame:
     """Per `sku_a` before `sku_b`, the number of baskets that hold both, as `baskets_both`.
 
-    There is no self-join: pairs are counted in the task that reads their basket, and only counts
-    are shuffled, so a bestseller costs no more than any other article. A large basket is cut into
-    tiles, which are dealt out over the cluster. Given the `common` articles, it first loses all
-    others, and only the counts of common pairs are complete.
+    There is no self-join: baskets are dealt out over as many tasks as their pairs call for, and
+    each task counts the pairs that it forms, so a bestseller costs no more than any other article.
+    A large basket is dealt out in tiles. Given the `common` articles, it first loses all others,
+    and only the counts of common pairs are complete.
     """
     pairs = _pairs_in_baskets(baskets, common)
     return pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("baskets_both"))
@@ -84,11 +87,13 @@ def _pairs_in_baskets(baskets: DataFrame, common: DataFrame | None) -> DataFrame
         .withColumn("i", F.explode(F.sequence(F.lit(1), size, F.lit(TILE_SIDE))))
         .withColumn("j", F.explode(F.sequence("i", size, F.lit(TILE_SIDE))))
         .select("order_id", F.slice("skus", "i", TILE_SIDE), F.slice("skus", "j", TILE_SIDE))
-        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
     )
+    blocks = tiles.union(small.select("order_id", "skus", "skus")).toDF("order_id", "a", "b")
+    # Spark sizes tasks by the bytes that they read, which say little about the number of pairs.
+    most_pairs = blocks.agg(total(F.array_size("a") * F.array_size("b"))).first()[0]
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
     return (
-        small.select("order_id", F.col("skus").alias("a"), F.col("skus").alias("b"))
-        .union(tiles)
+        blocks.repartition(max(cores, math.ceil(most_pairs / PAIRS_PER_TASK)), *blocks.columns)
         .select("order_id", F.explode("a").alias("sku_a"), "b")
         .select("order_id", "sku_a", F.explode("b").alias("sku_b"))
         .where(F.col("sku_a") < F.col("sku_b"))
