@@ -189,3 +189,9 @@ def test_no_task_grows_sets_from_more_pairs_than_it_has_room_for(equal_baskets,
     found = itemsets.frequent_sets(equal_baskets, 5)
     assert_rows(found, [(list(skus), 2_000) for skus in ("ab", "ac", "bc", "abc")])
     assert max(map(most_rows_in_a_task, formed_pairs)) <= 500
+
+
+def test_no_task_counts_more_pairs_than_it_has_room_for(equal_baskets, formed_pairs):
+    found = itemsets.frequent_pairs(equal_baskets, 5)
+    assert_rows(found, [(*pair, 2_000, 2_000, 2_000) for pair in ("ab", "ac", "bc")])
+    assert max(map(most_rows_in_a_task, formed_pairs)) <= 500
