@@ -8,11 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import (
+    DAY,
     assert_rows,
     customer,
     feed,
     item,
     order,
+    refund,
     session_settings,
     write_tables,
 )
@@ -195,3 +197,26 @@ def test_no_task_counts_more_pairs_than_it_has_room_for(equal_baskets, formed_pa
     found = itemsets.frequent_pairs(equal_baskets, 5)
     assert_rows(found, [(*pair, 2_000, 2_000, 2_000) for pair in ("ab", "ac", "bc")])
     assert max(map(most_rows_in_a_task, formed_pairs)) <= 500
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_late_refunds_are_totalled_without_grouping_whole_orders(spark, tmp_path, stored_plans):
+    data_dir = write_tables(
+        tmp_path,
+        order_feed=feed(order("A", item(1, 100)), order("B", item(1, 7)), order("C", item(1, 9))),
+        customers=[customer("c1")],
+        refunds=[
+            refund("r1", "A", -1, at=None),
+            refund("r2", "A", -2, at="2030-01-03 06:00:00"),
+            refund("r3", "A", -4, at="2030-01-03 06:00:01"),
+            refund("r3", "A", -4, at="2030-01-03 06:00:01"),
+            refund("r4", "A", None, at="2030-01-09 12:00:00"),
+            refund("r5", "B", None, at="2030-01-09 12:00:00"),
+        ],
+    )
+    assert_rows(
+        jobs()["late_refund_restatement"](spark, data_dir),
+        [(DAY, "A", 100.0, 3, -8.0, 97.0, 89.0), (DAY, "B", 7.0, 1, 0.0, 7.0, 7.0)],
+    )
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", "".join(stored_plans))
+    assert keys and not any("gross_revenue" in key for key in keys)

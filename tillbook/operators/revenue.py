@@ -9,6 +9,7 @@ from tillbook.functions.baskets import basket_units, basket_value, is_accepted
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.times import day_of, iso_time
 from tillbook.operators.cleaning import (
+    FEED_POSITION,
     ORDER_KEY,
     accepted_lines,
     active_accounts,
@@ -63,6 +64,7 @@ def order_totals(
         ),
         active_accounts(customers, customer_key),
         on=customer_key,
+        spread_by=FEED_POSITION,
     )
     return (
         copies.groupBy(*ORDER_KEY)

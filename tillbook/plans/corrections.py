@@ -10,6 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillbook.days import distinct_days
 from tillbook.functions.money import money_as_double, or_zero, total
@@ -25,7 +26,7 @@ from tillbook.operators.revenue import (
 )
 from tillbook.plans.consolidation import Duplicates, clean_orders
 from tillbook.plans.outputs import Outputs
-from tillbook.schemas import ORDERS_CLEAN
+from tillbook.schemas import COUNT, MONEY, ORDERS_CLEAN
 from tillbook.sources.inputs import Inputs, read_inputs
 from tillbook.storage.workspace import materialize, run_together
 
@@ -51,16 +52,31 @@ def refunds_by_first_run(refunds: DataFrame) -> DataFrame:
 
 
 def with_late_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Add the `known_amount` that an order's morning run saw, `late_refunds` and `late_amount`."""
-    late = F.coalesce(F.col("seen_from") > F.col("batch_date"), F.lit(False))
-    return (
-        orders.join(refunds_by_first_run(refunds), "order_id", "left")
-        .groupBy(*orders.columns)
-        .agg(
-            total("amount", ~late).alias("known_amount"),
-            total("rows", late).alias("late_refunds"),
-            total("amount", late).alias("late_amount"),
-        )
+    """Add the `known_amount` that an order's morning run saw, `late_refunds` and `late_amount`.
+
+    An order's refund days are totalled inside its row. Grouping after the join would hold all
+    orders of a task in a hash table, with all their columns.
+    """
+    refund_days = (
+        refunds_by_first_run(refunds)
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("seen_from", "rows", "amount")).alias("refund_days"))
+    )
+
+    def is_late(day: Column) -> Column:
+        return F.coalesce(day["seen_from"] > F.col("batch_date"), F.lit(False))
+
+    def summed(values: Column, data_type: DataType) -> Column:
+        zero = F.lit(0).cast(data_type)
+        return or_zero(F.aggregate(values, zero, lambda so_far, value: so_far + or_zero(value)))
+
+    late = F.filter("refund_days", is_late)
+    known = F.filter("refund_days", lambda day: ~is_late(day))
+    return orders.join(refund_days, "order_id", "left").select(
+        *orders.columns,
+        summed(known["amount"], MONEY).alias("known_amount"),
+        summed(late["rows"], COUNT).alias("late_refunds"),
+        summed(late["amount"], MONEY).alias("late_amount"),
     )
 
 
