@@ -193,6 +193,13 @@ def test_no_task_grows_sets_from_more_pairs_than_it_has_room_for(equal_baskets,
     assert max(map(most_rows_in_a_task, formed_pairs)) <= 500
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ranking_does_not_sort_the_baskets_of_an_article(spark, guest_dir, stored_plans):
+    assert_rows(jobs()["sku_copurchase_rank"](spark, guest_dir), [("a", 1, 0.5), ("b", 1, 0.5)])
+    joins = re.findall(r"(?s)Window \[sum\(offer.*?(\w+Join) \[node", "".join(stored_plans))
+    assert set(joins) == {"ShuffledHashJoin"}
+
+
 def test_no_task_counts_more_pairs_than_it_has_room_for(equal_baskets, formed_pairs):
     found = itemsets.frequent_pairs(equal_baskets, 5)
     assert_rows(found, [(*pair, 2_000, 2_000, 2_000) for pair in ("ab", "ac", "bc")])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import hash_lookup, lookup
 from tillbook.storage.workspace import Passes, materialize
 
 _UNHASHED_PASSES = 3
@@ -85,7 +85,7 @@ def _solve_ranks(members: DataFrame, damping: float, largest_residual: float) ->
     while worst > largest_residual:
         offers = state.select("node", (residual / strength).alias("offer"))
         incoming = (
-            lookup(members, offers, ["node"])
+            hash_lookup(members, offers, ["node"])
             .withColumn("from_others", F.sum("offer").over(clique) - F.col("offer"))
             .groupBy("node")
             .agg(F.sum("from_others").alias("incoming"))
