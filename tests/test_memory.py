@@ -227,3 +227,11 @@ def test_late_refunds_are_totalled_without_grouping_whole_orders(spark, tmp_path
     )
     keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", "".join(stored_plans))
     assert keys and not any("gross_revenue" in key for key in keys)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_orders_are_dealt_out_before_their_copies_are_totalled(spark, guest_dir, stored_plans):
+    jobs()["late_refund_summary_restatement"](spark, guest_dir)
+    after_join = stored_plans[0].partition("Join [customer_id")[0]
+    sorted_input = after_join.rpartition("Sort [batch_date")[2]
+    assert re.search(r"Exchange hashpartitioning\(batch_date\S+ order_pos", sorted_input)
