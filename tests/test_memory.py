@@ -235,3 +235,10 @@ def test_orders_are_dealt_out_before_their_copies_are_totalled(spark, guest_dir,
     after_join = stored_plans[0].partition("Join [customer_id")[0]
     sorted_input = after_join.rpartition("Sort [batch_date")[2]
     assert re.search(r"Exchange hashpartitioning\(batch_date\S+ order_pos", sorted_input)
+
+
+def test_weekly_totals_are_dealt_out_before_they_are_compared(spark, guest_dir, plan_of):
+    bridge = jobs()["revenue_price_volume_bridge"](spark, guest_dir)
+    compared = plan_of(bridge).partition("explode(")[2].partition("Aggregate")[0]
+    assert re.search(r"hashpartitioning\(city\S+ sku\S+ \d+\), REPARTITION_BY_NUM", compared)
+    assert_rows(bridge.drop("week"), [("Paris", 0.0, 64.0, 0.0, 0.0, 64.0)])

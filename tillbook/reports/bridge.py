@@ -9,6 +9,7 @@ from tillbook.functions.times import day_of, week_of
 from tillbook.operators.sales import located, sale_lines
 from tillbook.schemas import MONEY
 from tillbook.sources.sales import read_sales, read_span
+from tillbook.storage.sizes import shuffle_partitions
 
 
 def price_volume_bridge(sales: DataFrame, span: Span) -> DataFrame:
@@ -24,8 +25,10 @@ def price_volume_bridge(sales: DataFrame, span: Span) -> DataFrame:
         .agg(total("qty").alias("units"), total("value").alias("value"))
     )
     is_current, measures = F.col("days_later") == 0, ("units", "value")
+    # Spark sizes tasks by the bytes that they read, but each row here opens up to two groups.
     compared = (
-        weekly.withColumn("days_later", F.explode(F.lit([0, 7])))
+        weekly.repartition(shuffle_partitions(sales.sparkSession), "city", "sku")
+        .withColumn("days_later", F.explode(F.lit([0, 7])))
         .groupBy("city", "sku", F.date_add("week", "days_later").alias("week"))
         .agg(
             *[total(name, is_current).alias(name) for name in measures],
