@@ -242,3 +242,10 @@ def test_weekly_totals_are_dealt_out_before_they_are_compared(spark, guest_dir,
     compared = plan_of(bridge).partition("explode(")[2].partition("Aggregate")[0]
     assert re.search(r"hashpartitioning\(city\S+ sku\S+ \d+\), REPARTITION_BY_NUM", compared)
     assert_rows(bridge.drop("week"), [("Paris", 0.0, 64.0, 0.0, 0.0, 64.0)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sales_are_dealt_out_before_habits_are_totalled(spark, guest_dir, stored_plans):
+    assert_rows(jobs()["customer_segments"](spark, guest_dir), [("c1", 0, 8, 8.0, 0.0, 0)])
+    grouped = stored_plans[0].partition("partial_max(batch_date")[2].partition("Window")[0]
+    assert re.search(r"\(customer_id\S+ batch_date\S+ \d+\), REPARTITION_BY_NUM", grouped)

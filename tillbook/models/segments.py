@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, total
+from tillbook.operators.cleaning import active_accounts
 from tillbook.schemas import COUNT
 from tillbook.sources.sales import read_sales, read_span
+from tillbook.sources.tables import Tables
+from tillbook.storage.sizes import fits_broadcast, shuffle_partitions
 from tillbook.storage.workspace import materialize
 
 
@@ -43,4 +46,9 @@ def segmented(habits: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group buyers into six segments of similar recency, frequency, basket value and channel."""
-    return segmented(buying_habits(read_sales(spark, data_dir), read_span(spark, data_dir).last))
+    sales = read_sales(spark, data_dir)
+    if not fits_broadcast(active_accounts(Tables(spark, data_dir)["customers"])):
+        # Otherwise each task that sorts sales would also keep a group for every customer it meets.
+        # Dealing out by day too keeps a guest account from filling one task.
+        sales = sales.repartition(shuffle_partitions(spark), "customer_id", "batch_date")
+    return segmented(buying_habits(sales, read_span(spark, data_dir).last))
